@@ -1,0 +1,60 @@
+"""A snapshot: one folder with every table of a deployment as `<table>.parquet`.
+
+Reports read it directly. Jobs that write are rehearsed on scratch copies, so a snapshot is never
+changed.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripstrata import schemas
+from tripstrata.scratch import scratch_folder
+from tripstrata.sources.layers import Layers, folder_layer
+from tripstrata.sources.log import ParquetLog
+from tripstrata.sources.tables import ParquetTable
+
+TABLES = {
+    "trip_files": schemas.TRIP_FILE,
+    "trip_log": schemas.LOG,
+    "recreated_log": schemas.LOG,
+    "bronze_trips": schemas.BRONZE,
+    "silver_trips": schemas.SILVER,
+    "gold_days": schemas.GOLD,
+    "load_checkpoints": schemas.CHECKPOINTS,
+    "lake_bronze": schemas.LAKE_BRONZE,
+    "lake_silver": schemas.LAKE_SILVER,
+}
+_TABLE_OF_LAYER = {
+    "bronze": "bronze_trips",
+    "silver": "silver_trips",
+    "gold": "gold_days",
+    "checkpoints": "load_checkpoints",
+}
+
+
+class Snapshot:
+    """Read-only access to the tables in a snapshot folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def path(self, table: str) -> str:
+        """Where a table lies. It may be one Parquet file or a folder of them."""
+        return f"{self.folder}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        """A table's rows under its declared schema."""
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+
+    def log(self, table: str = "trip_log") -> ParquetLog:
+        """One of the exported message logs."""
+        return ParquetLog(self.spark, self.path(table))
+
+    def copy(self, layer: str) -> ParquetTable:
+        """A writable scratch copy of bronze, silver, gold or the checkpoints."""
+        base = self.path(_TABLE_OF_LAYER[layer])
+        return folder_layer(self.spark, layer, f"{scratch_folder(self.spark)}/{layer}", base)
+
+    def copy_layers(self) -> Layers:
+        """Writable scratch copies of all four layers."""
+        return Layers(**{layer: self.copy(layer) for layer in _TABLE_OF_LAYER})
