@@ -13,6 +13,11 @@ from tripstrata.session import local_frame
 
 _OUTCOMES = ("unreadable", "absent", "explicit_null", "invalid", "non_finite", "valid")
 
+# A plain number or string right behind a key, and its stand-in: 0 or "0". Both are valid JSON of
+# the same type, so blanking changes no key and neither mends nor breaks a payload.
+_PLAIN_VALUE = r'":(?<=\w":) ?(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}])|(?<q>")[^"\\\x00-\x1f]*+")'
+_BLANK_VALUE = '":${q}0${q}'
+
 # A JSON string from just after its opening quote. Possessive, so long values need no backtracking.
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -66,26 +71,20 @@ def field_profile(bronze: DataFrame, fields: Sequence[Field] = TRIP_FIELDS) -> D
 def schema_drift(bronze: DataFrame, fields: Sequence[Field] = TRIP_FIELDS) -> DataFrame:
     """Every top-level key and JSON type in use: how often, since when, and whether it is declared.
 
-    Read as text, the string "5" and the number 5 look alike, so every string is first marked with
-    a leading letter. Payloads are counted by their shape before shapes are split into keys.
+    Payloads are first counted by their shape, which is their text with plain values blanked, so
+    that only the few distinct shapes have to be taken apart. Read as text, the string "5" and the
+    number 5 look alike, so all strings of a shape are marked with a leading letter for that.
     """
-    entries = payload_entries(F.regexp_replace("json_data", _STRING_LITERAL, '"s$1'))
-    shape = F.transform(
-        entries,
-        lambda entry: F.struct(entry["key"].alias("key"), entry["value"][1:1].alias("letter")),
-    )
-    shapes = (
-        bronze.select("id", shape.alias("shape"))
-        .groupBy("shape")
-        .agg(F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last"))
-    )
-    letter = F.max_by("entry.letter", "place")
+    shapes = bronze.groupBy(F.regexp_replace("json_data", _PLAIN_VALUE, _BLANK_VALUE).alias("shape"))
+    entries = payload_entries(F.regexp_replace("shape", _STRING_LITERAL, '"s$1'))
+    letter = F.max_by(F.substring("entry.value", 1, 1), "place")
     json_type = F.when(letter.isNull(), "null")
     for first_letter, name in _TYPE_OF_FIRST_LETTER.items():
         json_type = json_type.when(letter == first_letter, name)
     is_declared = F.col("json_key").isin([field.key for field in fields]).alias("is_declared")
     return (
-        shapes.select("rows", "first", "last", F.posexplode("shape").alias("place", "entry"))
+        shapes.agg(F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last"))
+        .select("rows", "first", "last", F.posexplode(entries).alias("place", "entry"))
         .groupBy("rows", "first", "last", F.substr("entry.key", F.lit(2)).alias("json_key"))
         .agg(json_type.otherwise("number").alias("json_type"))
         .groupBy("json_key", "json_type", is_declared)

@@ -49,4 +49,4 @@ def add_increment(increment: DataFrame, totals: Table, gold: Table) -> None:
         .agg(*added_subtotals(), F.max("last_silver_id").alias("last_silver_id"))
     )
     days = dated(totals.read())
-    gold.upsert(days.select("trip_date", *figures_from_subtotals(), "last_silver_id"))
+    gold.replace(days.select("trip_date", *figures_from_subtotals(), "last_silver_id"))

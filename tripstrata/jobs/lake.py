@@ -14,25 +14,30 @@ from tripstrata.schemas import (
     TIME,
     table_schema,
 )
+from tripstrata.sources.arrivals import watch_folder
 from tripstrata.sources.tables import ParquetTable, Table
+from tripstrata.streaming.sinks import StreamRun
 
 PARSED_FARES = table_schema(trip_id=INT, fare=DOUBLE, kafka_timestamp=TIME)
 LATEST_FARES = table_schema(LAKE_SILVER, action=STRING)
 FARE_SUMMARIES = table_schema(run_id=INT, total_trips=LONG, total_fare=DOUBLE, avg_fare=DOUBLE)
 
 
-def transform_fares(spark: SparkSession, bronze_folder: str, silver_folder: str) -> ParquetTable:
-    """Make silver hold each bronze message that names a trip, once however often this runs."""
-    silver = ParquetTable(spark, silver_folder, PARSED_FARES)
-    silver.replace(parse_fares(spark.read.schema(LAKE_BRONZE).parquet(bronze_folder)))
-    return silver
+def transform_fares(spark: SparkSession, bronze_folder: str, silver_folder: str) -> None:
+    """Append to silver the messages that name a trip, from the bronze files not read before.
+
+    The job runs as a stream that ends once it has caught up. Spark then remembers which files are
+    done, so a run costs only as much as what is new, and repeating it adds nothing.
+    """
+    fares = parse_fares(watch_folder(spark, bronze_folder, LAKE_BRONZE))
+    StreamRun(f"{silver_folder}/_progress").into_folder(fares, silver_folder).awaitTermination()
 
 
 def summarize_fares(
     spark: SparkSession, silver_folder: str, gold_folder: str, run_id: int
 ) -> ParquetTable:
     """Add one summary of all silver rows to gold. Repeating a run replaces its row."""
-    fares = ParquetTable(spark, silver_folder, LAKE_SILVER).read()
+    fares = spark.read.schema(LAKE_SILVER).parquet(silver_folder)
     gold = ParquetTable(spark, gold_folder, FARE_SUMMARIES, key=["run_id"])
     measures = (F.lit(run_id), F.count("*"), F.sum("fare"), F.avg("fare"))
     gold.upsert(fares.agg(*measures).toDF(*FARE_SUMMARIES.names))

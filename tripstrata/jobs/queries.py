@@ -7,8 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.drills import HalfFilledLog, PlannedStop, StopsBeforeCommit
 from tripstrata.audits.layers import rows_per_layer
+from tripstrata.drills import HalfFilledLog, PlannedStop, StopsBeforeCommit
 from tripstrata.functions.numbers import or_zero
 from tripstrata.functions.payloads import parse_payload
 from tripstrata.functions.times import time_literal
@@ -175,7 +175,7 @@ def gold_refresh_without_rescan(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshot, work = Snapshot(spark, sf_dir), scratch_folder(spark)
     silver = snapshot.read("silver_trips")
     totals = ParquetTable(spark, f"{work}/totals", DAILY_TOTALS)
-    days = ParquetTable(spark, f"{work}/gold", TRACED_GOLD, key=["trip_date"])
+    days = ParquetTable(spark, f"{work}/gold", TRACED_GOLD)
     position = Positions(snapshot.read("load_checkpoints")).of_job(GOLD_JOB)
     middle = (position + highest_id(silver, position)) // 2
     done = silver.where(F.col("id") <= position)
@@ -212,8 +212,9 @@ def bronze_to_gold_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lake_silver_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lake's silver folder as written from its raw fare messages."""
-    bronze_folder = Snapshot(spark, sf_dir).path("lake_bronze")
-    return lake.transform_fares(spark, bronze_folder, f"{scratch_folder(spark)}/silver").read()
+    silver_folder = f"{scratch_folder(spark)}/silver"
+    lake.transform_fares(spark, Snapshot(spark, sf_dir).path("lake_bronze"), silver_folder)
+    return spark.read.schema(lake.PARSED_FARES).parquet(silver_folder)
 
 
 def lake_gold_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,21 +10,26 @@ from tripstrata.schemas import DATE, LONG, PICKUP, table_schema
 from tripstrata.session import local_frame
 from tripstrata.sources.tables import DatedTable
 
-ROWS_PER_FILE = 2_000_000
+_FEWEST_ROWS_TO_SPLIT = 100_000
+_MOST_ROWS_PER_FILE = 4_000_000
 
 
 def _rows_per_date(trips: DataFrame) -> dict[date | None, int]:
     return dict(trips.groupBy("trip_date").count().collect())
 
 
-def compact_by_date(silver: DatedTable, rows_per_file: int = ROWS_PER_FILE) -> None:
+def compact_by_date(silver: DatedTable, rows_per_file: int | None = None) -> None:
     """Replace a table by one with each date in as few files as `rows_per_file` allows.
 
-    A busy date is written by as many tasks as it gets files. The new version goes live only if it
+    A busy date is written by as many tasks as it gets files. By default files hold up to four
+    million rows, or fewer where that would leave cores idle. The new version goes live only if it
     has the same number of rows on every date.
     """
     trips = silver.read()
     counts = _rows_per_date(trips)
+    if rows_per_file is None:
+        even_share = sum(counts.values()) // (4 * silver.spark.sparkContext.defaultParallelism)
+        rows_per_file = min(max(even_share, _FEWEST_ROWS_TO_SPLIT), _MOST_ROWS_PER_FILE)
     # One row per calendar date, so it is safe to broadcast.
     file_counts = local_frame(
         silver.spark,

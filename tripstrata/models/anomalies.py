@@ -28,7 +28,6 @@ _IMPOSSIBLE = 10.0
 _CEILING = 25.0
 
 _FEWEST_PEERS = 8
-_QUARTILE_ACCURACY = 200
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 # Whatever a meter must always report. Each one missing counts as this many standard deviations.
@@ -78,23 +77,38 @@ def _rule_deviations() -> dict[str, Column]:
     }
 
 
+def _norms(trips: DataFrame, signal: Signal) -> DataFrame:
+    """The median and robust sigma of each group of peers that is large enough.
+
+    Values are logarithms, so a histogram in steps of one percent is small however large a group.
+    """
+    step = F.rint(finite_or_null(signal.value) * 100) / 100
+    histogram = (
+        trips.select(F.struct(*signal.peers).alias("peers"), step.alias("step"))
+        .groupBy("peers", "step")
+        .agg(F.count("step").alias("trips"))
+    )
+    quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("trips"))
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS
+    sigma = F.greatest(spread, F.lit(signal.least_sigma))
+    return (
+        histogram.groupBy("peers")
+        .agg(quartiles[1].alias("median"), sigma.alias("sigma"), F.sum("trips").alias("trips"))
+        .where(F.col("trips") >= _FEWEST_PEERS)
+        .drop("trips")
+    )
+
+
 def _with_peer_deviations(trips: DataFrame, signals: dict[str, Signal]) -> DataFrame:
     """Add `<signal>_deviation` for each signal; it is null without a value or enough peers."""
-    values = {f"{name}_value": finite_or_null(signal.value) for name, signal in signals.items()}
-    peers = {f"{name}_peers": F.struct(*signal.peers) for name, signal in signals.items()}
-    measured = judged = trips.withColumns(values | peers)
+    judged = trips
     for name, signal in signals.items():
-        value, group = F.col(f"{name}_value"), f"{name}_peers"
-        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-        sigma = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS
-        norms = measured.groupBy(group).agg(
-            F.when(F.count(value) >= _FEWEST_PEERS, quartiles[1]).alias("median"),
-            F.greatest(sigma, F.lit(signal.least_sigma)).alias("sigma"),
-        )
+        deviation = F.abs(finite_or_null(signal.value) - F.col("median")) / F.col("sigma")
+        grouped = judged.withColumn("peers", F.struct(*signal.peers))
         judged = (
-            lookup_join(judged, norms.dropna(), [group], spread_by="id", how="left")
-            .withColumn(f"{name}_deviation", F.abs(value - F.col("median")) / F.col("sigma"))
-            .drop("median", "sigma")
+            lookup_join(grouped, _norms(trips, signal), ["peers"], spread_by="id", how="left")
+            .withColumn(f"{name}_deviation", deviation)
+            .drop("peers", "median", "sigma")
         )
     return judged
 

@@ -11,7 +11,6 @@ from tripstrata.models.features import (
     distance_band,
     has_ordinary_distance,
     hour_of_week,
-    with_categories,
     with_feature_vector,
 )
 from tripstrata.schemas import PICKUP
@@ -35,7 +34,7 @@ def _categories() -> dict[str, Column]:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     curved = rows.withColumn("log_miles_squared", F.col("log_miles") ** 2)
-    return with_feature_vector(curved, [*_categories(), "log_miles", "log_miles_squared"])
+    return with_feature_vector(curved, _categories(), ["log_miles", "log_miles_squared"])
 
 
 def usable_trips(silver: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def train_duration_model(trips: DataFrame, path: str) -> bool:
     duration that a few very slow trips do not pull up.
     """
     cells, trip_count = materialize_measured(
-        with_categories(trips, _categories())
+        trips.withColumns(_categories())
         .groupBy(*_categories(), distance_band(4).alias("band"))
         .agg(
             F.avg(F.log("trip_distance")).alias("log_miles"),
@@ -75,7 +74,7 @@ def train_duration_model(trips: DataFrame, path: str) -> bool:
 
 def predict_durations(trips: DataFrame, path: str) -> DataFrame:
     """Add `predicted_minutes` from the saved model. Dropoff times and amounts are not used."""
-    described = with_categories(trips, _categories()).withColumn("log_miles", F.log("trip_distance"))
+    described = trips.withColumns(_categories()).withColumn("log_miles", F.log("trip_distance"))
     scored = LinearRegressionModel.load(path).transform(_with_features(described))
     lowest, highest = F.lit(math.log(_SHORTEST_MINUTES)), F.lit(math.log(_LONGEST_MINUTES))
     predicted = F.exp(F.least(F.greatest("prediction", lowest), highest))

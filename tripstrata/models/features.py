@@ -5,7 +5,7 @@ then be merged into one weighted row, so training reads the trips once and itera
 that stops growing with them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
@@ -33,13 +33,15 @@ def hour_of_week() -> Column:
     return F.hour(PICKUP) + 24 * is_weekend.cast("int")
 
 
-def with_categories(trips: DataFrame, categories: Mapping[str, Column]) -> DataFrame:
-    """Add each category as text, in which a missing value is a category of its own."""
-    labels = {name: F.coalesce(v.cast("string"), F.lit("unknown")) for name, v in categories.items()}
-    return trips.withColumns(labels)
+def with_feature_vector(
+    rows: DataFrame, categories: Collection[str], numbers: Collection[str]
+) -> DataFrame:
+    """Add `features`. A missing value is a category of its own.
 
-
-def with_feature_vector(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add `features`. Hashing needs no fitted vocabulary and takes unseen values in its stride."""
-    hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows)
+    Hashing needs no fitted vocabulary, so values never seen in training still get a prediction.
+    """
+    labels = {name: F.coalesce(F.col(name).cast("string"), F.lit("missing")) for name in categories}
+    hasher = FeatureHasher(
+        inputCols=[*categories, *numbers], outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    return hasher.transform(rows.withColumns(labels))

@@ -6,12 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import finite_or_null, or_zero
-from tripstrata.models.features import (
-    distance_band,
-    has_ordinary_distance,
-    with_categories,
-    with_feature_vector,
-)
+from tripstrata.models.features import distance_band, has_ordinary_distance, with_feature_vector
 from tripstrata.schemas import PICKUP
 from tripstrata.scratch import materialize_measured
 
@@ -46,7 +41,7 @@ def card_payments(silver: DataFrame) -> DataFrame:
 def train_tip_model(payments: DataFrame, path: str) -> bool:
     """Fit and save a logistic regression. Without payments, save nothing and say so."""
     cells, payment_count = materialize_measured(
-        with_categories(payments, _categories())
+        payments.withColumns(_categories())
         .groupBy(*_categories(), F.col("tipped").cast("double").alias("label"))
         .agg(F.avg(_tens_of_miles()).alias("length"), F.count("*").alias("weight")),
         F.sum("weight"),
@@ -60,14 +55,14 @@ def train_tip_model(payments: DataFrame, path: str) -> bool:
         maxIter=30,
         tol=1e-4,
     )
-    regression.fit(with_feature_vector(cells, [*_categories(), "length"])).save(path)
+    regression.fit(with_feature_vector(cells, _categories(), ["length"])).save(path)
     return True
 
 
 def predict_tips(payments: DataFrame, path: str) -> DataFrame:
     """Add `tip_probability` from the saved model. The tip and the total are not used."""
-    described = with_categories(payments, _categories()).withColumn("length", _tens_of_miles())
-    featured = with_feature_vector(described, [*_categories(), "length"])
+    described = payments.withColumns(_categories()).withColumn("length", _tens_of_miles())
+    featured = with_feature_vector(described, _categories(), ["length"])
     scored = LogisticRegressionModel.load(path).transform(featured)
     untipped = vector_to_array(F.col("probability"))[0]
     return scored.select(*payments.columns, (1 - untipped).alias("tip_probability"))

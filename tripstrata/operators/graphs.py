@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from tripstrata.functions.numbers import or_zero, sum_where
 from tripstrata.scratch import materialize, materialize_measured
 
+# A node number that no 32-bit node can have.
+_POOL = 1 << 32
+
+# Longer chains of steps cost more to plan than to store and read back.
+_STEPS_PER_PLAN = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` other than its component's lowest, that lowest node as `root`.
@@ -45,8 +51,8 @@ def _flatten(forest: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `node`'s `score` after so many steps along edges with a `weight`, from an even start.
 
-    A node without outgoing edges spreads its score over all nodes. Scores add up to 1, so that
-    share is whatever the edges did not deliver. Also returns `weight_out` and `weight_in`.
+    Nodes are 32-bit integers. One without outgoing edges spreads its score over all nodes, so the
+    scores add up to 1. The result also has each node's `weight_out` and `weight_in`.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("weight", "stack(2, source, true, target, false) AS (node, is_source)")
@@ -57,23 +63,35 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         ),
         F.count("*"),
     )
-    # An idle edge from each node to itself keeps the nodes that receive nothing in every step.
-    shares = materialize(
+    shares = materialize(_shares_with_pool(edges, nodes, node_count))
+    even_share = sum_where(F.col("source") == _POOL, "share")
+    received = or_zero(F.sum(F.col("score") * F.col("share")))
+    scores = shares.groupBy("target").agg(even_share.alias("score"))
+    for step in range(1, iterations + 1):
+        scores = (
+            shares.join(scores.toDF("source", "score"), "source", "left")
+            .groupBy("target")
+            .agg(((1 - damping) * even_share + damping * received).alias("score"))
+        )
+        if step % _STEPS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return nodes.join(scores.toDF("node", "score"), "node")
+
+
+def _shares_with_pool(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
+    """The share of its score that each node hands to each other one.
+
+    One more node, the pool, stands for all dead ends together: it receives whatever they receive
+    and hands it out evenly. That way a step needs no separate sum over the whole graph.
+    """
+    shares = (
         edges.join(nodes.withColumnRenamed("node", "source"), "source")
         .selectExpr("source", "target", "weight / weight_out AS share")
-        .union(nodes.selectExpr("node", "node", "0D"))
+        .union(nodes.select(F.lit(_POOL), "node", F.lit(1 / max(node_count, 1))))
     )
-    evenly = 1 / max(node_count, 1)
-    scores = nodes.select("node", F.lit(evenly).alias("score"))
-    for _ in range(iterations):
-        received = (
-            shares.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
-        )
-        received, delivered = materialize_measured(received, or_zero(F.sum("score")))
-        scores = received.withColumn("score", F.col("score") + (1 - delivered) * evenly)
-    return scores.join(nodes, "node")
+    dead_ends = nodes.where("weight_out = 0").selectExpr("node AS target")
+    to_pool = shares.join(dead_ends, "target").withColumn("target", F.lit(_POOL))
+    return shares.unionByName(to_pool)
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import or_zero
+from tripstrata.scratch import materialize
 
 BLOCK_BITS = 16
 
@@ -88,7 +89,7 @@ def totals_up_to_marks(
     )
     next_mark = F.get(F.filter("_marks", lambda mark: mark >= F.col("id")), 0)
     block_end = F.col("id").bitwiseOR((1 << BLOCK_BITS) - 1)
-    subtotals = (
+    subtotals = materialize(
         rows.withColumn("_block", F.shiftright("id", BLOCK_BITS))
         .join(block_marks, "_block", "left")
         .groupBy(F.coalesce(next_mark, block_end).alias("_stop"), *keys)

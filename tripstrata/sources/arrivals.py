@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripstrata.sources.folders import Folder
+
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
 _NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
@@ -12,4 +14,8 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType, **options:
 
     The options go to Spark's file source; `maxFilesPerTrigger` bounds a micro-batch.
     """
+    if Folder(spark, path).is_file():
+        # Spark streams a single file only if a pattern names it.
+        parent, _, name = Folder(spark, path).uri.rpartition("/")
+        path = f"{parent}/{{{name}}}"
     return spark.readStream.schema(schema).options(**{**_NEVER_TOO_OLD, **options}).parquet(path)

@@ -20,6 +20,10 @@ class Folder:
         """Whether anything lies at the path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file rather than a folder."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def contains(self, pattern: str) -> bool:
         """Whether any entry matches a glob pattern."""
         return len(self._glob(pattern)) > 0

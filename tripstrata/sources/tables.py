@@ -19,6 +19,9 @@ from tripstrata.schemas import DATE, LONG, table_schema
 from tripstrata.session import local_frame
 from tripstrata.sources.folders import Folder
 
+_ID_RUN_BITS = 17
+_SLICES_PER_DATE = 16
+
 
 class Table(Protocol):
     """What a job needs of a table, whether it lies in a folder or in a database."""
@@ -141,9 +144,12 @@ class DatedTable(ParquetTable):
         if target.contains("[!_.]*") and not target.contains("trip_date=*"):
             super()._write(rows, folder)
         else:
-            # Rebalancing brings each date together, but splits a busy one over several tasks.
-            by_date = with_trip_date(rows).hint("rebalance", "trip_date")
-            by_date.write.mode("append").partitionBy("trip_date").parquet(folder)
+            # Neighbouring ids share a slice, so a small append makes one file per date. A busy
+            # date goes to several tasks, and rebalancing splits it further as far as needed.
+            id_slice = F.pmod(F.shiftright("id", _ID_RUN_BITS), F.lit(_SLICES_PER_DATE))
+            sliced = with_trip_date(rows).withColumn("_slice", id_slice)
+            arranged = sliced.hint("rebalance", "trip_date", "_slice").drop("_slice")
+            arranged.write.mode("append").partitionBy("trip_date").parquet(folder)
 
 
 class ChangeLogTable(ParquetTable):
