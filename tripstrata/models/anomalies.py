@@ -77,63 +77,66 @@ def _rule_deviations() -> dict[str, Column]:
     }
 
 
-def _norms(trips: DataFrame, signal: Signal) -> DataFrame:
-    """The median and robust sigma of each group of peers that is large enough.
+def _measured(silver: DataFrame, signals: dict[str, Signal]) -> DataFrame:
+    """Each trip's deviations by rule, and for each signal its value and a code for its peers."""
+    columns = [rule.alias(f"{name}_deviation") for name, rule in _rule_deviations().items()]
+    for name, signal in signals.items():
+        # The hash skips nulls, so it is also told which values are null.
+        peers = F.xxhash64(*signal.peers, *map(F.isnull, signal.peers))
+        columns += [finite_or_null(signal.value).alias(name), peers.alias(f"{name}_peers")]
+    return with_trip_date(silver).select("id", "trip_date", *columns)
+
+
+def _norms(measured: DataFrame, name: str, least_sigma: float) -> DataFrame:
+    """The median and robust sigma of a signal in each group of peers that is large enough.
 
     Values are logarithms, so a histogram in steps of one percent is small however large a group.
     """
-    step = F.rint(finite_or_null(signal.value) * 100) / 100
-    histogram = (
-        trips.select(F.struct(*signal.peers).alias("peers"), step.alias("step"))
-        .groupBy("peers", "step")
-        .agg(F.count("step").alias("trips"))
-    )
-    quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("trips"))
+    step = (F.rint(F.col(name) * 100) / 100).alias("step")
+    histogram = measured.groupBy(f"{name}_peers", step).count().dropna()
+    quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("count"))
     spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS
-    sigma = F.greatest(spread, F.lit(signal.least_sigma))
+    sigma = F.greatest(spread, F.lit(least_sigma))
     return (
-        histogram.groupBy("peers")
-        .agg(quartiles[1].alias("median"), sigma.alias("sigma"), F.sum("trips").alias("trips"))
+        histogram.groupBy(f"{name}_peers")
+        .agg(quartiles[1].alias("median"), sigma.alias("sigma"), F.sum("count").alias("trips"))
         .where(F.col("trips") >= _FEWEST_PEERS)
         .drop("trips")
     )
 
 
-def _with_peer_deviations(trips: DataFrame, signals: dict[str, Signal]) -> DataFrame:
-    """Add `<signal>_deviation` for each signal; it is null without a value or enough peers."""
-    judged = trips
+def _deviations(silver: DataFrame) -> DataFrame:
+    """Each trip's `id`, its `trip_date` and one `<signal>_deviation` per signal."""
+    signals = _peer_signals()
+    judged = measured = _measured(silver, signals)
     for name, signal in signals.items():
-        deviation = F.abs(finite_or_null(signal.value) - F.col("median")) / F.col("sigma")
-        grouped = judged.withColumn("peers", F.struct(*signal.peers))
+        norms = _norms(measured, name, signal.least_sigma)
+        by_peers = F.try_divide(F.abs(F.col(name) - F.col("median")), "sigma")
         judged = (
-            lookup_join(grouped, _norms(trips, signal), ["peers"], spread_by="id", how="left")
-            .withColumn(f"{name}_deviation", deviation)
-            .drop("peers", "median", "sigma")
+            lookup_join(judged, norms, [f"{name}_peers"], spread_by="id", how="left")
+            .withColumn(f"{name}_deviation", F.greatest(f"{name}_deviation", by_peers))
+            .drop("median", "sigma")
         )
-    return judged
+    names = [name for name in judged.columns if name.endswith("_deviation")]
+    capped = [F.least(name, F.lit(_CEILING)).alias(name) for name in names]
+    return judged.select("id", "trip_date", *capped)
 
 
 def anomaly_scores(silver: DataFrame) -> DataFrame:
     """Every trip's score, whether it is high enough to look at, and the deviations behind it."""
-    signals = _peer_signals()
-    deviations = {}
-    for name, by_rule in _rule_deviations().items():
-        deviation = F.greatest(by_rule, f"{name}_deviation") if name in signals else by_rule
-        deviations[f"{name}_deviation"] = F.least(deviation, F.lit(_CEILING))
+    judged = _deviations(silver)
+    deviations = judged.columns[2:]
     score = F.sqrt(functools.reduce(operator.add, (F.col(name) ** 2 for name in deviations)))
-    labelled = [
-        F.struct(F.col(name).alias("size"), F.lit(name.removesuffix("_deviation")).alias("signal"))
+    labels = [
+        F.when(F.col(name) == F.col("strongest"), name.removesuffix("_deviation"))
         for name in deviations
     ]
-    return (
-        _with_peer_deviations(with_trip_date(silver), signals)
-        .withColumns(deviations)
-        .select(
-            "id",
-            "trip_date",
-            score.alias("anomaly_score"),
-            (score >= SUSPECT_SCORE).alias("is_suspect"),
-            F.greatest(*labelled)["signal"].alias("main_signal"),
-            *deviations,
-        )
+    scored = judged.withColumns({"anomaly_score": score, "strongest": F.greatest(*deviations)})
+    return scored.select(
+        "id",
+        "trip_date",
+        "anomaly_score",
+        (F.col("anomaly_score") >= SUSPECT_SCORE).alias("is_suspect"),
+        F.coalesce(*labels).alias("main_signal"),
+        *deviations,
     )
