@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripstrata.schemas import DROPOFF, LOG, PICKUP, RIDES_TOPIC, TRIP_FIELDS
+from tripstrata.snapshot import TABLES
 from tripstrata.sources.log import ParquetLog
-from tripstrata.sources.snapshot import TABLES
 
 NOON = datetime(2024, 3, 1, 12)
 

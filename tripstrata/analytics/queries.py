@@ -7,7 +7,7 @@ from tripstrata.analytics.near_duplicates import near_duplicate_groups
 from tripstrata.functions.payloads import parse_trip_records
 from tripstrata.schemas import RIDES_TOPIC, ROUTE
 from tripstrata.scratch import scratch_folder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.snapshot import Snapshot
 from tripstrata.sources.tables import ParquetTable
 
 

@@ -112,3 +112,8 @@ def reset_evidence(name: str, records: DataFrame, bronze: DataFrame, generation:
         )
         .withColumn("is_suspect", F.sum(2 * F.col("differing") - F.col("compared")).over(source) > 0)
     )
+
+
+def was_silently_reset(records: DataFrame, bronze: DataFrame, generation: int) -> bool:
+    """Whether a topic's contents show that it is not the one that this generation was read from."""
+    return not reset_evidence("log", records, bronze, generation).where("is_suspect").isEmpty()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.audits import deliveries, layers, log, payloads, quality
-from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB, Positions
+from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB
 from tripstrata.schemas import RIDES_TOPIC
 from tripstrata.scratch import scratch_folder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.snapshot import Snapshot
 from tripstrata.sources.tables import ParquetTable
 
 
@@ -24,7 +24,7 @@ def silent_reset_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For both exported logs, whether their records are the ones bronze stored at those offsets."""
     snapshot = Snapshot(spark, sf_dir)
     bronze = snapshot.read("bronze_trips")
-    generation = Positions(snapshot.read("load_checkpoints")).of_topic(RIDES_TOPIC).generation
+    generation = snapshot.positions().of_topic(RIDES_TOPIC).generation
     current, recreated = (
         log.reset_evidence(name, snapshot.log(name).records(RIDES_TOPIC), bronze, generation)
         for name in ("trip_log", "recreated_log")
@@ -35,7 +35,7 @@ def silent_reset_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def log_bronze_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trip records that bronze does not hold exactly once, unaltered and committed."""
     snapshot = Snapshot(spark, sf_dir)
-    position = Positions(snapshot.read("load_checkpoints")).of_topic(RIDES_TOPIC)
+    position = snapshot.positions().of_topic(RIDES_TOPIC)
     records = snapshot.log().records(RIDES_TOPIC)
     return log.storage_faults(records, snapshot.read("bronze_trips"), position)
 
@@ -43,7 +43,7 @@ def log_bronze_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bronze_silver_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batches of bronze rows that silver lost, doubled or wrote without committing."""
     snapshot = Snapshot(spark, sf_dir)
-    position = Positions(snapshot.read("load_checkpoints")).of_job(SILVER_JOB)
+    position = snapshot.positions().silver
     bronze, silver = snapshot.read("bronze_trips"), snapshot.read("silver_trips")
     return layers.faulty_batches(bronze, silver, position)
 
@@ -51,7 +51,7 @@ def bronze_silver_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_gold_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored gold table, date by date, against the silver rows that it claims to cover."""
     snapshot = Snapshot(spark, sf_dir)
-    position = Positions(snapshot.read("load_checkpoints")).of_job(GOLD_JOB)
+    position = snapshot.positions().gold
     silver, gold = snapshot.read("silver_trips"), snapshot.read("gold_days")
     return layers.gold_against_silver(silver, gold, position)
 

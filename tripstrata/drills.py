@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.scratch import scratch_folder
+from tripstrata.snapshot import TABLES, Snapshot
 from tripstrata.sources.arrivals import watch_folder
 from tripstrata.sources.log import Log, ParquetLog
-from tripstrata.sources.snapshot import TABLES, Snapshot
 from tripstrata.sources.tables import Table
 
 _MICRO_BATCHES = 3

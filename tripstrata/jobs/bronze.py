@@ -3,13 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.offsets import OffsetRanges, per_partition, within_ranges
-from tripstrata.operators.joins import not_stored
-from tripstrata.plans.backlog import highest_id
-from tripstrata.plans.checkpoints import SILVER_JOB, Progress
+from tripstrata.plans.backlog import highest_id, prepare_append
+from tripstrata.plans.checkpoints import Progress
 from tripstrata.plans.offsets import LoadPlan, plan_load
 from tripstrata.schemas import LOG_KEY
 from tripstrata.sources.log import Log
@@ -36,25 +35,30 @@ def raw_rows(records: DataFrame, generation: int) -> DataFrame:
     )
 
 
-def append_records(
-    bronze: Table, records: DataFrame, ranges: OffsetRanges, generation: int, after_id: int
-) -> None:
-    """Append those of the records in the given ranges that bronze does not hold yet.
+def in_ranges(ranges: OffsetRanges, generation: int) -> Column:
+    """Whether a stored row has the log key of a record in the given ranges."""
+    is_current = F.col("kafka_generation") == generation
+    return is_current & within_ranges(ranges, "kafka_partition", "kafka_offset")
 
-    Each partition's range is laid onto its own stretch of ids above `after_id`. Ids are thus
-    unique and rise with the offset, need no shuffle, and come out the same if a task is rerun.
+
+def append_raw_rows(
+    bronze: Table, raw: DataFrame, ranges: OffsetRanges, generation: int, at_least: int
+) -> int:
+    """Append those raw rows from the given ranges that bronze does not hold yet.
+
+    New ids lie above `at_least` and above all stored ones; that bound is returned. Each
+    partition's range is laid onto its own stretch of ids, which are thus unique and rise with the
+    offset, need no shuffle, and come out the same if a task is rerun.
     """
-    overlap = bronze.read().where(
-        (F.col("kafka_generation") == generation)
-        & within_ranges(ranges, "kafka_partition", "kafka_offset")
-    )
-    new = not_stored(raw_rows(records, generation), overlap, LOG_KEY.names)
+    overlap = in_ranges(ranges, generation)
+    new, after_id = prepare_append(raw, bronze.read(), LOG_KEY.names, overlap, at_least)
     shifts, next_id = {}, after_id + 1
     for partition, span in sorted(ranges.items()):
         shifts[partition] = next_id - span.start
         next_id += len(span)
     row_id = F.col("kafka_offset") + per_partition(shifts, "kafka_partition")
     bronze.append(new.withColumn("id", row_id))
+    return after_id
 
 
 def load_bronze(
@@ -78,14 +82,16 @@ def load_bronze(
     progress = Progress(checkpoints)
     stored = progress.of_topic(topic)
     plan = plan_load(log.extents(topic), stored, known_reset)
+    generation, after_id = plan.target.generation, progress.silver
     if plan.is_reset:
-        logger.warning("%s was made anew; starting generation %d", topic, plan.target.generation)
-    after_id = highest_id(bronze.read(), progress.of_job(SILVER_JOB))
+        logger.warning("%s was made anew; starting generation %d", topic, generation)
     if plan.ranges:
         if silver:
             after_id = highest_id(silver.read(), after_id, "bronze_id")
-        records = log.read(topic, plan.ranges)
-        append_records(bronze, records, plan.ranges, plan.target.generation, after_id)
+        raw = raw_rows(log.read(topic, plan.ranges), generation)
+        after_id = append_raw_rows(bronze, raw, plan.ranges, generation, after_id)
+    else:
+        after_id = highest_id(bronze.read(), after_id)
     if plan.target != stored:
         progress.commit_topic(topic, plan.target)
     logger.info("bronze read %d offsets of %s", sum(map(len, plan.ranges.values())), topic)

@@ -14,15 +14,18 @@ from tripstrata.sources.log import Log
 # A Parquet log also keeps where each published record came from.
 PUBLISHED = table_schema(LOG, FILE_POSITION)
 
+_PARTITIONS_OF_NEW_TOPIC = 24
 
-def publish_trips(files: DataFrame, log: Log, topic: str, partitions: int = 24) -> None:
-    """Append one keyless record per trip to a topic with the given number of partitions.
+
+def publish_trips(files: DataFrame, log: Log, topic: str, partitions: int | None = None) -> None:
+    """Append one keyless record per trip to a topic, by default over the partitions that it has.
 
     Rows are spread evenly, so a huge file loads no partition more than another. In each partition
     the offsets carry on from its end without gaps, and the rows of a file keep their order.
     """
     extents = log.extents(topic) if log.exists() else {}
     ends = {partition: span.stop for partition, span in extents.items()}
+    partitions = partitions or (max(ends) + 1 if ends else _PARTITIONS_OF_NEW_TOPIC)
     partition = F.pmod(F.hash(*FILE_POSITION.names), F.lit(partitions))
     queued = with_row_numbers(
         files.withColumn("log_partition", partition),

@@ -41,6 +41,7 @@ def split_bronze(bronze: Table, silver: Table, quarantine: Table) -> None:
     first_id = raw.agg(F.min("id")).first()[0]
     if first_id is None:
         return
-    trips = silver_rows(raw, stored, highest_id(stored) + 1 - first_id)
+    new = not_stored(raw.withColumnRenamed("id", "bronze_id"), stored.select("bronze_id"))
+    trips = silver_rows(new, highest_id(stored) + 1 - first_id)
     silver.append(trips.where(F.col(PICKUP).isNotNull()))
-    quarantine.append(not_stored(rejected_rows(raw), quarantine.read(), ["id"]))
+    quarantine.append(not_stored(rejected_rows(raw), quarantine.read().select("id")))

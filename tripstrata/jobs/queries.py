@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripstrata.audits.layers import rows_per_layer
 from tripstrata.drills import HalfFilledLog, PlannedStop, StopsBeforeCommit
 from tripstrata.functions.numbers import or_zero
-from tripstrata.functions.payloads import parse_payload
+from tripstrata.functions.payloads import parse_payload, parse_trips
 from tripstrata.functions.times import time_literal
 from tripstrata.jobs import gold, lake
 from tripstrata.jobs.bronze import load_bronze
@@ -21,7 +21,7 @@ from tripstrata.jobs.publish import PUBLISHED, publish_trips
 from tripstrata.jobs.quarantine import QUARANTINE, split_bronze
 from tripstrata.jobs.silver import load_silver
 from tripstrata.plans.backlog import above, highest_id
-from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB, Positions
+from tripstrata.plans.checkpoints import Positions
 from tripstrata.schemas import (
     DOUBLE,
     INT,
@@ -37,10 +37,10 @@ from tripstrata.schemas import (
 )
 from tripstrata.scratch import scratch_folder
 from tripstrata.session import local_frame
+from tripstrata.snapshot import Snapshot
 from tripstrata.sources.folders import Folder
 from tripstrata.sources.layers import Layers, folder_layer
 from tripstrata.sources.log import ParquetLog
-from tripstrata.sources.snapshot import Snapshot
 from tripstrata.sources.tables import ParquetTable
 
 
@@ -88,7 +88,7 @@ def bronze_reset_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     log = snapshot.log("recreated_log")
     bronze, checkpoints = snapshot.copy("bronze"), snapshot.copy("checkpoints")
     start = Positions(checkpoints.read())
-    last_old_id = highest_id(bronze.read(), start.of_job(SILVER_JOB))
+    last_old_id = highest_id(bronze.read(), start.silver)
 
     with suppress(PlannedStop):
         load_bronze(log, RIDES_TOPIC, bronze, StopsBeforeCommit(checkpoints))
@@ -113,6 +113,11 @@ def bronze_reset_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summary.withColumns({name: or_zero(name) for name in gains})
 
 
+def bronze_typed_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every bronze row as the typed trip that silver would make of it, without writing."""
+    return parse_trips(Snapshot(spark, sf_dir).read("bronze_trips")).drop("json_data")
+
+
 def silver_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parse the bronze backlog, and return the rows that silver gains."""
     layers = Snapshot(spark, sf_dir).copy_layers()
@@ -158,7 +163,7 @@ def gold_backfill_range(
 def gold_refresh_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten earliest rows that the next gold refresh would write."""
     snapshot = Snapshot(spark, sf_dir)
-    position = Positions(snapshot.read("load_checkpoints")).of_job(GOLD_JOB)
+    position = snapshot.positions().gold
     return gold.preview_refresh(snapshot.read("silver_trips"), position)
 
 
@@ -176,7 +181,7 @@ def gold_refresh_without_rescan(spark: SparkSession, sf_dir: str) -> DataFrame:
     silver = snapshot.read("silver_trips")
     totals = ParquetTable(spark, f"{work}/totals", DAILY_TOTALS)
     days = ParquetTable(spark, f"{work}/gold", TRACED_GOLD)
-    position = Positions(snapshot.read("load_checkpoints")).of_job(GOLD_JOB)
+    position = snapshot.positions().gold
     middle = (position + highest_id(silver, position)) // 2
     done = silver.where(F.col("id") <= position)
     earlier, later = silver.where(F.col("id").between(position + 1, middle)), above(silver, middle)
@@ -200,6 +205,15 @@ def bronze_to_gold_scheduled_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return layers.gold.read()
 
 
+def bronze_to_gold_commits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The commits that one run of the chain adds to the stored history, without their times."""
+    snapshot = Snapshot(spark, sf_dir)
+    layers = snapshot.copy_layers()
+    is_new = F.col("commit_id") > snapshot.positions().last_commit_id
+    run_chain(snapshot.log(), RIDES_TOPIC, layers)
+    return layers.checkpoints.read().where(is_new).drop("last_run")
+
+
 def bronze_to_gold_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows per date and layer after a run on half the log and one in which every stage fails."""
     snapshot = Snapshot(spark, sf_dir)

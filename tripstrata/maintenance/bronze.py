@@ -1,4 +1,4 @@
-"""Upkeep of bronze: recovering lost log keys, and archiving rows that are no longer needed."""
+"""Upkeep of bronze: recovering lost records and log keys, and archiving rows that are done."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +6,36 @@ from pyspark.sql import functions as F
 from tripstrata.functions.numbers import or_zero, sum_where
 from tripstrata.functions.offsets import has_log_key, per_partition
 from tripstrata.functions.payloads import digest
-from tripstrata.jobs.bronze import raw_rows
+from tripstrata.jobs.bronze import append_raw_rows, in_ranges, raw_rows
 from tripstrata.operators.joins import lookup_join, not_stored
 from tripstrata.operators.ordering import with_row_numbers
-from tripstrata.plans.checkpoints import SILVER_JOB, Positions, TopicPosition
+from tripstrata.plans.backlog import above, highest_id
+from tripstrata.plans.checkpoints import Positions, TopicPosition
+from tripstrata.plans.offsets import committed_ranges
 from tripstrata.schemas import LOG_KEY
 from tripstrata.scratch import materialize
 from tripstrata.sources.log import Log
 from tripstrata.sources.tables import Table
 
 
+def restore_missing_records(
+    log: Log, topic: str, bronze: Table, silver: Table, checkpoints: Table
+) -> DataFrame:
+    """Append the committed records that neither bronze nor silver holds, and return the new rows.
+
+    No load would read them again. Their new ids lie above the silver position, so the next silver
+    load picks them up. A record that only silver holds was archived or purged, not lost.
+    """
+    positions = Positions(checkpoints.read())
+    position, trips = positions.of_topic(topic), silver.read()
+    ranges, generation = committed_ranges(log.extents(topic), position), position.generation
+    parsed = trips.where(in_ranges(ranges, generation)).select(*LOG_KEY.names)
+    unparsed = not_stored(raw_rows(log.read(topic, ranges), generation), parsed)
+    at_least = highest_id(trips, positions.silver, "bronze_id")
+    after_id = append_raw_rows(bronze, unparsed, ranges, generation, at_least)
+    return above(bronze.read(), after_id)
+
+
 def recovered_keys(bronze: DataFrame, records: DataFrame, generation: int) -> DataFrame:
     """Find the log record behind each bronze row that lacks a log key.
 
@@ -81,7 +101,7 @@ def archive_bronze(
     """
     positions = Positions(checkpoints.read())
     stored = bronze.read()
-    is_committed = F.col("id") <= positions.of_job(SILVER_JOB)
+    is_committed = F.col("id") <= positions.silver
     settled = stored.where(is_committed & ~_can_come_again(positions.of_topic(topic)))
     first_id, last_id = settled.agg(F.min("id"), F.max("id")).first()
     if first_id is None:
@@ -89,9 +109,8 @@ def archive_bronze(
     in_range = F.col("id").between(first_id, last_id)
     in_silver = silver.read().select(F.col("bronze_id").alias("id")).where(in_range).distinct()
     movable = settled.join(in_silver, "id", "left_semi")
-    archive.append(not_stored(movable, archive.read().where(in_range), ["id"]))
-    remaining = not_stored(stored.where(in_range), archive.read().where(in_range), ["id"])
-    bronze.replace(stored.where(~in_range).unionByName(remaining))
+    archive.append(not_stored(movable, archive.read().where(in_range).select("id")))
+    bronze.delete(archive.read().where(in_range))
 
 
 def retention_report(bronze: DataFrame, archive: DataFrame) -> DataFrame:

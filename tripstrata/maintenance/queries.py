@@ -3,21 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.maintenance.bronze import archive_bronze, backfill_log_keys, retention_report
+from tripstrata.maintenance.bronze import (
+    archive_bronze,
+    backfill_log_keys,
+    restore_missing_records,
+    retention_report,
+)
 from tripstrata.maintenance.compaction import compact_by_date, date_manifest
 from tripstrata.maintenance.silver import (
     UPGRADED_SILVER,
     backfill_from_files,
     repair_duplicates,
+    restore_lost_rows,
     upgrade_schema,
 )
 from tripstrata.schemas import RIDES_TOPIC
 from tripstrata.scratch import scratch_folder
+from tripstrata.snapshot import Snapshot
 from tripstrata.sources.layers import folder_layer
-from tripstrata.sources.snapshot import Snapshot
 from tripstrata.sources.tables import DatedTable
 
 
+def bronze_missing_record_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fetch the committed log records that were never stored, and return their new bronze rows."""
+    snapshot = Snapshot(spark, sf_dir)
+    layers = snapshot.copy_layers()
+    return restore_missing_records(
+        snapshot.log(), RIDES_TOPIC, layers.bronze, layers.silver, layers.checkpoints
+    )
+
+
 def bronze_key_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover the log keys of keyless bronze rows, and return what became of each row."""
     snapshot = Snapshot(spark, sf_dir)
@@ -38,6 +53,12 @@ def silver_duplicate_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repair_duplicates(Snapshot(spark, sf_dir).copy("silver"))
 
 
+def silver_lost_row_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Parse the committed bronze rows that never reached silver, and return their new rows."""
+    layers = Snapshot(spark, sf_dir).copy_layers()
+    return restore_lost_rows(layers.bronze, layers.silver, layers.checkpoints)
+
+
 def silver_file_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the trips of the historical files that silver lacks, and return them."""
     snapshot = Snapshot(spark, sf_dir)

@@ -1,4 +1,4 @@
-"""Upkeep of silver: removing doubled loads, adding history, and widening the schema."""
+"""Upkeep of silver: mending doubled and lost loads, adding history, and widening the schema."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tripstrata.functions.offsets import has_log_key
 from tripstrata.functions.payloads import parse_payload
 from tripstrata.functions.times import on_dates, pickup_dates, with_trip_date
-from tripstrata.operators.joins import lookup_join, not_stored
-from tripstrata.plans.backlog import highest_id, with_serial_ids
-from tripstrata.plans.checkpoints import GOLD_JOB, Positions
+from tripstrata.jobs.silver import silver_rows
+from tripstrata.operators.joins import lookup_join
+from tripstrata.plans.backlog import above, highest_id, with_serial_ids
+from tripstrata.plans.checkpoints import Positions
 from tripstrata.schemas import (
     DOUBLE,
     FILE_POSITION,
@@ -23,7 +24,7 @@ from tripstrata.schemas import (
     Field,
     table_schema,
 )
-from tripstrata.scratch import materialize
+from tripstrata.scratch import materialize, materialize_measured
 from tripstrata.sources.tables import Table
 
 UPGRADED_SILVER = table_schema(SILVER, zone_fee=DOUBLE, gained_fields=INT)
@@ -36,51 +37,68 @@ _NEW_SPELLINGS = {
 _NEW_FIELDS = (Field("zone_fee", DOUBLE, "zone_fee"),)
 
 
-def _source() -> Column:
-    """What identifies the record that a silver row came from; `matched_by` is null if nothing."""
-    has_place = F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull()
-    matched_by = (
-        F.when(has_log_key(), "log_key")
-        .when(F.col("bronze_id").isNotNull(), "bronze_id")
-        .when(has_place, "content")
+def _later_copies(trips: DataFrame, source: Column, matched_by: Column) -> DataFrame:
+    """The rows that share their source with a row of lower id."""
+    sourced = trips.select("id", "trip_date", source.alias("source"), matched_by.alias("matched_by"))
+    groups = sourced.groupBy("source").agg(F.min("id").alias("kept_id"), F.count("*").alias("rows"))
+    return (
+        lookup_join(sourced, groups.where(F.col("rows") > 1), ["source"], spread_by="id")
+        .where(F.col("id") > F.col("kept_id"))
+        .select("id", "kept_id", "trip_date", "matched_by")
     )
-    identities = {
-        "log_key": F.struct(*LOG_KEY.names),
-        "bronze_id": F.col("bronze_id"),
-        "content": F.struct("kafka_partition", "kafka_offset", *TRIP_COLUMNS),
-    }
-    parts = [F.when(matched_by == name, value).alias(name) for name, value in identities.items()]
-    return F.struct(matched_by.alias("matched_by"), *parts)
 
 
 def doubled_rows(silver: DataFrame) -> DataFrame:
     """The rows whose source record was already stored under a lower id, `kept_id`.
 
     The source is told by the log key, else by the bronze id, else by partition, offset and all
-    trip values. Equal trips from different records are resends, not doubles.
+    trip values, which are read for those rows only. Equal trips from different records are
+    resends, not doubles.
     """
-    sourced = (
-        with_trip_date(silver)
-        .select("id", "trip_date", _source().alias("source"))
-        .where(F.col("source.matched_by").isNotNull())
+    trips, place = with_trip_date(silver), ["kafka_partition", "kafka_offset"]
+    has_key = has_log_key() | F.col("bronze_id").isNotNull()
+    key = F.struct(
+        *(F.when(has_log_key(), F.col(name)).alias(name) for name in LOG_KEY.names),
+        F.when(~has_log_key(), F.col("bronze_id")).alias("bronze_id"),
     )
-    groups = sourced.groupBy("source").agg(F.min("id").alias("kept_id"), F.count("*").alias("rows"))
-    return (
-        lookup_join(sourced, groups.where(F.col("rows") > 1), ["source"], spread_by="id")
-        .where(F.col("id") > F.col("kept_id"))
-        .select("id", "kept_id", "trip_date", "source.matched_by")
+    kind_of_key = F.when(has_log_key(), "log_key").otherwise("bronze_id")
+    keyless = trips.where(~has_key).dropna(subset=place)
+    return _later_copies(trips.where(has_key), key, kind_of_key).unionByName(
+        _later_copies(keyless, F.struct(*place, *TRIP_COLUMNS), F.lit("content"))
     )
 
 
 def repair_duplicates(silver: Table) -> DataFrame:
-    """Rewrite silver without its doubled rows and return those; their dates need a gold backfill."""
-    stored = silver.read()
-    doubled = materialize(doubled_rows(stored))
-    if not doubled.isEmpty():
-        silver.replace(not_stored(stored, doubled, ["id"]))
+    """Delete silver's doubled rows and return them; their dates need a gold backfill."""
+    doubled, count = materialize_measured(doubled_rows(silver.read()), F.count("*"))
+    if count:
+        silver.delete(doubled)
     return doubled
 
 
+def restore_lost_rows(bronze: Table, silver: Table, checkpoints: Table) -> DataFrame:
+    """Parse and append the committed bronze rows that silver lacks, and return the new rows.
+
+    A row is lost if silver has neither its id nor its log key, so this never brings back what
+    `repair_duplicates` removed. Lost rows are found from the keys alone, before any payload is
+    read. Their new ids lie above the gold position, so the next gold refresh picks them up.
+    """
+    positions, stored = Positions(checkpoints.read()), silver.read()
+    after_id = highest_id(stored, positions.gold)
+    committed = bronze.read().where(F.col("id") <= positions.silver)
+    first_id = committed.agg(F.min("id")).first()[0]
+    if first_id is not None:
+        raw = committed.withColumnRenamed("id", "bronze_id")
+        sources = stored.where(F.col("bronze_id") >= first_id).select("bronze_id").distinct()
+        unparsed = materialize(raw.drop("json_data").join(sources, "bronze_id", "left_anti"))
+        wanted_keys = unparsed.select(*LOG_KEY.names).distinct()
+        held_keys = lookup_join(stored, wanted_keys, LOG_KEY.names, "id").select(*LOG_KEY.names)
+        lost = lookup_join(unparsed, held_keys.distinct(), LOG_KEY.names, "bronze_id", "left_anti")
+        lost_rows = lookup_join(raw, lost.select("bronze_id"), ["bronze_id"])
+        silver.append(silver_rows(lost_rows, after_id + 1 - first_id))
+    return above(silver.read(), after_id).select(*SILVER.names)
+
+
 def missing_trips(files: DataFrame, silver: DataFrame) -> DataFrame:
     """The latest fetch of each trip in the files that silver does not hold."""
     identity = F.struct(*TRIP_IDENTITY).alias("identity")
@@ -100,7 +118,7 @@ def backfill_from_files(files: DataFrame, silver: Table, checkpoints: Table) ->
     The ids lie above the gold position, so the next gold refresh picks the trips up.
     """
     stored = silver.read()
-    after_id = highest_id(stored, Positions(checkpoints.read()).of_job(GOLD_JOB))
+    after_id = highest_id(stored, Positions(checkpoints.read()).gold)
     missing = materialize(missing_trips(files, stored))
     added = with_serial_ids(missing, FILE_POSITION.names, after_id).select("id", *TRIP_FILE.names)
     silver.append(added.withColumns(dict.fromkeys((*LOG_KEY.names, "bronze_id"), F.lit(None))))

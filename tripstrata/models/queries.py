@@ -12,7 +12,7 @@ from tripstrata.models.tariff import fit_tariffs
 from tripstrata.models.zone_kinds import cluster_zones
 from tripstrata.schemas import PICKUP
 from tripstrata.scratch import materialize, scratch_folder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.snapshot import Snapshot
 
 HELD_OUT_FROM = date(2024, 3, 25)
 

@@ -13,12 +13,12 @@ _DEFAULT_BROADCAST_LIMIT = 32 << 20
 _SALTS_PER_SHUFFLE_PARTITION = 4
 
 
-def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
+def _bytes_sql(schema: T.StructType, prefix: str = "") -> str:
     terms = [f"{8 * (len(schema) + 1)}L"]
     for field in schema:
         name = f"{prefix}`{field.name}`"
         if isinstance(field.dataType, T.StructType):
-            terms.append(f"IF({name} IS NULL, 0, {_row_bytes(field.dataType, name + '.')})")
+            terms.append(f"IF({name} IS NULL, 0, {_bytes_sql(field.dataType, name + '.')})")
         elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
             terms.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(field.dataType, (T.ArrayType, T.MapType)):
@@ -26,44 +26,52 @@ def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
     return " + ".join(terms)
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the memory that the rows take uncompressed."""
-    return F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0)")
+def row_bytes(rows: DataFrame) -> Column:
+    """The memory that one of the rows takes uncompressed."""
+    return F.expr(_bytes_sql(rows.schema))
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+def _fits_broadcast(rows: DataFrame, size: int | None) -> bool:
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    return (size or 0) <= int(limit)
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `stored`. A null key matches nothing.
+def not_stored(rows: DataFrame, stored_keys: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows that match no row of `stored_keys` in all its columns. Null matches nothing.
 
-    This makes an append safe to repeat. Callers narrow `stored` to where an earlier attempt
-    could have written, which is nearly always empty or small, and then the wide rows are not
-    shuffled at all. A large overlap is handled by an ordinary shuffle join.
+    This makes an append safe to repeat. Callers narrow the keys to where an earlier attempt could
+    have written, which is nearly always empty or small, and then the wide rows are not shuffled at
+    all. A large overlap is handled by an ordinary shuffle join. `size` is the sum of `row_bytes`
+    over the keys, for a caller that has measured it already.
     """
-    stored_keys = stored.select(*keys)
-    size = stored_keys.agg(_total_bytes(stored_keys)).first()[0]
-    if size == 0:
+    if size is None:
+        size = stored_keys.agg(F.sum(row_bytes(stored_keys))).first()[0]
+    if not size:
         return rows
-    if size <= _broadcast_limit(rows):
-        return rows.join(F.broadcast(stored_keys), list(keys), "left_anti")
-    return rows.join(stored_keys.distinct(), list(keys), "left_anti")
+    side = F.broadcast(stored_keys) if _fits_broadcast(rows, size) else stored_keys.distinct()
+    return rows.join(side, stored_keys.columns, "left_anti")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join rows to a table with one row per key, however many of the rows share a key.
 
     The lookup is computed once and broadcast if it proves small. Otherwise the rows are salted by
     `spread_by`, a column with many values, and each lookup row is copied to just the salts that
-    its key occurs with. `how` is inner, left, left_semi or left_anti.
+    its key occurs with. Rows with unique keys need no such column. `how` is inner, left, left_semi
+    or left_anti.
     """
     keys = list(keys)
-    lookup, size = materialize_measured(lookup, _total_bytes(lookup))
-    if size <= _broadcast_limit(rows):
+    lookup, size = materialize_measured(lookup, F.sum(row_bytes(lookup)))
+    if _fits_broadcast(rows, size):
         return rows.join(F.broadcast(lookup), keys, how)
+    if spread_by is None:
+        return rows.join(lookup, keys, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64(spread_by), F.lit(partitions * _SALTS_PER_SHUFFLE_PARTITION))
     salted = rows.withColumn("_salt", salt)

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import or_zero
+from tripstrata.functions.numbers import or_zero, sum_where
+from tripstrata.functions.times import with_trip_date
+from tripstrata.operators.joins import not_stored, row_bytes
 from tripstrata.operators.ordering import with_row_numbers
 from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB, Positions
 
@@ -29,12 +31,42 @@ def measure_backlog(rows: DataFrame, position: int) -> Backlog:
     return Backlog(*above(rows, position).agg(F.count("*"), F.min("id"), F.max("id")).first())
 
 
+def backlog_by_date(silver: DataFrame, position: int) -> DataFrame:
+    """How many rows above a position each pickup date has, null included, and their id bounds."""
+    return (
+        with_trip_date(above(silver, position))
+        .groupBy("trip_date")
+        .agg(
+            F.count("*").alias("new_rows"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
+    )
+
+
 def highest_id(rows: DataFrame, at_least: int = 0, column: str = "id") -> int:
     """The highest id, or `at_least` if none exceeds it. A good bound spares reading old rows."""
     highest = rows.where(F.col(column) > at_least).agg(F.max(column)).first()[0]
     return at_least if highest is None else highest
 
 
+def prepare_append(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], overlap: Column, at_least: int
+) -> tuple[DataFrame, int]:
+    """The rows whose key `stored` lacks, and the id that their new ids must lie above.
+
+    `overlap` picks the stored rows that an earlier attempt could have written. One pass answers
+    both questions, and the source skips all data that has neither such rows nor a higher id.
+    """
+    stored_keys = stored.where(overlap).select(*key)
+    highest, size = (
+        stored.where(overlap | (F.col("id") > at_least))
+        .agg(F.greatest(F.max("id"), F.lit(at_least)), sum_where(overlap, row_bytes(stored_keys)))
+        .first()
+    )
+    return not_stored(rows, stored_keys, size), highest
+
+
 def with_serial_ids(rows: DataFrame, order: Sequence[str], after_id: int) -> DataFrame:
     """Add dense ids that follow `after_id` and rise along `order`, as a database serial would."""
     return with_row_numbers(rows, [], order, "id", start=after_id + 1)
@@ -44,8 +76,7 @@ def stage_backlogs(history: DataFrame, bronze: DataFrame, silver: DataFrame) ->
     """For silver and gold: the newest commit, the size of the source, and what still waits."""
     positions = Positions(history)
 
-    def waiting_for(job: str, source: DataFrame) -> DataFrame:
-        position = positions.of_job(job)
+    def waiting_for(job: str, position: int, source: DataFrame) -> DataFrame:
         pending = F.when(F.col("id") > position, F.col("id"))
         return source.agg(
             F.lit(job).alias("job_name"),
@@ -56,7 +87,9 @@ def stage_backlogs(history: DataFrame, bronze: DataFrame, silver: DataFrame) ->
             F.min(pending).alias("first_pending_id"),
         )
 
-    backlogs = waiting_for(SILVER_JOB, bronze).unionByName(waiting_for(GOLD_JOB, silver))
+    backlogs = waiting_for(SILVER_JOB, positions.silver, bronze).unionByName(
+        waiting_for(GOLD_JOB, positions.gold, silver)
+    )
     last_runs = history.groupBy("job_name").agg(
         *(F.max_by(name, "commit_id").alias(name) for name in ("last_run", "status"))
     )

@@ -49,14 +49,18 @@ def newest_commits(history: DataFrame) -> DataFrame:
 
 
 class Positions:
-    """Where every job stands. It holds one row per job and log partition."""
+    """Where every job stands. It holds one row per job and log partition.
+
+    `silver` is the highest bronze id that silver has processed, and `gold` the highest silver id
+    that gold has processed. Both start at 0.
+    """
 
     def __init__(self, history: DataFrame):
         self._commits: list[Row] = newest_commits(history).collect()
-
-    def of_job(self, job: str) -> int:
-        """The highest source id that silver or gold has processed, or 0."""
-        return next((c.last_processed_id for c in self._commits if c.job_name == job), 0)
+        last_ids = {commit.job_name: commit.last_processed_id for commit in self._commits}
+        self.silver: int = last_ids.get(SILVER_JOB, 0)
+        self.gold: int = last_ids.get(GOLD_JOB, 0)
+        self.last_commit_id: int = max((commit.commit_id for commit in self._commits), default=0)
 
     def of_topic(self, topic: str) -> TopicPosition:
         """How far bronze has read a topic."""
@@ -75,7 +79,6 @@ class Progress(Positions):
         super().__init__(history)
         self._spark = history.sparkSession
         self._checkpoints = checkpoints
-        self._last_commit_id = max((c.commit_id for c in self._commits), default=0)
 
     def commit_job(self, job: str, last_id: int, status: str = "SUCCESS") -> None:
         """Record the highest source id that silver or gold has processed."""
@@ -94,8 +97,8 @@ class Progress(Positions):
         now = utc_now()
         rows = [
             {**commit, "commit_id": commit_id, "last_run": now, "status": status}
-            for commit_id, commit in enumerate(commits, self._last_commit_id + 1)
+            for commit_id, commit in enumerate(commits, self.last_commit_id + 1)
         ]
         # One task makes one file or one transaction, so the commit lands whole or not at all.
         self._checkpoints.append(local_frame(self._spark, rows, CHECKPOINTS).coalesce(1))
-        self._last_commit_id += len(rows)
+        self.last_commit_id += len(rows)

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.plans.backlog import stage_backlogs, with_serial_ids
-from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB, Positions
+from tripstrata.functions.times import dated
+from tripstrata.plans.backlog import backlog_by_date, stage_backlogs, with_serial_ids
 from tripstrata.plans.offsets import lag_report, replay
 from tripstrata.plans.pages import SMALL_PAGE_SIZE, row_pages
 from tripstrata.plans.range_pages import range_pages
 from tripstrata.schemas import RIDES_TOPIC
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.snapshot import Snapshot
 
 
 def offset_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,12 +53,18 @@ def serial_id_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_page_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The checkpoints that silver would commit with pages of 50,000 and of 1,000 rows."""
     snapshot = Snapshot(spark, sf_dir)
-    position = Positions(snapshot.read("load_checkpoints")).of_job(SILVER_JOB)
+    position = snapshot.positions().silver
     return row_pages(snapshot.read("bronze_trips"), position, [SMALL_PAGE_SIZE, 1_000])
 
 
 def gold_page_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The checkpoints that gold would commit with ranges of 50,000 ids."""
     snapshot = Snapshot(spark, sf_dir)
-    position = Positions(snapshot.read("load_checkpoints")).of_job(GOLD_JOB)
+    position = snapshot.positions().gold
     return range_pages(snapshot.read("silver_trips"), position, SMALL_PAGE_SIZE)
+
+
+def gold_affected_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dates that the next gold refresh computes again, and the new rows that cause it."""
+    snapshot = Snapshot(spark, sf_dir)
+    return dated(backlog_by_date(snapshot.read("silver_trips"), snapshot.positions().gold))

@@ -1,16 +1,18 @@
 """A snapshot: one folder with every table of a deployment as `<table>.parquet`.
 
-Reports read it directly. Jobs that write are rehearsed on scratch copies, so a snapshot is never
-changed.
+It may be an export, or the very folder that the loads write to. Reports read it directly. Jobs
+that write are rehearsed on scratch copies, so a snapshot is never changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata import schemas
+from tripstrata.plans.checkpoints import Positions
 from tripstrata.scratch import scratch_folder
-from tripstrata.sources.layers import Layers, folder_layer
+from tripstrata.sources.folders import Folder
+from tripstrata.sources.layers import LAYERS, Layers, folder_layer, table_path
 from tripstrata.sources.log import ParquetLog
-from tripstrata.sources.tables import ParquetTable
+from tripstrata.sources.tables import DatedTable, ParquetTable
 
 TABLES = {
     "trip_files": schemas.TRIP_FILE,
@@ -23,12 +25,6 @@ TABLES = {
     "lake_bronze": schemas.LAKE_BRONZE,
     "lake_silver": schemas.LAKE_SILVER,
 }
-_TABLE_OF_LAYER = {
-    "bronze": "bronze_trips",
-    "silver": "silver_trips",
-    "gold": "gold_days",
-    "checkpoints": "load_checkpoints",
-}
 
 
 class Snapshot:
@@ -36,15 +32,23 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = folder
 
     def path(self, table: str) -> str:
         """Where a table lies. It may be one Parquet file or a folder of them."""
-        return f"{self.folder}/{table}.parquet"
+        return table_path(self.folder, table)
 
     def read(self, table: str) -> DataFrame:
-        """A table's rows under its declared schema."""
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        """A table's current rows under its declared schema; silver also has `trip_date`."""
+        path = self.path(table)
+        if not Folder(self.spark, path).exists():
+            raise FileNotFoundError(f"The snapshot has no table at {path}.")
+        kind = DatedTable if table == LAYERS["silver"].table else ParquetTable
+        return kind(self.spark, path, TABLES[table]).read()
+
+    def positions(self) -> Positions:
+        """Where the jobs stand."""
+        return Positions(self.read("load_checkpoints"))
 
     def log(self, table: str = "trip_log") -> ParquetLog:
         """One of the exported message logs."""
@@ -52,9 +56,9 @@ class Snapshot:
 
     def copy(self, layer: str) -> ParquetTable:
         """A writable scratch copy of bronze, silver, gold or the checkpoints."""
-        base = self.path(_TABLE_OF_LAYER[layer])
+        base = self.path(LAYERS[layer].table)
         return folder_layer(self.spark, layer, f"{scratch_folder(self.spark)}/{layer}", base)
 
     def copy_layers(self) -> Layers:
         """Writable scratch copies of all four layers."""
-        return Layers(**{layer: self.copy(layer) for layer in _TABLE_OF_LAYER})
+        return Layers(**{layer: self.copy(layer) for layer in LAYERS})

@@ -162,7 +162,7 @@ class DatabaseTable:
         matches = " AND ".join(f"t.{name} = s.{name}" for name in self.key)
         updates = ", ".join(f"{name} = s.{name}" for name in names if name not in self.key)
         values = ", ".join(f"s.{name}" for name in names)
-        with self._staged(rows) as staging:
+        with self._staged(rows, self.schema.names) as staging:
             self.database.execute(
                 f"MERGE INTO {self.name} t USING {staging} s ON {matches} "
                 f"WHEN MATCHED THEN UPDATE SET {updates} "
@@ -172,15 +172,24 @@ class DatabaseTable:
     def replace(self, rows: DataFrame) -> None:
         """Stage rows in parallel, then exchange the table's rows in one transaction."""
         columns = ", ".join(self.schema.names)
-        with self._staged(rows) as staging:
+        with self._staged(rows, self.schema.names) as staging:
             self.database.execute(
                 f"DELETE FROM {self.name}",
                 f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}",
             )
 
+    def delete(self, rows: DataFrame) -> None:
+        """Stage the keys in parallel, then remove their rows with one statement."""
+        matches = " AND ".join(f"t.{name} = s.{name}" for name in self.key)
+        with self._staged(rows.select(*self.key).distinct(), self.key) as staging:
+            self.database.execute(
+                f"DELETE FROM {self.name} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {matches})"
+            )
+
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        staging = self.database.table(f"staging_{uuid.uuid4().hex}", self.schema, self.key)
+    def _staged(self, rows: DataFrame, columns: Sequence[str]) -> Iterator[str]:
+        schema = StructType([self.schema[name] for name in columns])
+        staging = self.database.table(f"staging_{uuid.uuid4().hex}", schema, self.key)
         try:
             staging.append(rows)
             yield staging.name

@@ -1,34 +1,47 @@
 """The four tables that the chain of loads works on."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tripstrata import schemas
 from tripstrata.sources.database import Database, DatabaseTable
 from tripstrata.sources.tables import DatedTable, ParquetTable, Table
 
-# Each layer's columns, its key, and how it is laid out in a folder.
-_LAYERS = {
-    "bronze": (schemas.BRONZE, ["id"], ParquetTable),
-    "silver": (schemas.SILVER, ["id"], DatedTable),
-    "gold": (schemas.GOLD, ["trip_date"], ParquetTable),
-    "checkpoints": (schemas.CHECKPOINTS, ["commit_id"], ParquetTable),
+
+class _Layer(NamedTuple):
+    table: str
+    schema: StructType
+    key: str
+    in_folder: type[ParquetTable]
+
+
+LAYERS = {
+    "bronze": _Layer("bronze_trips", schemas.BRONZE, "id", ParquetTable),
+    "silver": _Layer("silver_trips", schemas.SILVER, "id", DatedTable),
+    "gold": _Layer("gold_days", schemas.GOLD, "trip_date", ParquetTable),
+    "checkpoints": _Layer("load_checkpoints", schemas.CHECKPOINTS, "commit_id", ParquetTable),
 }
 
 
+def table_path(root: str, table: str) -> str:
+    """Where a table lies in a folder that holds all tables of a deployment."""
+    return f"{str(root).rstrip('/')}/{table}.parquet"
+
+
 def folder_layer(
     spark: SparkSession, layer: str, path: str, base: str | None = None
 ) -> ParquetTable:
     """Open the bronze, silver, gold or checkpoints table in a folder."""
-    schema, key, kind = _LAYERS[layer]
-    return kind(spark, path, schema, key, base)
+    spec = LAYERS[layer]
+    return spec.in_folder(spark, path, spec.schema, [spec.key], base)
 
 
 def database_layer(database: Database, layer: str, name: str) -> DatabaseTable:
     """Open the bronze, silver, gold or checkpoints table in a database."""
-    schema, key, _ = _LAYERS[layer]
-    return database.table(name, schema, key)
+    return database.table(name, LAYERS[layer].schema, [LAYERS[layer].key])
 
 
 @dataclass(frozen=True)
@@ -42,10 +55,12 @@ class Layers:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str) -> "Layers":
-        """One subfolder of `root` per layer."""
-        return cls(**{layer: folder_layer(spark, layer, f"{root}/{layer}") for layer in _LAYERS})
+        """One subfolder of `root` per layer, named so that `root` can be read as a snapshot."""
+        paths = {layer: table_path(root, spec.table) for layer, spec in LAYERS.items()}
+        return cls(**{layer: folder_layer(spark, layer, path) for layer, path in paths.items()})
 
     @classmethod
     def in_database(cls, database: Database, prefix: str = "") -> "Layers":
-        """One database table per layer, named after it."""
-        return cls(**{layer: database_layer(database, layer, prefix + layer) for layer in _LAYERS})
+        """One database table per layer."""
+        names = {layer: prefix + spec.table for layer, spec in LAYERS.items()}
+        return cls(**{layer: database_layer(database, layer, names[layer]) for layer in LAYERS})

@@ -6,6 +6,7 @@ leaves the earlier table readable, and a table can be rewritten from its own row
 has one writer at a time.
 """
 
+import functools
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Protocol
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.times import with_trip_date
+from tripstrata.operators.joins import not_stored
 from tripstrata.schemas import DATE, LONG, table_schema
 from tripstrata.session import local_frame
 from tripstrata.sources.folders import Folder
@@ -38,6 +40,9 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> None:
         """Exchange all rows, completely or not at all."""
 
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the stored rows that have the keys of these, completely or not at all."""
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of the schema, in its order and with its types."""
@@ -79,12 +84,10 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows as of now; later writes do not show in the result."""
-        live = self.live_folder()
-        own = self._scan(live) if Folder(self.spark, live).exists() else None
-        if self._base and live == self.path:
-            shared = self._scan(self._base)
-            return shared if own is None else own.unionByName(shared)
-        return local_frame(self.spark, [], self.schema) if own is None else own
+        scans = [self._scan(folder) for folder in self._current_folders()]
+        if not scans:
+            return local_frame(self.spark, [], self.schema)
+        return functools.reduce(DataFrame.unionByName, scans)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -103,6 +106,14 @@ class ParquetTable:
         with self.new_version() as folder:
             self._write(conform(rows, self.schema), folder)
 
+    def delete(self, rows: DataFrame) -> None:
+        """Write the other rows as a new version and switch to it."""
+        self.replace(self._without(rows))
+
+    def compact(self) -> None:
+        """Write the current rows as a new version, in fewer files than many appends have made."""
+        self.replace(self.read().hint("rebalance"))
+
     @contextmanager
     def new_version(self) -> Iterator[str]:
         """Yield an unused folder to fill. It goes live unless the block raises."""
@@ -111,11 +122,19 @@ class ParquetTable:
         yield f"{self.path}/_versions/{version}"
         self._versions.create_marker(f"{version}.live")
 
+    def _current_folders(self) -> list[str]:
+        live = self.live_folder()
+        own = [live] if Folder(self.spark, live).exists() else []
+        return [*own, self._base] if self._base and live == self.path else own
+
     def _required_key(self) -> list[str]:
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to match rows by.")
         return self.key
 
+    def _without(self, rows: DataFrame) -> DataFrame:
+        return not_stored(self.read(), rows.select(*self._required_key()))
+
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
@@ -134,14 +153,24 @@ class DatedTable(ParquetTable):
         """All rows, with their `trip_date`."""
         return with_trip_date(super().read())
 
+    def delete(self, rows: DataFrame) -> None:
+        """Write the other rows as a new version in the layout that the table has now."""
+        is_undivided = any(map(self._is_undivided, self._current_folders()))
+        write = super()._write if is_undivided else self._write
+        with self.new_version() as folder:
+            write(conform(self._without(rows), self.schema), folder)
+
+    def _is_undivided(self, path: str) -> bool:
+        folder = Folder(self.spark, path)
+        return not folder.contains("trip_date=*") and (folder.is_file() or folder.contains("[!_.]*"))
+
     def _scan(self, folder: str) -> DataFrame:
         if not Folder(self.spark, folder).contains("trip_date=*"):
             return with_trip_date(super()._scan(folder))
         return self.spark.read.schema(table_schema(self.schema, trip_date=DATE)).parquet(folder)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        target = Folder(self.spark, folder)
-        if target.contains("[!_.]*") and not target.contains("trip_date=*"):
+        if self._is_undivided(folder):
             super()._write(rows, folder)
         else:
             # Neighbouring ids share a slice, so a small append makes one file per date. A busy
@@ -163,10 +192,6 @@ class ChangeLogTable(ParquetTable):
         """Store the changed rows only."""
         self.append(rows)
 
-    def compact(self) -> None:
-        """Write the current rows as a new version, which makes reading cheap again."""
-        self.replace(self.read())
-
     def _scan(self, folder: str) -> DataFrame:
         changes = self.spark.read.schema(table_schema(self.schema, change=LONG)).parquet(folder)
         values = [name for name in self.schema.names if name not in self.key]

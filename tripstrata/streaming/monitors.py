@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,14 +10,12 @@ from tripstrata.functions.numbers import is_finite, sum_where
 from tripstrata.functions.payloads import parse_trip_records
 from tripstrata.functions.times import seconds, time_slot
 from tripstrata.schemas import DOUBLE, INT, LONG, PICKUP, STRING, TIME, table_schema
-from tripstrata.sources.tables import Table
+from tripstrata.sources.tables import ChangeLogTable, Table
 from tripstrata.streaming.sinks import StreamRun
 
 ZONE_DEMAND = table_schema(
     pulocationid=INT, window_start=TIME, window_end=TIME, pickups=LONG, passengers=DOUBLE
 )
-ZONE_DEMAND_KEY = ("pulocationid", "window_start")
-
 FEED_ACTIVITY = table_schema(
     topic=STRING,
     log_partition=INT,
@@ -28,11 +26,20 @@ FEED_ACTIVITY = table_schema(
     min_offset=LONG,
     max_offset=LONG,
 )
-FEED_ACTIVITY_KEY = ("topic", "log_partition", "slot")
 
 _LONGEST_PAUSE = timedelta(minutes=30)
 
 
+def demand_table(spark: SparkSession, folder: str) -> ChangeLogTable:
+    """Open a table for `stream_demand`, to write to or to read from."""
+    return ChangeLogTable(spark, folder, ZONE_DEMAND, ["pulocationid", "window_start"])
+
+
+def activity_table(spark: SparkSession, folder: str) -> ChangeLogTable:
+    """Open a table for `stream_feed_activity`, to write to or to read from."""
+    return ChangeLogTable(spark, folder, FEED_ACTIVITY, ["topic", "log_partition", "slot"])
+
+
 def zone_demand(records: DataFrame) -> DataFrame:
     """Pickups and passengers per zone in hour-long windows that start every quarter hour."""
     hour = F.window(PICKUP, "60 minutes", "15 minutes").alias("hour")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstrata.drills import StopsAfterWrite, stream_log_with_restart, stream_table_with_restart
 from tripstrata.schemas import FARES_TOPIC, LAKE_BRONZE, LOG_KEY, RIDES_TOPIC, TRIP, table_schema
 from tripstrata.scratch import scratch_folder
+from tripstrata.snapshot import Snapshot
 from tripstrata.sources.layers import folder_layer
-from tripstrata.sources.snapshot import Snapshot
-from tripstrata.sources.tables import ChangeLogTable, ParquetTable
+from tripstrata.sources.tables import ParquetTable
 from tripstrata.streaming import loads, monitors, trips
 from tripstrata.streaming.sinks import StreamRun
 
@@ -90,7 +90,7 @@ def stream_quick_refunds(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_fare_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each trip's first and current fare after streaming the lake's fare messages."""
     snapshot, output, run = _rehearsal(spark, sf_dir)
-    table = ChangeLogTable(spark, output, trips.FARE_HISTORY, key=["trip_id"])
+    table = trips.fare_history_table(spark, output)
     stream_table_with_restart(
         snapshot, "lake_bronze", lambda messages: trips.stream_fare_history(messages, table, run)
     )
@@ -100,7 +100,7 @@ def stream_fare_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_zone_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pickups per zone and sliding hour after streaming the trip log."""
     snapshot, output, run = _rehearsal(spark, sf_dir)
-    table = ChangeLogTable(spark, output, monitors.ZONE_DEMAND, monitors.ZONE_DEMAND_KEY)
+    table = monitors.demand_table(spark, output)
     stream_log_with_restart(
         snapshot, lambda log: monitors.stream_demand(log.stream(RIDES_TOPIC), table, run)
     )
@@ -110,7 +110,7 @@ def stream_zone_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_feed_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every partition's spells of activity and the silences between them, over the whole log."""
     snapshot, output, run = _rehearsal(spark, sf_dir)
-    table = ChangeLogTable(spark, output, monitors.FEED_ACTIVITY, monitors.FEED_ACTIVITY_KEY)
+    table = monitors.activity_table(spark, output)
     stream_table_with_restart(
         snapshot, "trip_log", lambda records: monitors.stream_feed_activity(records, table, run)
     )

@@ -75,6 +75,6 @@ class AppendOnce:
             # Inside a struct, null equals null.
             key = F.struct(*self._key).alias("_key")
             stored = self._table.read().where(F.col("batch_id") == batch_id).select(key)
-            rows = not_stored(rows.select("*", key), stored, ["_key"]).drop("_key")
+            rows = not_stored(rows.select("*", key), stored).drop("_key")
         self._table.append(rows.withColumn("batch_id", F.lit(batch_id)))
         self._may_be_replay = False

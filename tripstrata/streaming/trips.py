@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from tripstrata.schemas import (
     TRIP_IDENTITY,
     table_schema,
 )
-from tripstrata.sources.tables import Table
+from tripstrata.sources.tables import ChangeLogTable, Table
 from tripstrata.streaming.sinks import AppendOnce, StreamRun
 
 DISTINCT_TRIPS = table_schema(**{name: TRIP[name].dataType for name in TRIP_IDENTITY}, batch_id=LONG)
@@ -117,6 +117,11 @@ def fare_history(messages: DataFrame) -> DataFrame:
     )
 
 
+def fare_history_table(spark: SparkSession, folder: str) -> ChangeLogTable:
+    """Open a table for `stream_fare_history`, to write to or to read from."""
+    return ChangeLogTable(spark, folder, FARE_HISTORY, ["trip_id"])
+
+
 def stream_fare_history(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Upsert the fare history of the trips that each micro-batch mentions."""
     return run.upserting(fare_history(messages), table, large_state=True)
