@@ -17,7 +17,7 @@ from tripstrata.operators.quantiles import values_at_ranks
 from tripstrata.schemas import ROUTE
 from tripstrata.scratch import materialize
 
-_DURATION_PERCENTILES = (50, 90, 99)
+_PERCENTILES = (50, 90, 99)
 _FEWEST_FARES_TO_JUDGE = 10
 _FEWEST_TRIPS_PER_LEG = 3
 
@@ -29,10 +29,11 @@ def routed(trips: DataFrame) -> DataFrame:
 
 def busiest_routes(silver: DataFrame, top: int = 20) -> DataFrame:
     """Each month's routes with the most trips, with their share of it and their mean fare."""
+    average_fare = F.avg(finite_or_null("fare_amount")).alias("average_fare")
     monthly = (
         dated(routed(silver))
         .groupBy(F.trunc("trip_date", "month").alias("month_start"), *ROUTE)
-        .agg(F.count("*").alias("trips"), F.avg(finite_or_null("fare_amount")).alias("average_fare"))
+        .agg(F.count("*").alias("trips"), average_fare)
     )
     busiest_first = (F.desc("trips"), *ROUTE)
     # A month's leaders also lead their pickup zones, so only those are ranked across the month.
@@ -57,7 +58,7 @@ def busiest_routes(silver: DataFrame, top: int = 20) -> DataFrame:
 
 def duration_percentiles(silver: DataFrame) -> DataFrame:
     """The exact, linearly interpolated 50th, 90th and 99th percentile of each route's durations."""
-    durations = routed(silver).where(has_possible_duration()).withColumn("time", seconds(duration()))
+    trips = routed(silver).where(has_possible_duration()).withColumn("time", seconds(duration()))
 
     def place(percent: int) -> Column:
         return (F.col("n") - 1) * percent / 100 + 1
@@ -66,10 +67,10 @@ def duration_percentiles(silver: DataFrame) -> DataFrame:
         low, high = F.col(f"low_{percent}"), F.col(f"high_{percent}")
         return (low + (place(percent) % 1) * (high - low)).alias(f"p{percent}_seconds")
 
-    ranks = {f"low_{percent}": F.floor(place(percent)) for percent in _DURATION_PERCENTILES}
-    ranks |= {f"high_{percent}": F.ceil(place(percent)) for percent in _DURATION_PERCENTILES}
-    picked = values_at_ranks(durations, ROUTE, "time", F.floor(F.col("time") / 10), **ranks)
-    return picked.select(*ROUTE, F.col("n").alias("trips"), *map(interpolated, _DURATION_PERCENTILES))
+    ranks = {f"low_{percent}": F.floor(place(percent)) for percent in _PERCENTILES}
+    ranks |= {f"high_{percent}": F.ceil(place(percent)) for percent in _PERCENTILES}
+    picked = values_at_ranks(trips, ROUTE, "time", F.floor(F.col("time") / 10), **ranks)
+    return picked.select(*ROUTE, F.col("n").alias("trips"), *map(interpolated, _PERCENTILES))
 
 
 def fare_outliers(silver: DataFrame) -> DataFrame:

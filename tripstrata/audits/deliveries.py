@@ -32,7 +32,7 @@ def overlapping_files(files: DataFrame) -> DataFrame:
         "spread_id", "trips", "size(spread) AS files", "posexplode(spread) AS (place, holder)"
     ).withColumn("tile", F.expr(f"place div {_FILES_PER_TILE}"))
     later_tiles = F.explode(F.expr(f"sequence(tile, (files - 1) div {_FILES_PER_TILE})"))
-    firsts = holders.select("spread_id", "trips", F.col("holder").alias("a"), later_tiles.alias("tile"))
+    firsts = holders.withColumn("tile", later_tiles).withColumnRenamed("holder", "a")
     seconds = holders.select("spread_id", "tile", F.col("holder").alias("b"))
     pairs = (
         firsts.join(seconds, ["spread_id", "tile"])

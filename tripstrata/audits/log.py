@@ -102,6 +102,7 @@ def reset_evidence(name: str, records: DataFrame, bronze: DataFrame, generation:
     is_compared = F.col("copies") > 0
     differs = is_compared & (F.col("equal_copies") == 0)
     source = Window.partitionBy("source_table")
+    mostly_differs = 2 * F.sum("differing").over(source) > F.sum("compared").over(source)
     return (
         stored_copies(records, bronze, generation)
         .groupBy(F.lit(name).alias("source_table"), "kafka_partition")
@@ -110,7 +111,7 @@ def reset_evidence(name: str, records: DataFrame, bronze: DataFrame, generation:
             F.count_if(differs).alias("differing"),
             F.min(F.when(differs, F.col("kafka_offset"))).alias("first_differing_offset"),
         )
-        .withColumn("is_suspect", F.sum(2 * F.col("differing") - F.col("compared")).over(source) > 0)
+        .withColumn("is_suspect", mostly_differs)
     )
 
 

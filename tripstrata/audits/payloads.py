@@ -21,7 +21,7 @@ _BLANK_VALUE = '":${q}0${q}'
 # A JSON string from just after its opening quote. Possessive, so long values need no backtracking.
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
-# How the text of a value starts once every string has been marked with an "s". All else is a number.
+# How the text of a value starts once every string is marked with an "s". All else is a number.
 _TYPE_OF_FIRST_LETTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
@@ -75,7 +75,10 @@ def schema_drift(bronze: DataFrame, fields: Sequence[Field] = TRIP_FIELDS) -> Da
     that only the few distinct shapes have to be taken apart. Read as text, the string "5" and the
     number 5 look alike, so all strings of a shape are marked with a leading letter for that.
     """
-    shapes = bronze.groupBy(F.regexp_replace("json_data", _PLAIN_VALUE, _BLANK_VALUE).alias("shape"))
+    shape = F.regexp_replace("json_data", _PLAIN_VALUE, _BLANK_VALUE)
+    shapes = bronze.groupBy(shape.alias("shape")).agg(
+        F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last")
+    )
     entries = payload_entries(F.regexp_replace("shape", _STRING_LITERAL, '"s$1'))
     letter = F.max_by(F.substring("entry.value", 1, 1), "place")
     json_type = F.when(letter.isNull(), "null")
@@ -83,8 +86,7 @@ def schema_drift(bronze: DataFrame, fields: Sequence[Field] = TRIP_FIELDS) -> Da
         json_type = json_type.when(letter == first_letter, name)
     is_declared = F.col("json_key").isin([field.key for field in fields]).alias("is_declared")
     return (
-        shapes.agg(F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last"))
-        .select("rows", "first", "last", F.posexplode(entries).alias("place", "entry"))
+        shapes.select("rows", "first", "last", F.posexplode(entries).alias("place", "entry"))
         .groupBy("rows", "first", "last", F.substr("entry.key", F.lit(2)).alias("json_key"))
         .agg(json_type.otherwise("number").alias("json_type"))
         .groupBy("json_key", "json_type", is_declared)

@@ -68,7 +68,7 @@ def recovered_keys(bronze: DataFrame, records: DataFrame, generation: int) -> Da
 
 
 def backfill_log_keys(log: Log, topic: str, bronze: Table, checkpoints: Table) -> DataFrame:
-    """Fill in recovered log keys, drop keyless rows that prove to be duplicates, and report both."""
+    """Fill in recovered log keys, drop keyless rows that are duplicates, and report both."""
     stored = bronze.read()
     generation = Positions(checkpoints.read()).of_topic(topic).generation
     outcomes = materialize(recovered_keys(stored, log.records(topic), generation))
@@ -87,8 +87,8 @@ def _can_come_again(position: TopicPosition) -> Column:
     """Whether a load may still read a row's record, and so needs the row to skip it."""
     generation = F.col("kafka_generation")
     is_unread = F.col("kafka_offset") >= or_zero(per_partition(position.offsets, "kafka_partition"))
-    is_ahead = (generation > position.generation) | ((generation == position.generation) & is_unread)
-    return has_log_key() & is_ahead
+    is_current, is_newer = generation == position.generation, generation > position.generation
+    return has_log_key() & (is_newer | (is_current & is_unread))
 
 
 def archive_bronze(

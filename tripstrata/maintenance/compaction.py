@@ -6,42 +6,48 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.schemas import DATE, LONG, PICKUP, table_schema
+from tripstrata.schemas import DATE, INT, PICKUP, table_schema
 from tripstrata.session import local_frame
 from tripstrata.sources.tables import DatedTable
 
 _FEWEST_ROWS_TO_SPLIT = 100_000
 _MOST_ROWS_PER_FILE = 4_000_000
+_LAYOUT = table_schema(day=DATE, first_file=INT, files=INT)
 
 
 def _rows_per_date(trips: DataFrame) -> dict[date | None, int]:
     return dict(trips.groupBy("trip_date").count().collect())
 
 
+def _one_task_per_file(trips: DataFrame, files_per_date: dict[date | None, int]) -> DataFrame:
+    """Deal each date's rows out to its own files, sorted by id to let readers skip old rows."""
+    layout, total = [], 0
+    for day, files in files_per_date.items():
+        layout.append({"day": day, "first_file": total, "files": files})
+        total += files
+    # One row per calendar date, so it is safe to broadcast.
+    days = local_frame(trips.sparkSession, layout, _LAYOUT)
+    return (
+        trips.join(F.broadcast(days), F.col("trip_date").eqNullSafe(F.col("day")))
+        .repartitionById(max(total, 1), F.col("first_file") + F.pmod(F.hash("id"), "files"))
+        .select(*trips.columns)
+        .sortWithinPartitions("trip_date", "id")
+    )
+
+
 def compact_by_date(silver: DatedTable, rows_per_file: int | None = None) -> None:
-    """Replace a table by one with each date in as few files as `rows_per_file` allows.
+    """Replace a table by one with each date in files of about `rows_per_file` rows at most.
 
-    A busy date is written by as many tasks as it gets files. By default files hold up to four
-    million rows, or fewer where that would leave cores idle. The new version goes live only if it
-    has the same number of rows on every date.
+    By default files hold up to four million rows, or fewer where that would leave cores idle. The
+    new version goes live only if it has the same number of rows on every date.
     """
     trips = silver.read()
     counts = _rows_per_date(trips)
     if rows_per_file is None:
         even_share = sum(counts.values()) // (4 * silver.spark.sparkContext.defaultParallelism)
         rows_per_file = min(max(even_share, _FEWEST_ROWS_TO_SPLIT), _MOST_ROWS_PER_FILE)
-    # One row per calendar date, so it is safe to broadcast.
-    file_counts = local_frame(
-        silver.spark,
-        [{"day": day, "files": math.ceil(rows / rows_per_file)} for day, rows in counts.items()],
-        table_schema(day=DATE, files=LONG),
-    )
-    arranged = (
-        trips.join(F.broadcast(file_counts), F.col("trip_date").eqNullSafe(F.col("day")))
-        .repartition("trip_date", F.pmod(F.xxhash64("id"), "files"))
-        .sortWithinPartitions("trip_date", "id")
-        .select(*trips.columns)
-    )
+    files_per_date = {day: math.ceil(rows / rows_per_file) for day, rows in counts.items()}
+    arranged = _one_task_per_file(trips, files_per_date)
     with silver.new_version() as folder:
         arranged.write.partitionBy("trip_date").parquet(folder)
         if _rows_per_date(DatedTable(silver.spark, folder, silver.schema).read()) != counts:

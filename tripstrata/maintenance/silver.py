@@ -39,12 +39,12 @@ _NEW_FIELDS = (Field("zone_fee", DOUBLE, "zone_fee"),)
 
 def _later_copies(trips: DataFrame, source: Column, matched_by: Column) -> DataFrame:
     """The rows that share their source with a row of lower id."""
-    sourced = trips.select("id", "trip_date", source.alias("source"), matched_by.alias("matched_by"))
+    sourced = trips.withColumn("source", source)
     groups = sourced.groupBy("source").agg(F.min("id").alias("kept_id"), F.count("*").alias("rows"))
     return (
         lookup_join(sourced, groups.where(F.col("rows") > 1), ["source"], spread_by="id")
         .where(F.col("id") > F.col("kept_id"))
-        .select("id", "kept_id", "trip_date", "matched_by")
+        .select("id", "kept_id", "trip_date", matched_by.alias("matched_by"))
     )
 
 

@@ -30,11 +30,9 @@ def forecast_week(pickups: DataFrame, start: date) -> DataFrame:
     with that mean, which makes the absolute error least.
     """
     age = F.datediff(F.lit(start), "trip_date")
+    weight = F.when(age <= _HISTORY_DAYS, 0.5 ** (age / _HALF_LIFE_DAYS))
     history = pickups.where(age > 0).withColumns(
-        {
-            "day": F.pmod(-age, F.lit(7)),
-            "weighted": F.when(age <= _HISTORY_DAYS, F.col("trips") * 0.5 ** (age / _HALF_LIFE_DAYS)),
-        }
+        {"day": F.pmod(-age, F.lit(7)), "weighted": F.col("trips") * weight}
     )
 
     def by_forecast_day(rows: DataFrame, *keys: str) -> GroupedData:
@@ -47,8 +45,9 @@ def forecast_week(pickups: DataFrame, start: date) -> DataFrame:
         .groupBy("trip_date", "day")
         .agg(F.sum("trips").alias("trips"), F.sum("weighted").alias("weighted"))
     )
+    weekday_median = F.median(F.when(same_weekday, F.col("trips")))
     city = by_forecast_day(city_days).agg(
-        F.coalesce(F.median(F.when(same_weekday, F.col("trips"))), F.median("trips")).alias("volume"),
+        F.coalesce(weekday_median, F.median("trips")).alias("volume"),
         sum_where(same_weekday, "weighted").alias("city_on_day"),
         F.sum("weighted").alias("city_total"),
     )

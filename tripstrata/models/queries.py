@@ -54,7 +54,9 @@ def card_tip_model(spark: SparkSession, sf_dir: str, start: date = HELD_OUT_FROM
     return scored.select("id", "tipped", "tip_probability")
 
 
-def zone_demand_forecast(spark: SparkSession, sf_dir: str, start: date = HELD_OUT_FROM) -> DataFrame:
+def zone_demand_forecast(
+    spark: SparkSession, sf_dir: str, start: date = HELD_OUT_FROM
+) -> DataFrame:
     """Each zone's forecast pickups for the week from `start`, beside what happened."""
     pickups = materialize(demand.daily_pickups(_silver(spark, sf_dir)))
     return demand.with_outcomes(demand.forecast_week(pickups, start), pickups)

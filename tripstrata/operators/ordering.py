@@ -43,7 +43,7 @@ def _scan_in_blocks(
 
 
 def with_sums_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **weights: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **weights: Column
 ) -> DataFrame:
     """Add, under each given name, the sum of that weight over the group's earlier rows."""
 
@@ -54,7 +54,7 @@ def with_sums_before(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **values: Column
 ) -> DataFrame:
     """Add, under each given name, that non-null value of the group's previous row."""
 
@@ -76,7 +76,7 @@ def with_row_numbers(
 
 
 def totals_up_to_marks(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], **values: Column
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str], /, **values: Column
 ) -> DataFrame:
     """Give each row to the lowest `mark` at or above its `id`, and sum values per mark and keys.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, band: Column, **ranks: Column
+    rows: DataFrame, keys: Sequence[str], value: str, band: Column, /, **ranks: Column
 ) -> DataFrame:
     """Per group, its size `n` and the value at each ascending rank, counted from 1.
 

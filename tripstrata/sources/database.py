@@ -182,9 +182,8 @@ class DatabaseTable:
         """Stage the keys in parallel, then remove their rows with one statement."""
         matches = " AND ".join(f"t.{name} = s.{name}" for name in self.key)
         with self._staged(rows.select(*self.key).distinct(), self.key) as staging:
-            self.database.execute(
-                f"DELETE FROM {self.name} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {matches})"
-            )
+            is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {matches})"
+            self.database.execute(f"DELETE FROM {self.name} t WHERE {is_staged}")
 
     @contextmanager
     def _staged(self, rows: DataFrame, columns: Sequence[str]) -> Iterator[str]:

@@ -162,7 +162,8 @@ class DatedTable(ParquetTable):
 
     def _is_undivided(self, path: str) -> bool:
         folder = Folder(self.spark, path)
-        return not folder.contains("trip_date=*") and (folder.is_file() or folder.contains("[!_.]*"))
+        has_data = folder.is_file() or folder.contains("[!_.]*")
+        return has_data and not folder.contains("trip_date=*")
 
     def _scan(self, folder: str) -> DataFrame:
         if not Folder(self.spark, folder).contains("trip_date=*"):

@@ -26,7 +26,9 @@ def bronze_stream_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze after streaming the trip log into it, with one micro-batch replayed."""
     snapshot, output, run = _rehearsal(spark, sf_dir)
     bronze = StopsAfterWrite(folder_layer(spark, "bronze", output))
-    stream_log_with_restart(snapshot, lambda log: loads.stream_bronze(log, RIDES_TOPIC, bronze, run))
+    stream_log_with_restart(
+        snapshot, lambda log: loads.stream_bronze(log, RIDES_TOPIC, bronze, run)
+    )
     return bronze.read().drop("id")
 
 
@@ -53,7 +55,9 @@ def stream_gold_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold as kept current from the stream of all bronze rows."""
     snapshot, output, run = _rehearsal(spark, sf_dir)
     gold = folder_layer(spark, "gold", output)
-    stream_table_with_restart(snapshot, "bronze_trips", lambda raw: loads.stream_gold(raw, gold, run))
+    stream_table_with_restart(
+        snapshot, "bronze_trips", lambda raw: loads.stream_gold(raw, gold, run)
+    )
     return gold.read()
 
 

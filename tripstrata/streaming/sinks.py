@@ -51,7 +51,9 @@ class StreamRun:
         """
         return self.for_each_batch(rows, lambda changed, _: table.upsert(changed), large_state)
 
-    def _start(self, rows: DataFrame, writer: DataStreamWriter, large_state: bool) -> StreamingQuery:
+    def _start(
+        self, rows: DataFrame, writer: DataStreamWriter, large_state: bool
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_folder)
         with default_conf(rows.sparkSession, _STATE_ON_DISK if large_state else {}):

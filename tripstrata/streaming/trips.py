@@ -23,7 +23,9 @@ from tripstrata.schemas import (
 from tripstrata.sources.tables import ChangeLogTable, Table
 from tripstrata.streaming.sinks import AppendOnce, StreamRun
 
-DISTINCT_TRIPS = table_schema(**{name: TRIP[name].dataType for name in TRIP_IDENTITY}, batch_id=LONG)
+DISTINCT_TRIPS = table_schema(
+    **{name: TRIP[name].dataType for name in TRIP_IDENTITY}, batch_id=LONG
+)
 FARE_HISTORY = table_schema(
     trip_id=INT,
     first_fare=DOUBLE,
