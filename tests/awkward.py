@@ -95,7 +95,8 @@ class Awkward:
 
     def sent_at(self):
         day = self.pick([datetime(2024, 3, 10, 1), datetime(2024, 5, 24, 23)])
-        return day + timedelta(minutes=30 * self.pick([0, 1, 2, 4, 9]), microseconds=self.pick([0, 1]))
+        minutes = self.pick([0, 30, 60, 120, 270])
+        return day + timedelta(minutes=minutes, microseconds=self.pick([0, 1]))
 
     def log(self, topic, partitions, text):
         records = []
@@ -165,7 +166,8 @@ class Awkward:
         silver = self.silver(rides, bronze)
         days = {moment.date() for moment in MOMENTS[:4]} | {date(2024, 1, 5), date(2023, 1, 1)}
         files = [
-            {"file_name": self.pick(FILE_NAMES), "file_row": 3 * n, **self.trip()} for n in range(200)
+            {"file_name": self.pick(FILE_NAMES), "file_row": 3 * n, **self.trip()}
+            for n in range(200)
         ]
         files += [{**row, "file_name": "again"} for row in files if row["file_name"] == "007"]
         return {
@@ -175,12 +177,13 @@ class Awkward:
             "bronze_trips": bronze,
             "silver_trips": silver,
             "gold_days": [
-                {"trip_date": day, "total_trips": self.maybe(9), "average_tip": self.pick(ODD_DOUBLES)}
+                dict(trip_date=day, total_trips=self.maybe(9), average_tip=self.pick(ODD_DOUBLES))
                 for day in sorted(days)
             ],
             "load_checkpoints": self.checkpoints(rides, bronze, silver),
             "lake_bronze": [
-                {"kafka_value": self.fare_text(), "kafka_timestamp": self.sent_at()} for _ in range(150)
+                {"kafka_value": self.fare_text(), "kafka_timestamp": self.sent_at()}
+                for _ in range(150)
             ],
             "lake_silver": [
                 {"trip_id": n, "fare": self.pick(ODD_DOUBLES), "kafka_timestamp": self.sent_at()}

@@ -1,15 +1,25 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from tripstrata.session import build_session
+from tripstrata.sources.database import Database
+from tripstrata.sources.layers import Layers
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def scratch_root(tmp_path_factory):
+    """The folder that stands for a cluster's shared one."""
+    return tmp_path_factory.mktemp("scratch")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, scratch_root):
     """A local session in a zone with daylight saving, which no result may depend on."""
     conf = {
+        "spark.checkpoint.dir": str(scratch_root),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -35,3 +45,21 @@ def without_broadcasts(spark):
 def sample_folder():
     """The sample snapshot with a few thousand rows per table."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def database(spark):
+    """An embedded database, shared by all tests."""
+    return Database.embedded(spark)
+
+
+@pytest.fixture
+def table_name():
+    """A name that no other test uses in the database."""
+    return f"t{uuid.uuid4().hex[:12]}"
+
+
+@pytest.fixture
+def layers(spark, tmp_path):
+    """Bronze, silver, gold and checkpoints in folders that do not exist yet."""
+    return Layers.in_folder(spark, tmp_path / "tables")

@@ -11,7 +11,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tripstrata.schemas import DROPOFF, LOG, PICKUP, RIDES_TOPIC, TRIP_FIELDS
+from tripstrata.schemas import (
+    BRONZE,
+    DROPOFF,
+    LOG,
+    PICKUP,
+    RIDES_TOPIC,
+    SILVER,
+    TRIP_FIELDS,
+    table_schema,
+)
+from tripstrata.session import local_frame
 from tripstrata.snapshot import TABLES
 from tripstrata.sources.log import ParquetLog
 
@@ -55,6 +65,36 @@ def record(partition, offset, text, topic=RIDES_TOPIC, time=NOON, key=None):
     return dict(zip(LOG.names, (offset, partition, topic, key, value, time)))
 
 
+def ride(partition, offset, pickup=NOON, **changes):
+    """A log record with an ordinary trip."""
+    return record(partition, offset, payload(trip(pickup, **changes)))
+
+
+def log_key(partition, offset, generation=1):
+    """The three columns that tie a stored row to its log record."""
+    return {"kafka_partition": partition, "kafka_offset": offset, "kafka_generation": generation}
+
+
+def frame(spark, rows, **columns):
+    """Tuples as a DataFrame with the given column types."""
+    return local_frame(spark, [dict(zip(columns, row)) for row in rows], table_schema(**columns))
+
+
+def bronze_frame(spark, rows):
+    """Bronze rows, numbered from 1 unless they bring an id."""
+    return local_frame(spark, [{"id": n, **row} for n, row in enumerate(rows, 1)], BRONZE)
+
+
+def silver_frame(spark, trips):
+    """Silver rows, numbered from 1 unless they bring an id."""
+    return local_frame(spark, [{"id": n, **row} for n, row in enumerate(trips, 1)], SILVER)
+
+
+def files_in(folder):
+    """Every file below a folder, to show that a run has written nothing."""
+    return sorted(path for path in Path(folder).rglob("*") if path.is_file())
+
+
 def write_rows(path, rows, schema):
     """Write rows as one Parquet file."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

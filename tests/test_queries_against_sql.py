@@ -20,7 +20,7 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def outcomes(request, spark, without_broadcasts, sample_folder, tmp_path_factory):
-    """A snapshot and the pending result of each query on it; small queries run well side by side."""
+    """A snapshot and the pending result of each query on it. Queries run side by side."""
     session, folder = spark, sample_folder
     if request.param == "awkward":
         session = without_broadcasts
