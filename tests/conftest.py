@@ -37,7 +37,6 @@ def without_broadcasts(spark):
     """A session that treats every join side as too large to broadcast, as at full scale."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.tripstrata.broadcastLimitBytes", "0")
     return session
 
 

@@ -156,8 +156,8 @@ def test_a_topic_refilled_past_its_checkpoint_is_told_by_contents(spark, tmp_pat
     load_bronze(log, RIDES_TOPIC, layers.bronze, layers.checkpoints)
     others = [ride(p, offset, vendorid=2) for p in (0, 1) for offset in range(8)]
     refilled = add_records(spark, tmp_path / "refilled", others)
-    assert not was_silently_reset(log.records(RIDES_TOPIC), layers.bronze.read(), 1)
-    assert was_silently_reset(refilled.records(RIDES_TOPIC), layers.bronze.read(), 1)
+    assert not was_silently_reset(log, RIDES_TOPIC, layers.bronze.read(), 1)
+    assert was_silently_reset(refilled, RIDES_TOPIC, layers.bronze.read(), 1)
     load_bronze(refilled, RIDES_TOPIC, layers.bronze, layers.checkpoints, known_reset=True)
     assert layers.bronze.read().where("kafka_generation = 2").count() == len(others)
 

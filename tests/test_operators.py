@@ -21,7 +21,8 @@ from tripstrata.operators.quantiles import values_at_ranks
 from tripstrata.schemas import DOUBLE, INT, LONG, STRING
 
 # Ids on both sides of zero and of several block borders.
-IDS = [-70_000, -1, 0, 1, 65_534, 65_535, 65_536, 65_537, 131_072, 2**40, 2**40 + 1]
+IDS = [-70_000, -1, 0, 1, 65_534, 65_535, 65_536, 65_537, 131_072]
+IDS += [2**24 - 1, 2**24, 2**40, 2**40 + 1, 2**40 + 9_000]
 
 
 @pytest.fixture(params=["spark", "without_broadcasts"])

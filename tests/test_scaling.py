@@ -10,8 +10,10 @@ from tripstrata.jobs.bronze import load_bronze
 from tripstrata.jobs.gold import refresh_gold
 from tripstrata.jobs.silver import load_silver
 from tripstrata.operators.joins import lookup_join, not_stored
+from tripstrata.operators.ordering import with_row_numbers
 from tripstrata.plans.checkpoints import Progress, TopicPosition
 from tripstrata.schemas import LONG, RIDES_TOPIC
+from tripstrata.session import broadcast_limit, default_conf
 
 
 class Recorder:
@@ -35,6 +37,14 @@ def lines_with(plan, label):
     return " ".join(line for line in plan.splitlines() if line.startswith(label))
 
 
+def largest_task_share(rows):
+    """The share of the rows that the busiest of the last stage's eight tasks handles."""
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_conf(rows.sparkSession, unmerged):
+        counts = dict(rows.selectExpr("spark_partition_id() AS t").groupBy("t").count().collect())
+    return max(counts.values()) / sum(counts.values())
+
+
 def test_bronze_pushes_offsets_to_the_log_and_shuffles_no_payload(spark, tmp_path, layers):
     log = add_records(spark, tmp_path / "log", [ride(0, offset) for offset in range(9)])
     layers.bronze.append(bronze_frame(spark, [log_key(0, 5)]))
@@ -73,6 +83,24 @@ def test_a_side_above_the_limit_is_not_broadcast(spark, without_broadcasts):
             assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(("text", "limit"), [("-1", 0), ("500", 500), ("64MB", 64 << 20)])
+def test_the_broadcast_limit_is_the_sessions(spark, text, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+    assert broadcast_limit(session) == limit
+
+
+def test_a_hot_key_is_spread_over_all_tasks(without_broadcasts):
+    rows = without_broadcasts.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    joined = lookup_join(rows, rows.select("key").distinct(), ["key"], "id")
+    assert largest_task_share(joined) < 0.25
+
+
+def test_one_group_is_numbered_by_all_tasks(without_broadcasts):
+    numbered = with_row_numbers(without_broadcasts.range(500_000), [], ["id"], "place", start=0)
+    assert largest_task_share(numbered.where("place = id")) < 0.25
+
+
 def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, scratch_root):
     (file,) = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()
     assert file.startswith(scratch_root.as_uri())

@@ -80,19 +80,13 @@ def fare_outliers(silver: DataFrame) -> DataFrame:
     """
     fare, n = F.col("fare_amount"), F.col("n")
     fares = routed(silver).where(finite_or_null(fare) > 0).select("id", *ROUTE, fare)
-    quartiles = values_at_ranks(
-        fares,
-        ROUTE,
-        "fare_amount",
-        band=F.floor(F.log2(fare) * 32),
-        q1=F.ceil(n / 4),
-        q3=F.ceil(n * 3 / 4),
-    ).where(n >= _FEWEST_FARES_TO_JUDGE)
+    band, ranks = F.floor(F.log2(fare) * 32), {"q1": F.ceil(n / 4), "q3": F.ceil(n * 3 / 4)}
+    quartiles = values_at_ranks(fares, ROUTE, "fare_amount", band, **ranks)
     q1, q3 = F.col("q1"), F.col("q3")
     reach = 3 * F.greatest(q3 - q1, F.lit(1.0))
     direction = F.when(fare > q3 + reach + 0.005, "high").when(fare < q1 - reach - 0.005, "low")
     return (
-        lookup_join(fares, quartiles, ROUTE, spread_by="id")
+        lookup_join(fares, quartiles.where(n >= _FEWEST_FARES_TO_JUDGE), ROUTE, spread_by="id")
         .select("id", *ROUTE, fare, q1, q3, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import or_zero, sum_where
-from tripstrata.functions.offsets import has_log_key, per_partition
+from tripstrata.functions.numbers import looked_up, or_zero, sum_where
+from tripstrata.functions.offsets import OffsetRanges, has_log_key
 from tripstrata.functions.payloads import digest
-from tripstrata.jobs.bronze import raw_rows
+from tripstrata.jobs.bronze import in_ranges, raw_rows
 from tripstrata.operators.ordering import with_previous
 from tripstrata.plans.checkpoints import TopicPosition
+from tripstrata.schemas import INT, table_schema
+from tripstrata.session import local_frame
+from tripstrata.sources.log import Log, offset_extents
 
 _PARTITION = ["topic", "log_partition"]
 _PLACE = ["kafka_partition", "kafka_offset"]
@@ -31,8 +34,8 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     """The offset ranges missing inside each partition, with the times of their neighbours."""
     neighbours = with_previous(
         records,
-        keys=_PARTITION,
-        order=["log_offset"],
+        _PARTITION,
+        ["log_offset"],
         gap_start=F.col("log_offset") + 1,
         time_before=F.col("log_timestamp"),
     )
@@ -46,15 +49,23 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def stored_copies(records: DataFrame, bronze: DataFrame, generation: int) -> DataFrame:
-    """Per record of one topic: its bronze rows, how many equal it, and their lowest id.
+def _stored_extents(bronze: DataFrame, generation: int) -> dict[int, range]:
+    stored = bronze.where(has_log_key() & (F.col("kafka_generation") == generation))
+    return offset_extents(stored, *_PLACE)
+
+
+def _stored_copies(
+    log: Log, topic: str, ranges: OffsetRanges, bronze: DataFrame, generation: int
+) -> DataFrame:
+    """Per record in the ranges: its bronze rows, how many equal it, and their lowest id.
 
     Both sides are aggregated together instead of joined, so a record that was stored very often
     is reduced before the shuffle.
     """
+    ranges = {partition: span for partition, span in ranges.items() if span}
     payload = digest("json_data").alias("payload")
-    logged = raw_rows(records, generation).select(*_PLACE, payload)
-    stored = bronze.where(has_log_key() & (F.col("kafka_generation") == generation))
+    logged = raw_rows(log.read(topic, ranges), generation).select(*_PLACE, payload)
+    stored = bronze.where(in_ranges(ranges, generation))
     return (
         logged.unionByName(stored.select(*_PLACE, payload, "id"), allowMissingColumns=True)
         .groupBy(*_PLACE, "payload")
@@ -75,9 +86,17 @@ def stored_copies(records: DataFrame, bronze: DataFrame, generation: int) -> Dat
     )
 
 
-def storage_faults(records: DataFrame, bronze: DataFrame, position: TopicPosition) -> DataFrame:
-    """The records that bronze has `missing`, `altered`, `doubled`, or stored but `uncommitted`."""
-    committed_end = or_zero(per_partition(position.offsets, "kafka_partition"))
+def storage_faults(log: Log, topic: str, bronze: DataFrame, position: TopicPosition) -> DataFrame:
+    """The records that bronze has `missing`, `altered`, `doubled`, or stored but `uncommitted`.
+
+    Records beyond both the position and the last stored one merely wait, and are not read.
+    """
+    stored_ends = {p: span.stop for p, span in _stored_extents(bronze, position.generation).items()}
+    ranges = {}
+    for partition, span in log.extents(topic).items():
+        reached = max(position.offsets.get(partition, 0), stored_ends.get(partition, span.start))
+        ranges[partition] = range(span.start, min(span.stop, reached))
+    committed_end = looked_up(position.offsets, "kafka_partition", default=0)
     is_committed = F.col("kafka_offset") < committed_end
     copies = F.col("copies")
     finding = (
@@ -87,34 +106,49 @@ def storage_faults(records: DataFrame, bronze: DataFrame, position: TopicPositio
         .when((copies == 1) & ~is_committed, "uncommitted")
     )
     return (
-        stored_copies(records, bronze, position.generation)
+        _stored_copies(log, topic, ranges, bronze, position.generation)
         .select(*_PLACE, finding.alias("finding"), "copies", "first_bronze_id")
         .where(F.col("finding").isNotNull())
     )
 
 
-def reset_evidence(name: str, records: DataFrame, bronze: DataFrame, generation: int) -> DataFrame:
-    """Per partition of the named log, how many records differ from those stored at their offsets.
+def reset_evidence(log: Log, topic: str, bronze: DataFrame, generation: int) -> DataFrame:
+    """Per partition of a topic, how many records differ from those stored at their offsets.
 
     A recreated topic that has refilled past its checkpoint looks healthy by its offsets, but not
-    by its contents. It `is_suspect` if more than half of all compared records differ.
+    by its contents. It `is_suspect` if more than half of all compared records differ. Payloads are
+    read only where the offsets of log and bronze overlap.
     """
-    is_compared = F.col("copies") > 0
-    differs = is_compared & (F.col("equal_copies") == 0)
-    source = Window.partitionBy("source_table")
-    mostly_differs = 2 * F.sum("differing").over(source) > F.sum("compared").over(source)
-    return (
-        stored_copies(records, bronze, generation)
-        .groupBy(F.lit(name).alias("source_table"), "kafka_partition")
+    extents, stored = log.extents(topic), _stored_extents(bronze, generation)
+    shared = {
+        p: range(max(extents[p].start, stored[p].start), min(extents[p].stop, stored[p].stop))
+        for p in extents.keys() & stored.keys()
+    }
+    differing_offset = F.when(F.col("equal_copies") == 0, F.col("kafka_offset"))
+    counts = (
+        _stored_copies(log, topic, shared, bronze, generation)
+        .where(F.col("copies") > 0)
+        .groupBy("kafka_partition")
         .agg(
-            F.count_if(is_compared).alias("compared"),
-            F.count_if(differs).alias("differing"),
-            F.min(F.when(differs, F.col("kafka_offset"))).alias("first_differing_offset"),
+            F.count("*").alias("compared"),
+            F.count(differing_offset).alias("differing"),
+            F.min(differing_offset).alias("first_differing_offset"),
         )
+    )
+    partitions = local_frame(
+        bronze.sparkSession,
+        [{"kafka_partition": partition} for partition in extents],
+        table_schema(kafka_partition=INT),
+    )
+    whole_topic = Window.partitionBy()
+    mostly_differs = F.sum(2 * F.col("differing") - F.col("compared")).over(whole_topic) > 0
+    return (
+        partitions.join(counts, "kafka_partition", "left")
+        .fillna(0, ["compared", "differing"])
         .withColumn("is_suspect", mostly_differs)
     )
 
 
-def was_silently_reset(records: DataFrame, bronze: DataFrame, generation: int) -> bool:
+def was_silently_reset(log: Log, topic: str, bronze: DataFrame, generation: int) -> bool:
     """Whether a topic's contents show that it is not the one that this generation was read from."""
-    return not reset_evidence("log", records, bronze, generation).where("is_suspect").isEmpty()
+    return not reset_evidence(log, topic, bronze, generation).where("is_suspect").isEmpty()

@@ -1,6 +1,7 @@
 """The audits, run on a snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstrata.audits import deliveries, layers, log, payloads, quality
 from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB
@@ -25,19 +26,19 @@ def silent_reset_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, sf_dir)
     bronze = snapshot.read("bronze_trips")
     generation = snapshot.positions().of_topic(RIDES_TOPIC).generation
-    current, recreated = (
-        log.reset_evidence(name, snapshot.log(name).records(RIDES_TOPIC), bronze, generation)
-        for name in ("trip_log", "recreated_log")
-    )
-    return current.unionByName(recreated)
+
+    def evidence(table: str) -> DataFrame:
+        partitions = log.reset_evidence(snapshot.log(table), RIDES_TOPIC, bronze, generation)
+        return partitions.select(F.lit(table).alias("source_table"), "*")
+
+    return evidence("trip_log").unionByName(evidence("recreated_log"))
 
 
 def log_bronze_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trip records that bronze does not hold exactly once, unaltered and committed."""
     snapshot = Snapshot(spark, sf_dir)
     position = snapshot.positions().of_topic(RIDES_TOPIC)
-    records = snapshot.log().records(RIDES_TOPIC)
-    return log.storage_faults(records, snapshot.read("bronze_trips"), position)
+    return log.storage_faults(snapshot.log(), RIDES_TOPIC, snapshot.read("bronze_trips"), position)
 
 
 def bronze_silver_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def bronze(call: Invocation) -> None:
     known_reset = False
     if call.args.compare_contents:
         generation = Positions(checkpoints.read()).of_topic(topic).generation
-        known_reset = was_silently_reset(source.records(topic), table.read(), generation)
+        known_reset = was_silently_reset(source, topic, table.read(), generation)
     load_bronze(source, topic, table, checkpoints, known_reset=known_reset)
 
 

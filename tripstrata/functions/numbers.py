@@ -1,6 +1,7 @@
-"""Tests and sums for values that may be null, NaN or infinite."""
+"""Tests, sums and lookups for numbers that may be null, NaN or infinite."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +38,12 @@ def sum_where(condition: Column, value: Column | str) -> Column:
     """Sum of the value over the rows that meet the condition, 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value
     return or_zero(F.sum(F.when(condition, value)))
+
+
+def looked_up(values: Mapping[int, int], key: Column | str, default: int | None = None) -> Column:
+    """The 64-bit value that a small mapping gives for a row's key, or else the default."""
+    fallback = F.lit(default).cast("long")
+    if not values:
+        return fallback
+    entries = ", ".join(f"{number}L, {value}L" for number, value in values.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), fallback)

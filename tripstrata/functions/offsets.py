@@ -1,4 +1,4 @@
-"""Conditions and lookups on log partitions and offsets.
+"""Conditions on log partitions and offsets.
 
 They are built from one entry per partition, so their size is set by the topic and not by the
 amount of data in it.
@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripstrata.functions.numbers import looked_up
 from tripstrata.schemas import LOG_KEY
 
 OffsetRanges = Mapping[int, range]
@@ -22,14 +23,6 @@ def has_log_key() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LOG_KEY.names))
 
 
-def per_partition(values: Mapping[int, int], partition: str) -> Column:
-    """The 64-bit value given for a row's partition, or null if there is none."""
-    if not values:
-        return F.lit(None).cast("long")
-    entries = ", ".join(f"{number}, {value}L" for number, value in values.items())
-    return F.expr(f"try_element_at(map({entries}), {partition})")
-
-
 def within_ranges(ranges: OffsetRanges, partition: str, offset: str) -> Column:
     """Whether a row's offset lies in the range given for its partition.
 
@@ -50,6 +43,6 @@ def within_ranges(ranges: OffsetRanges, partition: str, offset: str) -> Column:
     pushed = F.expr(" OR ".join(clauses))
     if width == 1:
         return pushed
-    starts = per_partition({number: span.start for number, span in ranges.items()}, partition)
-    stops = per_partition({number: span.stop for number, span in ranges.items()}, partition)
+    starts = looked_up({number: span.start for number, span in ranges.items()}, partition)
+    stops = looked_up({number: span.stop for number, span in ranges.items()}, partition)
     return pushed & (F.col(offset) >= starts) & (F.col(offset) < stops)

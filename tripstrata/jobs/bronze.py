@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.offsets import OffsetRanges, per_partition, within_ranges
+from tripstrata.functions.numbers import looked_up
+from tripstrata.functions.offsets import OffsetRanges, within_ranges
+from tripstrata.operators.joins import not_stored
 from tripstrata.plans.backlog import highest_id, prepare_append
 from tripstrata.plans.checkpoints import Progress
 from tripstrata.plans.offsets import LoadPlan, plan_load
@@ -50,13 +52,14 @@ def append_raw_rows(
     partition's range is laid onto its own stretch of ids, which are thus unique and rise with the
     offset, need no shuffle, and come out the same if a task is rerun.
     """
-    overlap = in_ranges(ranges, generation)
-    new, after_id = prepare_append(raw, bronze.read(), LOG_KEY.names, overlap, at_least)
+    stored, overlap = bronze.read(), in_ranges(ranges, generation)
+    after_id, overlap_size = prepare_append(stored, LOG_KEY.names, overlap, at_least)
+    new = not_stored(raw, stored.where(overlap).select(*LOG_KEY.names), overlap_size)
     shifts, next_id = {}, after_id + 1
     for partition, span in sorted(ranges.items()):
         shifts[partition] = next_id - span.start
         next_id += len(span)
-    row_id = F.col("kafka_offset") + per_partition(shifts, "kafka_partition")
+    row_id = F.col("kafka_offset") + looked_up(shifts, "kafka_partition")
     bronze.append(new.withColumn("id", row_id))
     return after_id
 

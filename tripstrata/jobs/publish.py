@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import or_zero
-from tripstrata.functions.offsets import per_partition
+from tripstrata.functions.numbers import looked_up
 from tripstrata.functions.payloads import trip_payload
 from tripstrata.functions.times import time_literal, utc_now
 from tripstrata.operators.ordering import with_row_numbers
@@ -35,7 +34,7 @@ def publish_trips(files: DataFrame, log: Log, topic: str, partitions: int | None
         start=0,
     )
     record = {
-        "log_offset": F.col("place") + or_zero(per_partition(ends, "log_partition")),
+        "log_offset": F.col("place") + looked_up(ends, "log_partition", default=0),
         "topic": F.lit(topic),
         "log_key": F.lit(None).cast("binary"),
         "log_value": trip_payload().cast("binary"),

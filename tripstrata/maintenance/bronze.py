@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import or_zero, sum_where
-from tripstrata.functions.offsets import has_log_key, per_partition
+from tripstrata.functions.numbers import looked_up, sum_where
+from tripstrata.functions.offsets import has_log_key
 from tripstrata.functions.payloads import digest
 from tripstrata.jobs.bronze import append_raw_rows, in_ranges, raw_rows
 from tripstrata.operators.joins import lookup_join, not_stored
@@ -86,7 +86,7 @@ def backfill_log_keys(log: Log, topic: str, bronze: Table, checkpoints: Table) -
 def _can_come_again(position: TopicPosition) -> Column:
     """Whether a load may still read a row's record, and so needs the row to skip it."""
     generation = F.col("kafka_generation")
-    is_unread = F.col("kafka_offset") >= or_zero(per_partition(position.offsets, "kafka_partition"))
+    is_unread = F.col("kafka_offset") >= looked_up(position.offsets, "kafka_partition", default=0)
     is_current, is_newer = generation == position.generation, generation > position.generation
     return has_log_key() & (is_newer | (is_current & is_unread))
 

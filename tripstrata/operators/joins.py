@@ -1,16 +1,22 @@
-"""Joins that measure their smaller side before choosing how to move rows."""
+"""Joins that measure their sides before choosing how to move rows.
 
+Spark learns that a computed side is small only after it has shuffled the large one too. Measuring
+first spares that shuffle. The limit is the session's `spark.sql.autoBroadcastJoinThreshold`.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripstrata.functions.numbers import looked_up
 from tripstrata.scratch import materialize_measured
+from tripstrata.session import broadcast_limit
 
-BROADCAST_LIMIT_SETTING = "spark.tripstrata.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 << 20
-_SALTS_PER_SHUFFLE_PARTITION = 4
+_BUCKETS_PER_TASK = 32
+_SLICES_PER_TASK = 4
 
 
 def _bytes_sql(schema: T.StructType, prefix: str = "") -> str:
@@ -31,24 +37,20 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(_bytes_sql(rows.schema))
 
 
-def _fits_broadcast(rows: DataFrame, size: int | None) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return (size or 0) <= int(limit)
-
-
 def not_stored(rows: DataFrame, stored_keys: DataFrame, size: int | None = None) -> DataFrame:
     """The rows that match no row of `stored_keys` in all its columns. Null matches nothing.
 
     This makes an append safe to repeat. Callers narrow the keys to where an earlier attempt could
     have written, which is nearly always empty or small, and then the wide rows are not shuffled at
-    all. A large overlap is handled by an ordinary shuffle join. `size` is the sum of `row_bytes`
-    over the keys, for a caller that has measured it already.
+    all. A large overlap is handled by an ordinary shuffle join. `size` is an upper bound on the
+    keys' total `row_bytes`, for a caller that has measured one already.
     """
-    if size is None:
+    limit = broadcast_limit(rows.sparkSession)
+    if size is None or size > limit:
         size = stored_keys.agg(F.sum(row_bytes(stored_keys))).first()[0]
     if not size:
         return rows
-    side = F.broadcast(stored_keys) if _fits_broadcast(rows, size) else stored_keys.distinct()
+    side = F.broadcast(stored_keys) if size <= limit else stored_keys.distinct()
     return rows.join(side, stored_keys.columns, "left_anti")
 
 
@@ -61,19 +63,33 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a table with one row per key, however many of the rows share a key.
 
-    The lookup is computed once and broadcast if it proves small. Otherwise the rows are salted by
-    `spread_by`, a column with many values, and each lookup row is copied to just the salts that
-    its key occurs with. Rows with unique keys need no such column. `how` is inner, left, left_semi
-    or left_anti.
+    The lookup is computed once and broadcast if it proves small. Otherwise the rows of hot keys are
+    salted by `spread_by`, a column with many values; rows with unique keys need none. `how` is
+    inner, left, left_semi or left_anti.
     """
     keys = list(keys)
     lookup, size = materialize_measured(lookup, F.sum(row_bytes(lookup)))
-    if _fits_broadcast(rows, size):
+    if (size or 0) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
     if spread_by is None:
         return rows.join(lookup, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(partitions * _SALTS_PER_SHUFFLE_PARTITION))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    salts = _salts_per_key(rows, keys)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many slices a key must be cut so that each is a fraction of a task's fair share.
+
+    Rows are counted by hash bucket, so the counts grow with the number of tasks and not with the
+    data. Nearly all buckets, and so nearly all keys, need a single slice.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in keys))
+    bucket = F.pmod(key_hash, F.lit(tasks * _BUCKETS_PER_TASK))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    slice_rows = sum(counts.values()) / (tasks * _SLICES_PER_TASK)
+    hot = {number: math.ceil(n / slice_rows) for number, n in counts.items() if n > slice_rows}
+    return looked_up(hot, bucket, default=1)

@@ -1,14 +1,17 @@
 """Running sums, row numbers and previous values without sorting a group in one task.
 
 A plain window sends each group to a single task. Here the last ordering column, an integer such
-as an id or an offset, is cut into blocks of 65,536 values. Rows are sorted within their block,
-and a second window over one summary row per block carries the result across blocks.
+as an id or an offset, is cut into blocks of 4,096 values. Rows are sorted within their block, and
+one summary row per block carries the result across blocks. The summaries are scanned in the same
+way, so the one window that spans a whole group sees a row per 16 million values.
 
 The `keys` and `order` columns must not be null, and together they must identify a row. The input
 is read twice, so materialize it first if it is costly.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +19,25 @@ from pyspark.sql import functions as F
 from tripstrata.functions.numbers import or_zero
 from tripstrata.scratch import materialize
 
-BLOCK_BITS = 16
+_BLOCK_BITS = 12
+_BLOCK_LEVELS = 2
+_MARK_BLOCK_BITS = 16
+
+
+class _Scan(NamedTuple):
+    """How to sum a block up, to look back within one, and to add what earlier ones carry."""
+
+    summarize: Callable[[Column, str], Column]
+    before: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+_SUMS = _Scan(lambda value, _position: F.sum(value), _sum_before, operator.add)
+_PREVIOUS = _Scan(F.max_by, lambda value, window: F.lag(value).over(window), F.coalesce)
 
 
 def _scan_in_blocks(
@@ -24,47 +45,47 @@ def _scan_in_blocks(
     keys: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, Column],
-    summarize: Callable[[Column], Column],
-    before: Callable[[Column, WindowSpec], Column],
-    combine: Callable[[Column, Column], Column],
+    scan: _Scan,
+    levels: int = _BLOCK_LEVELS,
 ) -> DataFrame:
+    def scanned(source: DataFrame, window: WindowSpec) -> DataFrame:
+        return source.withColumns({name: scan.before(x, window) for name, x in values.items()})
+
+    if levels == 0:
+        return scanned(rows, Window.partitionBy(*keys).orderBy(*order))
     *leading, position = order
-    block = [*keys, *leading, "_block"]
-    rows = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
-    across = Window.partitionBy(*keys).orderBy(*leading, "_block")
-    within = Window.partitionBy(*block).orderBy(position)
-    carried = (
-        rows.groupBy(*block)
-        .agg(*(summarize(value).alias(name) for name, value in values.items()))
-        .withColumns({name: before(F.col(name), across) for name in values})
+    number, carry = f"_block_{levels}", {name: f"_carried_{name}" for name in values}
+    block = [*keys, *leading, number]
+    # With nulls ruled out beforehand, all branches of the plan are alike and share one aggregation.
+    for name in (*keys, *leading):
+        rows = rows.where(F.col(name).isNotNull())
+    rows = rows.withColumn(number, or_zero(F.shiftright(position, _BLOCK_BITS)))
+    summaries = rows.groupBy(*block).agg(
+        *(scan.summarize(value, position).alias(carry[name]) for name, value in values.items())
+    )
+    totals = {name: F.col(name) for name in carry.values()}
+    carried = _scan_in_blocks(summaries, keys, [*leading, number], totals, scan, levels - 1)
+    # The window has shuffled and sorted the rows by block, so a merge join comes for free.
+    return (
+        scanned(rows, Window.partitionBy(*block).orderBy(position))
+        .join(carried.hint("merge"), block)
+        .withColumns({name: scan.combine(F.col(name), F.col(carry[name])) for name in values})
+        .drop(number, *carry.values())
     )
-    results = {name: combine(before(value, within), F.col(name)) for name, value in values.items()}
-    return rows.join(carried, block).withColumns(results).drop("_block")
 
 
 def with_sums_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **weights: Column
 ) -> DataFrame:
     """Add, under each given name, the sum of that weight over the group's earlier rows."""
-
-    def before(weight: Column, window: WindowSpec) -> Column:
-        return or_zero(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)))
-
-    return _scan_in_blocks(rows, keys, order, weights, F.sum, before, lambda near, far: near + far)
+    return _scan_in_blocks(rows, keys, order, weights, _SUMS)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **values: Column
 ) -> DataFrame:
     """Add, under each given name, that non-null value of the group's previous row."""
-
-    def last(value: Column) -> Column:
-        return F.max_by(value, order[-1])
-
-    def before(value: Column, window: WindowSpec) -> Column:
-        return F.lag(value).over(window)
-
-    return _scan_in_blocks(rows, keys, order, values, last, before, F.coalesce)
+    return _scan_in_blocks(rows, keys, order, values, _PREVIOUS)
 
 
 def with_row_numbers(
@@ -84,13 +105,13 @@ def totals_up_to_marks(
     shuffled: all that matters of an id is its block, or the next mark if that lies in its block.
     """
     marks = marks.select("mark").distinct()
-    block_marks = marks.groupBy(F.shiftright("mark", BLOCK_BITS).alias("_block")).agg(
+    block_marks = marks.groupBy(F.shiftright("mark", _MARK_BLOCK_BITS).alias("_block")).agg(
         F.sort_array(F.collect_list("mark")).alias("_marks")
     )
     next_mark = F.get(F.filter("_marks", lambda mark: mark >= F.col("id")), 0)
-    block_end = F.col("id").bitwiseOR((1 << BLOCK_BITS) - 1)
+    block_end = F.col("id").bitwiseOR((1 << _MARK_BLOCK_BITS) - 1)
     subtotals = materialize(
-        rows.withColumn("_block", F.shiftright("id", BLOCK_BITS))
+        rows.withColumn("_block", F.shiftright("id", _MARK_BLOCK_BITS))
         .join(block_marks, "_block", "left")
         .groupBy(F.coalesce(next_mark, block_end).alias("_stop"), *keys)
         .agg(*(F.sum(value).alias(name) for name, value in values.items()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import or_zero, sum_where
 from tripstrata.functions.times import with_trip_date
-from tripstrata.operators.joins import not_stored, row_bytes
+from tripstrata.operators.joins import row_bytes
 from tripstrata.operators.ordering import with_row_numbers
 from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB, Positions
 
@@ -51,20 +51,16 @@ def highest_id(rows: DataFrame, at_least: int = 0, column: str = "id") -> int:
 
 
 def prepare_append(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], overlap: Column, at_least: int
-) -> tuple[DataFrame, int]:
-    """The rows whose key `stored` lacks, and the id that their new ids must lie above.
+    stored: DataFrame, key: Sequence[str], overlap: Column, at_least: int
+) -> tuple[int, int]:
+    """The id that new ids must lie above, and the size of the stored keys for `not_stored`.
 
     `overlap` picks the stored rows that an earlier attempt could have written. One pass answers
     both questions, and the source skips all data that has neither such rows nor a higher id.
     """
-    stored_keys = stored.where(overlap).select(*key)
-    highest, size = (
-        stored.where(overlap | (F.col("id") > at_least))
-        .agg(F.greatest(F.max("id"), F.lit(at_least)), sum_where(overlap, row_bytes(stored_keys)))
-        .first()
-    )
-    return not_stored(rows, stored_keys, size), highest
+    highest = F.greatest(F.max("id"), F.lit(at_least))
+    size = sum_where(overlap, row_bytes(stored.select(*key)))
+    return tuple(stored.where(overlap | (F.col("id") > at_least)).agg(highest, size).first())
 
 
 def with_serial_ids(rows: DataFrame, order: Sequence[str], after_id: int) -> DataFrame:

@@ -7,7 +7,8 @@ before, and a loop would need one Spark job per page.
 Instead the ids are cut into stretches of a few dozen pages. The walk can enter a stretch only at
 one of the ids just before it, so each stretch works out on its own where every possible entry
 leads. Following those links with doubling steps finds the true entries in a logarithmic number of
-jobs, and then each stretch lists its own pages.
+jobs, and then each stretch lists its own pages. The walk needs only to know which ids exist, so
+it works on bitmaps of them and never sees a row.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import with_trip_date
-from tripstrata.operators.ordering import with_row_numbers
+from tripstrata.operators.ordering import totals_up_to_marks, with_row_numbers
 from tripstrata.plans.backlog import above, highest_id
 from tripstrata.scratch import materialize
 
 _PAGES_PER_STRETCH = 32
-_PAGE_COLUMNS = ("after_id", "last_id", "page_rows", "affected_dates")
+_BOUNDS = "after_id long, last_id long"
 _LINKS = "start long, entry long, exit long, taken boolean"
 
 _StretchFunction = Callable[[pa.Table], pa.Table]
@@ -31,31 +32,43 @@ _StretchFunction = Callable[[pa.Table], pa.Table]
 
 def range_pages(silver: DataFrame, position: int, width: int) -> DataFrame:
     """One row per non-empty page above the position: its bounds, rows and distinct dates."""
+    bounds = materialize(_page_bounds(silver, position, width))
+    rows, marks = with_trip_date(above(silver, position)), bounds.selectExpr("last_id AS mark")
+    contents = (
+        totals_up_to_marks(rows, marks, ["trip_date"], rows=F.lit(1))
+        .groupBy(F.col("mark").alias("last_id"))
+        .agg(F.sum("rows").alias("page_rows"), F.count("trip_date").alias("affected_dates"))
+    )
+    pages = with_row_numbers(bounds, [], ["after_id"], "page_no").join(contents, "last_id")
+    return pages.select("page_no", "after_id", "last_id", "page_rows", "affected_dates")
+
+
+def _page_bounds(silver: DataFrame, position: int, width: int) -> DataFrame:
     length = width * _PAGES_PER_STRETCH
     link_entries, list_pages = _stretch_functions(width, length)
     # Ids are counted from the position, so the first stretch starts at 0.
-    rows = with_trip_date(above(silver, position)).select(
-        (F.col("id") - position).alias("id"), "trip_date"
-    )
+    ids = above(silver, position).select((F.col("id") - position).alias("id"))
+    stretches = _stretch_bitmaps(ids, width, length)
     if highest_id(silver, position) - position <= length - width:
-        entered = rows.withColumns(dict.fromkeys(("start", "entry"), F.lit(0).cast("long")))
+        entered = stretches.withColumn("entry", F.lit(0))
     else:
-        stretches = _in_stretches(rows, width, length)
-        links = stretches.drop("trip_date").groupBy("start").applyInArrow(link_entries, _LINKS)
+        stretches = materialize(stretches)
+        links = stretches.groupBy("start").applyInArrow(link_entries, _LINKS)
         entered = stretches.join(_follow(links, length), "start")
-    schema = ", ".join(f"{name} long" for name in _PAGE_COLUMNS)
-    pages = entered.groupBy("start").applyInArrow(list_pages, schema)
-    pages = pages.withColumns({name: F.col(name) + position for name in ("after_id", "last_id")})
-    numbered = with_row_numbers(materialize(pages), [], ["after_id"], "page_no")
-    return numbered.select("page_no", *_PAGE_COLUMNS)
+    pages = entered.groupBy("start").applyInArrow(list_pages, _BOUNDS)
+    return pages.withColumns({name: F.col(name) + position for name in pages.columns})
 
 
-def _in_stretches(rows: DataFrame, width: int, length: int) -> DataFrame:
-    """Give each row to its stretch, and to the next one too if a page could span both."""
+def _stretch_bitmaps(ids: DataFrame, width: int, length: int) -> DataFrame:
+    """Each stretch's ids in words of 64 bits, with those before it that a page could span."""
     own = F.col("id") - 1 - F.pmod(F.col("id") - 1, F.lit(length))
     near_end = F.col("id") > own + (length - width)
     starts = F.when(near_end, F.array(own, own + length)).otherwise(F.array(own))
-    return rows.withColumn("start", F.explode(starts))
+    return (
+        ids.withColumn("start", F.explode(starts))
+        .groupBy("start", F.expr("id div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(id % 64)))").alias("bits"))
+    )
 
 
 def _follow(links: DataFrame, distance: int) -> DataFrame:
@@ -84,6 +97,11 @@ def _follow(links: DataFrame, distance: int) -> DataFrame:
 def _stretch_functions(width: int, length: int) -> tuple[_StretchFunction, _StretchFunction]:
     """The two passes over a stretch, as closures that executors run without this package."""
 
+    def ids_in(stretch: pa.Table) -> np.ndarray:
+        bits = np.unpackbits(stretch["bits"].to_numpy().view(np.uint8), bitorder="little")
+        words, places = np.nonzero(bits.reshape(-1, 64))
+        return np.sort(stretch["word"].to_numpy()[words] * 64 + places)
+
     def walk(ids: np.ndarray, after: np.ndarray, end: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Advance all walks in `after` in place while their ranges end within the stretch.
 
@@ -98,8 +116,7 @@ def _stretch_functions(width: int, length: int) -> tuple[_StretchFunction, _Stre
             after[moving] = np.where(high > low, ids[high - 1], next_ids[low] - 1)
 
     def link_entries(stretch: pa.Table) -> pa.Table:
-        start = stretch["start"][0].as_py()
-        ids = np.sort(stretch["id"].to_numpy())
+        start, ids = stretch["start"][0].as_py(), ids_in(stretch)
         shared = ids[ids <= start]
         if shared.size:
             entries = np.union1d(shared, shared - 1)
@@ -120,15 +137,10 @@ def _stretch_functions(width: int, length: int) -> tuple[_StretchFunction, _Stre
         )
 
     def list_pages(stretch: pa.Table) -> pa.Table:
-        stretch = stretch.sort_by("id")
-        ids = stretch["id"].to_numpy()
-        entry = np.array([stretch["entry"][0].as_py()])
-        pages = []
-        for (after,), (low,), (high,) in walk(ids, entry, stretch["start"][0].as_py() + length):
-            if high > low:
-                dates = stretch["trip_date"][low:high].drop_null().unique()
-                pages.append((after, ids[high - 1], high - low, len(dates)))
-        columns = np.array(pages, dtype=np.int64).reshape(-1, len(_PAGE_COLUMNS)).T
-        return pa.table(dict(zip(_PAGE_COLUMNS, columns)))
+        start, ids = stretch["start"][0].as_py(), ids_in(stretch)
+        steps = walk(ids, np.array([stretch["entry"][0].as_py()]), start + length)
+        pages = [(after, ids[high - 1]) for (after,), (low,), (high,) in steps if high > low]
+        after_ids, last_ids = np.array(pages, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"after_id": after_ids, "last_id": last_ids})
 
     return link_entries, list_pages

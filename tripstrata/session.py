@@ -1,5 +1,6 @@
 """Spark sessions and the settings this library reads from them."""
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -11,12 +12,21 @@ from pyspark.sql.types import StructType
 
 SETTINGS_PREFIX = "spark.tripstrata"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Pages and micro-batches repeat the same plans; these two let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every column costs several calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "tripstrata", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Results depend on neither its time zone nor its ANSI mode."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(conf or {})).getOrCreate()
@@ -32,6 +42,13 @@ def settings(spark: SparkSession, group: str) -> dict[str, str]:
     }
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session wants broadcast; 0 if it has turned broadcasts off."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
+    return max(int(number), 0) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -6,8 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import or_zero
-from tripstrata.functions.offsets import OffsetRanges, per_partition, within_ranges
+from tripstrata.functions.numbers import looked_up
+from tripstrata.functions.offsets import OffsetRanges, within_ranges
 from tripstrata.schemas import LOG
 from tripstrata.sources.arrivals import watch_folder
 from tripstrata.sources.folders import Folder
@@ -40,10 +40,12 @@ class Log(Protocol):
         """Add records to the ends of their partitions."""
 
 
-def offset_extents(records: DataFrame) -> dict[int, range]:
+def offset_extents(
+    rows: DataFrame, partition: str = "log_partition", offset: str = "log_offset"
+) -> dict[int, range]:
     """Per partition, the offset range that the records of one topic span."""
-    bounds = records.groupBy("log_partition").agg(F.min("log_offset"), F.max("log_offset"))
-    return {partition: range(low, high + 1) for partition, low, high in bounds.collect()}
+    bounds = rows.groupBy(partition).agg(F.min(offset), F.max(offset))
+    return {number: range(low, high + 1) for number, low, high in bounds.collect()}
 
 
 class ParquetLog:
@@ -73,7 +75,7 @@ class ParquetLog:
         records = watch_folder(self.spark, self.path, LOG, **options).where(F.col("topic") == topic)
         if starts is None:
             return records
-        return records.where(F.col("log_offset") >= or_zero(per_partition(starts, "log_partition")))
+        return records.where(F.col("log_offset") >= looked_up(starts, "log_partition", default=0))
 
     def append(self, records: DataFrame) -> None:
         records.write.mode("append").parquet(self.path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripstrata.operators.joins import not_stored
-from tripstrata.session import default_conf
+from tripstrata.session import default_conf, runs_in_one_process
 from tripstrata.sources.tables import Table
 
 # Without a watermark state is never dropped. Where it grows with the trips it has to live on disk.
@@ -56,7 +56,11 @@ class StreamRun:
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_folder)
-        with default_conf(rows.sparkSession, _STATE_ON_DISK if large_state else {}):
+        spark, defaults = rows.sparkSession, dict(_STATE_ON_DISK) if large_state else {}
+        if runs_in_one_process(spark):
+            # Spark never merges the partitions of state, and 200 are too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_conf(spark, defaults):
             return writer.start()
 
 
