@@ -75,6 +75,16 @@ def test_the_forecast_does_not_see_its_own_week(silver):
     assert_same_rows(demand.forecast_week(pickups, start), demand.forecast_week(earlier, start))
 
 
+def test_a_flooded_day_does_not_move_the_forecast(silver):
+    pickups, start = demand.daily_pickups(silver), date(2024, 3, 4)
+    on_day = F.col("trip_date") == date(2024, 2, 20)
+    flood = F.when(on_day & (F.col("pulocationid") == 77), 1_000_000).otherwise(F.col("trips"))
+    assert_same_rows(
+        demand.forecast_week(pickups.withColumn("trips", flood), start),
+        demand.forecast_week(pickups.where(~on_day), start),
+    )
+
+
 def test_a_zone_last_seen_years_ago_is_forecast_to_stay_empty(spark):
     pickups = demand.daily_pickups(silver_frame(spark, [trip(datetime(2001, 1, 1))]))
     forecast = rows_of(demand.forecast_week(pickups, date(2024, 3, 4)))
@@ -118,6 +128,7 @@ def test_planted_faults_are_flagged_and_explained(spark):
         priced(pick.uniform(9, 11), minutes=pick.uniform(8, 12), trip_distance=pick.uniform(2, 2.4))
         for _ in range(200)
     ]
+    usual += [priced(congestion_surcharge=2.5), priced(fare=-10.0, tip=-2.0)]
     faults = [
         ("fare", priced(fare=95.0, tip=19.0)),
         ("pace", priced(minutes=900)),

@@ -34,8 +34,9 @@ _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _ESSENTIALS = ("vendorid", PICKUP, DROPOFF, *ROUTE, "trip_distance", "fare_amount", "total_amount")
 _PER_MISSING_VALUE = 3.0
 
-# Totals add up to the cent, so a difference of this much already counts as one deviation.
-_TOTAL_SIGMA = 0.25
+# How far a total may miss the sum of its charges per deviation. Sound meters often leave a small
+# surcharge out of one of the two, which should raise the score but not make a trip suspect.
+_TOTAL_SIGMA = 1.0
 
 
 class Signal(NamedTuple):

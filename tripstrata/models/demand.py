@@ -1,12 +1,15 @@
 """Next week's daily pickups per zone."""
 
-from datetime import date
+from datetime import date, timedelta
+from statistics import median
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import or_zero, sum_where
 from tripstrata.functions.times import dated
+from tripstrata.schemas import DATE, DOUBLE, table_schema
+from tripstrata.session import local_frame
 
 _HISTORY_DAYS = 12 * 7
 _HALF_LIFE_DAYS = 6 * 7
@@ -14,6 +17,12 @@ _HALF_LIFE_DAYS = 6 * 7
 # A zone needs about this many trips on a weekday before its own habit on that day counts by half.
 _PRIOR_TRIPS = 300
 
+# A date with more than this many times the usual trips was flooded, by a stuck meter for example.
+_FLOOD_FACTOR = 2
+
+_DAY_WEIGHTS = table_schema(trip_date=DATE, weight=DOUBLE)
+_CITY_WEEK = table_schema(forecast_date=DATE, volume=DOUBLE, city_on_day=DOUBLE, city_total=DOUBLE)
+
 
 def daily_pickups(silver: DataFrame) -> DataFrame:
     """The `trips` of each pickup zone and date that has any."""
@@ -21,6 +30,25 @@ def daily_pickups(silver: DataFrame) -> DataFrame:
     return zoned.groupBy("pulocationid", "trip_date").agg(F.count("*").alias("trips"))
 
 
+def _ordinary_days(pickups: DataFrame, start: date) -> dict[date, int]:
+    """The city's trips on each date of the twelve weeks before `start`, unless it was flooded."""
+    recent = pickups.where(F.datediff(F.lit(start), "trip_date").between(1, _HISTORY_DAYS))
+    totals = dict(recent.groupBy("trip_date").agg(F.sum("trips")).collect())
+    most = _FLOOD_FACTOR * median(totals.values() or [0])
+    return {day: trips for day, trips in totals.items() if trips <= most}
+
+
+def _city_on(target: date, totals: dict[date, int], weights: dict[date, float]) -> dict:
+    """The city's expected volume on a date, and its weighted history on that weekday and in all."""
+    alike = [day for day in totals if day.weekday() == target.weekday()]
+    return {
+        "forecast_date": target,
+        "volume": median([totals[day] for day in alike or totals] or [0]),
+        "city_on_day": sum(totals[day] * weights[day] for day in alike),
+        "city_total": sum(totals[day] * weights[day] for day in totals),
+    }
+
+
 def forecast_week(pickups: DataFrame, start: date) -> DataFrame:
     """Forecast seven days from `start` for every zone seen earlier, from earlier dates alone.
 
@@ -29,41 +57,27 @@ def forecast_week(pickups: DataFrame, start: date) -> DataFrame:
     habits as far as it has the trips to show them. The forecast is the median of a Poisson count
     with that mean, which makes the absolute error least.
     """
-    age = F.datediff(F.lit(start), "trip_date")
-    weight = F.when(age <= _HISTORY_DAYS, 0.5 ** (age / _HALF_LIFE_DAYS))
-    history = pickups.where(age > 0).withColumns(
-        {"day": F.pmod(-age, F.lit(7)), "weighted": F.col("trips") * weight}
-    )
-
-    def by_forecast_day(rows: DataFrame, *keys: str) -> GroupedData:
-        days = rows.withColumn("ahead", F.explode(F.lit(list(range(7)))))
-        return days.groupBy(*keys, "ahead")
+    spark, totals = pickups.sparkSession, _ordinary_days(pickups, start)
+    weights = {day: 0.5 ** ((start - day).days / _HALF_LIFE_DAYS) for day in totals}
+    # At most 84 and exactly 7 rows, so both are safe to broadcast.
+    days = [{"trip_date": day, "weight": weight} for day, weight in weights.items()]
+    city = [_city_on(start + timedelta(days=ahead), totals, weights) for ahead in range(7)]
 
-    same_weekday = F.col("day") == F.col("ahead")
-    city_days = (
-        history.where(age <= _HISTORY_DAYS)
-        .groupBy("trip_date", "day")
-        .agg(F.sum("trips").alias("trips"), F.sum("weighted").alias("weighted"))
-    )
-    weekday_median = F.median(F.when(same_weekday, F.col("trips")))
-    city = by_forecast_day(city_days).agg(
-        F.coalesce(weekday_median, F.median("trips")).alias("volume"),
-        sum_where(same_weekday, "weighted").alias("city_on_day"),
-        F.sum("weighted").alias("city_total"),
+    weighted = F.col("trips") * F.col("weight")
+    same_weekday = F.weekday("trip_date") == F.weekday("forecast_date")
+    zones = (
+        pickups.where(F.col("trip_date") < start)
+        .join(F.broadcast(local_frame(spark, days, _DAY_WEIGHTS)), "trip_date", "left")
+        .withColumn("forecast_date", F.explode(F.lit([row["forecast_date"] for row in city])))
+        .groupBy("pulocationid", "forecast_date")
+        .agg(sum_where(same_weekday, weighted).alias("on_day"), F.sum(weighted).alias("total"))
+        .join(F.broadcast(local_frame(spark, city, _CITY_WEEK)), "forecast_date")
     )
-    zones = by_forecast_day(history, "pulocationid").agg(
-        sum_where(same_weekday, "weighted").alias("zone_on_day"),
-        F.sum("weighted").alias("zone_total"),
-    )
-    share = F.col("zone_total") / F.col("city_total")
-    habit = (F.col("zone_on_day") + _PRIOR_TRIPS) / (share * F.col("city_on_day") + _PRIOR_TRIPS)
+    share = F.try_divide("total", "city_total")
+    habit = (F.col("on_day") + _PRIOR_TRIPS) / (share * F.col("city_on_day") + _PRIOR_TRIPS)
     mean = F.col("volume") * share * habit
-    poisson_median = F.greatest(F.floor(mean + 1 / 3 - 0.02 / mean), F.lit(0))
-    return zones.join(F.broadcast(city), "ahead", "left").select(
-        "pulocationid",
-        F.date_add(F.lit(start), "ahead").alias("forecast_date"),
-        poisson_median.cast("double").alias("forecast_trips"),
-    )
+    poisson_median = F.greatest(F.floor(mean + 1 / 3 - 0.02 / mean), F.lit(0)).cast("double")
+    return zones.select("pulocationid", "forecast_date", poisson_median.alias("forecast_trips"))
 
 
 def with_outcomes(forecast: DataFrame, pickups: DataFrame) -> DataFrame:
