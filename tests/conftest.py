@@ -17,13 +17,14 @@ def scratch_root(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, scratch_root):
-    """A local session in a zone with daylight saving, which no result may depend on."""
+    """A local session. No result may depend on its time zone, or on that of its JVM."""
     conf = {
         "spark.checkpoint.dir": str(scratch_root),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=GMT-05:00",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

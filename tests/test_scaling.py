@@ -1,19 +1,33 @@
 """Properties of the physical plans that keep the jobs cheap on large tables."""
 
+from datetime import date, datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
 
-from tests.support import NOON, add_records, bronze_frame, frame, log_key, ride, silver_frame, trip
+from tests.support import (
+    NOON,
+    add_records,
+    bronze_frame,
+    frame,
+    log_key,
+    ride,
+    silver_frame,
+    trip,
+    values_of,
+)
 from tripstrata import scratch
+from tripstrata.functions.times import on_dates
 from tripstrata.jobs.bronze import load_bronze
 from tripstrata.jobs.gold import refresh_gold
 from tripstrata.jobs.silver import load_silver
 from tripstrata.operators.joins import lookup_join, not_stored
 from tripstrata.operators.ordering import with_row_numbers
+from tripstrata.operators.spreading import across_cores
 from tripstrata.plans.checkpoints import Progress, TopicPosition
-from tripstrata.schemas import LONG, RIDES_TOPIC
+from tripstrata.schemas import LONG, PICKUP, RIDES_TOPIC
 from tripstrata.session import broadcast_limit, default_conf
+from tripstrata.sources.layers import database_layer
 
 
 class Recorder:
@@ -57,15 +71,23 @@ def test_bronze_pushes_offsets_to_the_log_and_shuffles_no_payload(spark, tmp_pat
 
 
 def test_silver_parses_each_payload_once_and_shuffles_none(spark, layers):
-    layers.bronze.append(bronze_frame(spark, [{}, {}, {}]))
+    cores = spark.sparkContext.defaultParallelism
+    layers.bronze.append(bronze_frame(spark, [{}] * cores))
     layers.silver.append(silver_frame(spark, [trip(bronze_id=1)]))
     silver = Recorder(layers.silver)
     load_silver(layers.bronze, silver, layers.checkpoints)
-    assert "LessThanOrEqual(id,3)" in lines_with(silver.plan, "PushedFilters")
+    assert f"LessThanOrEqual(id,{cores})" in lines_with(silver.plan, "PushedFilters")
     assert silver.plan.count("from_json(") == 1
     assert "hashpartitioning" not in silver.plan
 
 
+def test_only_a_scan_in_too_few_pieces_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert 2 * across_cores(spark.range(99, numPartitions=1)).rdd.getNumPartitions() >= cores
+    wide = spark.range(99, numPartitions=cores)
+    assert across_cores(wide) is wide
+
+
 def test_gold_reads_only_the_touched_dates_and_the_columns_it_needs(spark, layers):
     layers.silver.append(silver_frame(spark, [trip()]))
     gold = Recorder(layers.gold)
@@ -75,6 +97,18 @@ def test_gold_reads_only_the_touched_dates_and_the_columns_it_needs(spark, layer
     assert gold.plan.count("hashpartitioning") == 1
 
 
+def test_a_database_is_asked_for_the_touched_dates_only(spark, database, table_name):
+    pickups = [datetime(2024, 1, 1) + timedelta(days=n, microseconds=-(n % 2)) for n in range(150)]
+    pickups += [datetime(1, 1, 1), datetime(2024, 3, 10, 2, 30), datetime.max]
+    silver = database_layer(database, "silver", table_name)
+    silver.append(silver_frame(spark, [{PICKUP: pickup} for pickup in pickups]))
+    for dates in ({pickup.date() for pickup in pickups[::4]}, {date.min, date(2024, 3, 10)}):
+        trips = on_dates(silver.read(), dates)
+        assert "*Or(" in lines_with(plan_of(trips), "PushedFilters")
+        wanted = [(n,) for n, pickup in enumerate(pickups, 1) if pickup.date() in dates]
+        assert values_of(trips, "id") == wanted
+
+
 def test_a_side_above_the_limit_is_not_broadcast(spark, without_broadcasts):
     for session, is_broadcast in ((spark, True), (without_broadcasts, False)):
         rows = frame(session, [(1, 1)], id=LONG, key=LONG)

@@ -22,6 +22,7 @@ from tripstrata.functions.payloads import digest, parse_trips
 from tripstrata.functions.times import dated, with_trip_date
 from tripstrata.operators.joins import lookup_join
 from tripstrata.operators.ordering import with_row_numbers
+from tripstrata.operators.spreading import across_cores
 from tripstrata.schemas import CHARGES, RIDE
 from tripstrata.scratch import materialize
 
@@ -31,7 +32,7 @@ def clean_daily_figures(bronze: DataFrame) -> DataFrame:
     is_blanked = F.greatest(*(F.col(name).isNotNull() & ~is_finite(name) for name in MEASURES))
     # Equal payloads parse to equal values, so grouping by those as well splits no group.
     distinct = (
-        dated(parse_trips(bronze, FIGURE_INPUTS))
+        dated(parse_trips(across_cores(bronze), FIGURE_INPUTS))
         .groupBy(digest("json_data").alias("payload"), "trip_date", *MEASURES)
         .agg(F.count("*").alias("copies"))
         .withColumn("is_blanked", is_blanked)

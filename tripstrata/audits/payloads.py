@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.numbers import is_finite, sum_where
 from tripstrata.functions.offsets import has_log_key
 from tripstrata.functions.payloads import digest, last_entry, parse_payload, payload_entries
+from tripstrata.operators.spreading import across_cores
 from tripstrata.schemas import DOUBLE, LOG_KEY, STRING, TRIP_FIELDS, Field, table_schema
 from tripstrata.session import local_frame
 
@@ -48,7 +49,7 @@ def field_profile(bronze: DataFrame, fields: Sequence[Field] = TRIP_FIELDS) -> D
     """
     has_gap = F.expr(" OR ".join(f"`{field.column}` IS NULL" for field in fields))
     patterns = (
-        parse_payload(bronze.select("json_data"), "json_data", fields)
+        parse_payload(across_cores(bronze).select("json_data"), "json_data", fields)
         .withColumn("entries", F.when(has_gap, payload_entries("json_data")))
         .select(F.array(*map(_outcome, fields)).alias("outcomes"))
         .groupBy("outcomes")
@@ -76,7 +77,7 @@ def schema_drift(bronze: DataFrame, fields: Sequence[Field] = TRIP_FIELDS) -> Da
     number 5 look alike, so all strings of a shape are marked with a leading letter for that.
     """
     shape = F.regexp_replace("json_data", _PLAIN_VALUE, _BLANK_VALUE)
-    shapes = bronze.groupBy(shape.alias("shape")).agg(
+    shapes = across_cores(bronze).groupBy(shape.alias("shape")).agg(
         F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last")
     )
     entries = payload_entries(F.regexp_replace("shape", _STRING_LITERAL, '"s$1'))

@@ -5,8 +5,10 @@ first move them into the session's time zone and go wrong around daylight saving
 everything here is built on plain subtraction instead.
 """
 
+import heapq
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,13 @@ from tripstrata.schemas import DROPOFF, PICKUP, TIME
 # Slots are counted from the start of the calendar, so that none has a negative number.
 _ORIGIN = datetime.min
 
+_MOST_DATE_RANGES = 32
+
+# JDBC may shift a stored time by the machine's zone, by more before the Gregorian calendar, and it
+# knows no year 10000. So date ranges get a day's margin, and open ends outside these dates.
+_MARGIN = timedelta(days=1)
+_FIRST_SAFE_DATE, _LAST_SAFE_DATE = date(1583, 1, 1), date(9998, 12, 31)
+
 
 def time_literal(moment: datetime) -> Column:
     """A wall-clock time as a constant that no time zone touches."""
@@ -85,6 +94,26 @@ def pickup_dates(trips: DataFrame) -> list[date]:
 
 
 def on_dates(trips: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """The trips picked up on the given dates. Of a table laid out by date only those are read."""
-    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(dates))
-    return with_trip_date(trips).where(f"trip_date IN ({literals})" if literals else "false")
+    """The trips picked up on the given dates.
+
+    Of a table laid out by date only those are read. The dates are also stated as a few ranges,
+    which Spark hands to databases and Parquet files as conditions on the pickup time.
+    """
+    days, trips = sorted(dates), with_trip_date(trips)
+    if not days:
+        return trips.limit(0)
+    literals = ", ".join(f"DATE'{day}'" for day in days)
+    return trips.where(_covering_ranges(days)).where(f"trip_date IN ({literals})")
+
+
+def _covering_ranges(days: list[date]) -> str:
+    """A condition that holds for all the sorted dates and leaves out the widest gaps between."""
+    gaps = [(b - a, n) for n, (a, b) in enumerate(pairwise(days), 1) if b - a > 3 * _MARGIN]
+    cuts = sorted(place for _, place in heapq.nlargest(_MOST_DATE_RANGES - 1, gaps))
+    clauses = []
+    for start, stop in pairwise([0, *cuts, len(days)]):
+        first, last = days[start], max(days[stop - 1], _FIRST_SAFE_DATE)
+        lower = f"trip_date >= DATE'{first - _MARGIN}'" if first >= _FIRST_SAFE_DATE else "true"
+        upper = f"trip_date <= DATE'{last + _MARGIN}'" if last <= _LAST_SAFE_DATE else "true"
+        clauses.append(f"({lower} AND {upper})")
+    return " OR ".join(clauses)

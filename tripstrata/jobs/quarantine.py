@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.payloads import last_entry, parse_trips, payload_entries
 from tripstrata.jobs.silver import silver_rows
 from tripstrata.operators.joins import not_stored
+from tripstrata.operators.spreading import across_cores
 from tripstrata.plans.backlog import highest_id
 from tripstrata.schemas import LOG_KEY, LONG, PICKUP, STRING, table_schema
 from tripstrata.sources.tables import Table
@@ -41,6 +42,7 @@ def split_bronze(bronze: Table, silver: Table, quarantine: Table) -> None:
     first_id = raw.agg(F.min("id")).first()[0]
     if first_id is None:
         return
+    raw = across_cores(raw)
     new = not_stored(raw.withColumnRenamed("id", "bronze_id"), stored.select("bronze_id"))
     trips = silver_rows(new, highest_id(stored) + 1 - first_id)
     silver.append(trips.where(F.col(PICKUP).isNotNull()))

@@ -8,6 +8,7 @@ from tripstrata.functions.payloads import parse_payload
 from tripstrata.functions.times import on_dates, pickup_dates, with_trip_date
 from tripstrata.jobs.silver import silver_rows
 from tripstrata.operators.joins import lookup_join
+from tripstrata.operators.spreading import across_cores
 from tripstrata.plans.backlog import above, highest_id, with_serial_ids
 from tripstrata.plans.checkpoints import Positions
 from tripstrata.schemas import (
@@ -143,4 +144,4 @@ def upgraded_rows(bronze: DataFrame) -> DataFrame:
 
 def upgrade_schema(bronze: Table, upgraded: Table) -> None:
     """Write all of bronze as a new version of silver, whose rows take their bronze ids."""
-    upgraded.replace(upgraded_rows(bronze.read()))
+    upgraded.replace(upgraded_rows(across_cores(bronze.read())))

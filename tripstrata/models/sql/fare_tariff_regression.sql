@@ -4,6 +4,8 @@ metered AS (
     FROM trips
     WHERE ratecodeid = 1 AND miles > 0 AND miles <= 100 AND fare > 0 AND fare <= 500
         AND seconds BETWEEN 60 AND 10800
+        -- A Parquet scan may let NaN pass a range that all other values in the file lie in.
+        AND isfinite(miles) AND isfinite(fare)
 ),
 fits AS (
     SELECT vendorid, var_pop(miles) AS xx, var_pop(minutes) AS tt, covar_pop(miles, minutes) AS xt,
