@@ -45,6 +45,7 @@ class Awkward:
         self.random = random.Random(seed)
         self.pick = self.random.choice
         self.known_trips = [self.new_trip() for _ in range(25)]
+        self.known_trips += [{**charge, "total_amount": -13.5} for charge in self.known_trips[:8]]
 
     def chance(self, share):
         return self.random.random() < share

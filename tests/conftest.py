@@ -41,6 +41,12 @@ def without_broadcasts(spark):
     return session
 
 
+@pytest.fixture(params=["spark", "without_broadcasts"])
+def session(request):
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """The sample snapshot with a few thousand rows per table."""

@@ -18,6 +18,7 @@ from tests.support import (
     silver_frame,
     trip,
     values_of,
+    write_snapshot,
 )
 from tripstrata.audits.log import was_silently_reset
 from tripstrata.drills import PlannedStop, StopsBeforeCommit
@@ -26,6 +27,7 @@ from tripstrata.jobs.bronze import load_bronze
 from tripstrata.jobs.chain import run_chain
 from tripstrata.jobs.gold_totals import DAILY_TOTALS, add_increment
 from tripstrata.jobs.quarantine import QUARANTINE, split_bronze
+from tripstrata.jobs.queries import bronze_to_gold_commits
 from tripstrata.jobs.silver import load_silver
 from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB, Positions, Progress, TopicPosition
 from tripstrata.schemas import LOG_KEY, RIDES_TOPIC
@@ -106,6 +108,18 @@ def test_later_runs_do_only_what_is_new(spark, tmp_path, layers, log):
     assert figures_of(layers) == [(DAY, 4, 27.0), (NEXT_DAY, 1, 13.5)]
 
 
+def test_a_rehearsal_shows_just_the_commits_of_its_own_run(spark, tmp_path):
+    earlier = {"commit_id": 40, "job_name": SILVER_JOB, "last_processed_id": 100}
+    folder = write_snapshot(tmp_path, trip_log=RECORDS, load_checkpoints=[earlier])
+    columns = ("commit_id", "job_name", "last_processed_offset", "last_processed_id")
+    assert values_of(bronze_to_gold_commits(spark, folder), *columns) == [
+        (41, "bronze", 7, None),
+        (42, "bronze", 2, None),
+        (43, "silver", None, 106),
+        (44, "gold", None, 6),
+    ]
+
+
 def test_a_stage_that_keeps_failing_holds_back_the_later_ones(layers, log):
     failing = dataclasses.replace(layers, checkpoints=StopsBeforeCommit(layers.checkpoints))
     with pytest.raises(PlannedStop):

@@ -113,9 +113,11 @@ def test_streams_of_trips(spark, run, written, tmp_path, log, layers):
         "stream-refunds --log ~/log --target ~/refunds --progress ~/p6",
         "stream-demand --log ~/log --target ~/demand --progress ~/p7",
         "stream-activity --log ~/log --target ~/activity --progress ~/p8",
+        "stream-run --log ~/log --root ~/others --progress ~/p9",
         "sessions ~/activity --output ~/sessions",
     )
     assert trips_in(layers.gold) == [(3,)]
+    assert trips_in(Layers.in_folder(spark, tmp_path / "others").gold) == [(3,)]
     rows = {"typed": 3, "landed": 1, "manifest": 1, "distinct": 2, "refunds": 2, "sessions": 2}
     assert {name: len(written(name)) for name in rows} == rows
     assert monitors.demand_table(spark, str(tmp_path / "demand")).read().count() == 4

@@ -25,11 +25,6 @@ IDS = [-70_000, -1, 0, 1, 65_534, 65_535, 65_536, 65_537, 131_072]
 IDS += [2**24 - 1, 2**24, 2**40, 2**40 + 1, 2**40 + 9_000]
 
 
-@pytest.fixture(params=["spark", "without_broadcasts"])
-def session(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_scans_carry_on_across_blocks_but_not_across_groups(spark):
     groups = {"hot": IDS, "lone": [65_536], "sparse": IDS[::3]}
     rows = frame(spark, [(key, n) for key in groups for n in groups[key]], key=STRING, id=LONG)

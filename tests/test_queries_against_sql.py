@@ -1,11 +1,11 @@
-"""Every query with a plain SQL statement must return what DuckDB makes of that statement."""
+"""Every query on three snapshots. One with a SQL statement must return what DuckDB makes of it."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward import write_awkward_snapshot
-from tests.support import assert_same_rows, run_sql, write_snapshot
+from tests.support import assert_same_rows, run_sql, values_of, write_snapshot
 from tripstrata.catalog import QUERIES
 from tripstrata.expected import expected_sql, has_expected_sql
 
@@ -17,6 +17,20 @@ STATEMENTS = {
     if has_expected_sql(statement)
 }
 
+# What identifies a row of each other query. Their values are tested in the modules on their jobs.
+KEYS = {
+    "approx_daily_fare_quantiles": ["trip_date"],
+    "approx_distinct_trips": ["grain", "period_start"],
+    "approx_frequent_routes": ["pulocationid", "dolocationid"],
+    "bronze_to_gold_commits": ["commit_id"],
+    "card_tip_model": ["id"],
+    "trip_anomaly_scores": ["id"],
+    "trip_duration_model": ["id"],
+    "trip_publish": ["log_partition", "log_offset"],
+    "zone_demand_forecast": ["pulocationid", "forecast_date"],
+    "zone_profile_clusters": ["pulocationid"],
+}
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def outcomes(request, spark, without_broadcasts, sample_folder, tmp_path_factory):
@@ -50,3 +64,11 @@ def test_query_matches_its_sql(outcomes, name):
         actual = actual.drop_columns("id")
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_query_without_sql_has_one_row_per_key(outcomes, name):
+    folder, results = outcomes
+    keys = values_of(results[name].result(), *KEYS[name])
+    assert len(set(keys)) == len(keys)
+    assert bool(keys) == bool(run_sql(folder, "FROM silver_trips LIMIT 1"))

@@ -112,11 +112,19 @@ def test_a_database_is_asked_for_the_touched_dates_only(spark, database, table_n
 def test_a_side_above_the_limit_is_not_broadcast(spark, without_broadcasts):
     for session, is_broadcast in ((spark, True), (without_broadcasts, False)):
         rows = frame(session, [(1, 1)], id=LONG, key=LONG)
-        keys = rows.select("key")
+        keys = frame(session, [(2,)], key=LONG)
         for joined in (not_stored(rows, keys), lookup_join(rows, keys, ["key"], "id")):
             assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
+def test_a_large_replay_does_not_shuffle_its_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    new = not_stored(session.range(1_000), session.range(998))
+    assert "hashpartitioning" not in plan_of(new)
+    assert values_of(new, "id") == [(998,), (999,)]
+
+
 @pytest.mark.parametrize(("text", "limit"), [("-1", 0), ("500", 500), ("64MB", 64 << 20)])
 def test_the_broadcast_limit_is_the_sessions(spark, text, limit):
     session = spark.newSession()

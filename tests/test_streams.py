@@ -1,7 +1,9 @@
 """Streams resume after a stop, count a replayed micro-batch once, and drop nothing as late."""
 
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -58,6 +60,27 @@ def test_stream_and_batch_load_take_turns_on_one_bronze_table(spark, layers, sou
     assert stored.select("id").distinct().count() == 4
 
 
+def test_the_chain_finishes_a_micro_batch_that_stopped_in_silver(spark, layers, source, run):
+    log = add_records(spark, source, [ride(0, 0), ride(1, 0)])
+    with_replay(
+        lambda silver: loads.stream_chain(log, RIDES_TOPIC, replace(layers, silver=silver), run),
+        layers.silver,
+    )
+    assert values_of(layers.gold.read(), "total_trips") == [(2,)]
+
+
+def test_records_that_expire_before_they_are_read_do_not_fail_the_lake(spark, source, target, run):
+    log = add_records(spark, source, [record(0, 0, "kept")])
+    # The file is corrupted on purpose, so that its micro-batch is planned but does not finish.
+    expiring = Path(source) / "expiring.parquet"
+    expiring.write_text("not Parquet")
+    with pytest.raises(StreamingQueryException):
+        loads.stream_lake_bronze(log, RIDES_TOPIC, target, run).awaitTermination()
+    expiring.unlink()
+    loads.stream_lake_bronze(log, RIDES_TOPIC, target, run).awaitTermination()
+    assert values_of(spark.read.parquet(target), "kafka_value") == [("kept",)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, source, target, run):
     log = add_records(spark, source, [record(0, 0, "first", key=b"k")])
     continuous = StreamRun(run.checkpoint_folder, "100 milliseconds")
@@ -113,16 +136,16 @@ def test_the_manifest_agrees_with_bronze_wherever_the_stop(spark, source, target
     assert values_of(manifest, "stored_rows", "rows_without_pickup", "pickup_dates") == [(3, 1, 1)]
 
 
-def test_resends_are_dropped_across_a_restart(spark, source, target, run):
-    output = ParquetTable(spark, target, trips.DISTINCT_TRIPS)
-    log = add_records(spark, source, [sent(0, 0, vendorid=None), sent(1, 0, vendorid=None)])
+def test_resends_are_dropped_across_a_restart(session, source, target, run):
+    output = ParquetTable(session, target, trips.DISTINCT_TRIPS)
+    log = add_records(session, source, [sent(0, 0, vendorid=None), sent(1, 0, vendorid=None)])
 
     def start(table):
         return trips.stream_distinct_trips(log.stream(RIDES_TOPIC), table, run)
 
     start(output).awaitTermination()
     resend = sent(2, 100_000, vendorid=None, extra=9)
-    add_records(spark, source, [resend, sent(3, -100_000, vendorid=None, total_amount=1)])
+    add_records(session, source, [resend, sent(3, -100_000, vendorid=None, total_amount=1)])
     with_replay(start, output)
     assert values_of(output.read(), "total_amount") == [(1.0,), (13.5,)]
 

@@ -7,6 +7,7 @@ from tripstrata.cli.invocation import Invocation, file_limit
 from tripstrata.cli.options import Commands, folder, log, option, tables, together
 from tripstrata.schemas import BRONZE, FARES_TOPIC, LAKE_BRONZE, TRIP_FILE
 from tripstrata.sources.arrivals import watch_folder
+from tripstrata.sources.layers import LAYERS
 from tripstrata.sources.log import Log
 from tripstrata.sources.tables import ParquetTable
 from tripstrata.streaming import loads, monitors, trips
@@ -38,6 +39,12 @@ def _arrivals(call: Invocation, schema: StructType) -> DataFrame:
     return watch_folder(call.spark, call.args.source, schema, **file_limit(call.args.batch_limit))
 
 
+@commands.add("stream-run", log(), tables(*LAYERS), _RUN)
+def chain(call: Invocation) -> None:
+    """Stream the log into bronze, and update silver and gold after each micro-batch."""
+    loads.stream_chain(_log(call), call.args.topic, call.layers(), _run(call)).awaitTermination()
+
+
 @commands.add("stream-bronze", log(), tables("bronze", "checkpoints"), _RUN)
 def bronze(call: Invocation) -> None:
     """Stream raw trip records from the log into bronze."""

@@ -102,15 +102,21 @@ def archive_bronze(
     positions = Positions(checkpoints.read())
     stored = bronze.read()
     is_committed = F.col("id") <= positions.silver
-    settled = stored.where(is_committed & ~_can_come_again(positions.of_topic(topic)))
+    is_settled = is_committed & ~_can_come_again(positions.of_topic(topic))
+    settled = stored.where(is_settled)
     first_id, last_id = settled.agg(F.min("id"), F.max("id")).first()
     if first_id is None:
         return
     in_range = F.col("id").between(first_id, last_id)
-    in_silver = silver.read().select(F.col("bronze_id").alias("id")).where(in_range).distinct()
-    movable = settled.join(in_silver, "id", "left_semi")
-    archive.append(not_stored(movable, archive.read().where(in_range).select("id")))
-    bronze.delete(archive.read().where(in_range))
+
+    def not_archived(rows: DataFrame) -> DataFrame:
+        return not_stored(rows, archive.read().where(in_range).select("id"))
+
+    # Nearly all settled rows are in silver, so it is cheaper to name those that are not.
+    parsed = silver.read().select(F.col("bronze_id").alias("id")).where(in_range).distinct()
+    unparsed = settled.select("id").join(parsed, "id", "left_anti")
+    archive.append(not_archived(lookup_join(settled, unparsed, ["id"], how="left_anti")))
+    bronze.replace(stored.where(~is_settled).unionByName(not_archived(settled)))
 
 
 def retention_report(bronze: DataFrame, archive: DataFrame) -> DataFrame:

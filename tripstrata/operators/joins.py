@@ -41,17 +41,21 @@ def not_stored(rows: DataFrame, stored_keys: DataFrame, size: int | None = None)
     """The rows that match no row of `stored_keys` in all its columns. Null matches nothing.
 
     This makes an append safe to repeat. Callers narrow the keys to where an earlier attempt could
-    have written, which is nearly always empty or small, and then the wide rows are not shuffled at
-    all. A large overlap is handled by an ordinary shuffle join. `size` is an upper bound on the
-    keys' total `row_bytes`, for a caller that has measured one already.
+    have written. Usually either few rows are stored or few are missing, and then the wide rows are
+    not shuffled at all. `size` is an upper bound on the keys' total `row_bytes`, for a caller that
+    has measured one already.
     """
-    limit = broadcast_limit(rows.sparkSession)
+    names, limit = stored_keys.columns, broadcast_limit(rows.sparkSession)
     if size is None or size > limit:
         size = stored_keys.agg(F.sum(row_bytes(stored_keys))).first()[0]
     if not size:
         return rows
-    side = F.broadcast(stored_keys) if size <= limit else stored_keys.distinct()
-    return rows.join(side, stored_keys.columns, "left_anti")
+    if size <= limit:
+        return rows.join(F.broadcast(stored_keys), names, "left_anti")
+    # Inside a struct null equals null, so rows with a null key find themselves among the missing.
+    keyed = rows.withColumn("_missing", F.struct(*names))
+    missing = keyed.join(stored_keys.distinct(), names, "left_anti").select("_missing").distinct()
+    return lookup_join(keyed, missing, ["_missing"], how="left_semi").drop("_missing")
 
 
 def lookup_join(

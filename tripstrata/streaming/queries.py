@@ -10,7 +10,7 @@ from tripstrata.drills import StopsAfterWrite, stream_log_with_restart, stream_t
 from tripstrata.schemas import FARES_TOPIC, LAKE_BRONZE, LOG_KEY, RIDES_TOPIC, TRIP, table_schema
 from tripstrata.scratch import scratch_folder
 from tripstrata.snapshot import Snapshot
-from tripstrata.sources.layers import folder_layer
+from tripstrata.sources.layers import Layers, folder_layer
 from tripstrata.sources.tables import ParquetTable
 from tripstrata.streaming import loads, monitors, trips
 from tripstrata.streaming.sinks import StreamRun
@@ -32,6 +32,14 @@ def bronze_stream_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bronze.read().drop("id")
 
 
+def stream_bronze_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold after streaming the trip log through all three layers, one micro-batch at a time."""
+    snapshot, output, run = _rehearsal(spark, sf_dir)
+    layers = Layers.in_folder(spark, output)
+    stream_log_with_restart(snapshot, lambda log: loads.stream_chain(log, RIDES_TOPIC, layers, run))
+    return layers.gold.read()
+
+
 def lake_bronze_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lake's bronze folder after streaming the fare messages into it."""
     snapshot, output, run = _rehearsal(spark, sf_dir)

@@ -11,6 +11,8 @@ from tripstrata.operators.joins import not_stored
 from tripstrata.session import default_conf, runs_in_one_process
 from tripstrata.sources.tables import Table
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 # Without a watermark state is never dropped. Where it grows with the trips it has to live on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,7 +40,7 @@ class StreamRun:
         return self._start(rows, writer, large_state)
 
     def for_each_batch(
-        self, rows: DataFrame, write: Callable[[DataFrame, int], None], large_state: bool = False
+        self, rows: DataFrame, write: BatchWriter, large_state: bool = False
     ) -> StreamingQuery:
         """Hand each micro-batch's new or changed rows to `write`, which must bear a replay."""
         writer = rows.writeStream.outputMode("update").foreachBatch(write)
