@@ -42,7 +42,8 @@ def near_duplicate_groups(silver: DataFrame) -> DataFrame:
         )
     )
     members = materialize(lookup_join(points, _cells_with_company(points), _CELL, spread_by="id"))
-    roots = connected_components(_linked_cells(members)).toDF("cell_id", "root")
+    links = _linked_cells(members.where("may_have_neighbour"))
+    roots = connected_components(links).toDF("cell_id", "root")
     grouped = lookup_join(members, roots, ["cell_id"], spread_by="id", how="left").select(
         "id", F.coalesce("root", "cell_id").alias("group_id")
     )
@@ -59,18 +60,17 @@ def _cells_with_company(points: DataFrame) -> DataFrame:
     column = F.col("column")
     in_strip = column % _COLUMNS_PER_STRIP
     strip = Window.partitionBy(*_SAME, column - in_strip).orderBy(column)
-    may_have_company = (
-        (F.col("rows") > 1)
-        | in_strip.isin(0, _COLUMNS_PER_STRIP - 1)
+    may_have_neighbour = (
+        in_strip.isin(0, _COLUMNS_PER_STRIP - 1)
         | (column - F.lag(column).over(strip) <= 1)
         | (F.lead(column).over(strip) - column <= 1)
     )
     return (
         points.groupBy(*_CELL)
         .agg(F.min("id").alias("cell_id"), F.count("*").alias("rows"))
-        .withColumn("may_have_company", may_have_company)
-        .where("may_have_company")
-        .select(*_CELL, "cell_id")
+        .withColumn("may_have_neighbour", may_have_neighbour)
+        .where("rows > 1 OR may_have_neighbour")
+        .drop("rows")
     )
 
 
