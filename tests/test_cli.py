@@ -102,6 +102,17 @@ def test_upkeep_leaves_healthy_tables_as_they_are(spark, run, tmp_path, log, lay
         assert folder_layer(spark, layer, str(tmp_path / name)).read().count() == 3
 
 
+def test_ids_of_archived_rows_are_not_used_again_after_a_rewind(spark, run, log, layers):
+    run(
+        "run --log ~/log --root ~/tables",
+        "archive --root ~/tables --target ~/archive",
+        "set-position silver 0 --root ~/tables",
+    )
+    add_records(spark, log.path, [ride(0, 2)])
+    run("bronze --log ~/log --root ~/tables", "silver --root ~/tables")
+    assert layers.silver.read().count() == 4
+
+
 def test_streams_of_trips(spark, run, written, tmp_path, log, layers):
     write_rows(tmp_path / "in/march.parquet", [trip()], TRIP)
     run(

@@ -12,6 +12,7 @@ from tripstrata.functions.payloads import parse_trip_records
 from tripstrata.jobs import lake
 from tripstrata.jobs.files import first_rows, ingest_files, read_source_files
 from tripstrata.jobs.publish import publish_trips
+from tripstrata.maintenance.silver import backfill_from_files
 from tripstrata.schemas import LAKE_BRONZE, TRIP, TRIP_COLUMNS, TRIP_FIELDS, TRIP_FILE
 from tripstrata.session import local_frame
 from tripstrata.sources.log import ParquetLog
@@ -60,13 +61,16 @@ def test_publishing_again_carries_on_from_the_ends_in_file_order(spark, tmp_path
         assert partition == sorted(partition, key=lambda row: row[2:])
 
 
-def test_files_with_the_senders_spelling_and_wider_types_are_published(spark, tmp_path):
-    values = trip(passenger_count=2)
-    source = pa.Table.from_pylist([{field.key: values[field.column] for field in TRIP_FIELDS}])
-    pq.write_table(source, tmp_path / "trips.parquet")
+def test_old_files_with_other_spellings_types_and_fewer_columns_are_taken(spark, tmp_path, layers):
+    values = trip(passenger_count=2, airport_fee=None)
+    columns = {field.key: values[field.column] for field in TRIP_FIELDS[:-1]}
+    pq.write_table(pa.Table.from_pylist([columns]), tmp_path / "trips.parquet")
+    files = read_source_files(spark, str(tmp_path / "trips.parquet"))
     log = ParquetLog(spark, str(tmp_path / "log"))
-    publish_trips(read_source_files(spark, str(tmp_path / "trips.parquet")), log, "rides")
-    assert_same_rows(parse_trip_records(log.records("rides")).select(*TRIP_COLUMNS), [values])
+    publish_trips(files, log, "rides")
+    backfill_from_files(files, layers.silver, layers.checkpoints)
+    for trips in (parse_trip_records(log.records("rides")), layers.silver.read()):
+        assert_same_rows(trips.select(*TRIP_COLUMNS), [values])
 
 
 def test_lake_runs_read_each_message_once_and_keep_one_summary_each(spark, tmp_path):

@@ -11,9 +11,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support import NOON, add_file, add_records, payload, record, ride, trip, values_of
 from tripstrata.drills import StopsAfterWrite
 from tripstrata.jobs.bronze import load_bronze
+from tripstrata.jobs.chain import run_chain
+from tripstrata.maintenance.bronze import archive_bronze
 from tripstrata.plans.checkpoints import Progress, TopicPosition
 from tripstrata.schemas import BRONZE, LAKE_BRONZE, LOG_KEY, RIDES_TOPIC, TRIP, TRIP_FILE
 from tripstrata.sources.arrivals import watch_folder
+from tripstrata.sources.layers import folder_layer
 from tripstrata.sources.tables import ParquetTable
 from tripstrata.streaming import loads, monitors, trips
 from tripstrata.streaming.sinks import StreamRun
@@ -51,13 +54,31 @@ def test_stream_and_batch_load_take_turns_on_one_bronze_table(spark, layers, sou
     load_bronze(log, RIDES_TOPIC, layers.bronze, layers.checkpoints)
     add_records(spark, source, [ride(0, 2), record(1, 0, None)])
     with_replay(
-        lambda bronze: loads.stream_bronze(log, RIDES_TOPIC, bronze, run, layers.checkpoints),
+        lambda bronze: loads.stream_chain(log, RIDES_TOPIC, replace(layers, bronze=bronze), run),
         layers.bronze,
     )
     load_bronze(log, RIDES_TOPIC, layers.bronze, layers.checkpoints)
     stored = layers.bronze.read()
-    assert values_of(stored, *LOG_KEY.names) == [(0, 0, 3), (0, 1, 3), (0, 2, 3), (1, 0, 3)]
-    assert stored.select("id").distinct().count() == 4
+    assert values_of(stored, *LOG_KEY.names) == [(0, 1, 3), (0, 2, 3), (1, 0, 3)]
+    assert stored.select("id").distinct().count() == 3
+
+
+def test_a_new_stream_does_not_bring_archived_records_back(spark, layers, source, target, run):
+    log = add_records(spark, source, [ride(0, 0), ride(0, 1)])
+    run_chain(log, RIDES_TOPIC, layers)
+    archive = folder_layer(spark, "bronze", target)
+    archive_bronze(RIDES_TOPIC, layers.bronze, layers.silver, layers.checkpoints, archive)
+    add_records(spark, source, [ride(0, 2)])
+    loads.stream_chain(log, RIDES_TOPIC, layers, run).awaitTermination()
+    assert values_of(layers.silver.read(), "kafka_offset") == [(0,), (1,), (2,)]
+
+
+def test_a_stream_on_a_recreated_topic_starts_one_new_generation(spark, layers, source, run):
+    Progress(layers.checkpoints).commit_topic(RIDES_TOPIC, TopicPosition({0: 50}, 1))
+    for offset in range(2):
+        log = add_records(spark, source, [ride(0, offset)])
+        loads.stream_chain(log, RIDES_TOPIC, layers, run).awaitTermination()
+    assert values_of(layers.bronze.read(), *LOG_KEY.names) == [(0, 0, 2), (0, 1, 2)]
 
 
 def test_the_chain_finishes_a_micro_batch_that_stopped_in_silver(spark, layers, source, run):

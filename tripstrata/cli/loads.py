@@ -70,7 +70,7 @@ def run(call: Invocation) -> None:
 @commands.add(
     "bronze",
     log(),
-    tables("bronze", "checkpoints"),
+    tables("bronze", "silver", "checkpoints"),
     option("--compare-contents", action="store_true", help="also notice a silently reset topic"),
 )
 def bronze(call: Invocation) -> None:
@@ -85,7 +85,8 @@ def bronze(call: Invocation) -> None:
     if call.args.compare_contents:
         generation = Positions(checkpoints.read()).of_topic(topic).generation
         known_reset = was_silently_reset(source, topic, table.read(), generation)
-    load_bronze(source, topic, table, checkpoints, known_reset=known_reset)
+    trips = call.table("silver") if call.args.root or call.args.silver else None
+    load_bronze(source, topic, table, checkpoints, silver=trips, known_reset=known_reset)
 
 
 @commands.add("silver", tables("bronze", "silver", "checkpoints"), PAGE_SIZE, NAN_AS_NULL)

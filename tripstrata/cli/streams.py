@@ -45,11 +45,10 @@ def chain(call: Invocation) -> None:
     loads.stream_chain(_log(call), call.args.topic, call.layers(), _run(call)).awaitTermination()
 
 
-@commands.add("stream-bronze", log(), tables("bronze", "checkpoints"), _RUN)
+@commands.add("stream-bronze", log(), tables("bronze"), _RUN)
 def bronze(call: Invocation) -> None:
-    """Stream raw trip records from the log into bronze."""
-    table, checkpoints = call.tables("bronze", "checkpoints")
-    stream = loads.stream_bronze(_log(call), call.args.topic, table, _run(call), checkpoints)
+    """Stream raw trip records from the log into a bronze table of their own."""
+    stream = loads.stream_bronze(_log(call), call.args.topic, call.table("bronze"), _run(call))
     stream.awaitTermination()
 
 

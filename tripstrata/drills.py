@@ -99,13 +99,26 @@ def stream_log_with_restart(snapshot: Snapshot, start: Callable[[Log], Streaming
         _run_to_end(start, ParquetLog(snapshot.spark, folder, **options))
 
 
-def _run_to_end(start: Callable[[Source], StreamingQuery], source: Source) -> None:
-    """Run a stream until it has caught up, starting it again after a planned stop."""
+def log_in_micro_batches(snapshot: Snapshot) -> Log:
+    """The snapshot's message log, such that a stream reads it in two micro-batches."""
+    folder, files = _as_arriving_files(snapshot, "trip_log")
+    return ParquetLog(snapshot.spark, folder, maxFilesPerTrigger=str(math.ceil(len(files) / 2)))
+
+
+def ends_in_planned_stop(stream: StreamingQuery) -> bool:
+    """Wait for a stream, and tell whether a drill stopped it. Any other failure is raised."""
     try:
-        start(source).awaitTermination()
+        stream.awaitTermination()
     except StreamingQueryException as error:
         if PlannedStop.__name__ not in str(error):
             raise
+        return True
+    return False
+
+
+def _run_to_end(start: Callable[[Source], StreamingQuery], source: Source) -> None:
+    """Run a stream until it has caught up, starting it again after a planned stop."""
+    if ends_in_planned_stop(start(source)):
         start(source).awaitTermination()
 
 

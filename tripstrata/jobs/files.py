@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripstrata.schemas import FILE_POSITION, STRING
+from tripstrata.schemas import FILE_POSITION, STRING, TRIP_COLUMNS, TRIP_FILE
+from tripstrata.sources.tables import conform
 
 _HEAD_SLICE_BITS = 20
 
@@ -27,6 +28,13 @@ def read_source_files(spark: SparkSession, source: str) -> DataFrame:
     return rows.selectExpr(f"{name} AS file_name", f"{place} AS file_row", *contents)
 
 
+def as_trips(files: DataFrame) -> DataFrame:
+    """Source rows under the declared names and types. Columns that older files lack are null."""
+    present = {name.lower() for name in files.columns}
+    missing = [F.lit(None).alias(name) for name in TRIP_COLUMNS if name not in present]
+    return conform(files.select("*", *missing), TRIP_FILE)
+
+
 def ingest_files(spark: SparkSession, source: str, target: str) -> None:
     """Append the rows of source files to a Parquet folder, unchanged and with their origin."""
     read_source_files(spark, source).write.mode("append").parquet(target)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.numbers import looked_up
 from tripstrata.functions.payloads import trip_payload
 from tripstrata.functions.times import time_literal, utc_now
+from tripstrata.jobs.files import as_trips
 from tripstrata.operators.ordering import with_row_numbers
 from tripstrata.schemas import FILE_POSITION, LOG, table_schema
 from tripstrata.sources.log import Log
@@ -27,7 +28,7 @@ def publish_trips(files: DataFrame, log: Log, topic: str, partitions: int | None
     partitions = partitions or (max(ends) + 1 if ends else _PARTITIONS_OF_NEW_TOPIC)
     partition = F.pmod(F.hash(*FILE_POSITION.names), F.lit(partitions))
     queued = with_row_numbers(
-        files.withColumn("log_partition", partition),
+        as_trips(files).withColumn("log_partition", partition),
         keys=["log_partition"],
         order=FILE_POSITION.names,
         name="place",

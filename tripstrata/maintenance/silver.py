@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.offsets import has_log_key
 from tripstrata.functions.payloads import parse_payload
 from tripstrata.functions.times import on_dates, pickup_dates, with_trip_date
+from tripstrata.jobs.files import as_trips
 from tripstrata.jobs.silver import silver_rows
 from tripstrata.operators.joins import lookup_join
 from tripstrata.operators.spreading import across_cores
@@ -120,7 +121,7 @@ def backfill_from_files(files: DataFrame, silver: Table, checkpoints: Table) ->
     """
     stored = silver.read()
     after_id = highest_id(stored, Positions(checkpoints.read()).gold)
-    missing = materialize(missing_trips(files, stored))
+    missing = materialize(missing_trips(as_trips(files), stored))
     added = with_serial_ids(missing, FILE_POSITION.names, after_id).select("id", *TRIP_FILE.names)
     silver.append(added.withColumns(dict.fromkeys((*LOG_KEY.names, "bronze_id"), F.lit(None))))
     return added

@@ -48,6 +48,13 @@ def offset_extents(
     return {number: range(low, high + 1) for number, low, high in bounds.collect()}
 
 
+def from_offsets(records: DataFrame, starts: Mapping[int, int] | None) -> DataFrame:
+    """The records at or above their partition's start, which is 0 unless given. None keeps all."""
+    if starts is None:
+        return records
+    return records.where(F.col("log_offset") >= looked_up(starts, "log_partition", default=0))
+
+
 class ParquetLog:
     """A log kept as Parquet files, such as an export or an archive of a broker."""
 
@@ -73,9 +80,7 @@ class ParquetLog:
     ) -> DataFrame:
         options = {"ignoreMissingFiles": str(tolerate_loss).lower(), **self._stream_options}
         records = watch_folder(self.spark, self.path, LOG, **options).where(F.col("topic") == topic)
-        if starts is None:
-            return records
-        return records.where(F.col("log_offset") >= looked_up(starts, "log_partition", default=0))
+        return from_offsets(records, starts)
 
     def append(self, records: DataFrame) -> None:
         records.write.mode("append").parquet(self.path)
