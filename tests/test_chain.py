@@ -226,7 +226,7 @@ def test_a_rebuild_and_a_backfill_drop_dates_without_trips(spark, layers):
     assert commits_of(layers, GOLD_JOB) == [3, 2]
 
 
-def test_the_change_feed_keeps_earlier_refreshes_and_replaces_its_own(spark, tmp_path, layers):
+def test_the_change_feed_neither_doubles_nor_forgets_on_a_rerun(spark, tmp_path, layers):
     feed = ParquetTable(spark, str(tmp_path / "feed"), gold.GOLD_CHANGES)
     tables = (layers.silver, layers.gold, layers.checkpoints)
     layers.silver.append(silver_frame(spark, [trip()]))
@@ -235,6 +235,9 @@ def test_the_change_feed_keeps_earlier_refreshes_and_replaces_its_own(spark, tmp
     layers.silver.append(silver_frame(spark, [trip(id=2, passenger_count=None)]))
     gold.announce_changes(*tables, feed)
     gold.announce_changes(*tables, feed)
+    with pytest.raises(PlannedStop):
+        gold.refresh_gold(layers.silver, layers.gold, StopsBeforeCommit(layers.checkpoints))
+    gold.announce_changes(*tables, feed)
     assert feed.read().where("change_type = 'insert'").count() == 6
     assert values_of(feed.read().where("after_id = 1"), "figure", "old_value", "new_value") == [
         ("total_revenue", 13.5, 27.0),

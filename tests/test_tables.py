@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import files_in, frame, silver_frame, trip, values_of, write_rows
 from tripstrata.schemas import LONG, SILVER, STRING, table_schema
+from tripstrata.session import local_frame
 from tripstrata.sources.layers import folder_layer
 from tripstrata.sources.tables import ChangeLogTable, ParquetTable
 
@@ -53,6 +54,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, notes, write):
     assert stored(table) == [(1, "x"), (2, "y")]
 
 
+@pytest.mark.parametrize(("layer", "place"), [("bronze", "."), ("silver", "trip_date=2024-03-01")])
+def test_what_a_killed_append_left_behind_is_never_published(spark, tmp_path, layer, place):
+    table = folder_layer(spark, layer, str(tmp_path))
+    finished_task = tmp_path / "_temporary/0/task_202403010000_0001_m_000000"
+    write_rows(finished_task / place / "part-0.parquet", [trip(id=1)], table.schema)
+    assert table.read().isEmpty()
+    table.append(local_frame(spark, [trip(id=1)], table.schema))
+    assert values_of(table.read(), "id") == [(1,)]
+
+
 def test_a_copy_never_touches_its_base(spark, tmp_path, notes):
     base = ParquetTable(spark, str(tmp_path / "base"), NOTES)
     base.replace(notes((1, "a")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripstrata.schemas import FILE_POSITION, STRING, TRIP_COLUMNS, TRIP_FILE
+from tripstrata.sources.folders import appending
 from tripstrata.sources.tables import conform
 
 _HEAD_SLICE_BITS = 20
@@ -37,7 +38,7 @@ def as_trips(files: DataFrame) -> DataFrame:
 
 def ingest_files(spark: SparkSession, source: str, target: str) -> None:
     """Append the rows of source files to a Parquet folder, unchanged and with their origin."""
-    read_source_files(spark, source).write.mode("append").parquet(target)
+    appending(read_source_files(spark, source)).parquet(target)
 
 
 def first_rows(files: DataFrame, limit: int = 1_000) -> DataFrame:

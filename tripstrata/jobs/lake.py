@@ -37,7 +37,8 @@ def summarize_fares(
     spark: SparkSession, silver_folder: str, gold_folder: str, run_id: int
 ) -> ParquetTable:
     """Add one summary of all silver rows to gold. Repeating a run replaces its row."""
-    fares = spark.read.schema(LAKE_SILVER).parquet(silver_folder)
+    live_folder = ParquetTable(spark, silver_folder, LAKE_SILVER).live_folder()
+    fares = spark.read.schema(LAKE_SILVER).parquet(live_folder)
     gold = ParquetTable(spark, gold_folder, FARE_SUMMARIES, key=["run_id"])
     measures = (F.lit(run_id), F.count("*"), F.sum("fare"), F.avg("fare"))
     gold.upsert(fares.agg(*measures).toDF(*FARE_SUMMARIES.names))

@@ -1,6 +1,18 @@
 """The few file system calls that DataFrames lack, on any file system Spark can reach."""
 
-from pyspark.sql import SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder, and only its own.
+
+    By default all appends to a folder collect their files in `_temporary/0`, so the next one would
+    also publish whatever a killed application left there. This one gets a number of its own.
+    """
+    attempt = 1 + secrets.randbits(30)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 class Folder:

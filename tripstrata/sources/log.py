@@ -10,7 +10,7 @@ from tripstrata.functions.numbers import looked_up
 from tripstrata.functions.offsets import OffsetRanges, within_ranges
 from tripstrata.schemas import LOG
 from tripstrata.sources.arrivals import watch_folder
-from tripstrata.sources.folders import Folder
+from tripstrata.sources.folders import Folder, appending
 
 
 class Log(Protocol):
@@ -83,4 +83,4 @@ class ParquetLog:
         return from_offsets(records, starts)
 
     def append(self, records: DataFrame) -> None:
-        records.write.mode("append").parquet(self.path)
+        appending(records).parquet(self.path)

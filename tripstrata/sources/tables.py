@@ -19,7 +19,7 @@ from tripstrata.functions.times import with_trip_date
 from tripstrata.operators.joins import not_stored
 from tripstrata.schemas import DATE, LONG, table_schema
 from tripstrata.session import local_frame
-from tripstrata.sources.folders import Folder
+from tripstrata.sources.folders import Folder, appending
 
 _ID_RUN_BITS = 17
 _SLICES_PER_DATE = 16
@@ -139,7 +139,7 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("append").parquet(folder)
+        appending(rows).parquet(folder)
 
 
 class DatedTable(ParquetTable):
@@ -179,7 +179,7 @@ class DatedTable(ParquetTable):
             id_slice = F.pmod(F.shiftright("id", _ID_RUN_BITS), F.lit(_SLICES_PER_DATE))
             sliced = with_trip_date(rows).withColumn("_slice", id_slice)
             arranged = sliced.hint("rebalance", "trip_date", "_slice").drop("_slice")
-            arranged.write.mode("append").partitionBy("trip_date").parquet(folder)
+            appending(arranged).partitionBy("trip_date").parquet(folder)
 
 
 class ChangeLogTable(ParquetTable):
