@@ -1,7 +1,8 @@
 """A small snapshot full of awkward rows. All of it, the corrupted payloads too, is made up.
 
 Values come from tiny sets, so that ties, repeats and exact boundaries occur all the time. Times
-straddle midnight, a month's end and the hour that daylight saving skips.
+straddle midnight, a month's end and the hour that daylight saving skips, and reach both ends of
+the calendar.
 """
 
 import json
@@ -20,6 +21,8 @@ MOMENTS = [
     datetime(2023, 12, 15),
     datetime(2024, 3, 26, 8),
     datetime(1969, 12, 31, 23, 59, 50),
+    datetime(1, 1, 2, 0, 5),
+    datetime(9999, 12, 28, 23, 50),
 ]
 SECONDS_OFF = [0, 0, 0, 1, 15, 29.999999, 30, 30.000001, 45, 60, 90]
 MINUTES = [10, 10, 10, 10.5, 11, 0, -5, 1, 37.25, 180, 180.01, 1440, 1440.01]
@@ -37,7 +40,7 @@ ODD_ENDINGS = [
     '"long": "' + r"ab\"" * 16_000 + '"',
 ]
 WRONG_TYPES = {"vendorid": 2.0, "pulocationid": "10", "dolocationid": 2**31, "fare_amount": "1.5"}
-FILE_NAMES = ["a.parquet", "A.parquet", "b c+d%20.parquet", "x=y/z*.parquet", "007", "_hidden"]
+FILE_NAMES = ["a.parquet", "A.parquet", "b c+d%20.parquet", "x=y/z*.parquet", "007", "_hidden", ""]
 
 
 class Awkward:
