@@ -209,6 +209,17 @@ def test_gold_steps_over_gaps_and_resumes_between_pages(spark, layers):
     assert figures_of(layers) == FIGURES
 
 
+def test_a_backlog_beyond_the_clusters_size_is_paged_by_default(spark, layers, monkeypatch):
+    monkeypatch.setattr("tripstrata.plans.pages._PAGE_ROWS_PER_CORE", 1)
+    page = spark.sparkContext.defaultParallelism
+    layers.bronze.append(bronze_frame(spark, [{"json_data": payload(trip())}] * 3 * page))
+    load_silver(layers.bronze, layers.silver, layers.checkpoints)
+    gold.refresh_gold(layers.silver, layers.gold, layers.checkpoints)
+    for job in (SILVER_JOB, GOLD_JOB):
+        assert commits_of(layers, job) == [page, 2 * page, 3 * page]
+    assert figures_of(layers) == [(DAY, 3 * page, 13.5 * 3 * page)]
+
+
 @pytest.mark.parametrize("load", [load_silver, gold.refresh_gold])
 def test_an_empty_page_size_is_refused(layers, load):
     with pytest.raises(ValueError, match="page size"):

@@ -9,7 +9,7 @@ from tests.support import NOON, add_records, record, ride, trip, values_of, writ
 from tripstrata.catalog import QUERIES
 from tripstrata.cli import main
 from tripstrata.jobs import lake
-from tripstrata.schemas import FARES_TOPIC, TRIP
+from tripstrata.schemas import FARES_TOPIC, LOG_KEY, TRIP
 from tripstrata.sources.layers import Layers, folder_layer
 from tripstrata.sources.tables import ParquetTable
 from tripstrata.streaming import monitors, trips
@@ -113,6 +113,15 @@ def test_ids_of_archived_rows_are_not_used_again_after_a_rewind(spark, run, log,
     assert layers.silver.read().count() == 4
 
 
+def test_bronze_starts_at_offsets_that_were_set_by_hand(run, log, layers):
+    run(
+        "set-offsets 0=2,1=1 --generation 3 --root ~/tables",
+        "set-offsets 0=1 --root ~/tables",
+        "bronze --log ~/log --root ~/tables",
+    )
+    assert values_of(layers.bronze.read(), *LOG_KEY.names) == [(0, 1, 3)]
+
+
 def test_streams_of_trips(spark, run, written, tmp_path, log, layers):
     write_rows(tmp_path / "in/march.parquet", [trip()], TRIP)
     run(

@@ -6,8 +6,18 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, bronze_frame, frame, silver_frame, trip, values_of
-from tripstrata.schemas import INT
+from tests.support import (
+    add_records,
+    assert_same_rows,
+    bronze_frame,
+    frame,
+    record,
+    silver_frame,
+    trip,
+    values_of,
+)
+from tripstrata.jobs.bronze import load_bronze
+from tripstrata.schemas import INT, RIDES_TOPIC
 from tripstrata.sources.layers import database_layer
 
 
@@ -60,3 +70,18 @@ def test_statements_commit_together_or_not_at_all(database, bronze):
     with pytest.raises(Py4JJavaError):
         database.execute(insert, insert)
     assert bronze.read().isEmpty()
+
+
+def test_an_existing_table_with_its_own_column_order_and_types_is_adopted(
+    spark, tmp_path, database, table_name, layers
+):
+    database.execute(
+        f"CREATE TABLE {table_name} (kafka_offset BIGINT, kafka_partition INT, note VARCHAR(9),"
+        " json_data VARCHAR(999), id INT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY)",
+        f"INSERT INTO {table_name} (json_data) VALUES ('old')",
+        f"ALTER TABLE {table_name} ADD COLUMN kafka_generation INT",
+    )
+    adopted = database_layer(database, "bronze", table_name)
+    log = add_records(spark, tmp_path / "log", [record(0, 7, "new")])
+    load_bronze(log, RIDES_TOPIC, adopted, layers.checkpoints)
+    assert values_of(adopted.read(), "id", "json_data") == [(1, "old"), (2, "new")]

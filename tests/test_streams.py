@@ -92,7 +92,7 @@ def test_the_chain_finishes_a_micro_batch_that_stopped_in_silver(spark, layers,
 
 def test_records_that_expire_before_they_are_read_do_not_fail_the_lake(spark, source, target, run):
     log = add_records(spark, source, [record(0, 0, "kept")])
-    # The file is corrupted on purpose, so that its micro-batch is planned but does not finish.
+    # The corrupted file is made up for the test: its micro-batch is planned but cannot finish.
     expiring = Path(source) / "expiring.parquet"
     expiring.write_text("not Parquet")
     with pytest.raises(StreamingQueryException):

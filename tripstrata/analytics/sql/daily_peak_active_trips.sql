@@ -1,6 +1,7 @@
 WITH ${timed_trips},
 changes AS (
-    SELECT unnest([tpep_pickup_datetime, tpep_dropoff_datetime, tpep_dropoff_datetime::DATE]) AS time,
+    SELECT unnest([tpep_pickup_datetime, tpep_dropoff_datetime, tpep_dropoff_datetime::DATE])
+        AS time,
         unnest([1, -1, 0]) AS change
     FROM trips
     WHERE seconds > 0 AND seconds <= 86400

@@ -1,7 +1,8 @@
 WITH ${timed_trips},
 days AS (
     SELECT pulocationid, trip_date, count(*) AS trips,
-        coalesce(sum(total_amount) FILTER (isfinite(total_amount) AND total_amount > 0), 0) AS revenue
+        coalesce(sum(total_amount) FILTER (isfinite(total_amount) AND total_amount > 0), 0)
+            AS revenue
     FROM trips
     WHERE pulocationid IS NOT NULL AND trip_date IS NOT NULL
     GROUP BY ALL

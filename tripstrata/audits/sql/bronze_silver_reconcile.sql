@@ -11,7 +11,8 @@ judged AS (
     GROUP BY b.id
 ),
 runs AS (
-    SELECT *, row_number() OVER (ORDER BY id) - row_number() OVER (PARTITION BY finding ORDER BY id) AS run
+    SELECT *, row_number() OVER (ORDER BY id)
+        - row_number() OVER (PARTITION BY finding ORDER BY id) AS run
     FROM judged
 )
 SELECT min(id) AS first_id, max(id) AS last_id, finding, count(*) AS bronze_rows,

@@ -6,7 +6,9 @@ WITH commits AS (
     WHERE job_name IN ('silver', 'gold')
     WINDOW job AS (PARTITION BY job_name ORDER BY commit_id)
 ),
-sources AS (SELECT 'silver' AS job, id FROM bronze_trips UNION ALL SELECT 'gold', id FROM silver_trips)
+sources AS (
+    SELECT 'silver' AS job, id FROM bronze_trips UNION ALL SELECT 'gold', id FROM silver_trips
+)
 SELECT commit_id, job_name, from_id, to_id,
     CASE sign(to_id - from_id) WHEN 1 THEN 'forward' WHEN 0 THEN 'none' ELSE 'back' END AS movement,
     (

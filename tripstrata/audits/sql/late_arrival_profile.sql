@@ -1,7 +1,8 @@
 WITH ${parsed_rides},
 arrivals AS (
     SELECT tpep_pickup_datetime::DATE AS trip_date,
-        (log_timestamp::DATE - tpep_pickup_datetime::DATE)::INTEGER AS days_late, count(*) AS records
+        (log_timestamp::DATE - tpep_pickup_datetime::DATE)::INTEGER AS days_late,
+        count(*) AS records
     FROM parsed
     WHERE trip_date IS NOT NULL
     GROUP BY ALL

@@ -13,7 +13,8 @@ records AS (
 )
 SELECT *, sum(differing) OVER source > sum(compared) OVER source / 2 AS is_suspect
 FROM (
-    SELECT source_table, log_partition AS kafka_partition, count(*) FILTER (is_compared) AS compared,
+    SELECT source_table, log_partition AS kafka_partition,
+        count(*) FILTER (is_compared) AS compared,
         count(*) FILTER (differs) AS differing,
         min(log_offset) FILTER (differs) AS first_differing_offset
     FROM records

@@ -4,7 +4,8 @@ judged AS (
         (seconds > 0 AND seconds <= 86400) IS NOT TRUE AS times,
         (isfinite(trip_distance) AND trip_distance > 0) IS NOT TRUE AS distance,
         (isfinite(passenger_count) AND passenger_count >= 1) IS NOT TRUE AS passengers,
-        (isfinite(fare_amount) AND fare_amount >= 0 AND isfinite(total_amount) AND total_amount >= 0)
+        (isfinite(fare_amount) AND fare_amount >= 0
+            AND isfinite(total_amount) AND total_amount >= 0)
             IS NOT TRUE AS amount,
         coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
             + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0)

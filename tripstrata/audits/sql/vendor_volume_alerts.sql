@@ -13,13 +13,15 @@ calendar AS (
 ),
 compared AS (
     SELECT vendorid, trip_date, coalesce(n, 0) AS trips,
-        [lag(n, 7) OVER days, lag(n, 14) OVER days, lag(n, 21) OVER days, lag(n, 28) OVER days] AS past
+        [lag(n, 7) OVER days, lag(n, 14) OVER days, lag(n, 21) OVER days, lag(n, 28) OVER days]
+            AS past
     FROM calendar
     LEFT JOIN counts USING (vendorid, trip_date)
     WINDOW days AS (PARTITION BY vendorid ORDER BY trip_date)
 )
 SELECT vendorid, trip_date, trips, list_median(past) AS expected_trips,
-    CASE WHEN trips < expected_trips / 2 THEN 'low' WHEN trips > expected_trips * 1.5 THEN 'high' END
+    CASE WHEN trips < expected_trips / 2 THEN 'low'
+        WHEN trips > expected_trips * 1.5 THEN 'high' END
         AS alert
 FROM compared
 WHERE list_count(past) = 4 AND alert IS NOT NULL

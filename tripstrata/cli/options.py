@@ -45,6 +45,12 @@ def together(*options: Option) -> Option:
     return lambda parser: [add(parser) for add in options]
 
 
+def offsets(text: str) -> dict[int, int]:
+    """Read offsets by partition, such as `0=120,1=87`."""
+    pairs = (entry.split("=") for entry in text.split(","))
+    return {int(partition): int(offset) for partition, offset in pairs}
+
+
 def folder(name: str, meaning: str) -> Option:
     """A required folder."""
     return option(f"--{name}", required=True, metavar="FOLDER", help=meaning)

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from tripstrata.catalog import QUERIES
 from tripstrata.cli.invocation import Invocation
-from tripstrata.cli.options import RESULT, Commands, log, option, tables
+from tripstrata.cli.options import RESULT, Commands, log, offsets, option, tables
 from tripstrata.plans.backlog import stage_backlogs
 from tripstrata.plans.checkpoints import newest_commits
 from tripstrata.plans.offsets import replay
@@ -15,11 +15,8 @@ commands = Commands()
 
 
 def replay_start(text: str) -> datetime | dict[int, int]:
-    """Read a time such as `2024-05-25T08:00`, or offsets by partition such as `0=120,1=87`."""
-    if "=" not in text:
-        return datetime.fromisoformat(text)
-    pairs = (entry.split("=") for entry in text.split(","))
-    return {int(partition): int(offset) for partition, offset in pairs}
+    """Read a time such as `2024-05-25T08:00`, or offsets by partition."""
+    return offsets(text) if "=" in text else datetime.fromisoformat(text)
 
 
 @commands.add("positions", tables("checkpoints"), RESULT)

@@ -3,12 +3,12 @@
 from datetime import date
 
 from tripstrata.cli.invocation import Invocation
-from tripstrata.cli.options import RESULT, Commands, folder, log, option, tables
+from tripstrata.cli.options import RESULT, Commands, folder, log, offsets, option, tables
 from tripstrata.jobs import gold
 from tripstrata.jobs.files import read_source_files
 from tripstrata.maintenance import bronze, silver
 from tripstrata.maintenance.compaction import compact_by_date
-from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB, Progress
+from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB, Progress, TopicPosition
 from tripstrata.schemas import RIDES_TOPIC
 from tripstrata.sources.layers import LAYERS, folder_layer
 from tripstrata.sources.tables import DatedTable, ParquetTable
@@ -16,6 +16,7 @@ from tripstrata.sources.tables import DatedTable, ParquetTable
 commands = Commands()
 
 _ROW_LAYERS = ("bronze", "silver", "checkpoints")
+_TOPIC = option("--topic", default=RIDES_TOPIC, help="default: %(default)s")
 
 
 @commands.add(
@@ -25,10 +26,29 @@ _ROW_LAYERS = ("bronze", "silver", "checkpoints")
     tables("checkpoints"),
 )
 def set_position(call: Invocation) -> None:
-    """Rewind or advance a job by a manual commit. A rewound job doubles no row."""
+    """Rewind or advance silver or gold by a manual commit. A rewound job doubles no row."""
     Progress(call.table("checkpoints")).commit_job(call.args.job, call.args.last_id, "MANUAL")
 
 
+@commands.add(
+    "set-offsets",
+    option("offsets", type=offsets, help="the next offsets to read, as PARTITION=OFFSET,..."),
+    option("--generation", type=int, help="default: the topic's present one"),
+    tables("checkpoints"),
+    _TOPIC,
+)
+def set_offsets(call: Invocation) -> None:
+    """Rewind or advance bronze by a manual commit. Other partitions stay where they are.
+
+    Records that bronze still holds are not loaded twice, but archived ones would be.
+    """
+    progress = Progress(call.table("checkpoints"))
+    stored = progress.of_topic(call.args.topic)
+    generation = call.args.generation or stored.generation
+    position = TopicPosition({**stored.offsets, **call.args.offsets}, generation)
+    progress.commit_topic(call.args.topic, position, "MANUAL")
+
+
 @commands.add("rebuild-gold", tables("silver", "gold", "checkpoints"))
 def rebuild_gold(call: Invocation) -> None:
     """Replace gold with the figures of all silver rows."""
@@ -91,12 +111,7 @@ def upgrade_silver(call: Invocation) -> None:
     silver.upgrade_schema(call.table("bronze"), upgraded)
 
 
-@commands.add(
-    "archive",
-    tables(*_ROW_LAYERS),
-    folder("target", "the archive"),
-    option("--topic", default=RIDES_TOPIC, help="default: %(default)s"),
-)
+@commands.add("archive", tables(*_ROW_LAYERS), folder("target", "the archive"), _TOPIC)
 def archive(call: Invocation) -> None:
     """Move the bronze rows that no load needs any more to an archive."""
     target = folder_layer(call.spark, "bronze", call.args.target)

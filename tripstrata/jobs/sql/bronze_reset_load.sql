@@ -1,6 +1,7 @@
 WITH ${stored_positions},
 rides AS (
-    SELECT log_partition AS kafka_partition, log_offset AS kafka_offset, decode(log_value) AS json_data
+    SELECT log_partition AS kafka_partition, log_offset AS kafka_offset,
+        decode(log_value) AS json_data
     FROM recreated_log
     WHERE topic = 'taxi-rides'
 ),

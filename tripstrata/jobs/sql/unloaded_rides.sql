@@ -1,6 +1,7 @@
 -- From `rides`: each partition's end, and the records that a bronze load appends.
 ends AS (
-    SELECT kafka_partition, coalesce(stored_offset, 0) AS position, coalesce(end_offset, 0) AS end_offset
+    SELECT kafka_partition, coalesce(stored_offset, 0) AS position,
+        coalesce(end_offset, 0) AS end_offset
     FROM ride_positions
     FULL JOIN (SELECT kafka_partition, max(kafka_offset) + 1 AS end_offset FROM rides GROUP BY ALL)
         USING (kafka_partition)

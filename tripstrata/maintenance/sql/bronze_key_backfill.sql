@@ -10,7 +10,8 @@ records AS (
     FROM rides
 ),
 held AS (
-    SELECT DISTINCT kafka_partition, kafka_offset, kafka_generation, true AS is_held FROM bronze_trips
+    SELECT DISTINCT kafka_partition, kafka_offset, kafka_generation, true AS is_held
+    FROM bronze_trips
 )
 SELECT id, kafka_partition, kafka_offset, kafka_generation,
     CASE WHEN kafka_offset IS NULL THEN 'unmatched' WHEN is_held THEN 'duplicate' ELSE 'filled' END

@@ -1,9 +1,11 @@
 WITH ${stored_positions},
 judged AS (
-    SELECT *, id <= (FROM silver_position) AND EXISTS (FROM silver_trips WHERE bronze_id = b.id) AND (
-        kafka_partition IS NULL OR kafka_offset IS NULL OR kafka_generation IS NULL
-        OR (kafka_generation, kafka_offset) < ((FROM ride_generation), coalesce(stored_offset, 0))
-    ) AS is_archived
+    SELECT *, id <= (FROM silver_position) AND EXISTS (FROM silver_trips WHERE bronze_id = b.id)
+        AND (
+            kafka_partition IS NULL OR kafka_offset IS NULL OR kafka_generation IS NULL
+            OR (kafka_generation, kafka_offset)
+                < ((FROM ride_generation), coalesce(stored_offset, 0))
+        ) AS is_archived
     FROM bronze_trips b
     LEFT JOIN ride_positions USING (kafka_partition)
 )

@@ -10,7 +10,8 @@ kinds AS (
 )
 SELECT id,
     CASE matched_by
-        WHEN 'log_key' THEN min(id) OVER (PARTITION BY kafka_generation, kafka_partition, kafka_offset)
+        WHEN 'log_key'
+            THEN min(id) OVER (PARTITION BY kafka_generation, kafka_partition, kafka_offset)
         WHEN 'bronze_id' THEN min(id) OVER (PARTITION BY matched_by, bronze_id)
         WHEN 'content' THEN min(id) OVER (
             PARTITION BY matched_by, kafka_partition, kafka_offset, vendorid, tpep_pickup_datetime,
