@@ -1,13 +1,27 @@
 """The corpus operators with their production settings, on a folder of `<table>.parquet` tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm.mixing import mix_sources
 from tripstrata.llm.passage_dedup import remove_repeated_passages
+from tripstrata.llm.quality_classifier import score_quality
+from tripstrata.llm.quality_rules import judge_quality
 from tripstrata.llm.segmentation import decoded, load_vocabulary, sample_segmentations
 from tripstrata.llm.simhash import near_duplicate_groups
 from tripstrata.llm.suffix_dedup import remove_repeated_bytes
+from tripstrata.llm.toxicity import TOXIC_SCORE, fit_lexicon, score_toxicity
+from tripstrata.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_block_rules, url_host, url_path
+from tripstrata.llm.vector_search import nearest_neighbours
+
+CURATED_URL_RULES = {
+    "net/": BLOCK,
+    "example.net/en/": ALLOW,
+    "example.com/de/": BLOCK,
+    "org/fr/": ALLOW,
+}
+# Words that give away a host as spam, gambling, advertising or adult content.
+SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -15,6 +29,12 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's measures, its distances from its language, and whether it is kept."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return judge_quality(docs).drop("text", "lang")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its size."""
     return mix_sources(read_table(spark, sf_dir, "documents"))
@@ -52,3 +72,51 @@ def sentencepiece_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     restored = F.xxhash64(decoded(F.col("piece_ids"), vocabulary))
     checks = {"n_pieces": F.size("piece_ids"), "round_trip": restored == F.col("digest")}
     return sample_segmentations(docs, vocabulary).withColumns(checks).drop("text", "digest")
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality by the vote of its labelled neighbours. A third is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    return _predictions(score_quality(docs, _training_labels(spark, sf_dir, "quality")), 0.5)
+
+
+def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by the curated rules or else by mined ones.
+
+    Rules are mined from two kinds of label. A URL is bad if its host has a spam word. Otherwise, if
+    its path names a labelled document by number, it is bad if that is toxic or of low quality.
+    """
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    url = F.col("url")
+    number = F.regexp_extract(url_path(url), r"/(\d+)", 1).try_cast("long")
+    reviewed = pages.withColumn("doc_id", number).join(read_table(spark, sf_dir, "labels"), "doc_id", "left")
+    spam = url_host(url).rlike(rf"\b({'|'.join(SPAM_WORDS)})\b")
+    labelled = reviewed.select(url, (spam | F.expr("quality = 0 OR toxic = 1")).alias("blocked"))
+    return judge_urls(pages, CURATED_URL_RULES, mine_block_rules(labelled)).drop("url")
+
+
+def vector_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors, for every vector whose id is divisible by 20."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity by a lexicon fitted to the labels. A third is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    lexicon = fit_lexicon(docs, _training_labels(spark, sf_dir, "toxic"))
+    return _predictions(score_toxicity(docs, lexicon), TOXIC_SCORE)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def _training_labels(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    labels = read_table(spark, sf_dir, "labels")
+    return labels.where(~_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
