@@ -2,22 +2,34 @@
 
 import math
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_same_rows, rows_of, silver_frame, trip, write_snapshot
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    frame,
+    rows_of,
+    silver_frame,
+    trip,
+    values_of,
+    write_snapshot,
+)
 from tripstrata.functions.times import minutes
 from tripstrata.models import demand, queries
 from tripstrata.models.anomalies import anomaly_scores
 from tripstrata.models.duration import usable_trips
+from tripstrata.models.features import fit_to_tolerance, with_feature_vector
 from tripstrata.models.zone_kinds import cluster_zones, hour_profiles
-from tripstrata.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
+from tripstrata.schemas import DATE, DROPOFF, INT, LONG, PICKUP, TRIP_COLUMNS
 from tripstrata.snapshot import Snapshot
 
 LATER = datetime(2024, 3, 26, 8)
+FORECAST = ("pulocationid", "forecast_date", "forecast_trips")
 
 
 @pytest.fixture(scope="module")
@@ -79,10 +91,27 @@ def test_a_flooded_day_does_not_move_the_forecast(silver):
     pickups, start = demand.daily_pickups(silver), date(2024, 3, 4)
     on_day = F.col("trip_date") == date(2024, 2, 20)
     flood = F.when(on_day & (F.col("pulocationid") == 77), 1_000_000).otherwise(F.col("trips"))
-    assert_same_rows(
-        demand.forecast_week(pickups.withColumn("trips", flood), start),
-        demand.forecast_week(pickups.where(~on_day), start),
+    flooded, usual = (
+        np.array(values_of(demand.forecast_week(rows, start), *FORECAST))[:, -1]
+        for rows in (pickups.withColumn("trips", flood), pickups.where(~on_day))
     )
+    assert abs(flooded - usual).max() <= 1 and flooded.sum() == pytest.approx(usual.sum(), rel=0.05)
+
+
+def test_the_forecast_follows_lasting_growth(spark):
+    start = date(2024, 3, 25)
+    days = [(1, start - timedelta(days=n), 300 if n <= 35 else 100) for n in range(1, 200)]
+    pickups = frame(spark, days, pulocationid=INT, trip_date=DATE, trips=LONG)
+    assert values_of(demand.forecast_week(pickups, start), "forecast_trips") == [(300.0,)] * 7
+
+
+def test_a_fit_that_runs_out_of_patience_is_reported(spark, caplog):
+    rows = spark.range(20).selectExpr("id % 5 AS kind", "double(id) AS size", "sqrt(id) AS label")
+    featured = with_feature_vector(rows.coalesce(1), ["kind"], ["size"])
+    fit_to_tolerance(LinearRegression(solver="l-bfgs", regParam=0.1, tol=1e-3), featured)
+    assert "not converged" not in caplog.text
+    fit_to_tolerance(LinearRegression(solver="l-bfgs"), featured, patience=1)
+    assert "not converged" in caplog.text
 
 
 def test_a_zone_last_seen_years_ago_is_forecast_to_stay_empty(spark):
@@ -144,3 +173,15 @@ def test_planted_faults_are_flagged_and_explained(spark):
     assert all(math.isfinite(row["anomaly_score"]) for row in scores)
     assert [row["is_suspect"] for row in scores] == [False] * len(usual) + [True] * len(faults)
     assert [row["main_signal"] for row in scores[len(usual) :]] == [name for name, _ in faults]
+
+
+def test_detours_on_rare_routes_are_scored_and_the_worst_faults_do_not_tie(spark):
+    usual = [trip(trip_distance=2 + n / 500) for n in range(200)]
+    odd = [
+        trip(dolocationid=99, trip_distance=60.0), trip(total_amount=1e3), trip(total_amount=1e300)
+    ]
+    scores = sorted(
+        rows_of(anomaly_scores(silver_frame(spark, odd + usual))), key=lambda row: row["id"]
+    )
+    assert scores[0]["detour_deviation"] > 6
+    assert 25 < scores[1]["anomaly_score"] < scores[2]["anomaly_score"] < math.inf

@@ -20,14 +20,16 @@ from tripstrata.functions.times import minutes, with_trip_date
 from tripstrata.models.features import distance_band, hour_of_week
 from tripstrata.operators.joins import lookup_join
 from tripstrata.schemas import DROPOFF, PICKUP, ROUTE
+from tripstrata.scratch import materialize
 
 SUSPECT_SCORE = 6.0
 
-# The deviation given to a value that cannot be true, and the most that any signal can reach.
+# The deviation given to a value that cannot be true, and the one where growth turns logarithmic.
 _IMPOSSIBLE = 10.0
-_CEILING = 25.0
+_EXTREME = 25.0
 
-_FEWEST_PEERS = 8
+# A trip needs this many peers before they count as much as all trips do.
+_PRIOR_PEERS = 2
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 # Whatever a meter must always report. Each one missing counts as this many standard deviations.
@@ -88,39 +90,51 @@ def _measured(silver: DataFrame, signals: dict[str, Signal]) -> DataFrame:
     return with_trip_date(silver).select("id", "trip_date", *columns)
 
 
-def _norms(measured: DataFrame, name: str, least_sigma: float) -> DataFrame:
-    """The median and robust sigma of a signal in each group of peers that is large enough.
+def _norms(measured: DataFrame, signals: dict[str, Signal]) -> DataFrame:
+    """The `median`, robust `sigma` and `trips` of each `signal` by `peers`; null means all trips.
 
     Values are logarithms, so a histogram in steps of one percent is small however large a group.
     """
-    step = (F.rint(F.col(name) * 100) / 100).alias("step")
-    histogram = measured.groupBy(f"{name}_peers", step).count().dropna()
+    cells = ", ".join(f"'{name}', {name}_peers, rint({name} * 100) / 100" for name in signals)
+    steps = measured.selectExpr(f"stack({len(signals)}, {cells}) AS (signal, peers, step)").dropna()
+    histogram = steps.groupBy("signal", "peers", "step").count()
     quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("count"))
-    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS
-    sigma = F.greatest(spread, F.lit(least_sigma))
-    return (
-        histogram.groupBy(f"{name}_peers")
-        .agg(quartiles[1].alias("median"), sigma.alias("sigma"), F.sum("count").alias("trips"))
-        .where(F.col("trips") >= _FEWEST_PEERS)
-        .drop("trips")
+    sigma = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS
+    return histogram.groupingSets([("signal", "peers"), ("signal",)], "signal", "peers").agg(
+        quartiles[1].alias("median"), sigma.alias("sigma"), F.sum("count").alias("trips")
     )
 
 
+def _compressed(deviation: Column) -> Column:
+    """Keep extreme deviations in order, without letting them drown all others or overflow."""
+    beyond = or_zero(F.log1p(finite_or_null(deviation) - _EXTREME))
+    return F.when(deviation <= _EXTREME, deviation).otherwise(_EXTREME + beyond)
+
+
 def _deviations(silver: DataFrame) -> DataFrame:
-    """Each trip's `id`, its `trip_date` and one `<signal>_deviation` per signal."""
+    """Each trip's `id`, its `trip_date` and one `<signal>_deviation` per signal, in two passes.
+
+    The norms of a group with few trips are drawn towards those of all trips.
+    """
     signals = _peer_signals()
-    judged = measured = _measured(silver, signals)
-    for name, signal in signals.items():
-        norms = _norms(measured, name, signal.least_sigma)
-        by_peers = F.try_divide(F.abs(F.col(name) - F.col("median")), "sigma")
+    judged = _measured(silver, signals)
+    norms = materialize(_norms(judged, signals))
+    trust = (F.col("trips") - 1) / (F.col("trips") - 1 + _PRIOR_PEERS)
+    for name, _, median_of_all, sigma_of_all, _ in sorted(norms.where("peers IS NULL").collect()):
+        groups = norms.where(F.col("signal") == name).dropna().drop("signal")
+        median = trust * F.col("median") + (1 - trust) * median_of_all
+        sigma = trust * F.col("sigma") + (1 - trust) * sigma_of_all
+        by_peers = F.abs(F.col(name) - median) / F.greatest(sigma, F.lit(signals[name].least_sigma))
+        peers = f"{name}_peers"
         judged = (
-            lookup_join(judged, norms, [f"{name}_peers"], spread_by="id", how="left")
+            lookup_join(judged, groups.withColumnRenamed("peers", peers), [peers], "id", "left")
             .withColumn(f"{name}_deviation", F.greatest(f"{name}_deviation", by_peers))
-            .drop("median", "sigma")
+            .drop("median", "sigma", "trips")
         )
     names = [name for name in judged.columns if name.endswith("_deviation")]
-    capped = [F.least(name, F.lit(_CEILING)).alias(name) for name in names]
-    return judged.select("id", "trip_date", *capped)
+    return judged.select(
+        "id", "trip_date", *(_compressed(F.col(name)).alias(name) for name in names)
+    )
 
 
 def anomaly_scores(silver: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Next week's daily pickups per zone."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import accumulate
 from statistics import median
 
 from pyspark.sql import DataFrame
@@ -11,14 +13,16 @@ from tripstrata.functions.times import dated
 from tripstrata.schemas import DATE, DOUBLE, table_schema
 from tripstrata.session import local_frame
 
-_HISTORY_DAYS = 12 * 7
+# How fast the past is forgotten: slowly for habits, and quickly for the volume of the whole city.
 _HALF_LIFE_DAYS = 6 * 7
+_LEVEL_HALF_LIFE_DAYS = 10
 
 # A zone needs about this many trips on a weekday before its own habit on that day counts by half.
 _PRIOR_TRIPS = 300
 
-# A date with more than this many times the usual trips was flooded, by a stuck meter for example.
-_FLOOD_FACTOR = 2
+# A date with more than this many times the trips of the dates around it is a spike.
+_SPIKE_FACTOR = 2
+_DATES_AROUND = 7
 
 _DAY_WEIGHTS = table_schema(trip_date=DATE, weight=DOUBLE)
 _CITY_WEEK = table_schema(forecast_date=DATE, volume=DOUBLE, city_on_day=DOUBLE, city_total=DOUBLE)
@@ -30,38 +34,70 @@ def daily_pickups(silver: DataFrame) -> DataFrame:
     return zoned.groupBy("pulocationid", "trip_date").agg(F.count("*").alias("trips"))
 
 
-def _ordinary_days(pickups: DataFrame, start: date) -> dict[date, int]:
-    """The city's trips on each date of the twelve weeks before `start`, unless it was flooded."""
-    recent = pickups.where(F.datediff(F.lit(start), "trip_date").between(1, _HISTORY_DAYS))
-    totals = dict(recent.groupBy("trip_date").agg(F.sum("trips")).collect())
-    most = _FLOOD_FACTOR * median(totals.values() or [0])
-    return {day: trips for day, trips in totals.items() if trips <= most}
+def _weighted_median(weighted: Iterable[tuple[float, float]], default: float) -> float:
+    ordered = sorted(weighted)
+    reached = list(accumulate(weight for _, weight in ordered))
+    return next(
+        (value for (value, _), at in zip(ordered, reached) if 2 * at >= reached[-1]), default
+    )
+
+
+class _City:
+    """The whole city's trips on every date before `start`. The calendar bounds their number."""
+
+    def __init__(self, pickups: DataFrame, start: date):
+        earlier = pickups.where(F.col("trip_date") < start).groupBy("trip_date")
+        self._start = start
+        self._totals = dict(sorted(earlier.agg(F.sum("trips")).collect()))
+        counts = list(self._totals.values())
+        self._ratios = {
+            day: counts[at] / median(counts[max(at - _DATES_AROUND, 0) : at + _DATES_AROUND + 1])
+            for at, day in enumerate(self._totals)
+        }
+        # A lone spike counts the less the higher it is. Lasting growth counts in full.
+        self.weights = {
+            day: self._decay(day, _HALF_LIFE_DAYS) * min(1, _SPIKE_FACTOR / ratio) ** 2
+            for day, ratio in self._ratios.items()
+        }
+        self._weekday_factors = [self._weekday_factor(weekday) for weekday in range(7)]
+
+    def outlook(self, target: date) -> dict:
+        """The expected volume on a date, and the weighted history on that weekday and in all."""
+        levels = (
+            (trips / self._weekday_factors[day.weekday()], self._decay(day, _LEVEL_HALF_LIFE_DAYS))
+            for day, trips in self._totals.items()
+        )
+        weighted = {day: trips * self.weights[day] for day, trips in self._totals.items()}
+        return {
+            "forecast_date": target,
+            "volume": _weighted_median(levels, 0.0) * self._weekday_factors[target.weekday()],
+            "city_on_day": sum(
+                n for day, n in weighted.items() if day.weekday() == target.weekday()
+            ),
+            "city_total": sum(weighted.values()),
+        }
 
+    def _decay(self, day: date, half_life: int) -> float:
+        return 0.5 ** ((self._start - day).days / half_life)
 
-def _city_on(target: date, totals: dict[date, int], weights: dict[date, float]) -> dict:
-    """The city's expected volume on a date, and its weighted history on that weekday and in all."""
-    alike = [day for day in totals if day.weekday() == target.weekday()]
-    return {
-        "forecast_date": target,
-        "volume": median([totals[day] for day in alike or totals] or [0]),
-        "city_on_day": sum(totals[day] * weights[day] for day in alike),
-        "city_total": sum(totals[day] * weights[day] for day in totals),
-    }
+    def _weekday_factor(self, weekday: int) -> float:
+        alike = (day for day in self._totals if day.weekday() == weekday)
+        return _weighted_median(((self._ratios[day], self.weights[day]) for day in alike), 1.0)
 
 
 def forecast_week(pickups: DataFrame, start: date) -> DataFrame:
     """Forecast seven days from `start` for every zone seen earlier, from earlier dates alone.
 
-    The city's volume on a weekday is its median over the last twelve weeks, which an outage or a
-    doubled load does not move. A zone gets its recent share of that, adjusted for its own weekday
-    habits as far as it has the trips to show them. The forecast is the median of a Poisson count
-    with that mean, which makes the absolute error least.
+    The city's volume is its recent level times the weekday's usual factor. Both are weighted
+    medians over all earlier dates, which follow growth but not an outage or a doubled load. A zone
+    gets its recent share of that, adjusted for its own weekday habits as far as it has the trips to
+    show them. The forecast is the median of a Poisson count with that mean, which makes the
+    absolute error least.
     """
-    spark, totals = pickups.sparkSession, _ordinary_days(pickups, start)
-    weights = {day: 0.5 ** ((start - day).days / _HALF_LIFE_DAYS) for day in totals}
-    # At most 84 and exactly 7 rows, so both are safe to broadcast.
-    days = [{"trip_date": day, "weight": weight} for day, weight in weights.items()]
-    city = [_city_on(start + timedelta(days=ahead), totals, weights) for ahead in range(7)]
+    spark, history = pickups.sparkSession, _City(pickups, start)
+    # One row per calendar date and exactly 7 rows, so both are safe to broadcast.
+    days = [{"trip_date": day, "weight": weight} for day, weight in history.weights.items()]
+    city = [history.outlook(start + timedelta(days=ahead)) for ahead in range(7)]
 
     weighted = F.col("trips") * F.col("weight")
     same_weekday = F.weekday("trip_date") == F.weekday("forecast_date")
@@ -76,7 +112,7 @@ def forecast_week(pickups: DataFrame, start: date) -> DataFrame:
     share = F.try_divide("total", "city_total")
     habit = (F.col("on_day") + _PRIOR_TRIPS) / (share * F.col("city_on_day") + _PRIOR_TRIPS)
     mean = F.col("volume") * share * habit
-    poisson_median = F.greatest(F.floor(mean + 1 / 3 - 0.02 / mean), F.lit(0)).cast("double")
+    poisson_median = or_zero(F.when(mean > 0.5, F.floor(mean + 1 / 3 - 0.02 / mean))).cast("double")
     return zones.select("pulocationid", "forecast_date", poisson_median.alias("forecast_trips"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.times import has_ordinary_duration, minutes
 from tripstrata.models.features import (
     distance_band,
+    fit_to_tolerance,
     has_ordinary_distance,
     hour_of_week,
     with_feature_vector,
@@ -65,10 +66,9 @@ def train_duration_model(trips: DataFrame, path: str) -> bool:
         regParam=_PRIOR_TRIPS / trip_count,
         standardization=False,
         solver="l-bfgs",
-        maxIter=30,
         tol=1e-4,
     )
-    regression.fit(_with_features(cells)).save(path)
+    fit_to_tolerance(regression, _with_features(cells)).save(path)
     return True
 
 

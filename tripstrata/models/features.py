@@ -1,18 +1,22 @@
-"""Features that the trip models share.
+"""The features and the fitting that the trip models share.
 
 All features are coarse: categories, and distance in narrow bands. Trips with equal features can
 then be merged into one weighted row, so training reads the trips once and iterates on a table
 that stops growing with them.
 """
 
+import logging
 from collections.abc import Collection
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.schemas import PICKUP
 
+logger = logging.getLogger(__name__)
+
 _LONGEST_MILES = 100
 _HASHED_FEATURES = 1 << 14
 
@@ -45,3 +49,11 @@ def with_feature_vector(
         inputCols=[*categories, *numbers], outputCol="features", numFeatures=_HASHED_FEATURES
     )
     return hasher.transform(rows.withColumns(labels))
+
+
+def fit_to_tolerance(regression: Estimator, rows: DataFrame, patience: int = 10_000) -> Model:
+    """Iterate until a regression meets its tolerance, and warn if `patience` runs out first."""
+    model = regression.setMaxIter(patience).fit(rows)
+    if model.summary.totalIterations >= patience:
+        logger.warning("%s has not converged in %d iterations", type(regression).__name__, patience)
+    return model

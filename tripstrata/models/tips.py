@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import finite_or_null, or_zero
-from tripstrata.models.features import distance_band, has_ordinary_distance, with_feature_vector
+from tripstrata.models.features import (
+    distance_band,
+    fit_to_tolerance,
+    has_ordinary_distance,
+    with_feature_vector,
+)
 from tripstrata.schemas import PICKUP
 from tripstrata.scratch import materialize_measured
 
@@ -52,10 +57,9 @@ def train_tip_model(payments: DataFrame, path: str) -> bool:
         weightCol="weight",
         regParam=_PRIOR_PRECISION / payment_count,
         standardization=False,
-        maxIter=30,
         tol=1e-4,
     )
-    regression.fit(with_feature_vector(cells, _categories(), ["length"])).save(path)
+    fit_to_tolerance(regression, with_feature_vector(cells, _categories(), ["length"])).save(path)
     return True
 
 
