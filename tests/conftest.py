@@ -50,6 +50,8 @@ def session(request):
 @pytest.fixture(scope="session")
 def sample_folder():
     """The sample snapshot with a few thousand rows per table."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

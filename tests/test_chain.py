@@ -54,7 +54,10 @@ def keys_of(table):
 
 
 def figures_of(layers):
-    return values_of(layers.gold.read(), "trip_date", "total_trips", "total_revenue")
+    """Gold as any other tool would read it."""
+    days = layers.gold
+    rows = days.spark.read.parquet(days.path) if isinstance(days, ParquetTable) else days.read()
+    return values_of(rows, "trip_date", "total_trips", "total_revenue")
 
 
 def commits_of(layers, job):
@@ -209,15 +212,26 @@ def test_gold_steps_over_gaps_and_resumes_between_pages(spark, layers):
     assert figures_of(layers) == FIGURES
 
 
-def test_a_backlog_beyond_the_clusters_size_is_paged_by_default(spark, layers, monkeypatch):
-    monkeypatch.setattr("tripstrata.plans.pages._PAGE_ROWS_PER_CORE", 1)
-    page = spark.sparkContext.defaultParallelism
-    layers.bronze.append(bronze_frame(spark, [{"json_data": payload(trip())}] * 3 * page))
+def test_without_a_page_size_a_backlog_is_one_commit(spark, layers):
+    ids = (1, 10**7, 10**12)
+    layers.bronze.append(
+        bronze_frame(spark, [{"id": n, "json_data": payload(trip())} for n in ids])
+    )
     load_silver(layers.bronze, layers.silver, layers.checkpoints)
     gold.refresh_gold(layers.silver, layers.gold, layers.checkpoints)
-    for job in (SILVER_JOB, GOLD_JOB):
-        assert commits_of(layers, job) == [page, 2 * page, 3 * page]
-    assert figures_of(layers) == [(DAY, 3 * page, 13.5 * 3 * page)]
+    assert commits_of(layers, SILVER_JOB) == commits_of(layers, GOLD_JOB) == [10**12]
+    assert figures_of(layers) == [(DAY, 3, 40.5)]
+
+
+def test_loads_count_what_they_receive_skip_and_write(spark, layers, log, caplog):
+    layers.bronze.append(bronze_frame(spark, [log_key(0, 5)]))
+    layers.silver.append(silver_frame(spark, [trip(bronze_id=1)]))
+    Progress(layers.checkpoints).commit_topic(RIDES_TOPIC, TopicPosition({0: 1}, 1))
+    first, second = (run_chain(log, RIDES_TOPIC, layers) for _ in range(2))
+    assert first.bronze.counts == {0: (3, 1, 2, 2), 1: (2, 0, 2, 0)}
+    assert (first.silver.counts, first.gold.counts) == ((5, 1, 4, 0), (5, 1, 2, 0))
+    assert "expired unread" in caplog.text
+    assert {*second.bronze.counts.values(), second.silver.counts, second.gold.counts} == {(0,) * 4}
 
 
 @pytest.mark.parametrize("load", [load_silver, gold.refresh_gold])
@@ -256,6 +270,20 @@ def test_the_change_feed_neither_doubles_nor_forgets_on_a_rerun(spark, tmp_path,
     ]
 
 
+def test_the_change_feed_withdraws_a_change_that_a_refund_undoes(spark, tmp_path, layers):
+    feed = ParquetTable(spark, str(tmp_path / "feed"), gold.GOLD_CHANGES)
+    tables = (layers.silver, layers.gold, layers.checkpoints)
+    layers.silver.append(silver_frame(spark, [trip()]))
+    gold.refresh_gold(*tables)
+    for row in (trip(id=2), trip(id=3, total_amount=-13.5)):
+        layers.silver.append(silver_frame(spark, [row]))
+        gold.announce_changes(*tables, feed)
+    assert values_of(feed.read(), "figure", "old_value", "new_value") == [
+        ("total_passengers", 1.0, 3.0),
+        ("total_trips", 1.0, 3.0),
+    ]
+
+
 def test_running_totals_count_overlapping_increments_once(spark, tmp_path, layers):
     totals = ParquetTable(spark, str(tmp_path / "totals"), DAILY_TOTALS)
     silver = silver_frame(spark, [trip(), trip(None), trip(), trip(NEXT_NOON), trip()])

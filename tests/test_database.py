@@ -18,7 +18,9 @@ from tests.support import (
 )
 from tripstrata.jobs.bronze import load_bronze
 from tripstrata.schemas import INT, RIDES_TOPIC
+from tripstrata.sources.database import Database
 from tripstrata.sources.layers import database_layer
+from tripstrata.sources.tables import Wanted
 
 
 @pytest.fixture
@@ -50,6 +52,26 @@ def test_a_table_is_read_over_several_connections(spark, database, bronze):
     assert bronze.read().selectExpr("spark_partition_id()").distinct().count() == 8
 
 
+def test_a_small_backlog_fills_all_connections(spark, bronze):
+    ids = [*range(0, 100_000, 5000), *range(100_001, 100_017)]
+    bronze.append(bronze_frame(spark, [{"id": n} for n in ids]))
+    rows = bronze.read(Wanted(100_000)).selectExpr("id", "spark_partition_id() AS task")
+    placed = values_of(rows, "id", "task")
+    assert [n for n, _ in placed] == ids
+    assert [task for _, task in placed[-16:]] == sorted([*range(8)] * 2)
+
+
+def test_the_named_driver_class_is_loaded(spark, database):
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException"):
+        Database(spark, database.url, driver="org.example.AbsentDriver").has_table("any")
+
+
+def test_a_failure_other_than_a_key_conflict_reads_nothing_back(spark, bronze, monkeypatch):
+    monkeypatch.setattr(bronze, "read", None)
+    with pytest.raises(Py4JJavaError, match="NULL"):
+        bronze.append(bronze_frame(spark, [{"id": None}]))
+
+
 def test_save_modes_apply(spark, database, table_name):
     for mode, value in (("append", 1), ("overwrite", 2), ("append", 3), ("ignore", 4)):
         database.write_table(frame(spark, [(value,)], n=INT), table_name, mode)

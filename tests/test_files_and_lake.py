@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NOON, add_file, assert_same_rows, trip, values_of, write_rows
+from tests.support import NOON, add_file, assert_same_rows, files_in, trip, values_of, write_rows
 from tripstrata.functions.payloads import parse_trip_records
 from tripstrata.jobs import lake
 from tripstrata.jobs.files import first_rows, ingest_files, read_source_files
@@ -15,8 +15,11 @@ from tripstrata.jobs.publish import publish_trips
 from tripstrata.maintenance.silver import backfill_from_files
 from tripstrata.schemas import LAKE_BRONZE, TRIP, TRIP_COLUMNS, TRIP_FIELDS, TRIP_FILE
 from tripstrata.session import local_frame
+from tripstrata.sources.arrivals import watch_folder
 from tripstrata.sources.log import ParquetLog
 from tripstrata.sources.tables import ParquetTable
+from tripstrata.streaming.loads import LANDED_TRIPS, MANIFEST_ENTRIES, stream_files
+from tripstrata.streaming.sinks import StreamRun
 
 
 def fare(trip_id, amount, hours=0):
@@ -36,6 +39,30 @@ def test_ingest_keeps_earlier_runs_unknown_columns_and_origins(spark, tmp_path):
     ]
 
 
+def test_files_whose_types_differ_are_read_together_and_one_by_one(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    vendors = {"a b+c%.parquet": pa.int32(), "b.parquet": pa.int64(), "c.parquet": pa.float64()}
+    for name, kind in vendors.items():
+        pq.write_table(pa.table({"VendorID": pa.array([2], kind)}), source / name)
+        ingest_files(spark, str(source / name), str(tmp_path / "singly"))
+    ingest_files(spark, str(source), str(tmp_path / "together"))
+    landed = ParquetTable(spark, str(tmp_path / "streamed"), LANDED_TRIPS)
+    manifest = ParquetTable(spark, str(tmp_path / "manifest"), MANIFEST_ENTRIES)
+    files, run = watch_folder(spark, str(source), TRIP_FILE), StreamRun(str(tmp_path / "progress"))
+    stream_files(files, landed, manifest, run).awaitTermination()
+    for target in ("singly", "together", "streamed"):
+        stored = spark.read.parquet(str(tmp_path / target)).select("file_name", "vendorid")
+        assert values_of(stored, "file_name", "vendorid") == [(name, 2) for name in vendors]
+
+
+def test_a_file_that_would_lose_a_value_is_refused_before_any_write(spark, tmp_path):
+    pq.write_table(pa.table({"VendorID": [1.0, 2.5]}), tmp_path / "odd.parquet")
+    with pytest.raises(ValueError, match="odd.parquet.*VendorID"):
+        ingest_files(spark, str(tmp_path / "odd.parquet"), str(tmp_path / "bronze"))
+    assert not (tmp_path / "bronze").exists()
+
+
 def test_first_rows_go_by_position_across_gaps(spark):
     places = [("a", 2**30), ("a", 7), ("a", 2**21), ("a", 2**21 + 1), ("b", 5)]
     rows = [trip(file_name=name, file_row=row) for name, row in places]
@@ -79,7 +106,7 @@ def test_lake_runs_read_each_message_once_and_keep_one_summary_each(spark, tmp_p
     lake.run_lake(spark, *folders, run_id=1)
     add_file(folders[0], [fare(1, 4.0), fare(1, 4.0), fare(2, None)], LAKE_BRONZE)
     lake.run_lake(spark, *folders, run_id=2)
-    gold = lake.run_lake(spark, *folders, run_id=2).read()
+    gold = spark.read.parquet(lake.run_lake(spark, *folders, run_id=2).path)
     assert values_of(gold, *gold.columns) == [(1, 0, None, None), (2, 3, 8.0, 4.0)]
 
 
@@ -93,6 +120,10 @@ def test_lake_gold_does_not_start_if_silver_fails(spark, tmp_path):
 def test_merging_the_same_messages_again_changes_no_fare(spark, tmp_path):
     latest = ParquetTable(spark, str(tmp_path), lake.LATEST_FARES)
     messages = [fare(1, 9.0), fare(1, None, hours=1), fare(2, 3.0), fare(2, 4.0), fare(2, None)]
-    for _ in range(2):
-        lake.merge_latest_fares(local_frame(spark, messages, LAKE_BRONZE), latest)
-        assert values_of(latest.read(), "trip_id", "fare") == [(1, None), (2, 4.0)]
+    lake.merge_latest_fares(local_frame(spark, messages, LAKE_BRONZE), latest)
+    written = files_in(tmp_path)
+    lake.merge_latest_fares(local_frame(spark, messages, LAKE_BRONZE), latest)
+    assert files_in(tmp_path) == written
+    assert values_of(latest.read(), "trip_id", "fare") == [(1, None), (2, 4.0)]
+    lake.merge_latest_fares(local_frame(spark, [fare(1, 7.0), fare(2, 1.0)], LAKE_BRONZE), latest)
+    assert values_of(latest.read(), "fare", "action") == [(None, "inserted"), (1.0, "updated")]

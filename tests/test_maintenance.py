@@ -13,6 +13,7 @@ from tests.support import (
     log_key,
     payload,
     record,
+    ride,
     silver_frame,
     trip,
     values_of,
@@ -51,6 +52,39 @@ def test_only_committed_records_that_no_layer_holds_are_restored(spark, tmp_path
     assert bronze.restore_missing_records(log, RIDES_TOPIC, *tables).isEmpty()
 
 
+def test_records_that_keyless_rows_hold_are_not_restored(spark, tmp_path, layers):
+    vendors = [1, 1, 2, 3, 4]
+    log = add_records(
+        spark, tmp_path / "log", [ride(0, n, vendorid=v) for n, v in enumerate(vendors)]
+    )
+    layers.bronze.append(bronze_frame(spark, [{"json_data": payload(trip())}]))
+    held = [
+        trip(bronze_id=1), trip(vendorid=2, bronze_id=-7), trip(vendorid=3, **log_key(0, 3, None))
+    ]
+    layers.silver.append(silver_frame(spark, [*held, trip(vendorid=4, **log_key(0, 99, None))]))
+    Progress(layers.checkpoints).commit_topic(RIDES_TOPIC, TopicPosition({0: 5}, 1))
+    tables = (layers.bronze, layers.silver, layers.checkpoints)
+    restored = bronze.restore_missing_records(log, RIDES_TOPIC, *tables)
+    assert values_of(restored, "kafka_offset") == [(1,), (4,)]
+
+    bronze.backfill_log_keys(log, RIDES_TOPIC, layers.bronze, layers.checkpoints)
+    written = files_in(tmp_path)
+    bronze.backfill_log_keys(log, RIDES_TOPIC, layers.bronze, layers.checkpoints)
+    assert files_in(tmp_path) == written
+    assert values_of(layers.bronze.read(), "kafka_offset") == [(0,), (1,), (4,)]
+
+
+def test_rows_of_an_adopted_silver_table_are_not_restored(spark, layers):
+    text = payload(trip())
+    layers.bronze.append(
+        bronze_frame(spark, [{"json_data": text, **log_key(0, n)} for n in range(4)])
+    )
+    layers.silver.append(silver_frame(spark, [trip(**log_key(0, n, None)) for n in range(3)]))
+    Progress(layers.checkpoints).commit_job(SILVER_JOB, 4)
+    restored = silver.restore_lost_rows(layers.bronze, layers.silver, layers.checkpoints)
+    assert values_of(restored, "kafka_offset") == [(3,)]
+
+
 def test_archiving_survives_a_stop_between_its_two_writes(spark, tmp_path, layers):
     keys = [log_key(0, 0), log_key(0, 1), log_key(0, 2), log_key(None, None), log_key(0, 0)]
     layers.bronze.append(bronze_frame(spark, keys))
@@ -66,6 +100,9 @@ def test_archiving_survives_a_stop_between_its_two_writes(spark, tmp_path, layer
     bronze.archive_bronze(RIDES_TOPIC, *tables, archive)
     assert values_of(archive.read(), "id") == [(1,), (4,)]
     assert_same_rows(archive.read().union(layers.bronze.read()), bronze_frame(spark, keys))
+    written = files_in(tmp_path)
+    bronze.archive_bronze(RIDES_TOPIC, *tables, archive)
+    assert files_in(tmp_path) == written
 
 
 def test_removing_doubles_and_restoring_lost_rows_settle(spark, tmp_path, layers):

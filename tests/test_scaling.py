@@ -18,7 +18,7 @@ from tests.support import (
 )
 from tripstrata import scratch
 from tripstrata.functions.times import on_dates
-from tripstrata.jobs.bronze import load_bronze
+from tripstrata.jobs.bronze import load_bronze, stored_near
 from tripstrata.jobs.gold import refresh_gold
 from tripstrata.jobs.silver import load_silver
 from tripstrata.operators.joins import lookup_join, not_stored
@@ -27,6 +27,7 @@ from tripstrata.operators.spreading import across_cores
 from tripstrata.plans.checkpoints import Progress, TopicPosition
 from tripstrata.schemas import LONG, PICKUP, RIDES_TOPIC
 from tripstrata.session import broadcast_limit, default_conf
+from tripstrata.sources import log as logs
 from tripstrata.sources.layers import database_layer
 
 
@@ -70,6 +71,29 @@ def test_bronze_pushes_offsets_to_the_log_and_shuffles_no_payload(spark, tmp_pat
     assert "hashpartitioning" not in bronze.plan
 
 
+def test_a_log_is_searched_for_its_ends_from_the_stored_positions(spark, tmp_path, monkeypatch):
+    log = add_records(spark, tmp_path / "log", [ride(p, n) for p in (0, 1, 2) for n in (2, 7, 8)])
+    scans = Mock(wraps=logs.offset_extents)
+    monkeypatch.setattr(logs, "offset_extents", scans)
+    assert log.extents(RIDES_TOPIC, {0: 8, 2: 9}) == {
+        0: range(7, 9), 1: range(2, 9), 2: range(8, 9)
+    }
+    (scan,) = scans.call_args_list
+    assert "GreaterThanOrEqual(log_offset,7)" in lines_with(plan_of(scan.args[0]), "PushedFilters")
+    assert log.extents(RIDES_TOPIC, {0: 5, 1: 99}) == dict.fromkeys(range(3), range(2, 9))
+
+
+def test_a_load_opens_only_the_newest_blocks_of_bronze(spark, layers):
+    far = 1 << 40
+    keys = {
+        1: log_key(0, 1, 2), 2: log_key(0, far, 1), 3: log_key(0, far, 2), far: log_key(0, None)
+    }
+    layers.bronze.append(bronze_frame(spark, [{"id": n, **key} for n, key in keys.items()]))
+    near = stored_near(layers.bronze, {0: range(far, far + 9)}, 2, after_id=far - 1)
+    assert "offset_block" in lines_with(plan_of(near), "PartitionFilters")
+    assert values_of(near, "id") == [(3,), (far,)]
+
+
 def test_silver_parses_each_payload_once_and_shuffles_none(spark, layers):
     cores = spark.sparkContext.defaultParallelism
     layers.bronze.append(bronze_frame(spark, [{}] * cores))

@@ -8,17 +8,27 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NOON, add_file, add_records, payload, record, ride, trip, values_of
+from tests.support import (
+    NOON,
+    add_file,
+    add_records,
+    bronze_frame,
+    payload,
+    record,
+    ride,
+    trip,
+    values_of,
+)
 from tripstrata.drills import StopsAfterWrite
 from tripstrata.jobs.bronze import load_bronze
 from tripstrata.jobs.chain import run_chain
 from tripstrata.maintenance.bronze import archive_bronze
-from tripstrata.plans.checkpoints import Progress, TopicPosition
+from tripstrata.plans.checkpoints import Positions, Progress, TopicPosition
 from tripstrata.schemas import BRONZE, LAKE_BRONZE, LOG_KEY, RIDES_TOPIC, TRIP, TRIP_FILE
 from tripstrata.sources.arrivals import watch_folder
 from tripstrata.sources.layers import folder_layer
 from tripstrata.sources.tables import ParquetTable
-from tripstrata.streaming import loads, monitors, trips
+from tripstrata.streaming import loads, monitors, queries, trips
 from tripstrata.streaming.sinks import StreamRun
 
 
@@ -81,6 +91,41 @@ def test_a_stream_on_a_recreated_topic_starts_one_new_generation(spark, layers,
     assert values_of(layers.bronze.read(), *LOG_KEY.names) == [(0, 0, 2), (0, 1, 2)]
 
 
+def test_a_stream_takes_late_files_and_notices_a_recreated_topic_by_itself(
+    spark, tmp_path, layers, source, run
+):
+    for offsets in ([3, 4], [0, 1, 2]):
+        log = add_records(spark, source, [ride(0, offset) for offset in offsets])
+        loads.stream_chain(log, RIDES_TOPIC, layers, run).awaitTermination()
+    Path(source).rename(tmp_path / "earlier topic")
+    add_records(spark, source, [ride(0, 0), ride(0, 1)])
+    loads.stream_chain(log, RIDES_TOPIC, layers, run).awaitTermination()
+    assert values_of(layers.bronze.read(), "kafka_generation") == [(1,)] * 5 + [(2,)] * 2
+    assert values_of(layers.gold.read(), "total_trips") == [(7,)]
+
+
+def test_a_stream_never_commits_past_an_unread_record(spark, layers, source, run):
+    add_records(spark, source, [ride(0, 0), ride(0, 2), ride(0, 9)])
+    log = add_records(spark, source, [ride(0, 5)], pathGlobFilter="000.parquet")
+    loads.stream_chain(log, RIDES_TOPIC, layers, run).awaitTermination()
+    assert Positions(layers.checkpoints.read()).of_topic(RIDES_TOPIC) == TopicPosition({0: 5}, 1)
+
+
+def test_streamed_gold_counts_a_bronze_table_that_was_compacted(spark, tmp_path, layers):
+    rows = bronze_frame(spark, [{"json_data": payload(trip())}] * 12)
+    layers.bronze.append(rows.where("id <= 8"))
+    layers.bronze.compact()
+    layers.bronze.append(rows.where("id > 8").repartition(4))
+    gold = queries.stream_gold_upsert(spark, str(tmp_path / "tables"))
+    assert values_of(gold, "total_trips") == [(12,)]
+
+
+def test_a_refund_waits_in_few_copies(spark, source):
+    refunds = [sent(hour, 60 * hour, total_amount=-13.5) for hour in range(4)]
+    records = add_records(spark, source, refunds).records(RIDES_TOPIC)
+    assert trips.waiting_refunds(records).count() == 20
+
+
 def test_the_chain_finishes_a_micro_batch_that_stopped_in_silver(spark, layers, source, run):
     log = add_records(spark, source, [ride(0, 0), ride(1, 0)])
     with_replay(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import files_in, frame, silver_frame, trip, values_of, write_rows
 from tripstrata.schemas import LONG, SILVER, STRING, table_schema
 from tripstrata.session import local_frame
+from tripstrata.sources.folders import Folder
 from tripstrata.sources.layers import folder_layer
 from tripstrata.sources.tables import ChangeLogTable, ParquetTable
 
@@ -42,6 +43,8 @@ def test_writes_build_on_each_other(table, notes):
     table.delete(notes((1, "ignored"), (1, "twice"), (9, "absent")))
     table.replace(table.read().where("id != 3"))
     assert stored(table) == [(2, None), (4, "")]
+    table.exchange(notes((2, "")).select("id"), notes((2, "again"), (5, "e")))
+    assert stored(table) == [(2, "again"), (4, ""), (5, "e")]
 
 
 @pytest.mark.parametrize("write", ["upsert", "replace"])
@@ -98,3 +101,45 @@ def test_an_undivided_silver_folder_stays_readable(spark, tmp_path):
     silver = folder_layer(spark, "silver", str(tmp_path))
     silver.append(silver_frame(spark, [trip(None, id=2)]))
     assert values_of(silver.read(), "id", "trip_date") == [(1, date(2024, 3, 1)), (2, None)]
+
+
+@pytest.mark.parametrize("is_copy", [False, True])
+def test_a_delete_rewrites_only_the_files_that_it_touches(spark, tmp_path, is_copy):
+    silver = folder_layer(spark, "silver", str(tmp_path / "with space"))
+    silver.append(silver_frame(spark, [trip(), trip(), trip(datetime(2009, 1, 1))]))
+    before = set(files_in(tmp_path))
+    if is_copy:
+        silver = folder_layer(spark, "silver", str(tmp_path / "copy"), base=silver.path)
+    silver.delete(silver.read().where("id = 1"))
+    assert values_of(silver.read(), "id") == [(2,), (3,)]
+    moved = {path.parent.name for path in before - set(files_in(tmp_path))}
+    assert moved == (set() if is_copy else {"trip_date=2024-03-01"})
+    assert not any("2009-01-01" in str(path) for path in set(files_in(tmp_path)) - before)
+
+
+@pytest.mark.parametrize("moves_made", range(4))
+def test_a_swap_that_is_cut_short_happens_completely_or_not_at_all(
+    spark, tmp_path, notes, monkeypatch, moves_made
+):
+    table = ParquetTable(spark, str(tmp_path), NOTES)
+    table.append(notes((1, "old")).coalesce(1))
+    moves = iter([Folder.move] * moves_made)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Folder, "move", lambda *arguments: next(moves, None)(*arguments))
+        table.replace(notes((1, "new")).coalesce(1))
+    assert stored(table) == [(1, "new" if moves_made else "old")]
+    assert values_of(spark.read.parquet(str(tmp_path)), "id", "note") == stored(table)
+    assert len(table.swaps.superseded()) == bool(moves_made)
+
+
+def test_a_change_log_folds_its_small_changes_and_leaves_the_large_one(
+    spark, tmp_path, notes, monkeypatch
+):
+    monkeypatch.setattr("tripstrata.sources.tables._MOST_CHANGES", 3)
+    table = ChangeLogTable(spark, str(tmp_path), NOTES, ["id"])
+    table.upsert(spark.range(3000).selectExpr("id", "md5(string(id)) AS note"))
+    for number in range(5):
+        table.upsert(notes((number % 2, str(number))))
+    changes = sorted(path.name for path in tmp_path.glob("change=*"))
+    assert len(changes) <= 3 and changes[0] == "change=0000000001"
+    assert stored(table)[:2] == [(0, "4"), (1, "3")] and table.read().count() == 3000

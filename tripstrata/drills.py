@@ -4,19 +4,24 @@ The jobs know nothing of this. A drill hands them a table that fails on cue, or
 several runs.
 """
 
+import logging
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.scratch import scratch_folder
 from tripstrata.snapshot import TABLES, Snapshot
 from tripstrata.sources.arrivals import watch_folder
+from tripstrata.sources.database import Database
 from tripstrata.sources.log import Log, ParquetLog
-from tripstrata.sources.tables import Table
+from tripstrata.sources.tables import Table, Wanted
+
+logger = logging.getLogger(__name__)
 
 _MICRO_BATCHES = 3
 _SMALLEST_USEFUL_FILE_ROWS = 20_000
@@ -53,8 +58,8 @@ class StopsAfterWrite:
         self._table = table
         self._writes_left = after_writes
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, wanted: Wanted | None = None) -> DataFrame:
+        return self._table.read(wanted)
 
     def append(self, rows: DataFrame) -> None:
         self._table.append(rows)
@@ -64,6 +69,18 @@ class StopsAfterWrite:
         self._table.upsert(rows)
         self._count_write()
 
+    def replace(self, rows: DataFrame) -> None:
+        self._table.replace(rows)
+        self._count_write()
+
+    def delete(self, rows: DataFrame) -> None:
+        self._table.delete(rows)
+        self._count_write()
+
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        self._table.exchange(old, new)
+        self._count_write()
+
     def _count_write(self) -> None:
         self._writes_left -= 1
         if self._writes_left == 0:
@@ -73,13 +90,22 @@ class StopsAfterWrite:
 class HalfFilledLog(ParquetLog):
     """A log as it stood earlier, when each partition reached to the middle of its offsets."""
 
-    def extents(self, topic: str) -> dict[int, range]:
+    def extents(self, topic: str, positions: Mapping[int, int] | None = None) -> dict[int, range]:
         return {
             partition: range(span.start, (span[0] + span[-1]) // 2 + 1)
             for partition, span in super().extents(topic).items()
         }
 
 
+def rehearsal_space(spark: SparkSession) -> tuple[Database, str]:
+    """A database, and a prefix for table names that nobody else uses in it."""
+    database = Database.configured(spark)
+    if database is None:
+        logger.warning("no database is configured; rehearsing on an embedded one")
+        database = Database.embedded(spark)
+    return database, f"rehearsal_{uuid.uuid4().hex[:12]}_"
+
+
 def stream_table_with_restart(
     snapshot: Snapshot, table: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:

@@ -6,6 +6,7 @@ amount of data in it.
 
 import math
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tripstrata.schemas import LOG_KEY
 OffsetRanges = Mapping[int, range]
 
 _MAX_PUSHED_CLAUSES = 64
+_NO_END = 2**63 - 1
 
 
 def has_log_key() -> Column:
@@ -46,3 +48,15 @@ def within_ranges(ranges: OffsetRanges, partition: str, offset: str) -> Column:
     starts = looked_up({number: span.start for number, span in ranges.items()}, partition)
     stops = looked_up({number: span.stop for number, span in ranges.items()}, partition)
     return pushed & (F.col(offset) >= starts) & (F.col(offset) < stops)
+
+
+def from_starts(starts: Mapping[int, int], partition: str, offset: str) -> Column:
+    """Whether a row lies at or above the start given for its partition, or none is given."""
+    if not starts:
+        return F.lit(True)
+    # Parquet can skip data by ranges of partitions, but not by "none of these".
+    numbers = sorted(starts)
+    gaps = [f"({partition} > {a} AND {partition} < {b})" for a, b in pairwise(numbers) if b > a + 1]
+    others = " OR ".join([f"{partition} < {numbers[0]}", *gaps, f"{partition} > {numbers[-1]}"])
+    tails = {number: range(start, _NO_END) for number, start in starts.items()}
+    return within_ranges(tails, partition, offset) | F.expr(others)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripstrata.schemas import FARE_FIELDS, STRING, TIME, TRIP_COLUMNS, TRIP_FIELDS, Field
+from tripstrata.schemas import DOUBLE, FARE_FIELDS, STRING, TIME, TRIP_COLUMNS, TRIP_FIELDS, Field
 
 # A cast alone would also take "2024" or "2024-1-5" for a time.
 _TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,9})?\z"
@@ -87,3 +87,11 @@ def last_entry(entries: Column | str, key: str) -> Column:
 def digest(payload: Column | str) -> Column:
     """SHA-256 of a whole payload, so that 32 bytes are shuffled in its place. Null stays null."""
     return F.unhex(F.sha2(payload, 256))
+
+
+def trip_digest(*more: Column | str) -> Column:
+    """A digest of a row's trip values and any further ones. Null and NaN equal themselves."""
+    # Adding zero turns -0.0 into 0.0.
+    values = [F.col(name) + 0.0 if kind == DOUBLE else F.col(name) for _, kind, name in TRIP_FIELDS]
+    values += [F.col(value) if isinstance(value, str) else value for value in more]
+    return digest(F.to_json(F.array(*(value.cast(STRING) for value in values))))

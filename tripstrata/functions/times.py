@@ -102,8 +102,13 @@ def on_dates(trips: DataFrame, dates: Iterable[date]) -> DataFrame:
     days, trips = sorted(dates), with_trip_date(trips)
     if not days:
         return trips.limit(0)
-    literals = ", ".join(f"DATE'{day}'" for day in days)
-    return trips.where(_covering_ranges(days)).where(f"trip_date IN ({literals})")
+    return trips.where(_covering_ranges(days)).where(is_among(days))
+
+
+def is_among(dates: Iterable[date]) -> Column:
+    """Whether a row's `trip_date` is one of these, of which there must be at least one."""
+    literals = ", ".join(f"DATE'{day}'" for day in dates)
+    return F.expr(f"trip_date IN ({literals})")
 
 
 def _covering_ranges(days: list[date]) -> str:

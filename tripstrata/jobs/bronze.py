@@ -1,6 +1,7 @@
 """Bronze: every log record stored once, as raw text under its log key."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,22 +10,23 @@ from pyspark.sql import functions as F
 from tripstrata.functions.numbers import looked_up
 from tripstrata.functions.offsets import OffsetRanges, within_ranges
 from tripstrata.operators.joins import not_stored
-from tripstrata.plans.backlog import highest_id, prepare_append
+from tripstrata.plans.backlog import Counts, above, highest_id, prepare_append
 from tripstrata.plans.checkpoints import Progress
-from tripstrata.plans.offsets import LoadPlan, plan_load
+from tripstrata.plans.offsets import LoadPlan, plan_from_log
 from tripstrata.schemas import LOG_KEY
 from tripstrata.sources.log import Log
-from tripstrata.sources.tables import Table
+from tripstrata.sources.tables import Table, Wanted
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class BronzeLoad:
-    """What a load did. The rows it appended are exactly those with an id above `after_id`."""
+    """What a load did, by partition. It appended exactly the rows with an id above `after_id`."""
 
     plan: LoadPlan
     after_id: int
+    counts: Mapping[int, Counts]
 
 
 def raw_rows(records: DataFrame, generation: int) -> DataFrame:
@@ -43,16 +45,34 @@ def in_ranges(ranges: OffsetRanges, generation: int) -> Column:
     return is_current & within_ranges(ranges, "kafka_partition", "kafka_offset")
 
 
+def stored_near(bronze: Table, ranges: OffsetRanges, generation: int, after_id: int) -> DataFrame:
+    """At least the stored rows that lie in the given ranges or have an id above `after_id`."""
+    first_offset = min((span.start for span in ranges.values()), default=0)
+    return bronze.read(Wanted(after_id, generation=generation, first_offset=first_offset))
+
+
+def unloaded_records(
+    log: Log, topic: str, stored: DataFrame, ranges: OffsetRanges, generation: int
+) -> dict[int, tuple[int, int]]:
+    """Per partition, the lowest offset and the number of the ranges' records that bronze lacks."""
+    held = stored.where(in_ranges(ranges, generation)).select(*LOG_KEY.names)
+    lacking = raw_rows(log.read(topic, ranges), generation).join(held, LOG_KEY.names, "left_anti")
+    found = lacking.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.count("*")).collect()
+    return {partition: (first, count) for partition, first, count in found}
+
+
 def append_raw_rows(
     bronze: Table, raw: DataFrame, ranges: OffsetRanges, generation: int, at_least: int
-) -> int:
+) -> tuple[int, bool]:
     """Append those raw rows from the given ranges that bronze does not hold yet.
 
-    New ids lie above `at_least` and above all stored ones; that bound is returned. Each
-    partition's range is laid onto its own stretch of ids, which are thus unique and rise with the
-    offset, need no shuffle, and come out the same if a task is rerun.
+    New ids lie above `at_least` and above all stored ones. That bound is returned, and whether
+    bronze held anything in the ranges. Each partition's range is laid onto its own stretch of ids,
+    which are thus unique and rise with the offset, need no shuffle, and come out the same if a task
+    is rerun.
     """
-    stored, overlap = bronze.read(), in_ranges(ranges, generation)
+    stored = stored_near(bronze, ranges, generation, at_least)
+    overlap = in_ranges(ranges, generation)
     after_id, overlap_size = prepare_append(stored, LOG_KEY.names, overlap, at_least)
     new = not_stored(raw, stored.where(overlap).select(*LOG_KEY.names), overlap_size)
     shifts, next_id = {}, after_id + 1
@@ -61,7 +81,7 @@ def append_raw_rows(
         next_id += len(span)
     row_id = F.col("kafka_offset") + looked_up(shifts, "kafka_partition")
     bronze.append(new.withColumn("id", row_id))
-    return after_id
+    return after_id, overlap_size > 0
 
 
 def load_bronze(
@@ -84,18 +104,32 @@ def load_bronze(
     """
     progress = Progress(checkpoints)
     stored = progress.of_topic(topic)
-    plan = plan_load(log.extents(topic), stored, known_reset)
+    plan = plan_from_log(log, topic, stored, known_reset)
     generation, after_id = plan.target.generation, progress.silver
     if plan.is_reset:
         logger.warning("%s was made anew; starting generation %d", topic, generation)
+    if plan.expired:
+        logger.warning("offsets of %s expired unread, by partition: %s", topic, plan.expired)
+    received = written = {}
     if plan.ranges:
         if silver:
             after_id = highest_id(silver.read(), after_id, "bronze_id")
         raw = raw_rows(log.read(topic, plan.ranges), generation)
-        after_id = append_raw_rows(bronze, raw, plan.ranges, generation, after_id)
+        after_id, held_some = append_raw_rows(bronze, raw, plan.ranges, generation, after_id)
+        # Only a load that finds records stored already has to ask the log a second time.
+        written = _rows_per_partition(above(bronze.read(Wanted(after_id)), after_id))
+        received = _rows_per_partition(raw) if held_some else written
     else:
-        after_id = highest_id(bronze.read(), after_id)
+        after_id = highest_id(bronze.read(Wanted(after_id)), after_id)
     if plan.target != stored:
         progress.commit_topic(topic, plan.target)
-    logger.info("bronze read %d offsets of %s", sum(map(len, plan.ranges.values())), topic)
-    return BronzeLoad(plan, after_id)
+    counts = {}
+    for partition in sorted(plan.target.offsets):
+        came, stayed = received.get(partition, 0), written.get(partition, 0)
+        counts[partition] = Counts(came, came - stayed, stayed, plan.expired.get(partition, 0))
+    logger.info("bronze loaded %s: %s", topic, Counts(*map(sum, zip(*counts.values()))))
+    return BronzeLoad(plan, after_id, counts)
+
+
+def _rows_per_partition(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("kafka_partition").count().collect())

@@ -1,32 +1,40 @@
 """Monthly trip files: reading them with their origin, and landing them in a bronze folder."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import functools
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, NullType, StructField, StructType
 
 from tripstrata.schemas import FILE_POSITION, STRING, TRIP_COLUMNS, TRIP_FILE
-from tripstrata.sources.folders import appending
+from tripstrata.sources.folders import VISIBLE, Folder, appending
 from tripstrata.sources.tables import conform
 
 _HEAD_SLICE_BITS = 20
 
+# The name of the folder to which Spark writes an empty or null value.
+_NAMELESS = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_source_files(
+    spark: SparkSession, source: str | Sequence[str], stored: StructType = StructType()
+) -> DataFrame:
+    """Read Parquet files under their own schemas, and say where each row comes from.
 
-def read_source_files(spark: SparkSession, source: str) -> DataFrame:
-    """Read Parquet files under their own schema, and say where each row comes from.
+    `source` is a file, a folder, a glob pattern, or a list of file URIs. A delivery too large for
+    one file may be a subfolder `file_name=<name>`; its parts should then bring their own
+    `file_row`. Otherwise `file_name` is the name of the file and `file_row` the row's position in
+    it.
 
-    `source` is a file, a folder or a glob pattern. A delivery too large for one file may be a
-    subfolder `file_name=<name>`; its parts should then bring their own `file_row`. Otherwise
-    `file_name` is the name of the file and `file_row` the row's position in it.
+    Files need not agree in their types. Columns get the type they have in `stored`, and otherwise
+    trip columns get their declared one. A file with a value that this would change is refused.
     """
-    rows = spark.read.option("mergeSchema", "true").parquet(source)
-    if dict(rows.dtypes).get("file_name", "string") != "string":
-        # Folder names that all look like numbers or dates are still names.
-        fields = [StructField(f.name, STRING) if f.name == "file_name" else f for f in rows.schema]
-        rows = spark.read.schema(StructType(fields)).parquet(source)
-    name = "coalesce(file_name, '')" if "file_name" in rows.columns else "_metadata.file_name"
-    place = "file_row" if "file_row" in rows.columns else "_metadata.row_index"
-    contents = [f"`{column}`" for column in rows.columns if column not in FILE_POSITION.names]
-    return rows.selectExpr(f"{name} AS file_name", f"{place} AS file_row", *contents)
+    types = {field.name.lower(): field.dataType for field in (*TRIP_FILE, *stored)}
+    parts = [_as_types(_with_origin(rows), types) for rows in _groups(spark, source)]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def as_trips(files: DataFrame) -> DataFrame:
@@ -38,7 +46,10 @@ def as_trips(files: DataFrame) -> DataFrame:
 
 def ingest_files(spark: SparkSession, source: str, target: str) -> None:
     """Append the rows of source files to a Parquet folder, unchanged and with their origin."""
-    appending(read_source_files(spark, source)).parquet(target)
+    stored = StructType()
+    if Folder(spark, target).contains(VISIBLE):
+        stored = spark.read.option("mergeSchema", "true").parquet(target).schema
+    appending(read_source_files(spark, source, stored)).parquet(target)
 
 
 def first_rows(files: DataFrame, limit: int = 1_000) -> DataFrame:
@@ -54,3 +65,82 @@ def first_rows(files: DataFrame, limit: int = 1_000) -> DataFrame:
     candidates = leading(files, "file_name", F.shiftright("file_row", _HEAD_SLICE_BITS))
     contents = [column for column in files.columns if column not in FILE_POSITION.names]
     return leading(candidates, "file_name").select(*FILE_POSITION.names, "send_order", *contents)
+
+
+def _groups(spark: SparkSession, source: str | Sequence[str]) -> list[DataFrame]:
+    """The source as one scan if the schemas of its files merge, else as one for each kind."""
+
+    def reader() -> DataFrameReader:
+        return spark.read.options(mergeSchema="true", **options)
+
+    options, uris = {}, source
+    if isinstance(source, str):
+        if schema := _merged_schema(reader(), [source]):
+            return [reader().schema(schema).parquet(source)]
+        uris = spark.read.schema(FILE_POSITION).parquet(source).inputFiles()
+        options = {"basePath": source} if Folder(spark, source).exists() else {}
+
+    def halves(paths: list[str]) -> Iterator[tuple[StructType, list[str]]]:
+        if schema := _merged_schema(reader(), paths):
+            yield schema, paths
+        else:
+            yield from halves(paths[: len(paths) // 2])
+            yield from halves(paths[len(paths) // 2 :])
+
+    kinds: dict[StructType, list[str]] = {}
+    for schema, paths in halves(sorted(map(_literal_path, uris))):
+        kinds.setdefault(schema, []).extend(paths)
+    return [reader().schema(schema).parquet(*paths) for schema, paths in kinds.items()]
+
+
+def _literal_path(uri: str) -> str:
+    return "".join(f"\\{c}" if c in "*?[]{}\\" else c for c in unquote(uri))
+
+
+def _merged_schema(reader: DataFrameReader, paths: list[str]) -> StructType | None:
+    """The one schema that fits all the files, if there is one."""
+    try:
+        schema = reader.parquet(*paths).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return None
+    # Folder names that all look like numbers or dates are still names.
+    return StructType([StructField(f.name, STRING) if f.name == "file_name" else f for f in schema])
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    def given(name: str, otherwise: Column) -> Column:
+        return (F.coalesce(name, otherwise) if name in rows.columns else otherwise).alias(name)
+
+    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]*)/[^/]*$", 1)
+    in_delivery = F.col("_metadata.file_path").contains("/file_name=") & (folder != "")
+    name = (
+        F.when(~in_delivery, decoded(F.col("_metadata.file_name")))
+        .when(folder == _NAMELESS, "")
+        .otherwise(decoded(decoded(folder)))
+    )
+    contents = [f"`{column}`" for column in rows.columns if column not in FILE_POSITION.names]
+    return rows.select(
+        given("file_name", name), given("file_row", F.col("_metadata.row_index")), *contents
+    )
+
+
+def _as_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Cast columns to the types given for their lower-case names, if no value suffers."""
+    casts, losses = {}, []
+    for field in rows.schema:
+        if (kind := types.get(field.name.lower(), field.dataType)) != field.dataType:
+            value = F.col(f"`{field.name}`")
+            casts[field.name] = value.try_cast(kind)
+            if field.dataType != NullType():
+                is_kept = casts[field.name].try_cast(field.dataType).eqNullSafe(value)
+                losses.append(F.when(~is_kept, field.name))
+    if losses:
+        faults = rows.select("file_name", F.coalesce(*losses).alias("column")).dropna()
+        for name, column in faults.take(1):
+            raise ValueError(f"{name} has a value in {column} that the stored type cannot hold.")
+    return rows.withColumns(casts)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.payloads import parse_fares
+from tripstrata.operators.joins import lookup_join
 from tripstrata.schemas import (
     DOUBLE,
     INT,
@@ -14,7 +15,9 @@ from tripstrata.schemas import (
     TIME,
     table_schema,
 )
+from tripstrata.scratch import materialize, materialize_measured
 from tripstrata.sources.arrivals import watch_folder
+from tripstrata.sources.swaps import Swaps
 from tripstrata.sources.tables import ParquetTable, Table
 from tripstrata.streaming.sinks import StreamRun
 
@@ -37,8 +40,8 @@ def summarize_fares(
     spark: SparkSession, silver_folder: str, gold_folder: str, run_id: int
 ) -> ParquetTable:
     """Add one summary of all silver rows to gold. Repeating a run replaces its row."""
-    live_folder = ParquetTable(spark, silver_folder, LAKE_SILVER).live_folder()
-    fares = spark.read.schema(LAKE_SILVER).parquet(live_folder)
+    Swaps(spark, silver_folder).finish()
+    fares = spark.read.schema(LAKE_SILVER).parquet(silver_folder)
     gold = ParquetTable(spark, gold_folder, FARE_SUMMARIES, key=["run_id"])
     measures = (F.lit(run_id), F.count("*"), F.sum("fare"), F.avg("fare"))
     gold.upsert(fares.agg(*measures).toDF(*FARE_SUMMARIES.names))
@@ -57,14 +60,33 @@ def merge_latest_fares(messages: DataFrame, silver: Table) -> None:
     """Merge raw fare messages into a table so that each trip keeps only its latest fare.
 
     At equal times a new message beats a stored row, and then the greater fare wins. `action` says
-    whether the merge `inserted`, `updated` or `kept` the trip. Winners are picked by aggregation,
-    so a trip id that many meters share is reduced before the shuffle.
+    whether the last merge to write a trip `inserted`, `updated` or `kept` it; a row without one was
+    never merged. Messages are reduced to one per trip first, so a trip id that many meters share is
+    no burden. Only their trips and the unmerged ones are compared, and only changes are written.
     """
-    stored = silver.read().select(*LAKE_SILVER.names, F.lit(False).alias("is_new"))
-    pooled = stored.unionByName(parse_fares(messages).withColumn("is_new", F.lit(True)))
-    trips = pooled.groupBy("trip_id").agg(
-        F.max(F.struct("kafka_timestamp", "is_new", "fare")).alias("latest"),
-        F.bool_and("is_new").alias("is_unknown"),
+    version = F.struct("kafka_timestamp", "is_new", "fare")
+    news = parse_fares(messages).withColumn("is_new", F.lit(True))
+    news = materialize(
+        news.groupBy(F.col("trip_id").cast(LONG).alias("trip_id")).agg(F.max(version).alias("new"))
     )
-    action = F.when(F.col("is_unknown"), "inserted").when(F.col("latest.is_new"), "updated")
-    silver.replace(trips.select("trip_id", "latest.*", action.otherwise("kept").alias("action")))
+    stored = silver.read().withColumn("is_new", F.lit(False))
+    unmerged = stored.where(F.isnull("action")).select("trip_id")
+    wanted = news.select("trip_id").union(unmerged).distinct()
+    olds = (
+        lookup_join(stored, wanted, ["trip_id"], how="left_semi")
+        .groupBy("trip_id")
+        .agg(F.max(version).alias("old"), F.bool_or(F.isnull("action")).alias("is_unmerged"))
+    )
+    new, old = F.col("new"), F.col("old")
+    action = F.when(old.isNull(), "inserted").when(new > old, "updated").otherwise("kept")
+    differs = (new > old) & (new.dropFields("is_new") != old.dropFields("is_new"))
+    changes, count = materialize_measured(
+        news.join(olds, "trip_id", "full")
+        .where(old.isNull() | F.col("is_unmerged") | differs)
+        .select("trip_id", F.greatest(new, old).alias("latest"), action.alias("action"))
+        .select("trip_id", "latest.fare", "latest.kafka_timestamp", "action"),
+        F.count("*"),
+    )
+    if count:
+        # In order of trip id, the recent trips that later merges touch share a few files.
+        silver.exchange(changes.select("trip_id"), changes.orderBy("trip_id"))

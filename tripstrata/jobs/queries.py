@@ -14,12 +14,14 @@ from tripstrata.functions.payloads import parse_payload, parse_trips
 from tripstrata.functions.times import time_literal
 from tripstrata.jobs import gold, lake
 from tripstrata.jobs.bronze import load_bronze
-from tripstrata.jobs.chain import run_chain
+from tripstrata.jobs.chain import load_report, run_chain
 from tripstrata.jobs.files import first_rows, ingest_files
 from tripstrata.jobs.gold_totals import DAILY_TOTALS, TRACED_GOLD, add_increment
 from tripstrata.jobs.publish import PUBLISHED, publish_trips
 from tripstrata.jobs.quarantine import QUARANTINE, split_bronze
+from tripstrata.jobs.restatement import restate_from_files, restated_tables, source_name
 from tripstrata.jobs.silver import load_silver
+from tripstrata.operators.joins import lookup_join
 from tripstrata.plans.backlog import above, highest_id
 from tripstrata.plans.checkpoints import Positions
 from tripstrata.schemas import (
@@ -60,6 +62,17 @@ def trip_file_head(spark: SparkSession, sf_dir: str) -> DataFrame:
     return first_rows(Snapshot(spark, sf_dir).read("trip_files"))
 
 
+def files_to_gold_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold after loading the first fetch of every source, and then all later ones."""
+    work, files = scratch_folder(spark), Snapshot(spark, sf_dir).read("trip_files")
+    silver, days = restated_tables(spark, f"{work}/silver", f"{work}/gold")
+    sources = files.select("file_name").distinct().groupBy(source_name())
+    firsts = sources.agg(F.min("file_name").alias("file_name")).select("file_name")
+    for how in ("left_semi", "left_anti"):
+        restate_from_files(lookup_join(files, firsts, ["file_name"], "file_row", how), silver, days)
+    return days.read()
+
+
 def trip_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish all trip files to an empty log; show each record and three values read from it."""
     log = ParquetLog(spark, f"{scratch_folder(spark)}/log")
@@ -205,6 +218,12 @@ def bronze_to_gold_scheduled_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return layers.gold.read()
 
 
+def load_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows that each load of one scheduled run receives, skips and writes."""
+    snapshot = Snapshot(spark, sf_dir)
+    return load_report(spark, *run_chain(snapshot.log(), RIDES_TOPIC, snapshot.copy_layers()))
+
+
 def bronze_to_gold_commits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The commits that one run of the chain adds to the stored history, without their times."""
     snapshot = Snapshot(spark, sf_dir)

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import looked_up, sum_where
 from tripstrata.functions.offsets import has_log_key
-from tripstrata.functions.payloads import digest
+from tripstrata.functions.payloads import digest, parse_trips, trip_digest
 from tripstrata.jobs.bronze import append_raw_rows, in_ranges, raw_rows
 from tripstrata.operators.joins import lookup_join, not_stored
 from tripstrata.operators.ordering import with_row_numbers
 from tripstrata.plans.backlog import above, highest_id
 from tripstrata.plans.checkpoints import Positions, TopicPosition
 from tripstrata.plans.offsets import committed_ranges
-from tripstrata.schemas import LOG_KEY
-from tripstrata.scratch import materialize
+from tripstrata.schemas import LOG_KEY, LOG_PLACE
+from tripstrata.scratch import materialize, materialize_measured
 from tripstrata.sources.log import Log
-from tripstrata.sources.tables import Table
+from tripstrata.sources.tables import Table, Wanted
 
 
 def restore_missing_records(
@@ -24,18 +24,38 @@ def restore_missing_records(
     """Append the committed records that neither bronze nor silver holds, and return the new rows.
 
     No load would read them again. Their new ids lie above the silver position, so the next silver
-    load picks them up. A record that only silver holds was archived or purged, not lost.
+    load picks them up. A record that only silver holds was archived or purged, not lost. Rows
+    without a log key hold records too: in bronze those of `recovered_keys`, and in silver, once
+    their bronze row is gone, those with the same trip and no other partition and offset.
     """
     positions = Positions(checkpoints.read())
-    position, trips = positions.of_topic(topic), silver.read()
+    position, stored, trips = positions.of_topic(topic), bronze.read(), silver.read()
     ranges, generation = committed_ranges(log.extents(topic), position), position.generation
-    parsed = trips.where(in_ranges(ranges, generation)).select(*LOG_KEY.names)
-    unparsed = not_stored(raw_rows(log.read(topic, ranges), generation), parsed)
+    key, raw = LOG_KEY.names, raw_rows(log.read(topic, ranges), generation)
+    held = recovered_keys(stored, log.records(topic), generation).select(*key)
+    for rows in (stored, trips):
+        held = held.union(rows.where(in_ranges(ranges, generation)).select(*key))
+    unknown = lookup_join(raw, raw.select(*key).join(held.distinct(), key, "left_anti"), key)
+    missing = _not_among_orphans(materialize(unknown), stored, trips)
     at_least = highest_id(trips, positions.silver, "bronze_id")
-    after_id = append_raw_rows(bronze, unparsed, ranges, generation, at_least)
+    after_id, _ = append_raw_rows(bronze, missing, ranges, generation, at_least)
     return above(bronze.read(), after_id)
 
 
+def _not_among_orphans(raw: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The raw rows whose trip no silver row holds that has neither a log key nor a bronze row."""
+    has_place = F.isnotnull("kafka_partition") & F.isnotnull("kafka_offset")
+    placed = trip_digest(F.when(has_place, F.concat_ws(" ", *LOG_PLACE))).alias("content")
+    contents = F.explode(F.array(placed, trip_digest(F.lit(None)))).alias("content")
+    wanted = materialize(parse_trips(raw).select(*LOG_PLACE, contents))
+    keyless = silver.where(~has_log_key()).select("id", "bronze_id", placed)
+    alike = lookup_join(keyless, wanted.select("content").distinct(), ["content"], spread_by="id")
+    sources = bronze.selectExpr("id AS bronze_id")
+    orphans = alike.drop("id").distinct().join(sources, "bronze_id", "left_anti")
+    held = lookup_join(wanted, orphans.select("content").distinct(), ["content"], "kafka_offset")
+    return lookup_join(raw, held.select(*LOG_PLACE).distinct(), LOG_PLACE, how="left_anti")
+
+
 def recovered_keys(bronze: DataFrame, records: DataFrame, generation: int) -> DataFrame:
     """Find the log record behind each bronze row that lacks a log key.
 
@@ -71,15 +91,14 @@ def backfill_log_keys(log: Log, topic: str, bronze: Table, checkpoints: Table) -
     """Fill in recovered log keys, drop keyless rows that are duplicates, and report both."""
     stored = bronze.read()
     generation = Positions(checkpoints.read()).of_topic(topic).generation
-    outcomes = materialize(recovered_keys(stored, log.records(topic), generation))
-    changes = outcomes.where(F.col("outcome") != "unmatched").select(
-        "id", "outcome", F.struct(*LOG_KEY.names).alias("found")
-    )
-    bronze.replace(
-        stored.join(changes, "id", "left")
-        .where(~F.col("outcome").eqNullSafe("duplicate"))
-        .withColumns({name: F.coalesce(f"found.{name}", name) for name in LOG_KEY.names})
+    is_matched = F.col("outcome") != "unmatched"
+    outcomes, matched = materialize_measured(
+        recovered_keys(stored, log.records(topic), generation), F.count_if(is_matched)
     )
+    if matched:
+        keyless = stored.where(~has_log_key()).select("id", "json_data")
+        filled = lookup_join(keyless, outcomes.where("outcome = 'filled'"), ["id"])
+        bronze.exchange(outcomes.where(is_matched).select("id"), filled)
     return outcomes
 
 
@@ -97,26 +116,30 @@ def archive_bronze(
     """Move rows that are committed to silver and that no load will read again to the archive.
 
     Bronze only ever loses rows that were read back from the archive, so the job can stop anywhere
-    and be run again.
+    and be run again. Only the files that hold such rows are rewritten.
     """
     positions = Positions(checkpoints.read())
     stored = bronze.read()
     is_committed = F.col("id") <= positions.silver
     is_settled = is_committed & ~_can_come_again(positions.of_topic(topic))
     settled = stored.where(is_settled)
-    first_id, last_id = settled.agg(F.min("id"), F.max("id")).first()
-    if first_id is None:
+    count, first_id, last_id = settled.agg(F.count("*"), F.min("id"), F.max("id")).first()
+    if not count:
         return
     in_range = F.col("id").between(first_id, last_id)
 
-    def not_archived(rows: DataFrame) -> DataFrame:
-        return not_stored(rows, archive.read().where(in_range).select("id"))
+    def archived_ids() -> DataFrame:
+        return archive.read(Wanted(first_id - 1, last_id)).where(in_range).select("id")
 
     # Nearly all settled rows are in silver, so it is cheaper to name those that are not.
     parsed = silver.read().select(F.col("bronze_id").alias("id")).where(in_range).distinct()
-    unparsed = settled.select("id").join(parsed, "id", "left_anti")
-    archive.append(not_archived(lookup_join(settled, unparsed, ["id"], how="left_anti")))
-    bronze.replace(stored.where(~is_settled).unionByName(not_archived(settled)))
+    unparsed, staying = materialize_measured(
+        settled.select("id").join(parsed, "id", "left_anti"), F.count("*")
+    )
+    if staying < count:
+        moving = lookup_join(settled, unparsed, ["id"], how="left_anti")
+        archive.append(not_stored(moving, archived_ids()))
+        bronze.delete(settled.select("id").join(archived_ids(), "id", "left_semi"))
 
 
 def retention_report(bronze: DataFrame, archive: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.offsets import has_log_key
-from tripstrata.functions.payloads import parse_payload
+from tripstrata.functions.payloads import parse_payload, trip_digest
 from tripstrata.functions.times import on_dates, pickup_dates, with_trip_date
 from tripstrata.jobs.files import as_trips
 from tripstrata.jobs.silver import silver_rows
@@ -17,6 +17,7 @@ from tripstrata.schemas import (
     FILE_POSITION,
     INT,
     LOG_KEY,
+    LOG_PLACE,
     PICKUP,
     SILVER,
     TRIP_COLUMNS,
@@ -82,8 +83,9 @@ def restore_lost_rows(bronze: Table, silver: Table, checkpoints: Table) -> DataF
     """Parse and append the committed bronze rows that silver lacks, and return the new rows.
 
     A row is lost if silver has neither its id nor its log key, so this never brings back what
-    `repair_duplicates` removed. Lost rows are found from the keys alone, before any payload is
-    read. Their new ids lie above the gold position, so the next gold refresh picks them up.
+    `repair_duplicates` removed. Only those are parsed, and then held against the silver rows
+    without a bronze id by partition, offset and trip values. New ids lie above the gold position,
+    so the next gold refresh picks the rows up.
     """
     positions, stored = Positions(checkpoints.read()), silver.read()
     after_id = highest_id(stored, positions.gold)
@@ -97,7 +99,13 @@ def restore_lost_rows(bronze: Table, silver: Table, checkpoints: Table) -> DataF
         held_keys = lookup_join(stored, wanted_keys, LOG_KEY.names, "id").select(*LOG_KEY.names)
         lost = lookup_join(unparsed, held_keys.distinct(), LOG_KEY.names, "bronze_id", "left_anti")
         lost_rows = lookup_join(raw, lost.select("bronze_id"), ["bronze_id"])
-        silver.append(silver_rows(lost_rows, after_id + 1 - first_id))
+        content = trip_digest(*LOG_PLACE).alias("content")
+        trips = materialize(silver_rows(lost_rows, after_id + 1 - first_id).select("*", content))
+        adopted = stored.where(F.isnull("bronze_id")).select("id", content)
+        held = lookup_join(adopted, trips.select("content").distinct(), ["content"], "id")
+        silver.append(
+            lookup_join(trips, held.select("content").distinct(), ["content"], "id", "left_anti")
+        )
     return above(silver.read(), after_id).select(*SILVER.names)
 
 

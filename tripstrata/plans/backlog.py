@@ -21,6 +21,15 @@ class Backlog(NamedTuple):
     last_id: int | None
 
 
+class Counts(NamedTuple):
+    """What a load made of the rows that waited for it, and how many offsets expired unread."""
+
+    received_rows: int = 0
+    skipped_rows: int = 0
+    written_rows: int = 0
+    expired_offsets: int = 0
+
+
 def above(rows: DataFrame, position: int) -> DataFrame:
     """The rows with an id above a position. The source skips older files and index ranges."""
     return rows.where(F.col("id") > position)

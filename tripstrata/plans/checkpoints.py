@@ -84,13 +84,22 @@ class Progress(Positions):
         """Record the highest source id that silver or gold has processed."""
         self._commit([{"job_name": job, "last_processed_id": last_id}], status)
 
-    def commit_topic(self, topic: str, position: TopicPosition, status: str = "SUCCESS") -> None:
-        """Record the offsets of all partitions together with their generation."""
+    def commit_topic(
+        self,
+        topic: str,
+        position: TopicPosition,
+        status: str = "SUCCESS",
+        last_ids: Mapping[str, int] | None = None,
+    ) -> None:
+        """Record all partitions' offsets, their generation and any jobs' ids at once."""
         shared = {"job_name": BRONZE_JOB, "topic": topic, "kafka_generation": position.generation}
         commits = [
             {**shared, "kafka_partition": partition, "last_processed_offset": offset}
             for partition, offset in sorted(position.offsets.items())
         ]
+        commits += [
+            {"job_name": job, "last_processed_id": n} for job, n in (last_ids or {}).items()
+        ]
         self._commit(commits, status)
 
     def _commit(self, commits: list[dict[str, Any]], status: str) -> None:

@@ -84,6 +84,7 @@ CHARGES = (
 
 # Offsets restart when a topic is made anew, so only the generation makes them unique.
 LOG_KEY = table_schema(kafka_partition=INT, kafka_offset=LONG, kafka_generation=INT)
+LOG_PLACE = ("kafka_partition", "kafka_offset")
 
 LOG = table_schema(
     log_offset=LONG,

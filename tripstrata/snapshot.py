@@ -12,7 +12,7 @@ from tripstrata.scratch import scratch_folder
 from tripstrata.sources.folders import Folder
 from tripstrata.sources.layers import LAYERS, Layers, folder_layer, table_path
 from tripstrata.sources.log import ParquetLog
-from tripstrata.sources.tables import DatedTable, ParquetTable
+from tripstrata.sources.tables import ParquetTable
 
 TABLES = {
     "trip_files": schemas.TRIP_FILE,
@@ -43,8 +43,8 @@ class Snapshot:
         path = self.path(table)
         if not Folder(self.spark, path).exists():
             raise FileNotFoundError(f"The snapshot has no table at {path}.")
-        kind = DatedTable if table == LAYERS["silver"].table else ParquetTable
-        return kind(self.spark, path, TABLES[table]).read()
+        kinds = {layer.table: layer.in_folder for layer in LAYERS.values()}
+        return kinds.get(table, ParquetTable)(self.spark, path, TABLES[table]).read()
 
     def positions(self) -> Positions:
         """Where the jobs stand."""

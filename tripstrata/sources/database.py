@@ -7,13 +7,14 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.numbers import blank_non_finite
 from tripstrata.schemas import DATE, DOUBLE, INT, LONG, STRING, TIME
 from tripstrata.scratch import scratch_folder
 from tripstrata.session import SETTINGS_PREFIX, runs_in_one_process, settings
-from tripstrata.sources.tables import conform
+from tripstrata.sources.tables import Wanted, conform
 
 _COLUMN_TYPES = {
     INT: "INTEGER",
@@ -26,6 +27,9 @@ _COLUMN_TYPES = {
 _DERBY_COLUMN_TYPES = {**_COLUMN_TYPES, STRING: "CLOB"}
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "5000", "preferTimestampNTZ": "true"}
 
+# The SQL states with which databases refuse a key that they hold already.
+_KEY_CONFLICTS = ("23000", "23505")
+
 
 class Database:
     """A JDBC URL, the most connections to open at once, and options such as user and password."""
@@ -63,8 +67,19 @@ class Database:
         if split_by:
             low, high = self._bounds(name, split_by)
             reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-        rows = reader.load()
-        return rows.toDF(*(column.lower() for column in rows.columns))
+        return _in_lower_case(reader.load())
+
+    def read_around(self, name: str, split_by: str, focus: str) -> DataFrame:
+        """Read a table so that the rows meeting the SQL condition `focus` fill all connections.
+
+        Each connection gets one slice of those rows and one of the rest, by a column without nulls.
+        """
+        slices = (self._slices(name, split_by, part) for part in (focus, f"NOT ({focus})"))
+        shares = [" OR ".join(pair) for pair in zip(*slices)]
+        options = {**_TRANSFER_OPTIONS, **self._options}
+        return _in_lower_case(
+            self.spark.read.jdbc(self.url, name, predicates=shares, properties=options)
+        )
 
     def read_query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """Read the result of any SQL query. The database answers it; only its rows travel."""
@@ -117,7 +132,18 @@ class Database:
             answer.next()
             return answer.getLong(1), answer.getLong(2)
 
+    def _slices(self, name: str, column: str, condition: str) -> list[str]:
+        low, high = self._bounds(f"{name} WHERE {condition}", column)
+        cuts = [low + (high - low + 1) * n // self.connections for n in range(1, self.connections)]
+        lowers = ["", *(f" AND {column} >= {cut}" for cut in cuts)]
+        uppers = [*(f" AND {column} < {cut}" for cut in cuts), ""]
+        return [f"(({condition}){lower}{upper})" for lower, upper in zip(lowers, uppers)]
+
     def _connect(self) -> closing[Any]:
+        if "driver" in self._options:
+            # Java by itself cannot see a class from a jar that was submitted with the job.
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self._options["driver"])
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._options.items():
@@ -138,23 +164,35 @@ class DatabaseTable:
         self.schema = schema
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """All rows, over several connections if part of the key is a serial number."""
-        serials = [name for name in self.key if self.schema[name].dataType == LONG]
-        return conform(self.database.read_table(self.name, next(iter(serials), None)), self.schema)
+    def read(self, wanted: Wanted | None = None) -> DataFrame:
+        """All rows, over several connections if part of the key is a serial number.
+
+        The `wanted` ids, usually the highest few, are spread over all of the connections.
+        """
+        serial = next((name for name in self.key if self.schema[name].dataType == LONG), None)
+        if wanted is None or serial is None:
+            return conform(self.database.read_table(self.name, serial), self.schema)
+        focus = f"{serial} > {wanted.after_id}"
+        if wanted.last_id is not None:
+            focus += f" AND {serial} <= {wanted.last_id}"
+        return conform(self.database.read_around(self.name, serial, focus), self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows in parallel.
 
         If an executor is lost just after its transaction, the rerun of its task trips over the
-        primary key. The rows that are not stored yet are then sent again; a true key conflict
-        fails that attempt too.
+        primary key. The rows are then compared with the stored ones in their range of keys, and the
+        missing ones are sent again; a true key conflict fails that attempt too.
         """
         rows = conform(rows, self.schema)
         try:
             self.database.write_table(rows, self.name)
-        except Py4JJavaError:
-            self.database.write_table(blank_non_finite(rows).exceptAll(self.read()), self.name)
+        except Py4JJavaError as error:
+            if not _is_key_conflict(error):
+                raise
+            self.database.write_table(
+                blank_non_finite(rows).exceptAll(self._beside(rows)), self.name
+            )
 
     def upsert(self, rows: DataFrame) -> None:
         """Stage rows in parallel, then apply them with one MERGE: all of them or none."""
@@ -180,10 +218,32 @@ class DatabaseTable:
 
     def delete(self, rows: DataFrame) -> None:
         """Stage the keys in parallel, then remove their rows with one statement."""
+        with self._removal(rows.select(*self.key)) as removal:
+            self.database.execute(removal)
+
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Stage both sides in parallel, then delete and insert in one transaction."""
+        columns = ", ".join(self.schema.names)
+        with self._removal(old) as removal, self._staged(new, self.schema.names) as staging:
+            self.database.execute(
+                removal, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+            )
+
+    def _beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose first key column lies in the range that these rows span."""
+        first, last = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+        wanted = Wanted(first - 1, last) if isinstance(first, int) else None
+        return self.read(wanted).where(F.col(self.key[0]).between(first, last))
+
+    @contextmanager
+    def _removal(self, old: DataFrame) -> Iterator[str]:
+        """A statement that removes the rows which match one of these in all their columns."""
+        if old.columns != self.key:
+            old = self.read().join(old, old.columns, "left_semi").select(*self.key)
         matches = " AND ".join(f"t.{name} = s.{name}" for name in self.key)
-        with self._staged(rows.select(*self.key).distinct(), self.key) as staging:
+        with self._staged(old.distinct(), self.key) as staging:
             is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {matches})"
-            self.database.execute(f"DELETE FROM {self.name} t WHERE {is_staged}")
+            yield f"DELETE FROM {self.name} t WHERE {is_staged}"
 
     @contextmanager
     def _staged(self, rows: DataFrame, columns: Sequence[str]) -> Iterator[str]:
@@ -194,3 +254,16 @@ class DatabaseTable:
             yield staging.name
         finally:
             self.database.execute(f"DROP TABLE {staging.name}")
+
+
+def _in_lower_case(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(column.lower() for column in rows.columns))
+
+
+def _is_key_conflict(error: Py4JJavaError) -> bool:
+    cause = error.java_exception
+    while cause is not None:
+        if "getSQLState" in dir(cause) and cause.getSQLState() in _KEY_CONFLICTS:
+            return True
+        cause = cause.getCause()
+    return False

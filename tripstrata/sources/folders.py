@@ -1,9 +1,14 @@
 """The few file system calls that DataFrames lack, on any file system Spark can reach."""
 
 import secrets
+from contextlib import closing
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The entries of a folder that Spark reads as data.
+VISIBLE = "[!_.]*"
+
 
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds files to a folder, and only its own.
@@ -49,9 +54,36 @@ class Folder:
         entries = self._glob(pattern)
         return entries[-1].getPath().getName() if len(entries) else None
 
-    def create_marker(self, name: str) -> None:
-        """Create an empty file, and fail if it exists."""
-        self._files.create(self._path_type(self._path, name), False).close()
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of exactly this name."""
+        return self._files.exists(self._entry(name))
+
+    def name_of(self, uri: str) -> str | None:
+        """The name below this folder of the file at an encoded URI; None if it lies elsewhere."""
+        own = self._files.makeQualified(self._path).toUri().getPath()
+        path = unquote(urlsplit(uri).path)
+        return path[len(own) + 1 :] if path.startswith(f"{own}/") else None
+
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small file."""
+        with closing(self._files.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, and fail if it exists."""
+        with closing(self._files.create(self._entry(name), False)) as stream:
+            stream.write(text.encode())
+
+    def move(self, source: str, target: str) -> None:
+        """Rename an entry, unless the target exists already. Nothing is ever overwritten."""
+        if not self.has(target):
+            self._files.mkdirs(self._entry(target).getParent())
+            if not self._files.rename(self._entry(source), self._entry(target)):
+                raise OSError(f"Cannot move {source} to {target} in {self.uri}.")
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
@@ -60,5 +92,8 @@ class Folder:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def _entry(self, name: str):
+        return self._path_type(self._path, name)
+
     def _glob(self, pattern: str):
-        return self._files.globStatus(self._path_type(self._path, pattern)) or []
+        return self._files.globStatus(self._entry(pattern)) or []

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tripstrata import schemas
 from tripstrata.sources.database import Database, DatabaseTable
-from tripstrata.sources.tables import DatedTable, ParquetTable, Table
+from tripstrata.sources.tables import DatedTable, ParquetTable, RawTable, Table
 
 
 class _Layer(NamedTuple):
@@ -19,7 +19,7 @@ class _Layer(NamedTuple):
 
 
 LAYERS = {
-    "bronze": _Layer("bronze_trips", schemas.BRONZE, "id", ParquetTable),
+    "bronze": _Layer("bronze_trips", schemas.BRONZE, "id", RawTable),
     "silver": _Layer("silver_trips", schemas.SILVER, "id", DatedTable),
     "gold": _Layer("gold_days", schemas.GOLD, "trip_date", ParquetTable),
     "checkpoints": _Layer("load_checkpoints", schemas.CHECKPOINTS, "commit_id", ParquetTable),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import looked_up
-from tripstrata.functions.offsets import OffsetRanges, within_ranges
+from tripstrata.functions.offsets import OffsetRanges, from_starts, within_ranges
 from tripstrata.schemas import LOG
 from tripstrata.sources.arrivals import watch_folder
 from tripstrata.sources.folders import Folder, appending
@@ -22,8 +22,11 @@ class Log(Protocol):
     def records(self, topic: str) -> DataFrame:
         """Every record that the topic retains."""
 
-    def extents(self, topic: str) -> dict[int, range]:
-        """Per partition, the range from its lowest offset to one past its highest."""
+    def extents(self, topic: str, positions: Mapping[int, int] | None = None) -> dict[int, range]:
+        """Per partition, the range from its lowest offset to one past its highest.
+
+        A partition that reaches back to its position may be said to begin anywhere up to there.
+        """
 
     def read(self, topic: str, ranges: OffsetRanges) -> DataFrame:
         """The records in fixed offset ranges; reading again gives the same rows."""
@@ -69,8 +72,16 @@ class ParquetLog:
     def records(self, topic: str) -> DataFrame:
         return self.spark.read.schema(LOG).parquet(self.path).where(F.col("topic") == topic)
 
-    def extents(self, topic: str) -> dict[int, range]:
-        return offset_extents(self.records(topic))
+    def extents(self, topic: str, positions: Mapping[int, int] | None = None) -> dict[int, range]:
+        """Scan from just before each position, and further back only where nothing is there."""
+        records = self.records(topic)
+        passed = {number: at for number, at in (positions or {}).items() if at > 0}
+        starts = {number: at - 1 for number, at in passed.items()}
+        found = offset_extents(records.where(from_starts(starts, "log_partition", "log_offset")))
+        unsure = [p for p, at in passed.items() if p not in found or found[p].start > at]
+        if unsure:
+            found |= offset_extents(records.where(F.col("log_partition").isin(unsure)))
+        return found
 
     def read(self, topic: str, ranges: OffsetRanges) -> DataFrame:
         return self.records(topic).where(within_ranges(ranges, "log_partition", "log_offset"))

@@ -1,35 +1,49 @@
 """Tables in Parquet folders, behind the small interface that all jobs write through.
 
-Nothing here overwrites or deletes a file. An append adds files. A replacement is written to a
-new folder under `_versions` and takes over through a marker file, so a job that stops halfway
-leaves the earlier table readable, and a table can be rewritten from its own rows. Each table
-has one writer at a time.
+A table's folder is plain Parquet that any tool can read. An append adds files. Every other write
+swaps files, completely or not at all, so a job that stops halfway leaves the earlier table readable
+and a table can be rewritten from its own rows. Each table has one writer at a time.
 """
 
 import functools
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.times import with_trip_date
-from tripstrata.operators.joins import not_stored
-from tripstrata.schemas import DATE, LONG, table_schema
+from tripstrata.operators.joins import lookup_join, not_stored
+from tripstrata.schemas import DATE, INT, LONG, table_schema
 from tripstrata.session import local_frame
-from tripstrata.sources.folders import Folder, appending
+from tripstrata.sources.folders import VISIBLE, Folder, appending
+from tripstrata.sources.swaps import Swaps
 
 _ID_RUN_BITS = 17
 _SLICES_PER_DATE = 16
+_ID_BLOCK_BITS, _OFFSET_BLOCK_BITS = 26, 22
+_MOST_CHANGES = 16
+
+# A copy's note that it has replaced all files of its base.
+_WHOLE_BASE = "*"
+
+
+class Wanted(NamedTuple):
+    """What a reader is after: a range of ids, and perhaps a log generation's last offsets."""
+
+    after_id: int
+    last_id: int | None = None
+    generation: int | None = None
+    first_offset: int = 0
 
 
 class Table(Protocol):
     """What a job needs of a table, whether it lies in a folder or in a database."""
 
-    def read(self) -> DataFrame:
-        """All rows. A table that was never written is empty."""
+    def read(self, wanted: Wanted | None = None) -> DataFrame:
+        """All rows, or at least the `wanted` ones. A table that was never written is empty."""
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A failed append may leave some of them behind."""
@@ -43,6 +57,9 @@ class Table(Protocol):
     def delete(self, rows: DataFrame) -> None:
         """Remove the stored rows that have the keys of these, completely or not at all."""
 
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Remove the rows that match a row of `old` in all its columns and add `new`, at once."""
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of the schema, in its order and with its types."""
@@ -70,31 +87,26 @@ class ParquetTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
-        self._base = base and ParquetTable(spark, base, schema).live_folder()
-        self._versions = Folder(spark, f"{self.path}/_versions")
-
-    def live_folder(self) -> str:
-        """The folder that holds the current rows; this is what other tools should read."""
-        marker = self._versions.last_name("*.live")
-        return f"{self.path}/_versions/{marker.removesuffix('.live')}" if marker else self.path
+        self.swaps = Swaps(spark, self.path)
+        self._base = base
+        if base:
+            Swaps(spark, base).finish()
 
     def was_replaced(self) -> bool:
-        """Whether a replacement has ever been completed."""
-        return self.live_folder() != self.path
+        """Whether any files have ever been swapped."""
+        return self.swaps.count() > 0
 
-    def read(self) -> DataFrame:
-        """All rows as of now; later writes do not show in the result."""
-        scans = [self._scan(folder) for folder in self._current_folders()]
-        if not scans:
-            return local_frame(self.spark, [], self.schema)
-        return functools.reduce(DataFrame.unionByName, scans)
+    def read(self, wanted: Wanted | None = None) -> DataFrame:
+        """The rows as of now. Later appends do not show in the result, and a swap outdates it."""
+        return self._located(wanted).drop("_file")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self._write(conform(rows, self.schema), self.live_folder())
+        self.swaps.finish()
+        self._write_like_stored(conform(rows, self.schema), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge by key into a new version. This rewrites the table, so it suits small ones."""
+        """Merge by key in one pass. This rewrites the table, so it suits small ones."""
         values = [name for name in self.schema.names if name not in self.key]
         old = self.read().select(*self.schema.names, F.lit(False).alias("is_new"))
         new = conform(rows, self.schema).withColumn("is_new", F.lit(True))
@@ -102,103 +114,194 @@ class ParquetTable:
         self.replace(new.unionByName(old).groupBy(*self._required_key()).agg(*newest))
 
     def replace(self, rows: DataFrame) -> None:
-        """Write the rows as a new version and switch to it."""
+        """Swap all files for new ones with these rows."""
         with self.new_version() as folder:
             self._write(conform(rows, self.schema), folder)
 
     def delete(self, rows: DataFrame) -> None:
-        """Write the other rows as a new version and switch to it."""
-        self.replace(self._without(rows))
+        """Rewrite the files that hold any of these keys without them."""
+        self.exchange(rows.select(*self._required_key()), local_frame(self.spark, [], self.schema))
+
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Rewrite only the files that hold an old row. Only `old`'s columns are searched."""
+        located, names, old = self._located(), old.columns, old.distinct()
+        hits = lookup_join(located.select(*names, "_file"), old, names, how="left_semi")
+        files = [uri for (uri,) in hits.select("_file").distinct().collect()]
+        if not files and new.isEmpty():
+            return
+        others = lookup_join(located.where(F.col("_file").isin(files)), old, names, how="left_anti")
+        own = {uri: Folder(self.spark, self.path).name_of(uri) for uri in files}
+        in_base = [uri for uri, name in own.items() if name is None]
+        with self.swaps.replacing(list(filter(None, own.values())), in_base) as folder:
+            self._write_like_stored(
+                conform(others, self.schema).union(conform(new, self.schema)), folder
+            )
 
     def compact(self) -> None:
-        """Write the current rows as a new version, in fewer files than many appends have made."""
+        """Rewrite the current rows in fewer files than many appends have made."""
         self.replace(self.read().hint("rebalance"))
 
     @contextmanager
     def new_version(self) -> Iterator[str]:
-        """Yield an unused folder to fill. It goes live unless the block raises."""
-        newest = self._versions.last_name("[0-9]*") or "0"
-        version = f"{int(newest.removesuffix('.live')) + 1:010d}"
-        yield f"{self.path}/_versions/{version}"
-        self._versions.create_marker(f"{version}.live")
-
-    def _current_folders(self) -> list[str]:
-        live = self.live_folder()
-        own = [live] if Folder(self.spark, live).exists() else []
-        return [*own, self._base] if self._base and live == self.path else own
+        """Yield an unused folder to fill. Its files replace all others unless the block raises."""
+        self.swaps.finish()
+        names = Folder(self.spark, self.path).names(VISIBLE)
+        with self.swaps.replacing(names, [_WHOLE_BASE]) as folder:
+            yield folder
+
+    def _located(self, wanted: Wanted | None = None) -> DataFrame:
+        """The current rows, each with the URI of its `_file`."""
+        self.swaps.finish()
+        scans = [self._scan(self.path, wanted)] if Folder(self.spark, self.path).exists() else []
+        if self._base and _WHOLE_BASE not in (replaced := self.swaps.notes()):
+            base = self._scan(self._base, wanted)
+            scans.append(base.where(~F.col("_file").isin(replaced)) if replaced else base)
+        if not scans:
+            return local_frame(self.spark, [], self.schema).withColumn("_file", F.lit(""))
+        return functools.reduce(DataFrame.unionByName, scans)
 
     def _required_key(self) -> list[str]:
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to match rows by.")
         return self.key
 
-    def _without(self, rows: DataFrame) -> DataFrame:
-        return not_stored(self.read(), rows.select(*self._required_key()))
+    def _scan(self, folder: str, wanted: Wanted | None) -> DataFrame:
+        return self._scan_files(folder, self.schema)
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def _scan_files(self, folder: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(folder)
+        return rows.selectExpr("*", "_metadata.file_path AS _file")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         appending(rows).parquet(folder)
 
+    def _write_like_stored(self, rows: DataFrame, folder: str) -> None:
+        self._write(rows, folder)
+
 
-class DatedTable(ParquetTable):
-    """Trips with one subfolder per pickup date, so that a date is read without the others.
+class _DividedTable(ParquetTable):
+    """A table with a level of subfolders for each of the derived columns `_LEVELS`.
 
-    Reading adds `trip_date`. A folder that already holds undivided files stays undivided until
-    the table is replaced, because Spark cannot read a mixture of both layouts.
+    A folder that already holds undivided files stays undivided until the table is replaced,
+    because Spark cannot read a mixture of both layouts.
     """
 
-    def read(self) -> DataFrame:
+    _LEVELS: StructType
+
+    def _is_divided(self, folder: str) -> bool:
+        return Folder(self.spark, folder).contains(f"{self._LEVELS.names[0]}=*")
+
+    def _scan_divided(self, folder: str) -> DataFrame:
+        return self._scan_files(folder, table_schema(self.schema, self._LEVELS))
+
+    def _write_like_stored(self, rows: DataFrame, folder: str) -> None:
+        if Folder(self.spark, self.path).contains(VISIBLE) and not self._is_divided(self.path):
+            super()._write(rows, folder)
+        else:
+            self._write(rows, folder)
+
+
+class DatedTable(_DividedTable):
+    """Trips with one subfolder per pickup date, so that a date is read without the others."""
+
+    _LEVELS = table_schema(trip_date=DATE)
+
+    def read(self, wanted: Wanted | None = None) -> DataFrame:
         """All rows, with their `trip_date`."""
         return with_trip_date(super().read())
 
-    def delete(self, rows: DataFrame) -> None:
-        """Write the other rows as a new version in the layout that the table has now."""
-        is_undivided = any(map(self._is_undivided, self._current_folders()))
-        write = super()._write if is_undivided else self._write
-        with self.new_version() as folder:
-            write(conform(self._without(rows), self.schema), folder)
+    def _scan(self, folder: str, wanted: Wanted | None) -> DataFrame:
+        if self._is_divided(folder):
+            return self._scan_divided(folder)
+        return with_trip_date(super()._scan(folder, wanted))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # Neighbouring rows share a slice, so a small append makes one file per date. A busy
+        # date goes to several tasks, and rebalancing splits it further as far as needed.
+        serial = "id" if "id" in self.schema.names else "file_row"
+        row_slice = F.pmod(F.shiftright(serial, _ID_RUN_BITS), F.lit(_SLICES_PER_DATE))
+        sliced = with_trip_date(rows).withColumn("_slice", row_slice)
+        arranged = sliced.hint("rebalance", "trip_date", "_slice").drop("_slice")
+        appending(arranged).partitionBy("trip_date").parquet(folder)
+
 
-    def _is_undivided(self, path: str) -> bool:
-        folder = Folder(self.spark, path)
-        has_data = folder.is_file() or folder.contains("[!_.]*")
-        return has_data and not folder.contains("trip_date=*")
+class RawTable(_DividedTable):
+    """Raw records in subfolders by generation, block of offsets and block of ids.
 
-    def _scan(self, folder: str) -> DataFrame:
-        if not Folder(self.spark, folder).contains("trip_date=*"):
-            return with_trip_date(super()._scan(folder))
-        return self.spark.read.schema(table_schema(self.schema, trip_date=DATE)).parquet(folder)
+    A load wants the newest ids and offsets only, and so opens no file of the older blocks.
+    """
+
+    _LEVELS = table_schema(generation=INT, offset_block=LONG, id_block=LONG)
+
+    def compact(self) -> None:
+        """Rewrite each subfolder in fewer files."""
+        self.replace(self._with_levels(self.read()).hint("rebalance", *self._LEVELS.names))
+
+    def _scan(self, folder: str, wanted: Wanted | None) -> DataFrame:
+        if not self._is_divided(folder):
+            return super()._scan(folder, wanted)
+        rows = self._scan_divided(folder)
+        if wanted:
+            needed = F.col("id_block") >= wanted.after_id >> _ID_BLOCK_BITS
+            if wanted.last_id is not None:
+                needed &= F.col("id_block") <= wanted.last_id >> _ID_BLOCK_BITS
+            if wanted.generation is not None:
+                is_late = F.col("offset_block") >= wanted.first_offset >> _OFFSET_BLOCK_BITS
+                needed |= (F.col("generation") == wanted.generation) & is_late
+            rows = rows.where(needed)
+        return rows.drop(*self._LEVELS.names)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        if self._is_undivided(folder):
-            super()._write(rows, folder)
-        else:
-            # Neighbouring ids share a slice, so a small append makes one file per date. A busy
-            # date goes to several tasks, and rebalancing splits it further as far as needed.
-            id_slice = F.pmod(F.shiftright("id", _ID_RUN_BITS), F.lit(_SLICES_PER_DATE))
-            sliced = with_trip_date(rows).withColumn("_slice", id_slice)
-            arranged = sliced.hint("rebalance", "trip_date", "_slice").drop("_slice")
-            appending(arranged).partitionBy("trip_date").parquet(folder)
+        appending(self._with_levels(rows)).partitionBy(*self._LEVELS.names).parquet(folder)
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            "kafka_generation AS generation",
+            f"kafka_offset >> {_OFFSET_BLOCK_BITS} AS offset_block",
+            f"id >> {_ID_BLOCK_BITS} AS id_block",
+        )
 
 
 class ChangeLogTable(ParquetTable):
     """A large keyed table whose upserts cost as much as the change, not as much as the table.
 
     Every write becomes a numbered subfolder, and reading takes each key from the newest one that
-    has it. `compact` folds the subfolders into one.
+    has it. When they become many, the newer ones are folded into one. A subfolder is left alone
+    until as much again has been written after it, so a row is rewritten only a few times.
     """
 
+    def append(self, rows: DataFrame) -> None:
+        """Store the rows as the newest change."""
+        super().append(rows)
+        names = Folder(self.spark, self.path).names("change=*")
+        if len(names) > _MOST_CHANGES:
+            sizes = [Folder(self.spark, f"{self.path}/{name}").size() for name in names]
+            outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            self._fold(names[next(outgrown, len(names) - 2) :])
+
     def upsert(self, rows: DataFrame) -> None:
         """Store the changed rows only."""
         self.append(rows)
 
-    def _scan(self, folder: str) -> DataFrame:
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Rewrite the table, since a key may stand in any number of changes."""
+        self.replace(not_stored(self.read(), old).union(conform(new, self.schema)))
+
+    def _fold(self, names: list[str]) -> None:
+        with self.swaps.replacing(names) as folder:
+            self._write(self._newest(self.path, int(names[0].removeprefix("change="))), folder)
+
+    def _newest(self, folder: str, first_change: int) -> DataFrame:
         changes = self.spark.read.schema(table_schema(self.schema, change=LONG)).parquet(folder)
         values = [name for name in self.schema.names if name not in self.key]
         newest = [F.max_by(name, "change").alias(name) for name in values]
-        return changes.groupBy(*self._required_key()).agg(*newest).select(*self.schema.names)
+        recent = changes.where(F.col("change") >= first_change)
+        return recent.groupBy(*self._required_key()).agg(*newest).select(*self.schema.names)
+
+    def _scan(self, folder: str, wanted: Wanted | None) -> DataFrame:
+        return self._newest(folder, 0)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        newest = Folder(self.spark, folder).last_name("change=*") or "change=0"
+        newest = Folder(self.spark, self.path).last_name("change=*") or "change=0"
         rows.write.parquet(f"{folder}/change={int(newest.removeprefix('change=')) + 1:010d}")

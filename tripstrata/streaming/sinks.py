@@ -1,14 +1,15 @@
 """Starting streams, and writing their output so that a replayed micro-batch counts once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripstrata.operators.joins import not_stored
 from tripstrata.session import default_conf, runs_in_one_process
+from tripstrata.sources.folders import Folder
 from tripstrata.sources.tables import Table
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -34,6 +35,14 @@ class StreamRun:
     checkpoint_folder: str
     interval: str | None = None
 
+    def within(self, name: str) -> "StreamRun":
+        """The same run with a progress of its own, for a source that has begun anew."""
+        return replace(self, checkpoint_folder=f"{self.checkpoint_folder}/{name}")
+
+    def has_started(self, spark: SparkSession) -> bool:
+        """Whether there is any progress to resume from."""
+        return Folder(spark, self.checkpoint_folder).contains("offsets/[0-9]*")
+
     def into_folder(self, rows: DataFrame, path: str, large_state: bool = False) -> StreamingQuery:
         """Append to a Parquet folder. Spark's file sink lists each committed file exactly once."""
         writer = rows.writeStream.format("parquet").option("path", path)

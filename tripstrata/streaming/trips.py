@@ -36,7 +36,11 @@ FARE_HISTORY = table_schema(
 )
 
 _REFUND_WINDOW = timedelta(hours=1)
-_CHARGE_SALTS = 16
+_JOIN_SLOT = 4 * _REFUND_WINDOW
+_CHARGE_SALTS = 4
+
+# No JSON text without this holds a negative number under any key.
+_NEGATIVE_VALUE = r":\s*-"
 
 
 def stream_distinct_trips(records: DataFrame, output: Table, run: StreamRun) -> StreamingQuery:
@@ -56,31 +60,40 @@ def stream_distinct_trips(records: DataFrame, output: Table, run: StreamRun) ->
     return run.for_each_batch(new_trips, AppendOnce(output, TRIP_IDENTITY), large_state=True)
 
 
-def quick_refunds(records: DataFrame) -> DataFrame:
-    """Every pair of a charge and its refund that were sent at most an hour apart.
-
-    The hour is part of the join key, so resends far apart in time never meet. Charges are salted
-    and the rare refunds copied to every salt, so a charge resent very often is spread out.
-    """
-    payments = (
+def _payments(records: DataFrame, name: str, condition: str) -> DataFrame:
+    origin = [f"log_{part} AS {name}_{part}" for part in ("partition", "offset", "timestamp")]
+    return (
         parse_trip_records(records, TRIP_IDENTITY)
         .dropna(subset=list(RIDE))
-        .where(is_finite("total_amount"))
-        .withColumn("amount", F.abs("total_amount"))
-        .withColumn("slot", time_slot(F.col("log_timestamp"), _REFUND_WINDOW))
+        .where(is_finite("total_amount") & F.expr(condition))
+        .selectExpr(*RIDE, "abs(total_amount) AS amount", *origin)
     )
 
-    def side(name: str, condition: str) -> DataFrame:
-        origin = [f"log_{part} AS {name}_{part}" for part in ("partition", "offset", "timestamp")]
-        return payments.where(condition).selectExpr(*RIDE, "amount", "slot", *origin)
 
-    salt = F.pmod(F.hash("charge_partition", "charge_offset"), F.lit(_CHARGE_SALTS))
-    charges = side("charge", "total_amount > 0").withColumn("salt", salt)
-    refunds = (
-        side("refund", "total_amount < 0")
-        .withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
+def waiting_refunds(records: DataFrame) -> DataFrame:
+    """Each refund under every `slot` and `salt` that its charge can have: five rows on average."""
+    sent = F.col("refund_timestamp")
+    slots = F.array(time_slot(sent - _REFUND_WINDOW, _JOIN_SLOT), time_slot(sent, _JOIN_SLOT))
+    negative = records.where(F.col("log_value").cast("string").rlike(_NEGATIVE_VALUE))
+    return (
+        _payments(negative, "refund", "total_amount < 0")
+        .withColumn("slot", F.explode(F.array_distinct(slots)))
         .withColumn("salt", F.explode(F.lit(list(range(_CHARGE_SALTS)))))
     )
+
+
+def quick_refunds(records: DataFrame) -> DataFrame:
+    """Every pair of a charge and its refund that were sent at most an hour apart.
+
+    A slot of four hours is part of the join key, so resends far apart in time never meet. Charges
+    are salted and the rare refunds copied to every salt, so a charge resent very often is spread
+    out.
+    """
+    salt = F.pmod(F.hash("charge_partition", "charge_offset"), F.lit(_CHARGE_SALTS))
+    charges = _payments(records, "charge", "total_amount > 0").withColumns(
+        {"slot": time_slot(F.col("charge_timestamp"), _JOIN_SLOT), "salt": salt}
+    )
+    refunds = waiting_refunds(records)
     delay = F.col("refund_timestamp") - F.col("charge_timestamp")
     return (
         charges.join(refunds, [*RIDE, "amount", "slot", "salt"])
