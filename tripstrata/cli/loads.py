@@ -2,14 +2,24 @@
 
 from tripstrata.audits.log import was_silently_reset
 from tripstrata.cli.invocation import Invocation
-from tripstrata.cli.options import NAN_AS_NULL, PAGE_SIZE, Commands, folder, log, option, tables
+from tripstrata.cli.options import (
+    NAN_AS_NULL,
+    PAGE_SIZE,
+    RESULT,
+    Commands,
+    folder,
+    log,
+    option,
+    tables,
+)
 from tripstrata.jobs import gold, lake
 from tripstrata.jobs.bronze import load_bronze
-from tripstrata.jobs.chain import run_chain
+from tripstrata.jobs.chain import load_report, run_chain
 from tripstrata.jobs.files import first_rows, ingest_files, read_source_files
 from tripstrata.jobs.gold_totals import DAILY_TOTALS, add_increment
 from tripstrata.jobs.publish import publish_trips
 from tripstrata.jobs.quarantine import QUARANTINE, split_bronze
+from tripstrata.jobs.restatement import restate_from_files, restated_tables
 from tripstrata.jobs.silver import load_silver
 from tripstrata.plans.checkpoints import Positions
 from tripstrata.schemas import LAKE_BRONZE
@@ -53,11 +63,12 @@ def publish(call: Invocation) -> None:
     PAGE_SIZE,
     NAN_AS_NULL,
     option("--retries", type=int, default=1, help="further attempts per stage; default: 1"),
+    RESULT,
 )
 def run(call: Invocation) -> None:
     """Bring bronze, silver and gold up to date, in that order."""
     args = call.args
-    run_chain(
+    loads = run_chain(
         call.log(),
         args.topic,
         call.layers(),
@@ -65,6 +76,7 @@ def run(call: Invocation) -> None:
         retries=args.retries,
         nan_as_null=args.nan_as_null,
     )
+    call.deliver(load_report(call.spark, *loads))
 
 
 @commands.add(
@@ -72,6 +84,7 @@ def run(call: Invocation) -> None:
     log(),
     tables("bronze", "silver", "checkpoints"),
     option("--compare-contents", action="store_true", help="also notice a silently reset topic"),
+    RESULT,
 )
 def bronze(call: Invocation) -> None:
     """Load new log records into bronze, once each.
@@ -86,14 +99,16 @@ def bronze(call: Invocation) -> None:
         generation = Positions(checkpoints.read()).of_topic(topic).generation
         known_reset = was_silently_reset(source, topic, table.read(), generation)
     trips = call.table("silver") if call.args.root or call.args.silver else None
-    load_bronze(source, topic, table, checkpoints, silver=trips, known_reset=known_reset)
+    load = load_bronze(source, topic, table, checkpoints, silver=trips, known_reset=known_reset)
+    call.deliver(load_report(call.spark, load))
 
 
-@commands.add("silver", tables("bronze", "silver", "checkpoints"), PAGE_SIZE, NAN_AS_NULL)
+@commands.add("silver", tables("bronze", "silver", "checkpoints"), PAGE_SIZE, NAN_AS_NULL, RESULT)
 def silver(call: Invocation) -> None:
     """Parse new bronze rows into typed trips."""
     layers = call.tables("bronze", "silver", "checkpoints")
-    load_silver(*layers, call.args.page_size, nan_as_null=call.args.nan_as_null)
+    load = load_silver(*layers, call.args.page_size, nan_as_null=call.args.nan_as_null)
+    call.deliver(load_report(call.spark, load))
 
 
 @commands.add("quarantine", tables("bronze", "silver"), folder("rejected", "the quarantine table"))
@@ -108,13 +123,23 @@ def quarantine(call: Invocation) -> None:
     tables("silver", "gold", "checkpoints"),
     PAGE_SIZE,
     option("--feed", metavar="FOLDER", help="first announce the changed figures in this table"),
+    RESULT,
 )
 def refresh(call: Invocation) -> None:
     """Compute the dates that new silver rows touch again, and upsert them into gold."""
     layers = call.tables("silver", "gold", "checkpoints")
     if call.args.feed:
         gold.announce_changes(*layers, ParquetTable(call.spark, call.args.feed, gold.GOLD_CHANGES))
-    gold.refresh_gold(*layers, call.args.page_size)
+    call.deliver(load_report(call.spark, gold.refresh_gold(*layers, call.args.page_size)))
+
+
+@commands.add(
+    "restate", _SOURCE, folder("silver", "the files' trips"), folder("gold", "their figures")
+)
+def restate(call: Invocation) -> None:
+    """Take trip files straight to gold. A newer fetch of a file replaces the earlier one."""
+    layers = restated_tables(call.spark, call.args.silver, call.args.gold)
+    restate_from_files(read_source_files(call.spark, call.args.source), *layers)
 
 
 @commands.add("gold-from-totals", tables("silver", "gold"), folder("totals", "the running totals"))

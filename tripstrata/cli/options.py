@@ -76,7 +76,7 @@ def log(topic: str = RIDES_TOPIC) -> Option:
 
 
 PAGE_SIZE = option(
-    "--page-size", type=int, help="rows (silver) or ids (gold) per commit; default: automatic"
+    "--page-size", type=int, help="rows (silver) or ids (gold) per commit; default: all at once"
 )
 NAN_AS_NULL = option("--nan-as-null", action="store_true", help="store NaN and infinity as null")
 RESULT = together(

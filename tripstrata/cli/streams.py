@@ -9,6 +9,7 @@ from tripstrata.schemas import BRONZE, FARES_TOPIC, LAKE_BRONZE, TRIP_FILE
 from tripstrata.sources.arrivals import watch_folder
 from tripstrata.sources.layers import LAYERS
 from tripstrata.sources.log import Log
+from tripstrata.sources.swaps import Swaps
 from tripstrata.sources.tables import ParquetTable
 from tripstrata.streaming import loads, monitors, trips
 from tripstrata.streaming.sinks import StreamRun
@@ -35,8 +36,9 @@ def _records(call: Invocation) -> DataFrame:
     return _log(call).stream(call.args.topic)
 
 
-def _arrivals(call: Invocation, schema: StructType) -> DataFrame:
-    return watch_folder(call.spark, call.args.source, schema, **file_limit(call.args.batch_limit))
+def _arrivals(call: Invocation, schema: StructType, **options: str) -> DataFrame:
+    options |= file_limit(call.args.batch_limit)
+    return watch_folder(call.spark, call.args.source, schema, **options)
 
 
 @commands.add("stream-run", log(), tables(*LAYERS), _RUN)
@@ -68,8 +70,14 @@ def silver(call: Invocation) -> None:
 
 @commands.add("stream-gold", folder("source", "where bronze rows land"), tables("gold"), _RUN)
 def gold(call: Invocation) -> None:
-    """Keep the daily figures current from arriving bronze rows."""
-    loads.stream_gold(_arrivals(call, BRONZE), call.table("gold"), _run(call)).awaitTermination()
+    """Keep the daily figures current from arriving bronze rows.
+
+    Upkeep swaps files of bronze for others with the same rows, so after it the count starts again.
+    """
+    swaps = Swaps(call.spark, call.args.source).count()
+    run = _run(call).within(f"after-swap-{swaps}") if swaps else _run(call)
+    raw = _arrivals(call, BRONZE, recursiveFileLookup="true")
+    loads.stream_gold(raw, call.table("gold"), run).awaitTermination()
 
 
 @commands.add(

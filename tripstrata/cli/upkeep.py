@@ -1,16 +1,17 @@
 """Commands for repairs and housekeeping. Run them between loads, never beside one."""
 
-from datetime import date
+from datetime import date, datetime
 
 from tripstrata.cli.invocation import Invocation
 from tripstrata.cli.options import RESULT, Commands, folder, log, offsets, option, tables
 from tripstrata.jobs import gold
 from tripstrata.jobs.files import read_source_files
-from tripstrata.maintenance import bronze, silver
+from tripstrata.maintenance import adoption, bronze, corrections, silver
 from tripstrata.maintenance.compaction import compact_by_date
 from tripstrata.plans.checkpoints import GOLD_JOB, SILVER_JOB, Progress, TopicPosition
 from tripstrata.schemas import RIDES_TOPIC
 from tripstrata.sources.layers import LAYERS, folder_layer
+from tripstrata.sources.swaps import Swaps
 from tripstrata.sources.tables import DatedTable, ParquetTable
 
 commands = Commands()
@@ -49,6 +50,45 @@ def set_offsets(call: Invocation) -> None:
     progress.commit_topic(call.args.topic, position, "MANUAL")
 
 
+@commands.add(
+    "adopt-positions",
+    option("old_table", help="the database table with one row per pipeline_name"),
+    log(),
+    tables("bronze", "checkpoints"),
+    RESULT,
+)
+def adopt_positions(call: Invocation) -> None:
+    """Start the history of commits from an earlier deployment's checkpoint table."""
+    deployment = (call.log(), call.args.topic, *call.tables("bronze", "checkpoints"))
+    adoption.adopt_positions(call.database.read_table(call.args.old_table), *deployment)
+    call.deliver(adoption.resume_points(*deployment))
+
+
+@commands.add("adopt-silver", tables("bronze", "silver"), RESULT)
+def adopt_silver(call: Invocation) -> None:
+    """Recover the bronze id and generation of silver rows that lack them."""
+    call.deliver(adoption.backfill_sources(*call.tables("bronze", "silver")))
+
+
+@commands.add(
+    "roll-back",
+    option("moment", type=datetime.fromisoformat, help="in UTC, as YYYY-MM-DDTHH:MM:SS"),
+    tables(*LAYERS),
+    RESULT,
+)
+def roll_back(call: Invocation) -> None:
+    """Undo the silver loads made after a moment and correct gold, so that they run again."""
+    call.deliver(corrections.roll_back_silver(call.layers(), call.args.moment))
+
+
+@commands.add("restore-payloads", log(), tables(*LAYERS), RESULT)
+def restore_payloads(call: Invocation) -> None:
+    """Replace altered bronze payloads by their log records, in silver and gold too."""
+    layers = call.layers()
+    repaired = corrections.repair_altered_records(call.log(), call.args.topic, layers)
+    call.deliver(corrections.trace_rows(repaired, layers))
+
+
 @commands.add("rebuild-gold", tables("silver", "gold", "checkpoints"))
 def rebuild_gold(call: Invocation) -> None:
     """Replace gold with the figures of all silver rows."""
@@ -128,3 +168,10 @@ def compact(call: Invocation) -> None:
         table.compact()
     else:
         raise SystemExit("Only tables in folders can be compacted.")
+
+
+@commands.add("superseded", option("table", help="the folder of any table"))
+def superseded(call: Invocation) -> None:
+    """List a table's folders of superseded files with their bytes, oldest first. All may go."""
+    for uri, size in Swaps(call.spark, call.args.table).superseded().items():
+        print(size, uri)

@@ -1,8 +1,12 @@
 """The maintenance jobs, rehearsed on scratch copies of a snapshot."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.jobs.gold import refresh_gold
+from tripstrata.jobs.silver import load_silver
 from tripstrata.maintenance.bronze import (
     archive_bronze,
     backfill_log_keys,
@@ -10,6 +14,7 @@ from tripstrata.maintenance.bronze import (
     retention_report,
 )
 from tripstrata.maintenance.compaction import compact_by_date, date_manifest
+from tripstrata.maintenance.corrections import repair_altered_records, roll_back_silver, trace_rows
 from tripstrata.maintenance.silver import (
     UPGRADED_SILVER,
     backfill_from_files,
@@ -33,6 +38,15 @@ def bronze_missing_record_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def bronze_altered_record_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load silver and gold, mend the altered payloads, and trace each through the three layers."""
+    snapshot = Snapshot(spark, sf_dir)
+    layers = snapshot.copy_layers()
+    load_silver(layers.bronze, layers.silver, layers.checkpoints)
+    refresh_gold(layers.silver, layers.gold, layers.checkpoints)
+    return trace_rows(repair_altered_records(snapshot.log(), RIDES_TOPIC, layers), layers)
+
+
 def bronze_key_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover the log keys of keyless bronze rows, and return what became of each row."""
     snapshot = Snapshot(spark, sf_dir)
@@ -59,6 +73,13 @@ def silver_lost_row_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restore_lost_rows(layers.bronze, layers.silver, layers.checkpoints)
 
 
+def silver_gold_rollback(
+    spark: SparkSession, sf_dir: str, moment: datetime = datetime(2024, 4, 9, 2)
+) -> DataFrame:
+    """Undo the silver loads made after a moment, and return what each date lost and now has."""
+    return roll_back_silver(Snapshot(spark, sf_dir).copy_layers(), moment)
+
+
 def silver_file_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the trips of the historical files that silver lacks, and return them."""
     snapshot = Snapshot(spark, sf_dir)
