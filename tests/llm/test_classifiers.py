@@ -44,7 +44,9 @@ def test_balanced_accuracy_on_labels_that_the_query_gets_wrong_way_round(
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     shutil.copy(f"{sample_folder}/documents.parquet", tmp_path)
     rows = {row["doc_id"]: row for row in rows_of(query(spark, str(tmp_path)))}
-    assert all(row["held_out"] == is_held_out(n) and 0 <= row["score"] <= 1 for n, row in rows.items())
+    assert all(
+        row["held_out"] == is_held_out(n) and 0 <= row["score"] <= 1 for n, row in rows.items()
+    )
     tested = [(r[name], rows[r["doc_id"]]["predicted"]) for r in truth if is_held_out(r["doc_id"])]
     recalls = [np.mean([guess == label for label, guess in tested if label == n]) for n in (0, 1)]
     assert np.mean(recalls) >= least
@@ -70,21 +72,34 @@ def test_quality_of_odd_rows_and_without_labels(spark):
 
 # The disguised insults are made up for the test.
 @pytest.mark.parametrize(
-    "text", ["IDIOT!!", "1d10t", "\u0456d\u0456\u043et", "ídíot", "ｓｃｕｍ", "$tup!d", "mo\u200bron", "scum$$$"]
+    "text", [
+        "IDIOT!!",
+        "1d10t",
+        "\u0456d\u0456\u043et",
+        "ídíot",
+        "ｓｃｕｍ",
+        "$tup!d",
+        "mo\u200bron",
+        "scum$$$",
+    ]
 )
 def test_disguises_do_not_hide_a_term(text):
     assert Matcher(Lexicon()).density(f"you {text}") == pytest.approx(1 / 22)
 
 
 def test_terms_match_whole_words_stems_and_phrases_outside_exceptions():
-    lexicon = Lexicon({"rat": 1.0, "vex*": 0.5, "vexing": 0.75, "go away": 2.0, "so": 4.0}, ("lab rat",))
+    lexicon = Lexicon(
+        {"rat": 1.0, "vex*": 0.5, "vexing": 0.75, "go away": 2.0, "so": 4.0}, ("lab rat",)
+    )
     weights = {"grateful 50": 0, "lab rat": 0, "rat rat": 2, "vexed vexing": 1.25, "go, away": 2}
     assert {text: Matcher(lexicon).density(text) * 22 for text in weights} == pytest.approx(weights)
     assert Matcher(Lexicon({}, ())).density("anything") == 0
 
 
 def test_toxicity_falls_with_length_and_is_zero_for_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, ["you idiot", f"idiot {prose(0, 2000)}", *ODD_ROWS]))
+    docs = with_clashing_columns(
+        documents(spark, ["you idiot", f"idiot {prose(0, 2000)}", *ODD_ROWS])
+    )
     rows = rows_of(score_toxicity(docs))
     short, long, *others = (row["score"] for row in rows)
     assert short > 0.7 > long > 0 and set(others) == {0} and keeps_clashing_columns(rows)

@@ -27,7 +27,8 @@ def test_sources_get_their_weights_whatever_the_partitioning(spark, without_broa
     shares = Counter(row["source"] for row in mixed)
     assert shares == pytest.approx({"hot": 2000, None: 4000, "tiny": 2000}, rel=0.08)
     keys = [row["shuffle_key"] for row in mixed]
-    assert keys == sorted(keys) and len({(row["doc_id"], row["copy"]) for row in mixed}) == len(keys)
+    assert keys == sorted(keys)
+    assert len({(row["doc_id"], row["copy"]) for row in mixed}) == len(keys)
     drawn = len({row["doc_id"] for row in mixed if row["source"] == "hot"})
     assert drawn == pytest.approx(3000 * (1 - math.exp(-2 / 3)), rel=0.08)
     again = mix_sources(documents(without_broadcasts, rows).repartition(3), weights, epochs=2)

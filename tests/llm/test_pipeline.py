@@ -27,7 +27,9 @@ def test_stages_build_on_each_other(spark, tmp_path):
     rest = f"{prose('b')} y "
     assert values_of(cut.where("doc_id = 25"), "text", "n_chars") == [(rest, len(rest))]
     assert set(values_of(mixed, *DOCUMENTS.names)) < set(values_of(cut, *DOCUMENTS.names))
-    texts = tokens.where("sample = 1").withColumn("text", decoded(tokens.piece_ids, load_vocabulary(spark)))
+    texts = tokens.where("sample = 1").withColumn(
+        "text", decoded(tokens.piece_ids, load_vocabulary(spark))
+    )
     assert values_of(texts, "doc_id", "text") == values_of(mixed, "doc_id", "text")
 
 

@@ -30,12 +30,14 @@ def measures(text):
     counts = Counter(phrases)
     repeats = {at + n for at, phrase in enumerate(phrases) if counts[phrase] > 1 for n in range(3)}
     failed = len(found) < 50 or 2 * len(repeats) > len(found)
-    symbols = sum(map(data.count, b"#*$%&|<>"))
-    return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    symbols, doubled = sum(map(data.count, b"#*$%&|<>")), len(lines) - len(set(lines))
+    return len(found), len("".join(found)), symbols, doubled, len(repeats), failed
 
 
 def test_measures_of_odd_texts(spark):
-    texts = ["a a a a", "a b c x a b c", "ab c d a bc d", "x\n\n \nx\n \nx \n<#>", "a b", "a\x85b\x1cc"]
+    texts = [
+        "a a a a", "a b c x a b c", "ab c d a bc d", "x\n\n \nx\n \nx \n<#>", "a b", "a\x85b\x1cc"
+    ]
     judged = judge_quality(with_clashing_columns(documents(spark, [*texts, *ODD_ROWS])))
     rows = rows_of(judged)
     assert len(rows) == len(texts) + len(ODD_ROWS) and keeps_clashing_columns(rows)

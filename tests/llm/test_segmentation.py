@@ -55,14 +55,18 @@ def test_enough_samples_list_every_segmentation_once(spark):
 
 def test_draws_are_without_replacement_and_inclusion_scores_unbias_them(spark):
     expected, count = probabilities("ab a"), 8000
-    rows = rows_of(sample_segmentations(documents(spark, ["ab a"] * count), TOY, samples=3, alpha=1))
+    rows = rows_of(
+        sample_segmentations(documents(spark, ["ab a"] * count), TOY, samples=3, alpha=1)
+    )
     drawn = Counter((row["sample"], tuple(row["piece_ids"])) for row in rows)
     estimate = defaultdict(float)
     for row in rows:
-        estimate[tuple(row["piece_ids"])] += math.exp(row["log_prob"] - row["log_inclusion"]) / count
+        weight = math.exp(row["log_prob"] - row["log_inclusion"])
+        estimate[tuple(row["piece_ids"])] += weight / count
     for ids, p in expected.items():
         second = sum(q * p / (1 - q) for other, q in expected.items() if other != ids)
-        assert [drawn[0, ids] / count, drawn[1, ids] / count] == pytest.approx([p, second], abs=0.02)
+        shares = [drawn[sample, ids] / count for sample in (0, 1)]
+        assert shares == pytest.approx([p, second], abs=0.02)
     assert estimate == pytest.approx(expected, abs=0.02)
 
 
@@ -88,6 +92,8 @@ def test_decoding_bears_null_unknown_and_broken_ids(spark):
 
 
 def test_the_sample_gets_distinct_segmentations_that_decode(spark, sample_folder):
-    rows = values_of(queries.sentencepiece_samples(spark, sample_folder), "doc_id", "piece_ids", "round_trip")
+    rows = values_of(
+        queries.sentencepiece_samples(spark, sample_folder), "doc_id", "piece_ids", "round_trip"
+    )
     assert all(round_trip for _, _, round_trip in rows)
     assert len({(doc_id, *ids) for doc_id, ids, _ in rows}) == len(rows)

@@ -23,7 +23,9 @@ def simhash(text):
     words = (text or "").encode().lower().split()
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, bool(words)))]
     hashes = [f"{xxhash.xxh64_intdigest(b' '.join(shingle), 42):064b}" for shingle in shingles]
-    return sum(1 << 63 - at for at, bits in enumerate(zip(*hashes)) if 2 * bits.count("1") > len(bits))
+    return sum(
+        1 << 63 - at for at, bits in enumerate(zip(*hashes)) if 2 * bits.count("1") > len(bits)
+    )
 
 
 def groups(nodes, links):
@@ -51,7 +53,9 @@ def test_no_link_is_lost_when_lists_are_intersected_or_split(without_broadcasts,
     for _ in range(70):
         value = pick.getrandbits(64) | 0xFF
         for _ in range(9):
-            value ^= sum(1 << 8 * at + pick.randrange(8) for at in pick.sample(range(8), pick.randint(3, 5)))
+            value ^= sum(
+                1 << 8 * at + pick.randrange(8) for at in pick.sample(range(8), pick.randint(3, 5))
+            )
             values.add(value)
     prints = {value - (value >> 63 << 64): value for value in values}
     distinct = frame(without_broadcasts, [(signed,) for signed in prints], fingerprint=LONG)
@@ -69,7 +73,9 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_the_sample(spark, sample_folder):
-    prints = {doc["doc_id"]: simhash(doc["text"]) for doc in sample_table(sample_folder, "documents")}
+    prints = {
+        doc["doc_id"]: simhash(doc["text"]) for doc in sample_table(sample_folder, "documents")
+    }
     expected = groups(prints, close_pairs(prints))
     result = queries.simhash_dedup(spark, sample_folder)
     assert values_of(result, *result.columns) == [

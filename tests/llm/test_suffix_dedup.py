@@ -42,7 +42,9 @@ def outcome(row):
     return row["kept"], [(span["start"], span["end"]) for span in row["removed_spans"]]
 
 
-@given(st.lists(st.sampled_from([b"a" * 7, b"ab", b"\x00", b"\xff"]), max_size=60), st.integers(8, 21))
+@given(
+    st.lists(st.sampled_from([b"a" * 7, b"ab", b"\x00", b"\xff"]), max_size=60), st.integers(8, 21)
+)
 def test_equal_groups_are_the_repeated_windows(parts, depth):
     data = b"".join(parts)
     windows = [data[at : at + depth] for at in range(len(data) - depth + 1)]

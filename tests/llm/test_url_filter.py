@@ -19,7 +19,9 @@ CASES = {
     "http://net/": ("net", "/", "net/", "block"),
     "http://example.net": ("example.net", "", None, "allow"),
     "http://example.net:80/": ("example.net:80", "/", None, "allow"),
-    "http://É.example.com/de/a://b\nc": ("É.example.com", "/de/a://b\nc", "example.com/de/", "block"),
+    "http://É.example.com/de/a://b\nc": (
+        "É.example.com", "/de/a://b\nc", "example.com/de/", "block"
+    ),
     "http://win.org/fr/cash": ("win.org", "/fr/cash", "org/fr/", "allow"),
     "http://win.org/es/CASH-7": ("win.org", "/es/CASH-7", None, "block"),
     "http://win.org?/cash": ("win.org", "", None, "allow"),
@@ -44,7 +46,9 @@ def test_hosts_paths_and_verdicts(session):
 def test_mining_finds_exactly_the_shortest_confident_frequent_sets(without_broadcasts):
     pick = random.Random(2)
     baskets = [frozenset(pick.sample("abcdefghij", 4)) for _ in range(400)]
-    bad = [basket >= {"a"} or basket >= {"b", "c"} or basket >= {"d", "e", "f"} for basket in baskets]
+    bad = [
+        basket >= {"a"} or basket >= {"b", "c"} or basket >= {"d", "e", "f"} for basket in baskets
+    ]
     uses, blocks = Counter(), Counter()
     for basket, is_bad in zip(baskets, bad):
         for subset in (frozenset(s) for size in (1, 2, 3) for s in combinations(basket, size)):
@@ -52,7 +56,9 @@ def test_mining_finds_exactly_the_shortest_confident_frequent_sets(without_broad
             blocks[subset] += is_bad
     sure = [s for s in uses if blocks[s] >= 5 and blocks[s] >= 0.9 * uses[s]]
     rows = [(f"x:///{n}/{'/'.join(basket)}", int(bad[n])) for n, basket in enumerate(baskets)]
-    mined = mine_block_rules(labelled(without_broadcasts, [*rows, *rows[:50], (None, 1), ("x://y", None)]))
+    mined = mine_block_rules(
+        labelled(without_broadcasts, [*rows, *rows[:50], (None, 1), ("x://y", None)])
+    )
     found = {frozenset(token[-1] for token in r["tokens"]): r["support"] for r in rows_of(mined)}
     assert found == {s: blocks[s] for s in sure if not any(other < s for other in sure)}
 

@@ -26,9 +26,13 @@ def checked_recall(found, matrix):
     products = matrix @ matrix.T
     np.fill_diagonal(products, -np.inf)
     rows = values_of(found, *COLUMNS)
-    assert [row[:2] for row in rows] == [(q, r) for q in range(0, len(matrix), 20) for r in range(1, 21)]
+    assert [row[:2] for row in rows] == [
+        (q, r) for q in range(0, len(matrix), 20) for r in range(1, 21)
+    ]
     assert [score for *_, score in rows] == pytest.approx([products[q, v] for q, _, v, _ in rows])
-    return np.mean([v in np.argsort(-products[q].round(9), kind="stable")[:20] for q, _, v, _ in rows])
+    return np.mean(
+        [v in np.argsort(-products[q].round(9), kind="stable")[:20] for q, _, v, _ in rows]
+    )
 
 
 def test_recall_on_the_sample(spark, sample_folder):
@@ -37,9 +41,10 @@ def test_recall_on_the_sample(spark, sample_folder):
     assert checked_recall(queries.vector_search(spark, sample_folder), matrix) >= 0.9
 
 
-def test_recall_with_clusters_uneven_lengths_and_a_vector_that_is_a_third_of_all(without_broadcasts):
+def test_recall_with_clusters_uneven_lengths_and_one_very_common_vector(without_broadcasts):
     random = np.random.default_rng(5)
-    matrix = random.normal(size=(12, 40))[random.integers(12, size=1500)] + random.normal(size=(1500, 40))
+    matrix = random.normal(size=(12, 40))[random.integers(12, size=1500)]
+    matrix += random.normal(size=(1500, 40))
     matrix *= random.lognormal(sigma=0.3, size=(1500, 1))
     matrix[::3] = matrix[0]
     rows = vectors(without_broadcasts, enumerate(matrix.tolist()))
@@ -52,7 +57,9 @@ def test_recall_with_clusters_uneven_lengths_and_a_vector_that_is_a_third_of_all
 def test_ties_unusable_vectors_and_empty_tables(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0]), (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = with_clashing_columns(vectors(spark, [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])]))
+    rows = with_clashing_columns(
+        vectors(spark, [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])])
+    )
     found = nearest_neighbours(rows, rows.where("vec_id NOT IN (3, 4, 5)"), lists=3)
     assert values_of(found, *COLUMNS) == [(1, 1, 3, 2.0), (1, 2, 5, 2.0), (1, 3, 4, -1.0)]
     assert nearest_neighbours(rows.limit(0), rows).columns == list(COLUMNS)

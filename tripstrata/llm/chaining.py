@@ -36,7 +36,7 @@ class _PrefixMaxima:
 
 
 def chains(seeds: Iterable[Match]) -> Iterator[list[Match]]:
-    """Divide (target, source, length) matches into chains that advance in both texts, best first."""
+    """Divide matches into chains that advance in both texts, best first."""
     matches = _merge_diagonals(sorted(seeds))
     scores, previous = chain_scores(matches)
     free = [True] * len(matches)
@@ -76,7 +76,7 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
 
 
 def align(chain: Sequence[Match], target: list, source: list, flank: int) -> list[Match]:
-    """The runs of equal words along a chain, in its gaps and up to `flank` words beyond its ends."""
+    """The runs of equal words along a chain, in its gaps and up to `flank` words beyond it."""
     runs: list[Match] = []
     x, y = max(chain[0][0] - flank, 0), max(chain[0][1] - flank, 0)
     for at, (start, origin, length) in enumerate(chain):
@@ -91,11 +91,14 @@ def align(chain: Sequence[Match], target: list, source: list, flank: int) -> lis
     return runs
 
 
-def passages(runs: list[Match], min_words: int, min_identity: float) -> Iterator[tuple[int, int, float]]:
+def passages(
+    runs: list[Match], min_words: int, min_identity: float
+) -> Iterator[tuple[int, int, float]]:
     """The (first word, end, identity) of the target's stretches that are long and alike enough.
 
     Identity is the share of equal words among equal and edited ones. A stretch is the part of the
-    alignment where equal words lead edits by most; if it is too unlike, it breaks at its widest gap.
+    alignment where equal words lead edits by most; if it is too unlike, it breaks at its widest
+    gap.
     """
     pending = [runs]
     while pending:

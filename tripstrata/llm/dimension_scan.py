@@ -1,10 +1,10 @@
 """The numerical side of vector search: an index of lists, and an adaptive scan of one list.
 
 Vectors are scaled to length one and turned by a random rotation. The first m of D coordinates then
-carry a Beta(m/2, (D-m)/2) share of any squared distance. A scan reads the coordinates in blocks, and
-after each block it tests the hypothesis that a candidate is still near enough to matter. Most fail
-long before the last block (Gao and Long 2023, "High-Dimensional Approximate Nearest Neighbor Search
-with Reliable and Efficient Distance Comparison Operations").
+carry a Beta(m/2, (D-m)/2) share of any squared distance. A scan reads the coordinates in blocks,
+and after each block it tests the hypothesis that a candidate is still near enough to matter. Most
+fail long before the last block (Gao and Long 2023, "High-Dimensional Approximate Nearest Neighbor
+Search with Reliable and Efficient Distance Comparison Operations").
 """
 
 from typing import NamedTuple
@@ -54,7 +54,9 @@ def nearest_lists(directions: np.ndarray, centroids: np.ndarray, count: int) ->
     found = []
     for block in np.array_split(directions, len(directions) // 1024 + 1):
         away = -block @ centroids.T
-        found.append(away.argmin(axis=1)[:, None] if count == 1 else away.argsort(axis=1)[:, :count])
+        found.append(
+            away.argmin(axis=1)[:, None] if count == 1 else away.argsort(axis=1)[:, :count]
+        )
     return np.concatenate(found)
 
 
@@ -71,8 +73,11 @@ def distance_shares(dimensions: int, significance: float) -> np.ndarray:
 class ListScan:
     """The vectors of one list, rotated and stored in blocks of columns."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, shares: np.ndarray):
-        self._ids, self._columns, self._rotation, self._shares = ids, vectors.T.copy(), rotation, shares
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, shares: np.ndarray
+    ):
+        self._ids, self._columns = ids, vectors.T.copy()
+        self._rotation, self._shares = rotation, shares
         directions, self._lengths = polar(vectors, rotation)
         self._blocks = _column_blocks(directions)
 
@@ -85,7 +90,9 @@ class ListScan:
         fit = np.flatnonzero((scores >= floors[rows]) & (ids[rows] != self._ids[members]))
         order = fit[np.lexsort((self._ids[members[fit]], -scores[fit], rows[fit]))]
         best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-        return {"query_id": ids[rows[best]], "vec_id": self._ids[members[best]], "score": scores[best]}
+        return {
+            "query_id": ids[rows[best]], "vec_id": self._ids[members[best]], "score": scores[best]
+        }
 
     def _survivors(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and a member that no partial distance rules out."""
@@ -93,13 +100,15 @@ class ListScan:
         blocks = _column_blocks(directions)
         # The product reaches the floor exactly if the directions' squared distance is within this.
         radii = 2 - 2 * (floors / lengths)[:, None] / self._lengths + _SLACK
-        partial = _squares(blocks[0])[:, None] + _squares(self._blocks[0]) - 2 * blocks[0] @ self._blocks[0].T
+        partial = _squares(blocks[0])[:, None] + _squares(self._blocks[0])
+        partial -= 2 * blocks[0] @ self._blocks[0].T
         rows, members = np.nonzero(partial <= radii * self._shares[0])
         partial, radii = partial[rows, members], radii[rows, members]
         for ours, theirs, share in zip(blocks[1:], self._blocks[1:], self._shares[1:]):
             partial += _squares(ours.take(rows, axis=0) - theirs.take(members, axis=0))
             alive = np.flatnonzero(partial <= radii * share)
-            rows, members, partial, radii = rows[alive], members[alive], partial[alive], radii[alive]
+            rows, members = rows[alive], members[alive]
+            partial, radii = partial[alive], radii[alive]
         return rows, members
 
 

@@ -36,7 +36,9 @@ def _plain(character: str) -> str:
 
 
 _PLAIN = _Table(_plain)
-_UNACCENTED = _Table(lambda character: "".join(map(_plain, unicodedata.normalize("NFD", character))))
+_UNACCENTED = _Table(
+    lambda character: "".join(map(_plain, unicodedata.normalize("NFD", character)))
+)
 
 
 def folded_words(text: str) -> list[str]:

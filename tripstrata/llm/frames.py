@@ -31,7 +31,8 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """The fields of `row` in their order, with the named and computed columns put in or added."""
-    given = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    fields = rows.schema["row"].dataType.names
+    given = {name.lower(): F.col("row")[name].alias(name) for name in fields}
     added = {name: F.col(name) for name in names} | {n: c.alias(n) for n, c in computed.items()}
     return rows.select(*(given | added).values())
 
@@ -83,7 +84,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     `labels` has `doc_id` and a `label` of 0 or 1. Null ids and labels are ignored, and several
     labels of one id are averaged. Documents are chosen by a hash of their id, one text for each.
     """
-    known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.avg("label").alias("label"))
+    complete = labels.dropna(subset=["doc_id", "label"])
+    known = complete.groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -14,7 +14,7 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """By piece id, the bytes that it spells and its log-probability; and the ids of the 256 bytes."""
+    """Each piece's bytes and log-probability by its id, and the ids of the 256 single bytes."""
 
     spellings: list[bytes]
     log_probs: np.ndarray
@@ -51,7 +51,9 @@ class PieceFinder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         fallbacks = set(vocabulary.byte_ids.tolist())
-        pieces = {s: id_ for id_, s in enumerate(vocabulary.spellings) if s and id_ not in fallbacks}
+        pieces = {
+            s: id_ for id_, s in enumerate(vocabulary.spellings) if s and id_ not in fallbacks
+        }
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         self._piece_at = np.array([pieces.get(prefix, -1) for prefix in prefixes], np.int32)
@@ -61,7 +63,7 @@ class PieceFinder:
         self._joinable[[256 * p[-2] + p[-1] for p in prefixes if len(p) > 1]] = True
 
     def segment_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The ends of the texts, and all places between two bytes that no piece has side by side."""
+        """The ends of the texts, and all places between bytes that no piece has side by side."""
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = ~self._joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts[offsets] = True
@@ -75,7 +77,8 @@ class PieceFinder:
         counts, found = np.zeros(len(positions), np.int64), []
         walkers, states = np.arange(len(positions)), np.zeros(len(positions), np.int64)
         while len(walkers):
-            states = self._next[states << 8 | data[positions[walkers] + len(found)]].astype(np.int64)
+            following = data[positions[walkers] + len(found)]
+            states = self._next[states << 8 | following].astype(np.int64)
             pieces = self._piece_at[states]
             hits = np.flatnonzero(pieces >= 0)
             owners = walkers[hits]
@@ -106,7 +109,8 @@ class Lattice:
         data, offsets = arrays.flat_bytes(texts)
         # As in SentencePiece, the first word gets a space in front like every other.
         filled = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][filled], 32), offsets + arrays.offsets_of(filled)
+        data = np.insert(data, offsets[:-1][filled], ord(" "))
+        offsets = offsets + arrays.offsets_of(filled)
         bounds = finder.segment_bounds(data, offsets)
         segments = pc.dictionary_encode(arrays.binary_array(data, bounds))
         self.first_segment = np.searchsorted(bounds, offsets)

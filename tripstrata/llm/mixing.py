@@ -23,10 +23,10 @@ def repetition_rates(
 ) -> DataFrame:
     """For each `source` its `size` in characters, target `share` and mean repetition `rate`.
 
-    The mix is expected to be `epochs` times as large as the corpus and to be shared out by `weights`.
-    Sources that they do not name get nothing; None names the null source. Without weights a source
-    weighs its size to the power `exponent`, which lifts small sources. Sources without any text get
-    no share, and the others make up for them.
+    The mix is expected to be `epochs` times as large as the corpus and to be shared out by
+    `weights`. Sources that they do not name get nothing; None names the null source. Without
+    weights a source weighs its size to the power `exponent`, which lifts small sources. Sources
+    without any text get no share, and the others make up for them.
     """
     if not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
         raise ValueError("Weights and epochs must be finite and not negative.")
@@ -87,7 +87,9 @@ def poisson_quantiles(uniform: np.ndarray, rates: np.ndarray) -> np.ndarray:
         log_masses = np.append(0, np.cumsum(np.log(rate / np.arange(lowest + 1, highest + 1))))
         cumulative = np.cumsum(np.exp(log_masses - log_masses.max()))
         chosen = rates == rate
-        counts[chosen] = lowest + np.searchsorted(cumulative / cumulative[-1], uniform[chosen], "right")
+        counts[chosen] = lowest + np.searchsorted(
+            cumulative / cumulative[-1], uniform[chosen], "right"
+        )
     return counts
 
 

@@ -16,7 +16,9 @@ from tripstrata.llm import arrays
 from tripstrata.llm.frames import labelled_texts, use_small_batches, utf8
 
 # A word's shape is the class of its first and of its last byte. Other bytes are letters.
-_BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,:;?'\"()-", b"!#$%&*+/<=>@[\\]^_`{|}~")
+_BYTE_CLASSES = (
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,:;?'\"()-", b"!#$%&*+/<=>@[\\]^_`{|}~"
+)
 _SHAPES = len(_BYTE_CLASSES) + 1
 _CLASS_OF = np.array(
     [sum(n for n, members in enumerate(_BYTE_CLASSES, 1) if byte in members) for byte in range(256)]
@@ -117,7 +119,9 @@ def _echoes(words: np.ndarray, text: np.ndarray) -> np.ndarray:
     """The text's number for every phrase that the same text has used before."""
     phrases = arrays.window_hashes(words, _ECHO_WORDS)
     owner = text[: len(phrases)]
-    tagged = np.sort((owner << 44 | (phrases >> 20).view(np.int64))[owner == text[_ECHO_WORDS - 1 :]])
+    tagged = np.sort(
+        (owner << 44 | (phrases >> 20).view(np.int64))[owner == text[_ECHO_WORDS - 1 :]]
+    )
     return tagged[~arrays.run_heads(tagged)] >> 44
 
 

@@ -31,7 +31,8 @@ class Limits:
     """When a document is rejected.
 
     A histogram of n items strays from its reference by chance alone. So the square of each greatest
-    distance is raised by `chance` * bins / n, and a histogram of too few items is not judged at all.
+    distance is raised by `chance` * bins / n, and a histogram of too few items is not judged at
+    all.
     """
 
     min_words: int = 50
@@ -53,10 +54,14 @@ def language_references(docs: DataFrame, common_words: int = 20) -> DataFrame:
     classes = range(len(_CHARACTER_CLASSES) + 1)
     shares = [F.round(F.col("char_counts")[at] / F.col("size"), 3) for at in classes]
     # Rounded shares have at most 1,001 values, which bounds the state of an exact median.
-    characters = counted.groupBy("language").agg(F.array(*map(F.median, shares)).alias("char_shares"))
+    characters = counted.groupBy("language").agg(
+        F.array(*map(F.median, shares)).alias("char_shares")
+    )
 
     words = counted.select("language", F.explode_outer("words").alias("word"))
-    uses = staged(words.groupBy("language", "word").agg(F.count("word").alias("uses")).where("uses > 0"))
+    uses = staged(
+        words.groupBy("language", "word").agg(F.count("word").alias("uses")).where("uses > 0")
+    )
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("uses"), "word"))
     leading = (
         uses.withColumn("rank", rank)
@@ -65,7 +70,8 @@ def language_references(docs: DataFrame, common_words: int = 20) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("top"))
     )
     totals = uses.groupBy("language").agg(F.sum("uses").alias("total"))
-    return characters.join(leading, "language").join(totals, "language").select(
+    joined = characters.join(leading, "language").join(totals, "language")
+    return joined.select(
         "language",
         "char_shares",
         F.col("top.word").alias("common_words"),
@@ -87,7 +93,9 @@ def judge_quality(
     # Spark broadcasts the stored references if they are small, and splits hot languages if not.
     references = staged(language_references(docs) if references is None else references)
     texts = packed(docs, language=_language()).join(references, "language", "left")
-    measured = _measure(_split_and_count(texts.withColumn("text", F.coalesce("row.text", F.lit("")))))
+    measured = _measure(
+        _split_and_count(texts.withColumn("text", F.coalesce("row.text", F.lit(""))))
+    )
     spaced = F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" "))
     counted = measured.withColumn("spaced", spaced)
     counted = counted.withColumn("word_counts", F.transform("common_words", _uses_in_spaced))
@@ -107,7 +115,9 @@ def judge_quality(
         allowance = F.try_divide(limits.chance * F.size(f"{kind}_shares"), items)
         return (F.col(f"{kind}_distance") ** 2 > limit**2 + allowance).eqNullSafe(True)
 
-    diverges = too_far("char", limits.max_char_distance, size) | too_far("word", limits.max_word_distance, n_words)
+    diverges = too_far("char", limits.max_char_distance, size) | too_far(
+        "word", limits.max_word_distance, n_words
+    )
     judged = judged.withColumn("kept", ~F.col("base_failed") & ~diverges)
     return unpacked(judged, *_MEASURES, "base_failed", "kept", "char_distance", "word_distance")
 
@@ -122,7 +132,7 @@ def keep_good_documents(
 
 
 def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Column:
-    """The distance between `counts` out of `total` and `shares` of 1, each with a bin for the rest."""
+    """The distance between `counts` out of `total` and `shares` of 1, with a bin for the rest."""
 
     def with_rest(parts: Column) -> Column:
         rest = F.aggregate(parts, F.lit(1.0), lambda left, part: left - part)
@@ -161,7 +171,9 @@ def _split_and_count(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumns({"words": words, "size": F.length("text")})
         .withColumn("joined", F.concat_ws("", "words"))
-        .withColumns({"solid": F.length("joined"), "marked": F.regexp_replace("joined", "[a-z]+", "")})
+        .withColumns(
+            {"solid": F.length("joined"), "marked": F.regexp_replace("joined", "[a-z]+", "")}
+        )
         .withColumn("char_counts", F.array(*counts, F.col("size") - F.col("solid")))
     )
 
@@ -172,14 +184,18 @@ def _measure(texts: DataFrame) -> DataFrame:
     def phrase_hash(word: Column, at: Column) -> Column:
         return F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
 
-    hashes = F.slice(F.transform("words", phrase_hash), 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    hashes = F.slice(
+        F.transform("words", phrase_hash), 1, F.greatest(F.size("words") - 2, F.lit(0))
+    )
     hashed = F.arrays_zip(F.col("hash"), F.sequence(F.lit(0), F.size("hash") - 1).alias("at"))
 
     def is_repeated(phrase: Column, rank: Column) -> Column:
         before, after = (F.get("sorted", rank + step)["hash"] for step in (-1, 1))
         return (phrase["hash"] == before) | (phrase["hash"] == after)
 
-    covered = F.transform(F.filter("sorted", is_repeated), lambda p: F.sequence(p["at"], p["at"] + 2))
+    covered = F.transform(
+        F.filter("sorted", is_repeated), lambda p: F.sequence(p["at"], p["at"] + 2)
+    )
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     measures = (
         F.size("words"),

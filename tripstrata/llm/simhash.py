@@ -93,10 +93,13 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, list_size: int) ->
         F.count("*").alias("size"),
     )
     link = partial(_link_tiles, max_distance=max_distance)
-    return tiles.where("size > 1").select("left", "right").mapInArrow(link, "source long, target long")
+    sides = tiles.where("size > 1").select("left", "right")
+    return sides.mapInArrow(link, "source long, target long")
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, list_size: int) -> DataFrame:
+def _with_leaders(
+    docs: DataFrame, shingle_words: int, max_distance: int, list_size: int
+) -> DataFrame:
     """Each row's key, `doc_id` and `fingerprint`, and the least key of its group as `leader`."""
     use_small_batches(docs.sparkSession)
     value = fingerprint(F.col("row.text"), shingle_words).alias("fingerprint")
@@ -140,7 +143,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _link_tiles(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """For each batch of tiles, an edge from every linked fingerprint to the least that it reaches."""
+    """Per batch of tiles, an edge from every linked fingerprint to the least that it reaches."""
     for batch in batches:
         nodes = np.unique(np.concatenate([side.flatten().to_numpy() for side in batch.columns]))
         parents = np.arange(len(nodes))

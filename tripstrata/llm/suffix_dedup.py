@@ -135,7 +135,9 @@ def _tile_runs(digits: np.ndarray, offsets: np.ndarray, first: int, depth: int)
     docs = np.searchsorted(offsets, ends) - 1
     starts = np.maximum(starts + first, offsets[docs])
     windows = np.minimum(ends, offsets[docs + 1] - depth + 1) - starts
-    anchors, docs, starts, windows = (part[windows > 0] for part in (anchors, docs, starts, windows))
+    anchors, docs, starts, windows = (
+        part[windows > 0] for part in (anchors, docs, starts, windows)
+    )
     merged = np.flatnonzero(arrays.run_heads(anchors, docs))
     return (
         anchors[merged],

@@ -67,7 +67,8 @@ class Matcher:
         """The matched weight per word. Of terms that start at one word, the heaviest counts."""
         words = folded_words(text)
         spelled = f" {' '.join(words)} "
-        return max(map(self._weight, {spelled, unaccented(spelled)})) / (len(words) + _PADDING_WORDS)
+        weight = max(map(self._weight, {spelled, unaccented(spelled)}))
+        return weight / (len(words) + _PADDING_WORDS)
 
     def _weight(self, spelled: str) -> float:
         weights, excused = {}, set()
@@ -108,7 +109,9 @@ def fit_lexicon(
     def fold(texts: pa.Array) -> pa.Array:
         return pa.array([" ".join(folded_words(text)) for text in texts.to_pylist()], pa.string())
 
-    folded = labelled_texts(docs, labels, max_examples).withColumn("text", fold(F.make_valid_utf8("text")))
+    folded = labelled_texts(docs, labels, max_examples).withColumn(
+        "text", fold(F.make_valid_utf8("text"))
+    )
     examples = staged(folded.groupBy("text").agg((F.avg("label") >= 0.5).alias("toxic")))
     sizes = dict(examples.groupBy("toxic").agg(F.sum(F.size(F.split("text", " ")))).collect())
     if len(sizes) < 2:
@@ -123,23 +126,34 @@ def _density(text: Column, lexicon: Lexicon) -> Column:
     def density(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(lexicon)
         for texts in batches:
-            yield pa.array([matcher.density(text or "") for text in texts.to_pylist()], pa.float64())
+            yield pa.array(
+                [matcher.density(text or "") for text in texts.to_pylist()], pa.float64()
+            )
 
     return density(F.make_valid_utf8(text))
 
 
-def _telling_terms(examples: DataFrame, toxic_words: int, clean_words: int, min_lift: float) -> DataFrame:
+def _telling_terms(
+    examples: DataFrame, toxic_words: int, clean_words: int, min_lift: float
+) -> DataFrame:
     """Each `term` that toxic texts use `min_lift` times as often, with its `weight`, surest first.
 
     Toxic uses count once for each word that they follow, so near copies of a text do not vouch for
-    all of its words. A term must occur in two toxic texts, and a stem must begin two of their words.
-    The weight is the term's precision, shrunk while there is little evidence.
+    all of its words. A term must occur in two toxic texts, and a stem must begin two of their
+    words. The weight is the term's precision, shrunk while there is little evidence.
     """
-    texts = examples.select("toxic", F.xxhash64("text").alias("owner"), F.split("text", " ").alias("words"))
+    texts = examples.select(
+        "toxic", F.xxhash64("text").alias("owner"), F.split("text", " ").alias("words")
+    )
     previous = F.array_prepend("words", "").alias("previous")
-    uses = texts.select("toxic", "owner", F.inline(F.arrays_zip(F.col("words").alias("word"), previous)))
+    uses = texts.select(
+        "toxic", "owner", F.inline(F.arrays_zip(F.col("words").alias("word"), previous))
+    )
     word, toxic = F.col("word"), F.col("toxic")
-    stems = [F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in _STEM_LETTERS]
+    stems = [
+        F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*")))
+        for n in _STEM_LETTERS
+    ]
     owner = F.when(toxic, F.col("owner"))
     contexts = uses.groupBy("word", F.when(toxic, F.col("previous")).alias("context")).agg(
         F.count_if(~toxic).alias("clean"), F.min(owner).alias("one"), F.max(owner).alias("other")
@@ -165,7 +179,9 @@ def _telling_terms(examples: DataFrame, toxic_words: int, clean_words: int, min_
     lifted = bad / toxic_words >= min_lift * clean / clean_words
     # There are fewer candidates than toxic words, so chance alone hardly ever reaches this.
     telling = counts.where(lifted & (evidence > math.log(toxic_words)))
-    return telling.orderBy(evidence.desc(), "term").select("term", (bad / (bad + clean + 2)).alias("weight"))
+    return telling.orderBy(evidence.desc(), "term").select(
+        "term", (bad / (bad + clean + 2)).alias("weight")
+    )
 
 
 def _best_density(examples: DataFrame, lexicon: Lexicon) -> float:

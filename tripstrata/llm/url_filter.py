@@ -1,8 +1,8 @@
 """URL filtering by curated rules and by association rules mined from labelled URLs.
 
-Curated rules name a host and a path, and have the last word. For all other URLs, FP-growth finds the
-combinations of tokens that are frequent among blocked URLs, and those that are nearly always blocked
-become rules. Everything runs in Spark's built-in functions and its own FP-growth.
+Curated rules name a host and a path, and have the last word. For all other URLs, FP-growth finds
+the combinations of tokens that are frequent among blocked URLs, and those that are nearly always
+blocked become rules. Everything runs in Spark's built-in functions and its own FP-growth.
 """
 
 import math
@@ -32,7 +32,7 @@ def url_path(url: Column) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct runs of letters in a URL, in lower case and marked by place, like `host:shop`."""
+    """A URL's distinct runs of letters, in lower case and marked by place, like `host:shop`."""
 
     def tokens(place: str, group: int) -> Column:
         runs = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(r"\p{L}+"), 0)
@@ -51,10 +51,10 @@ def mine_block_rules(
 ) -> DataFrame:
     """Rules (`tokens`, `support`, `confidence`) from rows with a `url` and a boolean `blocked`.
 
-    A rule has at most `max_tokens` tokens, rarest first. They occur together in `min_support` of the
-    blocked URLs and in `min_urls` at least, and `min_confidence` of the labelled URLs with them are
-    blocked. A rule that contains a shorter one is dropped. Each URL counts once, as blocked if most
-    of its labels say so; null URLs and labels are ignored.
+    A rule has at most `max_tokens` tokens, rarest first. They occur together in `min_support` of
+    the blocked URLs and in `min_urls` at least, and `min_confidence` of the labelled URLs with them
+    are blocked. A rule that contains a shorter one is dropped. Each URL counts once, as blocked if
+    most of its labels say so; null URLs and labels are ignored.
 
     FP-growth lists every subset of a frequent set, so a URL proposes combinations only of its
     `mined_tokens` most suspicious frequent tokens. They are then counted on all tokens of all URLs.
@@ -86,9 +86,9 @@ def judge_urls(pages: DataFrame, curated: Mapping[str, str], mined: DataFrame) -
     """Add the `host`, `path` and `verdict` of each `url`, and the `rule` or `mined_rule` behind it.
 
     `curated` maps rules such as `example.org/docs/` to a verdict. A rule fits its host and all
-    subdomains if the path starts with its own, and the longest wins. A URL that none fits is blocked
-    if it has all tokens of a `mined` rule; the most confident is named. Anything else is allowed,
-    null and malformed URLs too. Equal URLs are looked up once.
+    subdomains if the path starts with its own, and the longest wins. A URL that none fits is
+    blocked if it has all tokens of a `mined` rule; the most confident is named. Anything else is
+    allowed, null and malformed URLs too. Equal URLs are looked up once.
     """
     url = F.col("url")
     parts = packed(pages, url=F.coalesce(url, F.lit("")), host=url_host(url), path=url_path(url))
@@ -128,7 +128,8 @@ def _postings(urls: DataFrame) -> DataFrame:
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair URLs with the stored rules whose `tokens` are all among their `found` ones.
 
-    The inverted index lists a rule under its rarest token only, so a URL meets few rules, each once.
+    The inverted index lists a rule under its rarest token only, so a URL meets few rules, each
+    once.
     """
     index = rules.withColumn("token", F.col("tokens")[0])
     complete = F.size(F.array_except("tokens", "found")) == 0
@@ -139,7 +140,9 @@ def _frequent_sets(
     blocked: DataFrame, frequent: DataFrame, least: int, max_tokens: int, mined_tokens: int
 ) -> DataFrame:
     """The sets of `tokens` that `least` blocked URLs share, rarest token first."""
-    by_suspicion = F.sort_array(F.collect_list(F.struct(-F.col("support") / F.col("uses"), "token")))
+    by_suspicion = F.sort_array(
+        F.collect_list(F.struct(-F.col("support") / F.col("uses"), "token"))
+    )
     baskets = staged(
         _postings(blocked)
         .join(frequent, "token")
@@ -150,7 +153,9 @@ def _frequent_sets(
     count = baskets.count()
     if count < least:
         return baskets.toDF("tokens").limit(0)
-    growth = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=shuffle_tasks(blocked.sparkSession))
+    growth = FPGrowth(
+        minSupport=(least - 0.5) / count, numPartitions=shuffle_tasks(blocked.sparkSession)
+    )
     itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens)
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "token")))
     return staged(

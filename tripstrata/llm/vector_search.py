@@ -62,7 +62,9 @@ def nearest_neighbours(
         (index.rotation, index.centroids, distance_shares(dimensions, significance))
     )
     members = staged(_with_lists(vectors, shared, 1).withColumn("list", F.col("lists")[0]))
-    probing, first = staged(_with_lists(queries, shared, index.probes)), -(-index.probes // _FIRST_SHARE)
+    probing, first = staged(_with_lists(queries, shared, index.probes)), -(
+        -index.probes // _FIRST_SHARE
+    )
     member_blocks = _blocks_per_list(members, lists, block_rows)
 
     def scan(askers: DataFrame, start: int, length: int) -> DataFrame:
@@ -79,18 +81,20 @@ def nearest_neighbours(
 
 
 def recall_of(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20) -> float:
-    """The share of the queries' true `k` nearest vectors that `found` holds; 1 if they have none."""
+    """The share of the queries' true `k` nearest vectors that `found` holds; 1 without any."""
     truth = nearest_neighbours(vectors, queries, k, significance=0, lists=1)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-    share = F.avg(F.coalesce("hit", F.lit(0)))
-    return truth.join(hits, ["query_id", "vec_id"], "left").agg(F.coalesce(share, F.lit(1.0))).first()[0]
+    share = F.coalesce(F.avg(F.coalesce("hit", F.lit(0))), F.lit(1.0))
+    return truth.join(hits, ["query_id", "vec_id"], "left").agg(share).first()[0]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.isnotnull(x) & (F.abs(x) < math.inf))
     usable = rows.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda x: x != 0))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min(vector).alias("vector"))
+    return usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(
+        F.min(vector).alias("vector")
+    )
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -130,16 +134,24 @@ def _in_cells(rows: DataFrame, own: str, own_blocks: Column, other: str, other_b
 
 def _scan_cell(members: pa.Table, queries: pa.Table, shared: Broadcast, k: int) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    return pa.Table.from_batches(_scan_batches(members, queries, shared, k) if len(members) else [], schema)
+    return pa.Table.from_batches(
+        _scan_batches(members, queries, shared, k) if len(members) else [], schema
+    )
 
 
-def _scan_batches(members: pa.Table, queries: pa.Table, shared: Broadcast, k: int) -> Iterable[pa.RecordBatch]:
+def _scan_batches(
+    members: pa.Table, queries: pa.Table, shared: Broadcast, k: int
+) -> Iterable[pa.RecordBatch]:
     rotation, _, shares = shared.value
-    scan = ListScan(members["id"].to_numpy(), _matrix(members["vector"], len(rotation)), rotation, shares)
+    scan = ListScan(
+        members["id"].to_numpy(), _matrix(members["vector"], len(rotation)), rotation, shares
+    )
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         block = queries.slice(first, _QUERIES_AT_ONCE)
         matrix = _matrix(block["vector"], len(rotation))
-        yield pa.record_batch(scan.nearest(block["id"].to_numpy(), matrix, block["floor"].to_numpy(), k))
+        yield pa.record_batch(
+            scan.nearest(block["id"].to_numpy(), matrix, block["floor"].to_numpy(), k)
+        )
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
