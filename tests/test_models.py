@@ -162,7 +162,7 @@ def test_planted_faults_are_flagged_and_explained(spark):
         ("fare", priced(fare=95.0, tip=19.0)),
         ("pace", priced(minutes=900)),
         ("pace", priced(**{DROPOFF: NOON})),
-        ("detour", priced(trip_distance=60.0)),
+        ("detour", priced(fare=190.0, tip=38.0, minutes=190, trip_distance=60.0)),
         ("detour", priced(trip_distance=math.nan)),
         ("tip", priced(tip=80.0)),
         ("total", priced(total_amount=math.inf)),

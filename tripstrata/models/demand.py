@@ -1,5 +1,6 @@
 """Next week's daily pickups per zone."""
 
+from bisect import bisect_left
 from collections.abc import Iterable
 from datetime import date, timedelta
 from itertools import accumulate
@@ -24,6 +25,9 @@ _PRIOR_TRIPS = 300
 _SPIKE_FACTOR = 2
 _DATES_AROUND = 7
 
+# A level of no trips and its weight, which only a history that ended months ago does not outweigh.
+_SILENCE = (0.0, 0.01)
+
 _DAY_WEIGHTS = table_schema(trip_date=DATE, weight=DOUBLE)
 _CITY_WEEK = table_schema(forecast_date=DATE, volume=DOUBLE, city_on_day=DOUBLE, city_total=DOUBLE)
 
@@ -34,12 +38,10 @@ def daily_pickups(silver: DataFrame) -> DataFrame:
     return zoned.groupBy("pulocationid", "trip_date").agg(F.count("*").alias("trips"))
 
 
-def _weighted_median(weighted: Iterable[tuple[float, float]], default: float) -> float:
+def _weighted_median(weighted: Iterable[tuple[float, float]]) -> float:
     ordered = sorted(weighted)
     reached = list(accumulate(weight for _, weight in ordered))
-    return next(
-        (value for (value, _), at in zip(ordered, reached) if 2 * at >= reached[-1]), default
-    )
+    return ordered[bisect_left(reached, reached[-1] / 2)][0]
 
 
 class _City:
@@ -67,10 +69,11 @@ class _City:
             (trips / self._weekday_factors[day.weekday()], self._decay(day, _LEVEL_HALF_LIFE_DAYS))
             for day, trips in self._totals.items()
         )
+        level = _weighted_median([*levels, _SILENCE])
         weighted = {day: trips * self.weights[day] for day, trips in self._totals.items()}
         return {
             "forecast_date": target,
-            "volume": _weighted_median(levels, 0.0) * self._weekday_factors[target.weekday()],
+            "volume": level * self._weekday_factors[target.weekday()],
             "city_on_day": sum(
                 n for day, n in weighted.items() if day.weekday() == target.weekday()
             ),
@@ -81,8 +84,8 @@ class _City:
         return 0.5 ** ((self._start - day).days / half_life)
 
     def _weekday_factor(self, weekday: int) -> float:
-        alike = (day for day in self._totals if day.weekday() == weekday)
-        return _weighted_median(((self._ratios[day], self.weights[day]) for day in alike), 1.0)
+        days = [day for day in self._totals if day.weekday() == weekday]
+        return _weighted_median((self._ratios[d], self.weights[d]) for d in days) if days else 1.0
 
 
 def forecast_week(pickups: DataFrame, start: date) -> DataFrame:
