@@ -36,6 +36,11 @@ def _sum_before(value: Column, window: WindowSpec) -> Column:
     return or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
+def _least_before(value: Column, window: WindowSpec) -> Column:
+    return F.min(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+_LEAST = _Scan(lambda value, _position: F.min(value), _least_before, F.least)
 _SUMS = _Scan(lambda value, _position: F.sum(value), _sum_before, operator.add)
 _PREVIOUS = _Scan(F.max_by, lambda value, window: F.lag(value).over(window), F.coalesce)
 
@@ -119,8 +124,11 @@ def totals_up_to_marks(
     stops = subtotals.select("_stop").unionByName(
         marks.withColumn("_stop", F.col("mark")), allowMissingColumns=True
     )
-    downwards = Window.orderBy(F.desc("_stop"))
-    owners = stops.groupBy("_stop").agg(F.min(F.min("mark")).over(downwards).alias("mark"))
+    downwards = stops.groupBy("_stop").agg(
+        F.min("mark").alias("mark"), F.bitwise_not("_stop").alias("_place")
+    )
+    owners = _scan_in_blocks(downwards, [], ["_place"], {"_above": F.col("mark")}, _LEAST, levels=1)
+    owners = owners.select("_stop", F.least("mark", "_above").alias("mark"))
     return (
         subtotals.join(owners.where(F.col("mark").isNotNull()), "_stop")
         .groupBy("mark", *keys)
