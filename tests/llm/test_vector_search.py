@@ -60,7 +60,7 @@ def test_ties_unusable_vectors_and_empty_tables(spark):
     rows = with_clashing_columns(
         vectors(spark, [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])])
     )
-    found = nearest_neighbours(rows, rows.where("vec_id NOT IN (3, 4, 5)"), lists=3)
+    found = nearest_neighbours(rows, rows.where("vec_id NOT IN (3, 4, 5)"), recall=0, lists=3)
     assert values_of(found, *COLUMNS) == [(1, 1, 3, 2.0), (1, 2, 5, 2.0), (1, 3, 4, -1.0)]
     assert nearest_neighbours(rows.limit(0), rows).columns == list(COLUMNS)
 

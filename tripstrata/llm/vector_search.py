@@ -6,19 +6,20 @@ candidates are abandoned from a partial distance because they cannot reach that
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripstrata.llm import arrays
 from tripstrata.llm.dimension_scan import ListScan, distance_shares, fit_index, nearest_lists, polar
 from tripstrata.llm.frames import shuffle_tasks, staged, use_small_batches
 
-_FOUND = "query_id long, vec_id long, score double"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _CELL = ["list", "member_block", "query_block"]
 _QUERIES_AT_ONCE = 64
 _SAMPLE_ROWS_PER_LIST = 16
@@ -54,7 +55,7 @@ def nearest_neighbours(
     vectors, queries = staged(_usable(vectors)), staged(_usable(queries))
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
-        return _best(spark.createDataFrame([], _FOUND), k)
+        return _best(spark.createDataFrame(_FOUND.empty_table()), k)
     sample = vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(sample_size).toArrow()
     lists = lists or max(min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST), 1)
     index = fit_index(_matrix(sample["vector"], dimensions), lists, k, recall, seed)
@@ -62,17 +63,21 @@ def nearest_neighbours(
         (index.rotation, index.centroids, distance_shares(dimensions, significance))
     )
     members = staged(_with_lists(vectors, shared, 1).withColumn("list", F.col("lists")[0]))
-    probing, first = staged(_with_lists(queries, shared, index.probes)), -(
-        -index.probes // _FIRST_SHARE
-    )
-    member_blocks = _blocks_per_list(members, lists, block_rows)
+    sizes = _list_sizes(members, len(index.centroids))
+    # Any so many lists hold k vectors besides the query's own, so every query gets its k.
+    enough = int(np.searchsorted(np.cumsum(sorted(sizes)), k + 1)) + 1
+    first = max(math.ceil(index.probes / _FIRST_SHARE), enough)
+    probing = staged(_with_lists(queries, shared, max(index.probes, first)))
+    member_blocks = _blocks_per_list(sizes, block_rows)
 
     def scan(askers: DataFrame, start: int, length: int) -> DataFrame:
         probes = askers.withColumn("list", F.explode(F.slice("lists", start + 1, length)))
-        query_blocks = _blocks_per_list(probes, lists, block_rows)
+        query_blocks = _blocks_per_list(_list_sizes(probes, len(sizes)), block_rows)
         left = _in_cells(members, "member_block", member_blocks, "query_block", query_blocks)
         right = _in_cells(probes, "query_block", query_blocks, "member_block", member_blocks)
-        return left.cogroup(right).applyInArrow(lambda a, b: _scan_cell(a, b, shared, k), _FOUND)
+        return left.cogroup(right).applyInArrow(
+            lambda ours, theirs: _scan_cell(ours, theirs, shared, k), from_arrow_schema(_FOUND)
+        )
 
     early = staged(_best(scan(probing.withColumn("floor", F.lit(-math.inf)), 0, first), k))
     floors = early.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
@@ -118,13 +123,19 @@ def _with_lists(rows: DataFrame, shared: Broadcast, count: int) -> DataFrame:
     return rows.withColumn("lists", closest("vector"))
 
 
-def _blocks_per_list(rows: DataFrame, lists: int, block_rows: int) -> Column:
+def _list_sizes(rows: DataFrame, lists: int) -> list[int]:
     sizes = dict(rows.groupBy("list").count().collect())
-    blocks = (str(math.ceil(sizes.get(number, 1) / block_rows)) for number in range(lists))
+    return [sizes.get(number, 0) for number in range(lists)]
+
+
+def _blocks_per_list(sizes: list[int], block_rows: int) -> Column:
+    blocks = (str(max(math.ceil(size / block_rows), 1)) for size in sizes)
     return F.expr(f"array({', '.join(blocks)})[list]")
 
 
-def _in_cells(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
+def _in_cells(
+    rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column
+) -> GroupedData:
     """Put each row into one block of its list, and copy it for every block of the other side."""
     dealt = rows.drop("lists").withColumn(own, F.pmod(F.xxhash64("id"), own_blocks).cast("int"))
     copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
@@ -133,25 +144,16 @@ def _in_cells(rows: DataFrame, own: str, own_blocks: Column, other: str, other_b
 
 
 def _scan_cell(members: pa.Table, queries: pa.Table, shared: Broadcast, k: int) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    return pa.Table.from_batches(
-        _scan_batches(members, queries, shared, k) if len(members) else [], schema
-    )
-
-
-def _scan_batches(
-    members: pa.Table, queries: pa.Table, shared: Broadcast, k: int
-) -> Iterable[pa.RecordBatch]:
     rotation, _, shares = shared.value
-    scan = ListScan(
-        members["id"].to_numpy(), _matrix(members["vector"], len(rotation)), rotation, shares
-    )
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        block = queries.slice(first, _QUERIES_AT_ONCE)
-        matrix = _matrix(block["vector"], len(rotation))
-        yield pa.record_batch(
-            scan.nearest(block["id"].to_numpy(), matrix, block["floor"].to_numpy(), k)
-        )
+    found = []
+    if len(members) and len(queries):
+        vectors = _matrix(members["vector"], len(rotation))
+        scan = ListScan(members["id"].to_numpy(), vectors, rotation, shares)
+        for block in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+            ids, floors = block["id"].to_numpy(), block["floor"].to_numpy()
+            nearest = scan.nearest(ids, _matrix(block["vector"], len(rotation)), floors, k)
+            found.append(pa.record_batch(nearest))
+    return pa.Table.from_batches(found, _FOUND)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
