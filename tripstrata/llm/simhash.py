@@ -63,10 +63,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicate_groups`, one with its smallest id."""
     members = _with_leaders(docs, shingle_words, max_distance, list_size)
-    leaders = staged(members.where(F.struct(*KEY) == F.col("leader")).select(*KEY))
+    leaders = staged(members.where(F.struct(*KEY) == F.col("leader")).select(*KEY).distinct())
     other_values = F.col("row").withField("text", F.lit("")).cast("string")
-    kept = keyed(docs).join(leaders, KEY, "left_semi")
-    return unpacked(kept.groupBy(*KEY).agg(F.min_by("row", other_values).alias("row")))
+    rows = keyed(docs).groupBy(*KEY).agg(F.min_by("row", other_values).alias("row"))
+    return unpacked(rows.join(leaders, KEY, "left_semi"))
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int, list_size: int) -> DataFrame:
