@@ -7,7 +7,7 @@ from tripstrata.llm.mixing import mix_sources
 from tripstrata.llm.passage_dedup import remove_repeated_passages
 from tripstrata.llm.quality_classifier import score_quality
 from tripstrata.llm.quality_rules import judge_quality
-from tripstrata.llm.segmentation import decoded, load_vocabulary, sample_segmentations
+from tripstrata.llm.segmentation import load_vocabulary, sample_segmentations
 from tripstrata.llm.simhash import near_duplicate_groups
 from tripstrata.llm.suffix_dedup import remove_repeated_bytes
 from tripstrata.llm.toxicity import TOXIC_SCORE, fit_lexicon, score_toxicity
@@ -66,12 +66,9 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentencepiece_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two sampled segmentations of each document, and whether they decode to its text."""
-    vocabulary = load_vocabulary(spark)
-    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", digest)
-    restored = F.xxhash64(decoded(F.col("piece_ids"), vocabulary))
-    checks = {"n_pieces": F.size("piece_ids"), "round_trip": restored == F.col("digest")}
-    return sample_segmentations(docs, vocabulary).withColumns(checks).drop("text", "digest")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    samples = sample_segmentations(docs, load_vocabulary(spark), verify=True)
+    return samples.drop("text").withColumn("n_pieces", F.size("piece_ids"))
 
 
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,7 +86,9 @@ def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     url = F.col("url")
     number = F.regexp_extract(url_path(url), r"/(\d+)", 1).try_cast("long")
-    reviewed = pages.withColumn("doc_id", number).join(read_table(spark, sf_dir, "labels"), "doc_id", "left")
+    reviewed = pages.withColumn("doc_id", number).join(
+        read_table(spark, sf_dir, "labels"), "doc_id", "left"
+    )
     spam = url_host(url).rlike(rf"\b({'|'.join(SPAM_WORDS)})\b")
     labelled = reviewed.select(url, (spam | F.expr("quality = 0 OR toxic = 1")).alias("blocked"))
     return judge_urls(pages, CURATED_URL_RULES, mine_block_rules(labelled)).drop("url")

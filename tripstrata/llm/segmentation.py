@@ -24,7 +24,7 @@ from tripstrata.llm.frames import packed, unpacked, use_small_batches, utf8
 from tripstrata.llm.lattice import Lattice, PieceFinder, Vocabulary
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
-_SAMPLES = "array<struct<piece_ids: array<int>, log_prob: double, log_inclusion: double>>"
+_SAMPLE = {"piece_ids": "array<int>", "log_prob": "double", "log_inclusion": "double"}
 _LATTICE_BYTES = 1 << 20
 _LEAST_CHANCE = 1e-300
 
@@ -35,13 +35,20 @@ def load_vocabulary(spark: SparkSession, model_path: str | None = None) -> Vocab
     The default is `piece_bpe_32k.model` in the local folder that `TOKENIZER_DIR` names.
     """
     if model_path:
-        return Vocabulary.from_model(bytes(spark.read.format("binaryFile").load(model_path).first().content))
+        return Vocabulary.from_model(
+            bytes(spark.read.format("binaryFile").load(model_path).first().content)
+        )
     with open(os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_MODEL), "rb") as model:
         return Vocabulary.from_model(model.read())
 
 
 def sample_segmentations(
-    docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, alpha: float = 0.5, seed: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    samples: int = 2,
+    alpha: float = 0.5,
+    seed: int = 0,
+    verify: bool = False,
 ) -> DataFrame:
     """One row for each of `samples` distinct segmentations of `text`, drawn without replacement.
 
@@ -52,22 +59,28 @@ def sample_segmentations(
     The draw depends on `seed`, `doc_id` and the text alone, so repeated rows get equal samples, and
     a null id is one more id. A text with too few segmentations gives all it has; null and empty
     texts have one, without pieces. Texts are not normalized, so `decoded` restores them exactly.
+    With `verify` each sample is decoded on the spot, and `round_trip` tells whether it did.
     """
     if samples < 1:
         raise ValueError("samples must be at least 1.")
     use_small_batches(docs.sparkSession)
+    fields = _SAMPLE | ({"round_trip": "boolean"} if verify else {})
 
-    @F.arrow_udf(_SAMPLES)
+    @F.arrow_udf(f"array<struct<{', '.join(map(': '.join, fields.items()))}>>")
     def draw(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        finder = PieceFinder(vocabulary)
+        finder, spellings = PieceFinder(vocabulary), _spellings(vocabulary)
         for texts, keys in batches:
             seeds = keys.to_numpy().view(np.uint64)
             for part in arrays.slices_by_size(pc.binary_length(texts).to_numpy(), _LATTICE_BYTES):
-                yield _sample_batch(Lattice(finder, texts[part], alpha), seeds[part], samples)
+                found, counts = _sample(Lattice(finder, texts[part], alpha), seeds[part], samples)
+                if verify:
+                    originals = texts[part].take(np.repeat(np.arange(len(counts)), counts))
+                    found["round_trip"] = pc.equal(_spell(found["piece_ids"], spellings), originals)
+                yield _lists(counts, pa.record_batch(found).to_struct_array())
 
     drawn = packed(docs, drawn=draw(utf8(F.col("text")), F.xxhash64(F.lit(seed), "doc_id")))
     rows = drawn.select("row", F.posexplode_outer("drawn").alias("sample", "found"))
-    return unpacked(rows.select("row", "sample", "found.*"), "sample", "piece_ids", "log_prob", "log_inclusion")
+    return unpacked(rows.select("row", "sample", "found.*"), "sample", *fields)
 
 
 def decoded(piece_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -75,35 +88,40 @@ def decoded(piece_ids: Column, vocabulary: Vocabulary) -> Column:
 
     Null, control and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
+    spellings = _spellings(vocabulary)
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids < 0) | (ids >= len(spellings)), len(spellings) - 1, ids)
-        data, offsets = arrays.flat_bytes(spellings.take(ids))
-        texts = arrays.binary_array(data, offsets[arrays.offsets_of(lists.value_lengths().fill_null(0))])
-        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
-        return pc.if_else(lists.is_valid(), texts, None)
+        return _spell(lists, spellings)
 
     return F.make_valid_utf8(spell(piece_ids).cast("string"))
 
 
-def _sample_batch(lattice: Lattice, seeds: np.ndarray, samples: int) -> pa.Array:
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    return pa.array([*vocabulary.spellings, b""], pa.large_binary())
+
+
+def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    ids = np.where((ids < 0) | (ids >= len(spellings)), len(spellings) - 1, ids)
+    data, offsets = arrays.flat_bytes(spellings.take(ids))
+    first_pieces = arrays.offsets_of(lists.value_lengths().fill_null(0))
+    texts = arrays.binary_array(data, offsets[first_pieces])
+    texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+    return pc.if_else(lists.is_valid(), texts, None)
+
+
+def _sample(lattice: Lattice, seeds: np.ndarray, samples: int) -> tuple[dict, list[int]]:
+    """The columns of the samples of all texts in turn, and how many samples each text has."""
     walks = [lattice.walk(arrays.scramble(seeds + np.uint64(number))) for number in range(samples)]
     found = [_Search(lattice, walks, text, seed).run() for text, seed in enumerate(seeds.tolist())]
-    paths, log_probs, log_inclusions = zip(*(sample for drawn in found for sample in drawn))
-    columns = {
-        "piece_ids": _lists(paths, pa.array(lattice.piece[np.concatenate(paths)])),
-        "log_prob": pa.array(log_probs, pa.float64()),
-        "log_inclusion": pa.array(log_inclusions, pa.float64()),
-    }
-    return _lists(found, pa.record_batch(columns).to_struct_array())
+    paths, *scores = zip(*(sample for drawn in found for sample in drawn))
+    piece_ids = _lists(list(map(len, paths)), pa.array(lattice.piece[np.concatenate(paths)]))
+    return dict(zip(_SAMPLE, (piece_ids, *map(np.array, scores)))), list(map(len, found))
 
 
-def _lists(groups: list | tuple, values: pa.Array) -> pa.Array:
-    offsets = arrays.offsets_of([len(group) for group in groups])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+def _lists(lengths: list[int], values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(arrays.offsets_of(lengths).astype(np.int32), values)
 
 
 class _Search:
@@ -122,7 +140,7 @@ class _Search:
         self._agenda = [(-self._random.gumbel(), next(self._serial), np.empty(0, np.int64), [])]
 
     def run(self) -> list[tuple[np.ndarray, float, float]]:
-        """The best paths, each with its log-probability and the log-probability of its inclusion."""
+        """The best paths, each with its log-probability and that of its inclusion."""
         found = []
         while self._agenda and len(found) < len(self._walks):
             cost, _, beginning, barred = heapq.heappop(self._agenda)
@@ -132,19 +150,23 @@ class _Search:
         threshold = -self._agenda[0][0] if self._agenda else -math.inf
         return [(path, score, _log_exceeds(score, threshold)) for path, score in found]
 
-    def _descend(self, beginning: np.ndarray, barred: list, walk: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _descend(
+        self, beginning: np.ndarray, barred: list, walk: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
         if not barred:
             return walk[offsets[self._first] : offsets[self._end]]
         lattice, detour, choices = self._lattice, [], self._other_edges(barred)
         while choices:
-            noisy = np.log(lattice.chance[choices] + _LEAST_CHANCE) + self._random.gumbel(size=len(choices))
-            detour.append(choices[noisy.argmax()])
+            scores = np.log(lattice.chance[choices] + _LEAST_CHANCE)
+            detour.append(choices[self._random.gumbel(scores).argmax()])
             node = lattice.target[detour[-1]]
             choices = list(range(*lattice.first_edge[node : node + 2])) if node >= 0 else []
         following = self._first + np.count_nonzero(lattice.target[beginning] < 0) + 1
         return np.concatenate([beginning, detour, walk[offsets[following] : offsets[self._end]]])
 
-    def _add_branches(self, path: np.ndarray, fixed: int, barred: list, cost: float, wanted: int) -> float:
+    def _add_branches(
+        self, path: np.ndarray, fixed: int, barred: list, cost: float, wanted: int
+    ) -> float:
         """Enter the `wanted` best sets that leave a path after `fixed` edges; return its score."""
         chances = self._lattice.chance[path] + _LEAST_CHANCE
         reached = np.concatenate([[0.0], np.cumsum(np.log(chances))])
@@ -162,7 +184,9 @@ class _Search:
 
     def _other_edges(self, barred: list) -> list[int]:
         after = np.searchsorted(self._lattice.first_edge, barred[0], "right")
-        return [e for e in range(*self._lattice.first_edge[after - 1 : after + 1]) if e not in barred]
+        return [
+            e for e in range(*self._lattice.first_edge[after - 1 : after + 1]) if e not in barred
+        ]
 
 
 def _log_exceeds(location: float, threshold: float) -> float:
