@@ -94,7 +94,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, list_size: int) ->
     )
     link = partial(_link_tiles, max_distance=max_distance)
     sides = tiles.where("size > 1").select("left", "right")
-    return sides.mapInArrow(link, "source long, target long")
+    # A rerun task may choose other edges, so each task's edges are stored whole before a shuffle.
+    return staged(sides.mapInArrow(link, "source long, target long"))
 
 
 def _with_leaders(

@@ -62,9 +62,11 @@ def remove_repeated_bytes(
         raise ValueError(f"min_bytes must be at least {DIGIT_BYTES}.")
     use_small_batches(docs.sparkSession)
     texts = keyed_texts(docs).where(F.length("text") >= min_bytes)
+    # In a fixed order, a rerun task forms the same batches and so sends the same pieces.
     pieces = (
         texts.dropDuplicates(KEY)
         .join(_runs_to_sort(texts, min_bytes, bucket_windows), KEY)
+        .sortWithinPartitions(*KEY)
         .mapInArrow(partial(_presort, depth=min_bytes), f"{_RUN}, text binary")
     )
     repeats = staged(
