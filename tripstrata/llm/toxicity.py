@@ -109,9 +109,8 @@ def fit_lexicon(
     def fold(texts: pa.Array) -> pa.Array:
         return pa.array([" ".join(folded_words(text)) for text in texts.to_pylist()], pa.string())
 
-    folded = labelled_texts(docs, labels, max_examples).withColumn(
-        "text", fold(F.make_valid_utf8("text"))
-    )
+    labelled = labelled_texts(docs, labels, max_examples)
+    folded = labelled.withColumn("text", fold(F.make_valid_utf8("text")))
     examples = staged(folded.groupBy("text").agg((F.avg("label") >= 0.5).alias("toxic")))
     sizes = dict(examples.groupBy("toxic").agg(F.sum(F.size(F.split("text", " ")))).collect())
     if len(sizes) < 2:
@@ -126,9 +125,8 @@ def _density(text: Column, lexicon: Lexicon) -> Column:
     def density(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(lexicon)
         for texts in batches:
-            yield pa.array(
-                [matcher.density(text or "") for text in texts.to_pylist()], pa.float64()
-            )
+            densities = [matcher.density(text or "") for text in texts.to_pylist()]
+            yield pa.array(densities, pa.float64())
 
     return density(F.make_valid_utf8(text))
 
@@ -179,9 +177,8 @@ def _telling_terms(
     lifted = bad / toxic_words >= min_lift * clean / clean_words
     # There are fewer candidates than toxic words, so chance alone hardly ever reaches this.
     telling = counts.where(lifted & (evidence > math.log(toxic_words)))
-    return telling.orderBy(evidence.desc(), "term").select(
-        "term", (bad / (bad + clean + 2)).alias("weight")
-    )
+    weight = (bad / (bad + clean + 2)).alias("weight")
+    return telling.orderBy(evidence.desc(), "term").select("term", weight)
 
 
 def _best_density(examples: DataFrame, lexicon: Lexicon) -> float:
