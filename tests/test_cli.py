@@ -102,6 +102,41 @@ def test_upkeep_leaves_healthy_tables_as_they_are(spark, run, tmp_path, log, lay
         assert folder_layer(spark, layer, str(tmp_path / name)).read().count() == 3
 
 
+def test_adopting_correcting_and_restating(
+    spark, run, written, tmp_path, log, database, table_name
+):
+    session = spark.newSession()
+    session.conf.set("spark.tripstrata.jdbc.url", database.url)
+    database.execute(
+        f"CREATE TABLE {table_name} (pipeline_name VARCHAR(9), last_processed_id BIGINT,"
+        " last_processed_offset BIGINT, kafka_generation INT)",
+        f"INSERT INTO {table_name} VALUES ('bronze', NULL, 1, 4)",
+    )
+    write_rows(tmp_path / "in/march.parquet", [trip()], TRIP)
+    run(
+        f"adopt-positions {table_name} --log ~/log --root ~/tables",
+        "run --log ~/log --root ~/tables --output ~/counts",
+        "adopt-silver --root ~/tables",
+        "restore-payloads --log ~/log --root ~/tables",
+        "roll-back 2001-01-01T00:00:00 --root ~/tables --output ~/undone",
+        "restate ~/in --silver ~/file_trips --gold ~/file_days",
+        session=session,
+    )
+    counts = [("bronze", 1), ("bronze", 1), ("gold", 1), ("silver", 2)]
+    assert written("counts", "job_name", "written_rows") == counts
+    assert written("undone", "deleted_rows", "total_trips") == [(2, None)]
+    assert written("file_days", "total_trips") == [(1,)]
+
+
+def test_streamed_gold_counts_afresh_after_upkeep(run, capsys, log, layers):
+    bronze = "~/tables/bronze_trips.parquet"
+    stream = f"stream-gold --source {bronze} --root ~/tables --progress ~/progress"
+    run("bronze --log ~/log --root ~/tables", stream, "compact bronze --root ~/tables", stream)
+    assert trips_in(layers.gold) == [(3,)]
+    run(f"superseded {bronze}")
+    assert capsys.readouterr().out.endswith("bronze_trips.parquet/_history/0000000001\n")
+
+
 def test_ids_of_archived_rows_are_not_used_again_after_a_rewind(spark, run, log, layers):
     run(
         "run --log ~/log --root ~/tables",

@@ -70,10 +70,11 @@ def merge_latest_fares(messages: DataFrame, silver: Table) -> None:
         news.groupBy(F.col("trip_id").cast(LONG).alias("trip_id")).agg(F.max(version).alias("new"))
     )
     stored = silver.read().withColumn("is_new", F.lit(False))
-    unmerged = stored.where(F.isnull("action")).select("trip_id")
-    wanted = news.select("trip_id").union(unmerged).distinct()
+    unmerged, merged = stored.where("action IS NULL"), stored.where("action IS NOT NULL")
+    wanted = news.select("trip_id").union(unmerged.select("trip_id")).distinct()
     olds = (
-        lookup_join(stored, wanted, ["trip_id"], how="left_semi")
+        lookup_join(merged, wanted, ["trip_id"], how="left_semi")
+        .unionByName(unmerged)
         .groupBy("trip_id")
         .agg(F.max(version).alias("old"), F.bool_or(F.isnull("action")).alias("is_unmerged"))
     )

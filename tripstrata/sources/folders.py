@@ -82,7 +82,8 @@ class Folder:
         """Rename an entry, unless the target exists already. Nothing is ever overwritten."""
         if not self.has(target):
             self._files.mkdirs(self._entry(target).getParent())
-            if not self._files.rename(self._entry(source), self._entry(target)):
+            moved = self._files.rename(self._entry(source), self._entry(target))
+            if not moved and not self.has(target):
                 raise OSError(f"Cannot move {source} to {target} in {self.uri}.")
 
     def create_temporary(self) -> None:
