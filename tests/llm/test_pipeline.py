@@ -1,5 +1,7 @@
 """Each stage's decisions reach the next, for ordinary, odd and no documents."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import rows_of, values_of
@@ -33,6 +35,20 @@ def test_stages_build_on_each_other(spark, tmp_path):
     assert values_of(texts, "doc_id", "text") == values_of(mixed, "doc_id", "text")
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("simhash_dedup", {None, 900, 903, 904, 905, 906, 907}),
+        ("substring_dedup", {None, *range(900, 908)}),
+        ("sentencepiece", {None, *range(900, 908)}),
+    ],
+)
+def test_later_stages_bear_rows_that_the_first_would_drop(spark, tmp_path, name, ids):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    rows = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+    assert {row["doc_id"] for row in rows} == ids
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

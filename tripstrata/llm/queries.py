@@ -86,9 +86,8 @@ def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     url = F.col("url")
     number = F.regexp_extract(url_path(url), r"/(\d+)", 1).try_cast("long")
-    reviewed = pages.withColumn("doc_id", number).join(
-        read_table(spark, sf_dir, "labels"), "doc_id", "left"
-    )
+    reviews = read_table(spark, sf_dir, "labels").select("doc_id", "quality", "toxic")
+    reviewed = pages.withColumn("doc_id", number).join(reviews, "doc_id", "left")
     spam = url_host(url).rlike(rf"\b({'|'.join(SPAM_WORDS)})\b")
     labelled = reviewed.select(url, (spam | F.expr("quality = 0 OR toxic = 1")).alias("blocked"))
     return judge_urls(pages, CURATED_URL_RULES, mine_block_rules(labelled)).drop("url")
@@ -108,7 +107,7 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
 def _training_labels(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
