@@ -54,10 +54,11 @@ def test_the_distance_runs_from_equal_to_disjoint(spark):
     assert list(spark.range(1).select(*distances).first()) == pytest.approx([0, 1, halfway])
 
 
-def test_junk_goes_unless_it_is_too_short_to_judge(without_broadcasts):
+def test_junk_goes_however_common_unless_it_is_too_short_to_judge(without_broadcasts):
     keywords = [word for word in words("list", 600) if len(word) > 4]
     junk = [prose("loud").upper(), " | ".join(words("menu", 200)), " ".join(keywords)]
-    texts = [*map(prose, range(20)), " ".join(keywords[:60]), *junk]
+    floods = [junk[0], junk[1], "buy now " * 200] * 30
+    texts = [*map(prose, range(20)), " ".join(keywords[:60]), *junk, *floods]
     docs = documents(without_broadcasts, texts)
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns

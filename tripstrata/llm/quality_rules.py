@@ -6,22 +6,20 @@ stuttering distort the second. Each is held against the language's reference by
 distance, which runs from 0 (equal) to 1 (disjoint).
 """
 
+import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.frames import WORD, packed, staged, unpacked
 
-# Upper-case letters, digits, sentence punctuation and symbols. White space is one more class, and
-# the rest, which are lower-case and caseless letters with their accents, are the last.
-_PUNCTUATION = r".,:;?'\"()\p{Pd}\p{Pi}\p{Pf}"
-_CHARACTER_CLASSES = (
-    r"\p{Lu}",
-    r"\p{N}",
-    f"[{_PUNCTUATION}]",
-    rf"[^\p{{L}}\p{{M}}\p{{N}}{_PUNCTUATION}]",
-)
+# Capitals; digits and punctuation, which have their place in prose; and symbols. White space is one
+# more class, and the rest, lower-case and caseless letters with their accents, are the last.
+_NON_LETTERS = r"\p{N}.,:;?'\"()\p{Pd}\p{Pi}\p{Pf}"
+_CHARACTER_CLASSES = (r"\p{Lu}", f"[{_NON_LETTERS}]", rf"[^\p{{L}}\p{{M}}{_NON_LETTERS}]")
+_CAPITALS, _, _SYMBOLS, _SPACES = range(4)
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -37,7 +35,7 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.17
     min_chars_judged: int = 200
     max_word_distance: float = 0.28
     min_words_judged: int = 100
@@ -47,21 +45,27 @@ class Limits:
 def language_references(docs: DataFrame, common_words: int = 20) -> DataFrame:
     """For each `language`, its `char_shares`, its `common_words` and their `word_shares`.
 
-    They come from all texts of that `lang`; null is the language "". Character shares are medians
-    over the texts, so junk does not shift them. What the shares leave of 1 is a last bin.
+    They come from all texts of that `lang` that could be prose; null is the language "". So junk
+    cannot become the norm, however often it is copied. Character shares are medians over the texts.
+    What the shares leave of 1 is a last bin.
     """
     counted = _split_and_count(docs.select(_language(), "text").where("text != ''"))
-    classes = range(len(_CHARACTER_CLASSES) + 1)
-    shares = [F.round(F.col("char_counts")[at] / F.col("size"), 3) for at in classes]
-    # Rounded shares have at most 1,001 values, which bounds the state of an exact median.
-    characters = counted.groupBy("language").agg(
-        F.array(*map(F.median, shares)).alias("char_shares")
+    shares = F.transform("char_counts", lambda count: F.round(count / F.col("size"), 3))
+    # A text's shares ride along as one more token, so that one pass counts both kinds of histogram.
+    tokens = F.array_append("words", F.concat(F.lit(" "), F.to_json(shares)))
+    counts = staged(
+        counted.withColumn("tokens", F.when(_could_be_prose(), tokens))
+        .select("language", F.explode_outer("tokens").alias("word"))
+        .groupBy("language", "word")
+        .agg(F.count("*").alias("uses"))
     )
-
-    words = counted.select("language", F.explode_outer("words").alias("word"))
-    uses = staged(
-        words.groupBy("language", "word").agg(F.count("word").alias("uses")).where("uses > 0")
+    is_shares, parsed = F.col("word").startswith(" "), F.from_json("word", "array<double>")
+    # Rounded shares have at most 1,001 values, which bounds the state of an exact median.
+    medians = [F.percentile(parsed[at], 0.5, F.col("uses")) for at in range(_SPACES + 1)]
+    characters = (
+        counts.where(is_shares).groupBy("language").agg(F.array(*medians).alias("char_shares"))
     )
+    uses = counts.where(~is_shares)
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("uses"), "word"))
     leading = (
         uses.withColumn("rank", rank)
@@ -90,15 +94,14 @@ def judge_quality(
     distance is null, and rejects nothing, if the text is too short for it or its language has no
     reference. `references` default to the `language_references` of the documents themselves.
     """
+    references = language_references(docs) if references is None else references
+    longest = F.array_max(F.transform("common_words", F.octet_length))
     # Spark broadcasts the stored references if they are small, and splits hot languages if not.
-    references = staged(language_references(docs) if references is None else references)
+    references = staged(references.withColumn("longest", longest))
     texts = packed(docs, language=_language()).join(references, "language", "left")
-    measured = _measure(
-        _split_and_count(texts.withColumn("text", F.coalesce("row.text", F.lit(""))))
-    )
-    spaced = F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" "))
-    counted = measured.withColumn("spaced", spaced)
-    counted = counted.withColumn("word_counts", F.transform("common_words", _uses_in_spaced))
+    texts = texts.withColumn("text", F.coalesce("row.text", F.lit("")))
+    measured = _measure(_split_and_count(texts))
+    counted = _count_common_words(measured)
     size, n_words = F.col("size"), F.col("n_words")
     char_distance = jensen_shannon_distance(F.col("char_counts"), size, F.col("char_shares"))
     word_distance = jensen_shannon_distance(F.col("word_counts"), n_words, F.col("word_shares"))
@@ -115,10 +118,9 @@ def judge_quality(
         allowance = F.try_divide(limits.chance * F.size(f"{kind}_shares"), items)
         return (F.col(f"{kind}_distance") ** 2 > limit**2 + allowance).eqNullSafe(True)
 
-    diverges = too_far("char", limits.max_char_distance, size) | too_far(
-        "word", limits.max_word_distance, n_words
-    )
-    judged = judged.withColumn("kept", ~F.col("base_failed") & ~diverges)
+    odd_characters = too_far("char", limits.max_char_distance, size)
+    odd_words = too_far("word", limits.max_word_distance, n_words)
+    judged = judged.withColumn("kept", ~(F.col("base_failed") | odd_characters | odd_words))
     return unpacked(judged, *_MEASURES, "base_failed", "kept", "char_distance", "word_distance")
 
 
@@ -154,11 +156,26 @@ def _count(text: str, characters: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{characters}+", ""))
 
 
-def _uses_in_spaced(word: Column) -> Column:
-    """How often a word occurs in the column `spaced`, where each word has its own two spaces."""
-    padded = F.concat(F.lit(" "), word, F.lit(" "))
-    removed = F.octet_length("spaced") - F.octet_length(F.replace("spaced", padded))
-    return removed / F.octet_length(padded)
+def _count_common_words(texts: DataFrame) -> DataFrame:
+    """Add `word_counts`. Common words are short, so most words need no look at all."""
+
+    def uses(word: Column) -> Column:
+        return F.size("short") - F.size(F.array_remove("short", F.xxhash64(word)))
+
+    short = F.filter("words", lambda word: F.octet_length(word) <= F.col("longest"))
+    hashed = texts.withColumn("short", _hashes(short))
+    return hashed.withColumn("word_counts", F.transform("common_words", uses))
+
+
+def _hashes(words: Column | str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _could_be_prose() -> Column:
+    """Whether a text has few capitals and symbols, and not just a handful of different words."""
+    counts, size = F.col("char_counts"), F.col("size")
+    is_varied = F.size(F.array_distinct(_hashes("words"))) >= 2 * F.sqrt(F.size("words"))
+    return (counts[_CAPITALS] <= 0.2 * size) & (counts[_SYMBOLS] <= 0.03 * size) & is_varied
 
 
 def _split_and_count(texts: DataFrame) -> DataFrame:
@@ -166,46 +183,38 @@ def _split_and_count(texts: DataFrame) -> DataFrame:
 
     Classes are counted in `marked`, the tenth or so of a text that is neither a to z nor space.
     """
-    words = F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
-    counts = [_count("marked", characters) for characters in _CHARACTER_CLASSES]
-    return (
-        texts.withColumns({"words": words, "size": F.length("text")})
-        .withColumn("joined", F.concat_ws("", "words"))
-        .withColumns(
-            {"solid": F.length("joined"), "marked": F.regexp_replace("joined", "[a-z]+", "")}
-        )
-        .withColumn("char_counts", F.array(*counts, F.col("size") - F.col("solid")))
-    )
+    parts = F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " ")
+    marked = F.regexp_replace("text", f"[{string.ascii_lowercase}{string.whitespace}]+", "")
+    counts = F.array(*(_count("marked", kind) for kind in _CHARACTER_CLASSES), F.size("parts") - 1)
+    split = texts.withColumns({"parts": parts, "marked": marked, "size": F.length("text")})
+    return split.withColumns({"words": F.array_remove("parts", ""), "char_counts": counts})
 
 
 def _measure(texts: DataFrame) -> DataFrame:
     """Add the plain measures. Repeated phrases are found by sorting their hashes within the row."""
 
-    def phrase_hash(word: Column, at: Column) -> Column:
-        return F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
-
-    hashes = F.slice(
-        F.transform("words", phrase_hash), 1, F.greatest(F.size("words") - 2, F.lit(0))
-    )
-    hashed = F.arrays_zip(F.col("hash"), F.sequence(F.lit(0), F.size("hash") - 1).alias("at"))
-
     def is_repeated(phrase: Column, rank: Column) -> Column:
-        before, after = (F.get("sorted", rank + step)["hash"] for step in (-1, 1))
-        return (phrase["hash"] == before) | (phrase["hash"] == after)
-
-    covered = F.transform(
-        F.filter("sorted", is_repeated), lambda p: F.sequence(p["at"], p["at"] + 2)
-    )
+        before, after = (F.get("sorted", rank + step)["phrases"] for step in (-1, 1))
+        return (phrase["phrases"] == before) | (phrase["phrases"] == after)
+
+    count = F.greatest(F.size("hashes") - 2, F.lit(0))
+    shifted = [F.slice("hashes", first, count) for first in (1, 2, 3)]
+    phrases = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: F.xxhash64(x, y)), shifted)
+    places = F.sequence(F.lit(0), count - 1).alias("at")
+    has_repeats = F.size(F.array_distinct("phrases")) < count
+    repeats = F.filter("sorted", is_repeated)["at"]
+    covered = F.array_distinct(F.flatten(F.transform(repeats, lambda at: F.sequence(at, at + 2))))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     measures = (
         F.size("words"),
-        F.col("solid"),
+        F.col("size") - F.col("char_counts")[_SPACES],
         _count("marked", "[#*$%&|<>]"),
         F.size("lines") - F.size(F.array_distinct("lines")),
-        F.size(F.array_distinct(F.flatten(covered))),
+        F.coalesce(F.array_size(covered), F.lit(0)),
     )
     return (
-        texts.withColumns({"hash": hashes, "lines": lines})
-        .withColumn("sorted", F.sort_array(hashed))
+        texts.withColumns({"hashes": _hashes("words"), "lines": lines})
+        .withColumn("phrases", phrases)
+        .withColumn("sorted", F.when(has_repeats, F.sort_array(F.arrays_zip("phrases", places))))
         .withColumns({name: value.cast("long") for name, value in zip(_MEASURES, measures)})
     )
