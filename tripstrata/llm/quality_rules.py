@@ -29,8 +29,7 @@ class Limits:
     """When a document is rejected.
 
     A histogram of n items strays from its reference by chance alone. So the square of each greatest
-    distance is raised by `chance` * bins / n, and a histogram of too few items is not judged at
-    all.
+    distance is raised by `chance` * bins / n, and a histogram of too few items is not judged.
     """
 
     min_words: int = 50
@@ -172,9 +171,10 @@ def _hashes(words: Column | str) -> Column:
 
 
 def _could_be_prose() -> Column:
-    """Whether a text has few capitals and symbols, and not just a handful of different words."""
+    """Whether a text has few capitals and symbols, and a fair number of different words."""
     counts, size = F.col("char_counts"), F.col("size")
-    is_varied = F.size(F.array_distinct(_hashes("words"))) >= 2 * F.sqrt(F.size("words"))
+    different = F.size(F.array_distinct(_hashes("words")))
+    is_varied = different >= F.greatest(2 * F.sqrt(F.size("words")), F.lit(30))
     return (counts[_CAPITALS] <= 0.2 * size) & (counts[_SYMBOLS] <= 0.03 * size) & is_varied
 
 
