@@ -127,7 +127,7 @@ def totals_up_to_marks(
     downwards = stops.groupBy("_stop").agg(
         F.min("mark").alias("mark"), F.bitwise_not("_stop").alias("_place")
     )
-    owners = _scan_in_blocks(downwards, [], ["_place"], {"_above": F.col("mark")}, _LEAST, levels=1)
+    owners = _scan_in_blocks(downwards, [], ["_place"], {"_above": F.col("mark")}, _LEAST)
     owners = owners.select("_stop", F.least("mark", "_above").alias("mark"))
     return (
         subtotals.join(owners.where(F.col("mark").isNotNull()), "_stop")
