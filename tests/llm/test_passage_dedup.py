@@ -20,7 +20,9 @@ from tests.support import rows_of
 from tripstrata.llm import chaining, queries
 from tripstrata.llm.passage_dedup import remove_repeated_passages
 
-MATCHES = st.lists(st.tuples(st.integers(0, 150), st.integers(0, 150), st.integers(1, 30)), max_size=20)
+MATCHES = st.lists(
+    st.tuples(st.integers(0, 150), st.integers(0, 150), st.integers(1, 30)), max_size=20
+)
 
 
 def cleaned(spark, texts):
@@ -30,7 +32,9 @@ def cleaned(spark, texts):
 
 def framed(seed, passage):
     """A text with a passage between two words and two stretches that no other text has."""
-    return " ".join([*words(f"{seed} head", 39), f"<{seed}", *passage, f"{seed}>", *words(seed, 40)])
+    return " ".join(
+        [*words(f"{seed} head", 39), f"<{seed}", *passage, f"{seed}>", *words(seed, 40)]
+    )
 
 
 @given(MATCHES)
@@ -63,7 +67,9 @@ def test_exact_and_edited_passages_go_and_short_or_unlike_ones_stay(without_broa
     texts = [framed(n, variant) for n, variant in enumerate(variants)]
     rows = cleaned(without_broadcasts, texts)
     assert [row["removed_words"] for row in rows] == [0, 150, len(edited), 50, 0, 0]
-    assert [row["text"] for row in rows] == [texts[0], *(framed(n, []) for n in (1, 2, 3)), *texts[4:]]
+    assert [row["text"] for row in rows] == [
+        texts[0], *(framed(n, []) for n in (1, 2, 3)), *texts[4:]
+    ]
     assert rows[1]["passages"] == [{"start": 40, "end": 190, "source_id": 0, "identity": 1.0}]
 
 
@@ -77,6 +83,13 @@ def test_swapped_repeated_and_pieced_together_passages(spark):
     assert rows[2]["text"] == framed(2, novel)
 
 
+def test_a_passage_is_found_although_nearly_all_of_it_came_earlier(spark):
+    wholes = [*(words(f"whole {n}", 50) for n in range(8)), ["again"] * 50]
+    variants = [part for whole in wholes for part in (whole[:49], whole[1:], whole, whole)]
+    rows = cleaned(spark, [framed(n, variant) for n, variant in enumerate(variants)])
+    assert [row["removed_words"] for row in rows] == [0, 0, 0, 50] * len(wholes)
+
+
 def test_odd_rows_and_empty_tables(spark):
     stutter = "again " * 3000
     copies = [(None, prose("repeated row")), (998, prose("very long", 60_000)), (999, stutter)]
@@ -84,7 +97,9 @@ def test_odd_rows_and_empty_tables(spark):
     rows = rows_of(remove_repeated_passages(docs.withColumn("original", docs.text)))
     assert len(rows) == len(ODD_ROWS) + 4 and keeps_clashing_columns(rows)
     for row in rows:
-        assert row["text"] == ("" if (row["doc_id"], row["original"]) in copies else row["original"])
+        assert row["text"] == (
+            "" if (row["doc_id"], row["original"]) in copies else row["original"]
+        )
     assert remove_repeated_passages(docs.limit(0)).isEmpty()
 
 
@@ -95,7 +110,8 @@ def test_the_sample_loses_every_exact_repeat_and_little_else(spark, sample_folde
         split, covered = (doc["text"] or "").encode().split(), {3: set(), 50: set()}
         for width, places in covered.items():
             for at in range(len(split) - width + 1):
-                if owners.setdefault(hash(tuple(split[at : at + width])), doc["doc_id"]) != doc["doc_id"]:
+                window = hash(tuple(split[at : at + width]))
+                if owners.setdefault(window, doc["doc_id"]) != doc["doc_id"]:
                     places.update(range(at, at + width))
         gone = {at for p in found[doc["doc_id"]]["passages"] for at in range(p["start"], p["end"])}
         missed, novel = missed + len(covered[50] - gone), novel + len(gone - covered[3])

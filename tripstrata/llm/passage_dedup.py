@@ -6,8 +6,9 @@
 3. *Chain.* The matches between two documents are chained in order, with a cost for gaps.
 4. *Align.* Each chain fetches its excerpt of the earlier document and is aligned word by word.
 
-Short seeds survive edits. Long seeds lead to the right document when every short phrase of a passage
-was first used somewhere else. An unedited passage of `min_words` words has seeds of both kinds.
+Short seeds survive edits, and long ones are seldom shared by chance. The first occurrence of a long
+seed may still be a mere fragment of a passage. So wherever its surroundings differ from those of
+the first, the whole windows around it become seeds too, and no unedited passage is without a match.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,14 +31,9 @@ from tripstrata.llm.frames import (
     use_small_batches,
     utf8,
 )
-
-# One seed is chosen from every so many consecutive short and long k-mers.
-_SHORT_SPACING, _LONG_SPACING = 12, 20
-# Alignment goes so many words beyond the outermost seeds of a chain.
-_FLANK = 32
+from tripstrata.llm.seeding import FLANK, SEED, sampled_seeds, window_seeds
 
 _SOURCE = ["source_id", "source_variant"]
-_SEED = "seed long, id long, variant long, word int, words int, byte_start int, byte_end int"
 _CHAIN = pa.struct(
     dict.fromkeys([*KEY, *_SOURCE], pa.int64())
     | {"byte_start": pa.int32(), "byte_end": pa.int32(), "matches": pa.list_(pa.int32())}
@@ -63,7 +59,7 @@ def remove_repeated_passages(
         raise ValueError("seed_words must lie between 1 and min_words.")
     use_small_batches(docs.sparkSession)
     texts = keyed_texts(docs)
-    chains = _chains(texts.mapInArrow(partial(_seeds, seed_words, min_words), _SEED))
+    chains = _chains(texts, seed_words, min_words)
     excerpt = F.expr("substring(text, byte_start + 1, byte_end - byte_start)").alias("excerpt")
     candidates = staged(
         chains.join(texts.toDF(*_SOURCE, "text"), _SOURCE)
@@ -87,68 +83,44 @@ def remove_repeated_passages(
     )
 
 
-def _chains(seeds: DataFrame) -> DataFrame:
-    """Join seeds to their first occurrences, and chain the matches of each pair of documents."""
-    place = F.struct(*KEY, "word", "byte_start", "byte_end")
+def _chains(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """Match all kinds of seed, and chain the matches of each pair of documents."""
+    sample = partial(sampled_seeds, seed_words=seed_words, min_words=min_words)
+    sampled = staged(_matches(texts.mapInArrow(sample, SEED)))
+    unsure = sampled.where("differs").groupBy(*KEY).agg(F.collect_set("word").alias("places"))
+    windows = texts.join(unsure, KEY).mapInArrow(partial(window_seeds, min_words=min_words), SEED)
+    match = F.array("word", "source_word", "words", "byte_start", "byte_end")
+    return staged(
+        sampled.unionByName(_matches(staged(windows)))
+        .where("id != source_id OR variant != source_variant")
+        .groupBy(*KEY, *_SOURCE)
+        .agg(F.flatten(F.collect_set(match)).alias("matches"))
+        .mapInArrow(_chain_pairs, from_arrow_type(_CHAIN))
+    )
+
+
+def _matches(seeds: DataFrame) -> DataFrame:
+    """Join the later occurrences of each seed to its first, and tell if their context `differs`."""
+    place = F.struct(*KEY, "word", "byte_start", "byte_end", "context")
     # Stored, these join the seeds as a plain table, and Spark can split a hot seed's partition.
     firsts = staged(
         seeds.groupBy("seed")
         .agg(F.min(place).alias("first"), F.count("*").alias("uses"))
         .where("uses > 1")
         .select("seed", "first.*")
-        .toDF("seed", *_SOURCE, "source_word", "byte_start", "byte_end")
+        .toDF("seed", *_SOURCE, "source_word", "byte_start", "byte_end", "source_context")
     )
-    match = F.array("word", "source_word", "words", "byte_start", "byte_end")
-    return staged(
+    return (
         seeds.drop("byte_start", "byte_end")
         .join(firsts, "seed")
-        .where("id != source_id OR variant != source_variant")
-        .groupBy(*KEY, *_SOURCE)
-        .agg(F.flatten(F.collect_set(match)).alias("matches"))
-        .mapInArrow(_chain_pairs, from_arrow_type(_CHAIN))
+        .where("id != source_id OR variant != source_variant OR word != source_word")
+        .withColumn("differs", F.col("context") != F.col("source_context"))
+        .drop("seed", "context", "source_context")
     )
 
 
-def _seeds(seed_words: int, min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each seed with its first `word`, its length in `words`, and the bytes that its flanks span."""
-    kinds = {
-        max(min_words - _LONG_SPACING + 1, seed_words): _LONG_SPACING,
-        seed_words: min(_SHORT_SPACING, min_words - seed_words + 1),
-    }
-    for batch in batches:
-        data, offsets = arrays.flat_bytes(batch["text"])
-        starts, ends = arrays.word_bounds(data, offsets)
-        hashes, first_words = arrays.word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
-        for words, spacing in kinds.items():
-            kmers = arrays.window_hashes(hashes, words)
-            at = _local_minima(kmers, spacing, first_words, words)
-            doc = np.searchsorted(first_words, at, "right") - 1
-            first, last = first_words[doc], first_words[doc + 1]
-            places = {
-                "word": at - first,
-                "words": np.full(len(at), words),
-                "byte_start": starts[np.maximum(at - _FLANK, first)] - offsets[doc],
-                "byte_end": ends[np.minimum(at + words + _FLANK, last) - 1] - offsets[doc],
-            }
-            yield pa.record_batch(
-                {"seed": kmers[at].view(np.int64)}
-                | {name: batch[name].take(doc) for name in KEY}
-                | {name: values.astype(np.int32) for name, values in places.items()}
-            )
-
-
-def _local_minima(kmers: np.ndarray, spacing: int, first_words: np.ndarray, words: int) -> np.ndarray:
-    """The k-mers that are least among some `spacing` consecutive ones of a single text."""
-    least = arrays.window_minima(kmers, spacing)
-    text_ends = np.repeat(first_words[1:], np.diff(first_words))[: len(least)]
-    within = np.arange(len(least)) + spacing + words - 1 <= text_ends
-    padded = np.zeros(len(kmers) + spacing - 1, np.uint64)
-    padded[spacing - 1 :][: len(least)] = least * within
-    return np.flatnonzero(kmers == ~arrays.window_minima(~padded, spacing))
-
-
 def _chain_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chain. Its `matches` are flat triples that count source words from the excerpt."""
+    """One row per chain. Its `matches` are flat triples; source words count from the excerpt."""
     for batch in batches:
         rows = []
         for pair, matches in zip(batch.drop_columns("matches").to_pylist(), batch["matches"]):
@@ -157,7 +129,7 @@ def _chain_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             byte_ends = {source + length: end for _, source, length, _, end in seeds}
             for chain in chaining.chains(seed[:3] for seed in seeds):
                 first, end = chain[0][1], chain[-1][1] + chain[-1][2]
-                skipped = max(first - _FLANK, 0)
+                skipped = max(first - FLANK, 0)
                 flat = [value for x, y, length in chain for value in (x, y - skipped, length)]
                 rows.append((*pair.values(), byte_starts[first], byte_ends[end], flat))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _CHAIN))
@@ -169,9 +141,13 @@ def _cut(text: bytes, chains: list[dict], min_words: int, min_identity: float) -
     removed = np.zeros(len(words), bool)
     for chain in sorted(chains, key=lambda chain: (-sum(chain["matches"][2::3]), *chain.values())):
         matches = list(zip(*(chain["matches"][field::3] for field in range(3))))
-        if removed[max(matches[0][0] - _FLANK, 0) : matches[-1][0] + matches[-1][2] + _FLANK].all():
+        reach = slice(max(matches[0][0] - FLANK, 0), matches[-1][0] + matches[-1][2] + FLANK)
+        source = chain["excerpt"].split()
+        # Most chains are a stock phrase, around which too few words are shared in any order.
+        shared = sum(map(set(source).__contains__, words[reach]))
+        if shared < min_words * min_identity or removed[reach].all():
             continue
-        runs = chaining.align(matches, words, chain["excerpt"].split(), _FLANK)
+        runs = chaining.align(matches, words, source, FLANK)
         source_id = None if chain["source_id"] == NULL_ID else chain["source_id"]
         for start, end, identity in chaining.passages(runs, min_words, min_identity):
             if not removed[start:end].all():
