@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
+
+import pytest
 
 from tests.llm.corpus import keeps_clashing_columns, sample_table, with_clashing_columns
 from tests.support import frame, rows_of, values_of
@@ -43,9 +46,12 @@ def test_hosts_paths_and_verdicts(session):
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows} == CASES
 
 
-def test_mining_finds_exactly_the_shortest_confident_frequent_sets(without_broadcasts):
+@pytest.mark.parametrize("letters, length", [(10, 4), (26, 13)])
+def test_mining_finds_exactly_the_shortest_confident_frequent_sets(
+    without_broadcasts, letters, length
+):
     pick = random.Random(2)
-    baskets = [frozenset(pick.sample("abcdefghij", 4)) for _ in range(400)]
+    baskets = [frozenset(pick.sample(ascii_lowercase[:letters], length)) for _ in range(400)]
     bad = [
         basket >= {"a"} or basket >= {"b", "c"} or basket >= {"d", "e", "f"} for basket in baskets
     ]
@@ -63,6 +69,17 @@ def test_mining_finds_exactly_the_shortest_confident_frequent_sets(without_broad
     assert found == {s: blocks[s] for s in sure if not any(other < s for other in sure)}
 
 
+def test_two_harmless_tokens_make_a_rule_among_many_more_suspicious_ones(spark):
+    decoys = "/".join(f"decoy{letter}" for letter in ascii_lowercase[:12])
+    paths = [(f"cheap/{decoys}/pills", 1)] * 6
+    paths += [(f"cheap/{decoys}", 0), (f"{decoys}/pills", 0)] * 3
+    paths += [("cheap", 0), ("pills", 0)] * 20
+    urls = labelled(spark, [(f"x:///{n}/{path}", bad) for n, (path, bad) in enumerate(paths)])
+    assert rows_of(mine_block_rules(urls)) == [
+        {"tokens": ["path:cheap", "path:pills"], "support": 6, "confidence": 1.0}
+    ]
+
+
 def test_long_urls_and_no_urls(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     urls = labelled(spark, [(f"x://shop/{n}/{path}", 1) for n in range(6)])

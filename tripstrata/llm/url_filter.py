@@ -20,6 +20,9 @@ ALLOW, BLOCK = "allow", "block"
 # The host, path and query of a URL.
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+# The tokens of a URL are put into baskets in parts of this size.
+_PART_TOKENS = 3
+
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; else empty."""
@@ -47,7 +50,6 @@ def mine_block_rules(
     min_support: float = 0.002,
     min_urls: int = 5,
     max_tokens: int = 3,
-    mined_tokens: int = 10,
 ) -> DataFrame:
     """Rules (`tokens`, `support`, `confidence`) from rows with a `url` and a boolean `blocked`.
 
@@ -56,8 +58,8 @@ def mine_block_rules(
     are blocked. A rule that contains a shorter one is dropped. Each URL counts once, as blocked if
     most of its labels say so; null URLs and labels are ignored.
 
-    FP-growth lists every subset of a frequent set, so a URL proposes combinations only of its
-    `mined_tokens` most suspicious frequent tokens. They are then counted on all tokens of all URLs.
+    Every such rule is found, however long the URLs are. FP-growth proposes the sets, and their
+    support and confidence are then counted on all labelled URLs.
     """
     votes = labelled.dropna(subset=["url", "blocked"]).groupBy("url")
     urls = votes.agg((F.avg(F.col("blocked").cast("int")) > 0.5).alias("blocked"))
@@ -70,13 +72,14 @@ def mine_block_rules(
         .agg(F.count_if("blocked").alias("support"), F.count("*").alias("uses"))
         .where(F.col("support") >= least)
     )
-    candidates = _frequent_sets(blocked, frequent, least, max_tokens, mined_tokens)
+    baskets = staged(_short_baskets(_baskets(blocked, frequent, min_confidence), max_tokens))
+    candidates = _frequent_sets(baskets, frequent, least, max_tokens)
     confidence = F.avg(F.col("blocked").cast("int")).alias("confidence")
     sure = staged(
         _matches(urls, candidates)
         .groupBy("tokens")
         .agg(F.count_if("blocked").alias("support"), confidence)
-        .where(F.col("confidence") >= min_confidence)
+        .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
     )
     longer = _matches(sure.select(F.col("tokens").alias("found")), sure).where("found != tokens")
     return sure.join(longer.select(F.col("found").alias("tokens")), "tokens", "left_anti")
@@ -136,25 +139,46 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return _postings(urls).join(index, "token").where(complete)
 
 
-def _frequent_sets(
-    blocked: DataFrame, frequent: DataFrame, least: int, max_tokens: int, mined_tokens: int
-) -> DataFrame:
-    """The sets of `tokens` that `least` blocked URLs share, rarest token first."""
-    by_suspicion = F.sort_array(
-        F.collect_list(F.struct(-F.col("support") / F.col("uses"), "token"))
-    )
-    baskets = staged(
+def _baskets(blocked: DataFrame, frequent: DataFrame, min_confidence: float) -> DataFrame:
+    """The frequent `tokens` of each URL.
+
+    A token that is a rule by itself is part of no longer one, so it gets a basket of its own.
+    """
+    is_rule = F.col("support") / F.col("uses") >= min_confidence
+    return (
         _postings(blocked)
         .join(frequent, "token")
-        .groupBy("url")
-        .agg(F.slice(by_suspicion["token"], 1, mined_tokens).alias("items"))
-        .select("items")
+        .groupBy("url", F.when(is_rule, F.col("token")))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .select("tokens")
     )
+
+
+def _short_baskets(baskets: DataFrame, max_tokens: int) -> DataFrame:
+    """Cut each basket into parts, and make a basket of `items` from every `max_tokens` of them.
+
+    FP-growth lists all subsets of a frequent basket, which only short ones can afford. Any
+    `max_tokens` tokens of a basket still meet at least once, so no set loses support.
+    """
+    parts = F.greatest(F.ceil(F.size("tokens") / _PART_TOKENS).cast("int"), F.lit(max_tokens))
+    part = F.col("part")
+    chosen = baskets.withColumns({"items": F.slice("tokens", 1, 0), "part": F.lit(-1)})
+    for missing in range(max_tokens, 0, -1):
+        chosen = chosen.withColumn("part", F.explode(F.sequence(part + 1, parts - missing)))
+        added = F.slice("tokens", part * _PART_TOKENS + 1, _PART_TOKENS)
+        chosen = chosen.withColumn("items", F.concat("items", added))
+    return chosen.select("items")
+
+
+def _frequent_sets(
+    baskets: DataFrame, frequent: DataFrame, least: int, max_tokens: int
+) -> DataFrame:
+    """The sets of `tokens` that `least` baskets share, rarest token first."""
     count = baskets.count()
     if count < least:
         return baskets.toDF("tokens").limit(0)
     growth = FPGrowth(
-        minSupport=(least - 0.5) / count, numPartitions=shuffle_tasks(blocked.sparkSession)
+        minSupport=(least - 0.5) / count, numPartitions=shuffle_tasks(baskets.sparkSession)
     )
     itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens)
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "token")))
