@@ -117,22 +117,28 @@ def match_refunds(silver: DataFrame) -> DataFrame:
     """
     is_known_ride = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RIDE))
     sale = F.when(is_known_ride, F.struct(*RIDE, F.abs("total_amount").alias("amount")))
-    payments = with_trip_date(silver).where(is_finite("total_amount")).withColumn("sale", sale)
-    refunds = materialize(
-        payments.where(F.col("total_amount") < 0).selectExpr(
-            "id AS refund_id", "sale", "trip_date", "-total_amount AS refunded_amount"
-        )
+    amount, is_refund = F.col("total_amount"), F.col("is_refund")
+    payments = (
+        with_trip_date(silver)
+        .where(is_finite("total_amount"))
+        .select("id", "trip_date", amount, sale.alias("sale"))
     )
+    refunds = materialize(payments.where(amount < 0))
     traceable = refunds.where(F.col("sale").isNotNull())
-    charges = payments.where(F.col("total_amount") > 0).selectExpr("id AS charge_id", "sale")
-    refunded = lookup_join(charges, traceable.select("sale").distinct(), ["sale"], "charge_id")
-    return (
-        with_row_numbers(traceable, ["sale"], ["refund_id"], "nth")
-        .join(
-            with_row_numbers(materialize(refunded), ["sale"], ["charge_id"], "nth"),
-            ["sale", "nth"],
-            "left",
+    sales = traceable.select("sale").distinct()
+    charges = lookup_join(payments.where(amount > 0), sales, ["sale"], "id")
+    both = materialize(traceable.unionByName(charges).withColumn("is_refund", amount < 0))
+    pairs = (
+        with_row_numbers(both, ["sale", "is_refund"], ["id"], "nth")
+        .groupBy("sale", "nth", "trip_date")
+        .agg(
+            F.max(F.when(is_refund, F.col("id"))).alias("refund_id"),
+            F.max(F.when(~is_refund, F.col("id"))).alias("charge_id"),
         )
-        .unionByName(refunds.where(F.col("sale").isNull()), allowMissingColumns=True)
-        .select("refund_id", "charge_id", "trip_date", "refunded_amount")
+        .where(F.col("refund_id").isNotNull())
+        .selectExpr("refund_id", "charge_id", "trip_date", "sale.amount AS refunded_amount")
+    )
+    untraceable = refunds.where(F.col("sale").isNull()).selectExpr(
+        "id AS refund_id", "trip_date", "-total_amount AS refunded_amount"
     )
+    return pairs.unionByName(untraceable, allowMissingColumns=True)
