@@ -89,8 +89,10 @@ def test_replay_starts_at_a_time_or_at_offsets(spark, tmp_path):
 def test_gaps_do_not_shorten_a_page_of_rows(spark):
     rows = frame(spark, zip([1, 5, 6, 10**6, 10**12, 10**12 + 1]), id=LONG)
     backlog = measure_backlog(rows, 1)
-    assert page_bounds(rows, backlog, 2) == [(5, 6), (10**6, 10**12), (10**12 + 1, 10**12 + 1)]
-    assert page_bounds(rows, backlog, None) == [(5, 10**12 + 1)]
+    pairs = [(5, 6), (10**6, 10**12), (10**12 + 1, 10**12 + 1)]
+    assert list(page_bounds(rows, backlog, 2)) == pairs
+    assert list(page_bounds(rows, backlog, 2, pages_per_fetch=2)) == pairs
+    assert list(page_bounds(rows, backlog, None)) == [(5, 10**12 + 1)]
 
 
 def walk_pages(dates, after, width):
