@@ -113,3 +113,19 @@ def test_a_lexicon_learns_the_insult_and_not_the_words_of_near_copies(spark):
     texts = [*insulting, *near_copies, *map(prose, range(100))]
     known = labels(spark, [(n, int("qurk" in text)) for n, text in enumerate(texts)])
     assert fit_lexicon(documents(spark, texts), known, Lexicon({})).weights.keys() == {"qurk"}
+
+
+# The insult "grump" and the insulting stems are made up for the test.
+@pytest.mark.parametrize("stem", ["vexor", "vexorbulant"])
+def test_a_stem_is_learned_only_where_toxic_words_branch(spark, stem):
+    insulting = [
+        " ".join(f"{n}x{part}a grump {n}x{part}b {stem}{end}" for part, end in enumerate("abcd"))
+        for n in "klmnopqr"
+    ]
+    texts = [*insulting, f"{insulting[0]} grumble", f"{prose(0)} grumble", *map(prose, range(100))]
+    known = labels(spark, [(n, int("grump" in text)) for n, text in enumerate(texts)])
+    lexicon = fit_lexicon(documents(spark, texts), known, Lexicon({}))
+    assert {term for term in lexicon.weights if term.endswith("*")} == {f"{stem}*"}
+    matcher = Matcher(lexicon)
+    assert matcher.density("grump") > 0 and matcher.density(f"{stem}z") > 0
+    assert matcher.density("grumble vexology") == 0

@@ -35,7 +35,7 @@ _HARMLESS = (
 
 # So many words are added to a text's length, lest one match make a very short text extreme.
 _PADDING_WORDS = 20
-_STEM_LETTERS = range(4, 9)
+_STEM_LETTERS = range(4, 17)
 _BINS_PER_DOUBLING = 8
 
 
@@ -131,14 +131,12 @@ def _density(text: Column, lexicon: Lexicon) -> Column:
     return density(F.make_valid_utf8(text))
 
 
-def _telling_terms(
-    examples: DataFrame, toxic_words: int, clean_words: int, min_lift: float
-) -> DataFrame:
-    """Each `term` that toxic texts use `min_lift` times as often, with its `weight`, surest first.
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """The `bad` and `clean` uses of each `term`, word or stem, that two toxic texts have.
 
     Toxic uses count once for each word that they follow, so near copies of a text do not vouch for
-    all of its words. A term must occur in two toxic texts, and a stem must begin two of their
-    words. The weight is the term's precision, shrunk while there is little evidence.
+    all of its words. A stem's `own` uses leave out those with its most common next letter, which a
+    longer term can match: "loser" is no reason to distrust all words that begin with "lose".
     """
     texts = examples.select(
         "toxic", F.xxhash64("text").alias("owner"), F.split("text", " ").alias("words")
@@ -156,27 +154,37 @@ def _telling_terms(
     contexts = uses.groupBy("word", F.when(toxic, F.col("previous")).alias("context")).agg(
         F.count_if(~toxic).alias("clean"), F.min(owner).alias("one"), F.max(owner).alias("other")
     )
-    spelling = F.when(F.isnotnull("context"), F.xxhash64(word))
-    counts = (
+    merged = F.sum("clean").alias("clean"), F.min("one").alias("one"), F.max("other").alias("other")
+    branches = (
         contexts.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
-        .groupBy("term")
-        .agg(
-            F.count("context").alias("bad"),
-            F.sum("clean").alias("clean"),
-            (F.min("one") < F.max("other")).alias("in_two_texts"),
-            (F.min(spelling) < F.max(spelling)).alias("varies"),
-        )
-        .where(F.col("in_two_texts") & (F.col("varies") == F.col("term").endswith("*")))
+        .groupBy("term", F.left(word, F.length("term")))
+        .agg(F.count("context").alias("bad"), *merged)
     )
-    bad, clean, share = F.col("bad"), F.col("clean"), toxic_words / (toxic_words + clean_words)
+    main_branch = F.when(F.col("term").endswith("*"), F.max("bad")).otherwise(0)
+    return (
+        branches.groupBy("term")
+        .agg(F.sum("bad").alias("bad"), (F.sum("bad") - main_branch).alias("own"), *merged)
+        .where("one < other")
+    )
+
+
+def _telling_terms(
+    examples: DataFrame, toxic_words: int, clean_words: int, min_lift: float
+) -> DataFrame:
+    """Each `term` that toxic texts use `min_lift` times as often, with its `weight`, surest first.
+
+    The weight is the term's precision, shrunk while there is little evidence.
+    """
+    bad, clean, own = F.col("bad"), F.col("clean"), F.col("own")
+    share = toxic_words / (toxic_words + clean_words)
     # The log-likelihood ratio against a term that falls on toxic and clean words alike.
     evidence = sum(
-        F.when(count > 0, count * F.log(count / ((bad + clean) * expected))).otherwise(0.0)
-        for count, expected in ((bad, share), (clean, 1 - share))
+        F.when(count > 0, count * F.log(count / ((own + clean) * expected))).otherwise(0.0)
+        for count, expected in ((own, share), (clean, 1 - share))
     )
-    lifted = bad / toxic_words >= min_lift * clean / clean_words
+    lifted = (own > 0) & (own / toxic_words >= min_lift * clean / clean_words)
     # There are fewer candidates than toxic words, so chance alone hardly ever reaches this.
-    telling = counts.where(lifted & (evidence > math.log(toxic_words)))
+    telling = _term_counts(examples).where(lifted & (evidence > math.log(toxic_words)))
     weight = (bad / (bad + clean + 2)).alias("weight")
     return telling.orderBy(evidence.desc(), "term").select("term", weight)
 
