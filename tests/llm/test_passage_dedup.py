@@ -90,6 +90,21 @@ def test_a_passage_is_found_although_nearly_all_of_it_came_earlier(spark):
     assert [row["removed_words"] for row in rows] == [0, 0, 0, 50] * len(wholes)
 
 
+def test_an_alignment_goes_on_far_beyond_its_seeds(spark):
+    passage = words("long passage", 700)
+    edited = [
+        f"other{at}" if at % 5 == 2 and not 320 <= at < 380 else word
+        for at, word in enumerate(passage)
+    ]
+    rows = cleaned(spark, [framed(0, passage), framed(1, edited)])
+    assert [(found["start"], found["end"]) for found in rows[1]["passages"]] == [(40, 740)]
+
+
+def test_a_passage_is_found_within_a_stretch_that_is_too_unlike():
+    runs = [(0, 0, 25), (30, 30, 25), *((at, at, 3) for at in range(57, 200, 5))]
+    assert next(chaining.passages(runs, 50, 0.8)) == (0, 85, 0.8)
+
+
 def test_odd_rows_and_empty_tables(spark):
     stutter = "again " * 3000
     copies = [(None, prose("repeated row")), (998, prose("very long", 60_000)), (999, stutter)]

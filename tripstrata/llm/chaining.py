@@ -4,6 +4,8 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
+import numpy as np
+
 # So many words, from a word of the target on, correspond to those from a word of the source on.
 Match = tuple[int, int, int]
 
@@ -76,18 +78,19 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
 
 
 def align(chain: Sequence[Match], target: list, source: list, flank: int) -> list[Match]:
-    """The runs of equal words along a chain, in its gaps and up to `flank` words beyond it."""
+    """The runs of equal words along a chain, in its gaps, and beyond it while the texts agree.
+
+    The alignment ends on each side where the next `flank` words would not raise its score.
+    """
     runs: list[Match] = []
-    x, y = max(chain[0][0] - flank, 0), max(chain[0][1] - flank, 0)
-    for at, (start, origin, length) in enumerate(chain):
-        if at:
-            _extend(runs, x, y, _common_words(target[x:start], source[y:origin]))
-        else:
-            outwards = _common_words(target[x:start][::-1], source[y:origin][::-1])
-            _extend(runs, start, origin, [(-i - n, -j - n, n) for i, j, n in reversed(outwards)])
+    x, y, _ = chain[0]
+    outwards = _extension(target, source, x, y, -flank)
+    _extend(runs, x, y, [(-i - n, -j - n, n) for i, j, n in reversed(outwards)])
+    for start, origin, length in chain:
+        _extend(runs, x, y, _common_words(target[x:start], source[y:origin]))
         x, y = start + length, origin + length
         _extend(runs, start, origin, _equal_stretches(target[start:x], source[origin:y]))
-    _extend(runs, x, y, _common_words(target[x : x + flank], source[y : y + flank]))
+    _extend(runs, x, y, _extension(target, source, x, y, flank))
     return runs
 
 
@@ -97,8 +100,8 @@ def passages(
     """The (first word, end, identity) of the target's stretches that are long and alike enough.
 
     Identity is the share of equal words among equal and edited ones. A stretch is the part of the
-    alignment where equal words lead edits by most; if it is too unlike, it breaks at its widest
-    gap.
+    alignment where equal words lead edits by most; if it is too unlike, those of its parts count
+    that are alike enough.
     """
     pending = [runs]
     while pending:
@@ -113,8 +116,47 @@ def passages(
         elif (identity := equal / (equal + sum(edits))) >= min_identity:
             yield runs[0][0], runs[-1][0] + runs[-1][2], identity
         else:
-            widest = max(range(len(edits)), key=lambda at: (edits[at], -abs(2 * at - len(edits))))
-            pending += [runs[: widest + 1], runs[widest + 1 :]]
+            yield from _alike_parts(runs, edits, min_words, min_identity)
+
+
+def _extension(target: list, source: list, x: int, y: int, step: int) -> list[Match]:
+    """The runs from a point outwards, counted from it. A negative `step` goes backwards."""
+
+    def ahead(words: list, at: int, done: int) -> list:
+        if step > 0:
+            return words[at + done : at + done + step]
+        return words[max(at - done + step, 0) : at - done][::-1]
+
+    runs, i, j = [], 0, 0
+    while True:
+        found = _common_words(ahead(target, x, i), ahead(source, y, j))
+        best = lead = kept = 0
+        for count, (before, after) in enumerate(pairwise([(0, 0, 0), *found]), 1):
+            lead += 1 - _edits_between(before, after)
+            if lead > best:
+                best, kept = lead, count
+        if not kept:
+            return runs
+        _extend(runs, i, j, found[:kept])
+        i, j = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
+
+
+def _alike_parts(
+    runs: list[Match], edits: list[int], min_words: int, min_identity: float
+) -> Iterator[tuple[int, int, float]]:
+    """From each run on, the longest passage in which equal words lead edits from both its ends."""
+    starts, _, lengths = np.array(runs).T
+    ends, equals, gaps, covered = starts + lengths, np.cumsum(lengths), np.cumsum([0, *edits]), 0
+    for first, (start, _, length) in enumerate(runs):
+        equal, edited = equals[first:] - equals[first] + length, gaps[first:] - gaps[first]
+        lead, identity = equal - edited, equal / (equal + edited)
+        fits = (identity >= min_identity) & (ends[first:] >= max(start + min_words, covered + 1))
+        fits[1:] &= np.minimum.accumulate(lead[1:] - lengths[first + 1 :]) > 0
+        fits[1:] &= lead[1:] > np.maximum.accumulate(lead[:-1])
+        if fits.any():
+            last = np.flatnonzero(fits)[-1]
+            covered = int(ends[first + last])
+            yield start, covered, float(identity[last])
 
 
 def _best_stretch(runs: list[Match], edits: list[int]) -> tuple[int, int]:
@@ -185,12 +227,20 @@ def _common_words(these: list, those: list) -> list[Match]:
         hits = row & places.get(word, 0)
         rows.append(row := (row + hits) | (row - hits))
     rows.reverse()
-    found, i, j = [], 0, 0
-    while i < len(these) and j < len(those):
+
+    def common(i: int, j: int) -> int:
+        return (~rows[i] & (1 << len(those) - j) - 1).bit_count()
+
+    # Skipping a word of both lists is a single edit, so it comes before skipping one of either.
+    found, i, j, left = [], 0, 0, common(0, 0)
+    while left:
         if these[i] == those[j]:
             found.append((i, j, 1))
             i, j = i + 1, j + 1
-        elif rows[i] == rows[i + 1] or not rows[i] >> (len(those) - 1 - j) & 1:
+            left -= 1
+        elif common(i + 1, j + 1) == left:
+            i, j = i + 1, j + 1
+        elif common(i + 1, j) == left:
             i += 1
         else:
             j += 1

@@ -4,7 +4,8 @@
 2. *Join.* Each seed is matched with its first occurrence in the corpus only, so a passage in a
    million documents makes a million matches and not their square.
 3. *Chain.* The matches between two documents are chained in order, with a cost for gaps.
-4. *Align.* Each chain fetches its excerpt of the earlier document and is aligned word by word.
+4. *Align.* Each chain fetches its excerpt of the earlier document and is aligned word by word,
+   outwards until its score drops. If it nears the excerpt's edge, it fetches the whole document.
 
 Short seeds survive edits, and long ones are seldom shared by chance. The first occurrence of a long
 seed may still be a mere fragment of a passage. So wherever its surroundings differ from those of
@@ -12,7 +13,8 @@ the first, the whole windows around it become seeds too, and no unedited passage
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +36,18 @@ from tripstrata.llm.frames import (
 from tripstrata.llm.seeding import FLANK, SEED, sampled_seeds, window_seeds
 
 _SOURCE = ["source_id", "source_variant"]
+# A chain's `matches` are flat triples. Its excerpt of the source lacks the first `skipped` words.
+_MATCHES = {"matches": pa.list_(pa.int32())}
 _CHAIN = pa.struct(
     dict.fromkeys([*KEY, *_SOURCE], pa.int64())
-    | {"byte_start": pa.int32(), "byte_end": pa.int32(), "matches": pa.list_(pa.int32())}
+    | dict.fromkeys(["byte_start", "byte_end", "skipped"], pa.int32())
+    | _MATCHES
 )
 _PASSAGES = pa.list_(
     pa.struct(dict.fromkeys(["start", "end", "source_id"], pa.int64()) | {"identity": pa.float64()})
 )
+_UNFINISHED = pa.list_(pa.struct(dict.fromkeys(_SOURCE, pa.int64()) | _MATCHES))
+_ALIGNED = pa.struct({"passages": _PASSAGES, "unfinished": _UNFINISHED})
 _CUT = pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "passages": _PASSAGES})
 
 
@@ -59,24 +66,20 @@ def remove_repeated_passages(
         raise ValueError("seed_words must lie between 1 and min_words.")
     use_small_batches(docs.sparkSession)
     texts = keyed_texts(docs)
-    chains = _chains(texts, seed_words, min_words)
-    excerpt = F.expr("substring(text, byte_start + 1, byte_end - byte_start)").alias("excerpt")
-    candidates = staged(
-        chains.join(texts.toDF(*_SOURCE, "text"), _SOURCE)
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("source_id", "matches", excerpt)).alias("chains"))
-    )
+    align = partial(_aligned, texts, min_words=min_words, min_identity=min_identity)
+    found = align(_excerpts(texts, _chains(texts, seed_words, min_words)))
+    unfinished = found.select(*KEY, F.inline("unfinished"))
+    found = found.unionByName(align(_whole_sources(texts, unfinished)))
 
     @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(texts: pa.Array, chains: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), chains.to_pylist())
-        cuts = [text and _cut(text, found, min_words, min_identity) for text, found in pairs]
-        return pa.array(cuts, _CUT)
+    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), passages.to_pylist())
+        return pa.array([text and _cut(text, found) for text, found in pairs], _CUT)
 
-    matched = keyed(docs).join(candidates, KEY, "left")
-    text = F.when(F.isnotnull("chains"), utf8(F.col("row.text")))
+    matched = keyed(docs).join(_passages(found), KEY, "left")
+    text = F.when(F.isnotnull("passages"), utf8(F.col("row.text")))
     return unpacked(
-        matched.withColumn("cut", cut(text, "chains")),
+        matched.withColumn("cut", cut(text, "passages")),
         text=F.coalesce(F.col("cut.text").cast("string"), "row.text"),
         removed_words=F.coalesce("cut.removed_words", F.lit(0)),
         passages=F.coalesce("cut.passages", F.array().cast(from_arrow_type(_PASSAGES))),
@@ -120,7 +123,7 @@ def _matches(seeds: DataFrame) -> DataFrame:
 
 
 def _chain_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chain. Its `matches` are flat triples; source words count from the excerpt."""
+    """One row per chain, with the bounds of its excerpt."""
     for batch in batches:
         rows = []
         for pair, matches in zip(batch.drop_columns("matches").to_pylist(), batch["matches"]):
@@ -130,32 +133,96 @@ def _chain_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chain in chaining.chains(seed[:3] for seed in seeds):
                 first, end = chain[0][1], chain[-1][1] + chain[-1][2]
                 skipped = max(first - FLANK, 0)
-                flat = [value for x, y, length in chain for value in (x, y - skipped, length)]
-                rows.append((*pair.values(), byte_starts[first], byte_ends[end], flat))
+                flat = [value for match in chain for value in match]
+                rows.append((*pair.values(), byte_starts[first], byte_ends[end], skipped, flat))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _CHAIN))
 
 
-def _cut(text: bytes, chains: list[dict], min_words: int, min_identity: float) -> dict | None:
-    """Align a document's chains, longest first, and remove the passages that they prove."""
-    words, found = text.split(), []
+def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """Each chain with the part of its source around it, and whether the source `goes_on`."""
+    return chains.join(texts.toDF(*_SOURCE, "text"), _SOURCE).select(
+        *KEY,
+        *_SOURCE,
+        F.array(F.struct("matches")).alias("chains"),
+        "skipped",
+        F.expr("byte_end < length(text) AS goes_on"),
+        F.expr("substring(text, byte_start + 1, byte_end - byte_start) AS excerpt"),
+    )
+
+
+def _whole_sources(texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """The chains of each pair of documents, with all of the source as their excerpt."""
+    chain = F.struct(*chains.drop(*KEY, *_SOURCE).columns)
+    return (
+        chains.groupBy(*KEY, *_SOURCE)
+        .agg(F.collect_set(chain).alias("chains"))
+        .withColumns({"skipped": F.lit(0), "goes_on": F.lit(False)})
+        .join(texts.toDF(*_SOURCE, "excerpt"), _SOURCE)
+    )
+
+
+def _aligned(
+    texts: DataFrame, excerpts: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
+    """For each document, the `passages` that its excerpts prove and its `unfinished` chains."""
+
+    @F.arrow_udf(from_arrow_type(_ALIGNED))
+    def align(texts: pa.Array, sources: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), sources.to_pylist())
+        return pa.array([_align(*pair, min_words, min_identity) for pair in pairs], _ALIGNED)
+
+    source = F.struct(*excerpts.drop(*KEY).columns)
+    sources = staged(excerpts.groupBy(*KEY).agg(F.collect_set(source).alias("sources")))
+    found = texts.join(sources, KEY).select(*KEY, align("text", "sources").alias("found"))
+    return staged(found.select(*KEY, "found.*"))
+
+
+def _passages(found: DataFrame) -> DataFrame:
+    """One row for each document that has any `passages`."""
+    each = found.select(*KEY, F.explode("passages").alias("passage"))
+    return each.groupBy(*KEY).agg(F.collect_set("passage").alias("passages"))
+
+
+def _align(text: bytes, sources: list[dict], min_words: int, min_identity: float) -> dict:
+    """Align a document's chains, longest first, and note those that outgrow their excerpt."""
+    words, found, unfinished = text.split(), [], []
     removed = np.zeros(len(words), bool)
-    for chain in sorted(chains, key=lambda chain: (-sum(chain["matches"][2::3]), *chain.values())):
-        matches = list(zip(*(chain["matches"][field::3] for field in range(3))))
-        reach = slice(max(matches[0][0] - FLANK, 0), matches[-1][0] + matches[-1][2] + FLANK)
-        source = chain["excerpt"].split()
-        # Most chains are a stock phrase, around which too few words are shared in any order.
-        shared = sum(map(set(source).__contains__, words[reach]))
-        if shared < min_words * min_identity or removed[reach].all():
+    chains = [source | chain for source in sources for chain in source["chains"]]
+    named, split = itemgetter(*_SOURCE, "matches"), lru_cache(8)(bytes.split)
+    for chain in sorted(chains, key=lambda chain: (-sum(chain["matches"][2::3]), named(chain))):
+        triples = zip(*(chain["matches"][field::3] for field in range(3)))
+        matches = [(x, y - chain["skipped"], length) for x, y, length in triples]
+        first, last = matches[0][0], matches[-1][0] + matches[-1][2]
+        if removed[max(first - FLANK, 0) : last + FLANK].all():
             continue
+        source = split(chain["excerpt"])
         runs = chaining.align(matches, words, source, FLANK)
         source_id = None if chain["source_id"] == NULL_ID else chain["source_id"]
         for start, end, identity in chaining.passages(runs, min_words, min_identity):
             if not removed[start:end].all():
                 removed[start:end] = True
                 found.append((start, end, source_id, identity))
-    if not found:
-        return None
-    found.sort(key=lambda passage: passage[:2])
+        if runs and (
+            (chain["skipped"] and runs[0][1] < FLANK // 2)
+            or (chain["goes_on"] and len(source) - sum(runs[-1][1:]) < FLANK // 2)
+        ):
+            unfinished.append(named(chain))
+    return {"passages": found, "unfinished": [] if removed.all() else unfinished}
+
+
+def _cut(text: bytes, passages: list[dict]) -> dict:
+    """Remove the passages, and list those that longer ones do not cover."""
+
+    def rank(passage: dict) -> tuple:
+        start, end, source_id, identity = passage.values()
+        return start - end, start, -identity, NULL_ID if source_id is None else source_id
+
+    removed, found = np.zeros(len(text.split()), bool), []
+    for passage in sorted(passages, key=rank):
+        if not removed[passage["start"] : passage["end"]].all():
+            removed[passage["start"] : passage["end"]] = True
+            found.append(passage)
+    found.sort(key=itemgetter("start", "end"))
     return {"text": _without(text, removed), "removed_words": removed.sum(), "passages": found}
 
 

@@ -16,8 +16,8 @@ SEED = (
     " context long"
 )
 
-# Alignment goes so many words beyond the outermost seeds of a chain.
-FLANK = 32
+# An alignment looks so many words ahead, enough to see past the widest gap that a passage may have.
+FLANK = 64
 
 # One seed is chosen from every so many consecutive short and long k-mers.
 _SHORT_SPACING, _LONG_SPACING = 12, 20
