@@ -1,11 +1,14 @@
 """Chains are optimal, alignments are real, and planted passages go while all else stays."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -17,7 +20,7 @@ from tests.llm.corpus import (
     words,
 )
 from tests.support import rows_of
-from tripstrata.llm import chaining, queries
+from tripstrata.llm import arrays, chaining, partners, queries
 from tripstrata.llm.passage_dedup import remove_repeated_passages
 
 MATCHES = st.lists(
@@ -37,6 +40,25 @@ def framed(seed, passage):
     )
 
 
+def changed(passage, places, name):
+    """The passage with words of its own at these places."""
+    return [f"{name}-{at}" if at in places else word for at, word in enumerate(passage)]
+
+
+def seeded_words(copy, earlier):
+    """By brute force, the places in a run of 5 equal words within a passage of an earlier copy."""
+    equal = np.array(earlier).reshape(-1, len(copy)) == np.array(copy)
+    places = set()
+    for start, end in combinations(range(len(copy) + 1), 2):
+        if end - start >= 50:
+            part = equal[:, start:end]
+            leads = [(np.cumsum(2 * side - 1, axis=1) > 0).all(1) for side in (part, part[:, ::-1])]
+            alike = part[(part.mean(1) >= 0.8) & leads[0] & leads[1]]
+            for at in np.flatnonzero(sliding_window_view(alike, 5, axis=1).all(2).any(0)):
+                places.update(range(start + at, start + at + 5))
+    return places
+
+
 @given(MATCHES)
 def test_the_tree_finds_the_same_scores_as_trying_every_predecessor(matches):
     matches, expected = sorted(matches), []
@@ -105,6 +127,41 @@ def test_a_passage_is_found_within_a_stretch_that_is_too_unlike():
     assert next(chaining.passages(runs, 50, 0.8)) == (0, 85, 0.8)
 
 
+def test_a_single_seed_anywhere_in_a_passage_is_enough(spark):
+    variants = []
+    for spared in range(2, 60, 5):
+        passage = words(f"one seed {spared}", 60)
+        variants += [passage, changed(passage, set(range(2, 60, 5)) - {spared}, spared)]
+    rows = cleaned(spark, [framed(n, variant) for n, variant in enumerate(variants)])
+    assert [row["removed_words"] for row in rows] == [0, 60] * 12
+
+
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_a_family_of_edited_copies_loses_what_brute_force_finds(spark, monkeypatch, in_pieces):
+    if in_pieces:
+        monkeypatch.setattr(partners, "_MIN_TURN_BYTES", 400_000)
+    passage, pick = [f"template{at}" for at in range(60)], random.Random(1)
+    copies = [changed(passage, pick.sample(range(60), 7), n) for n in range(300)]
+    rows = cleaned(spark, [framed(n, copy) for n, copy in enumerate(copies)])
+    expected = [set(), *(seeded_words(copies[n], copies[:n]) for n in range(1, len(copies)))]
+    assert sum(map(bool, expected)) > 280 and not rows[0]["passages"]
+    for row, places in zip(rows, expected):
+        assert places <= {at - 40 for p in row["passages"] for at in range(p["start"], p["end"])}
+
+
+def test_a_partner_that_only_seems_to_fit_gives_way_to_the_next(spark):
+    names = [f"name{n}" for n in range(2000)]
+    data, offsets = arrays.flat_bytes(pa.array(names))
+    marks = arrays.word_hashes(data, offsets[:-1], offsets[1:]).astype(np.uint16)
+    this, that, *_ = (names[at] for at in np.flatnonzero(marks == np.bincount(marks).argmax()))
+    passage, edits = [f"word{at}" for at in range(50)], set(range(5, 45, 4))
+    passage[46] = this
+    seeming = changed([*passage[:46], that, *passage[47:]], edits, "seeming")
+    variants = [seeming, changed(passage, edits, "fitting"), passage]
+    rows = cleaned(spark, [" ".join(variant) for variant in variants])
+    assert rows[2]["passages"] == [{"start": 0, "end": 50, "source_id": 1, "identity": 0.8}]
+
+
 def test_odd_rows_and_empty_tables(spark):
     stutter = "again " * 3000
     copies = [(None, prose("repeated row")), (998, prose("very long", 60_000)), (999, stutter)]

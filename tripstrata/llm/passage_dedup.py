@@ -1,15 +1,17 @@
 """Removal of passages that an earlier document has too, word for word or slightly edited.
 
-1. *Seed.* Every text offers the word k-mers whose hash is least among their neighbours.
+1. *Seed.* Every text offers the long word k-mers whose hash is least among their neighbours.
 2. *Join.* Each seed is matched with its first occurrence in the corpus only, so a passage in a
    million documents makes a million matches and not their square.
 3. *Chain.* The matches between two documents are chained in order, with a cost for gaps.
 4. *Align.* Each chain fetches its excerpt of the earlier document and is aligned word by word,
    outwards until its score drops. If it nears the excerpt's edge, it fetches the whole document.
+5. *Search the rest.* Every short k-mer that is still uncut is compared with each distinct earlier
+   context that it has (`partners`), and aligned with a document that fits.
 
-Short seeds survive edits, and long ones are seldom shared by chance. The first occurrence of a long
+Long seeds are seldom shared by chance, and short ones survive edits. The first occurrence of a long
 seed may still be a mere fragment of a passage. So wherever its surroundings differ from those of
-the first, the whole windows around it become seeds too, and no unedited passage is without a match.
+the first, the whole windows around it become seeds too, and no unedited passage is left for step 5.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tripstrata.llm import arrays, chaining
+from tripstrata.llm.contexts import Limits
 from tripstrata.llm.frames import (
     KEY,
     NULL_ID,
@@ -33,6 +36,7 @@ from tripstrata.llm.frames import (
     use_small_batches,
     utf8,
 )
+from tripstrata.llm.partners import PartnerSearch
 from tripstrata.llm.seeding import FLANK, SEED, sampled_seeds, window_seeds
 
 _SOURCE = ["source_id", "source_variant"]
@@ -56,11 +60,12 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from `text` the passages that align with a document of smaller `doc_id`.
 
-    A passage has `min_words` words or more, and `min_identity` of its alignment is equal words. The
-    first document to hold it keeps it, and repeats within a single document stay. Adds
-    `removed_words` and `passages`: word ranges `[start, end)` of the original text, which may
-    overlap, each with its `source_id` and `identity`. All else in a text stays as it is, null and
-    empty texts too. Rows with equal id and text count as one document.
+    A passage has `min_words` words or more, and `min_identity` of its alignment is equal words. It
+    is found from any `seed_words` equal words in a row, and stays if it has none. The first
+    document to hold it keeps it, and repeats within a single document stay. Adds `removed_words`
+    and `passages`: word ranges `[start, end)` of the original text, which may overlap, each with
+    its `source_id` and `identity`. All else in a text stays as it is, null and empty texts too.
+    Rows with equal id and text count as one document.
     """
     if not 0 < seed_words <= min_words:
         raise ValueError("seed_words must lie between 1 and min_words.")
@@ -68,8 +73,14 @@ def remove_repeated_passages(
     texts = keyed_texts(docs)
     align = partial(_aligned, texts, min_words=min_words, min_identity=min_identity)
     found = align(_excerpts(texts, _chains(texts, seed_words, min_words)))
-    unfinished = found.select(*KEY, F.inline("unfinished"))
-    found = found.unionByName(align(_whole_sources(texts, unfinished)))
+    unfinished = found.select(*KEY, F.inline("unfinished"), F.lit(FLANK).alias("margin"))
+    search = PartnerSearch(texts, _passages(found), Limits(min_words, min_identity, seed_words))
+    partners = search.best()
+    found = found.union(align(_whole_sources(texts, unfinished.unionByName(_as_chains(partners)))))
+    # Different words may share a mark, so a partner can fail. Its seed then tries all the others.
+    failed = staged(_still_uncut(partners, _passages(found)))
+    if not failed.isEmpty():
+        found = found.union(align(_whole_sources(texts, _as_chains(search.every(failed)))))
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
@@ -138,12 +149,27 @@ def _chain_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _CHAIN))
 
 
+def _as_chains(partners: DataFrame) -> DataFrame:
+    """Each partner as a chain of one match, which has only its own words to cut."""
+    return partners.select(*KEY, *_SOURCE, "matches", F.lit(0).alias("margin"))
+
+
+def _still_uncut(partners: DataFrame, passages: DataFrame) -> DataFrame:
+    """The seeds whose match with their partner has a word that no passage holds."""
+    cut = F.forall(
+        F.expr("sequence(matches[0], matches[0] + matches[2] - 1)"),
+        lambda at: F.exists("passages", lambda found: (found["start"] <= at) & (at < found["end"])),
+    )
+    uncut = partners.join(passages, KEY, "left").where(~F.coalesce(cut, F.lit(False)))
+    return uncut.select("seed", *KEY, F.col("matches")[0].alias("word")).distinct()
+
+
 def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     """Each chain with the part of its source around it, and whether the source `goes_on`."""
     return chains.join(texts.toDF(*_SOURCE, "text"), _SOURCE).select(
         *KEY,
         *_SOURCE,
-        F.array(F.struct("matches")).alias("chains"),
+        F.array(F.struct("matches", F.lit(FLANK).alias("margin"))).alias("chains"),
         "skipped",
         F.expr("byte_end < length(text) AS goes_on"),
         F.expr("substring(text, byte_start + 1, byte_end - byte_start) AS excerpt"),
@@ -184,16 +210,20 @@ def _passages(found: DataFrame) -> DataFrame:
 
 
 def _align(text: bytes, sources: list[dict], min_words: int, min_identity: float) -> dict:
-    """Align a document's chains, longest first, and note those that outgrow their excerpt."""
+    """Align a document's chains, longest first, and note those that outgrow their excerpt.
+
+    A chain is skipped once it is cut together with `margin` words on either side.
+    """
     words, found, unfinished = text.split(), [], []
     removed = np.zeros(len(words), bool)
     chains = [source | chain for source in sources for chain in source["chains"]]
     named, split = itemgetter(*_SOURCE, "matches"), lru_cache(8)(bytes.split)
-    for chain in sorted(chains, key=lambda chain: (-sum(chain["matches"][2::3]), named(chain))):
+    chains.sort(key=lambda chain: (-sum(chain["matches"][2::3]), named(chain), chain["margin"]))
+    for chain in chains:
         triples = zip(*(chain["matches"][field::3] for field in range(3)))
         matches = [(x, y - chain["skipped"], length) for x, y, length in triples]
         first, last = matches[0][0], matches[-1][0] + matches[-1][2]
-        if removed[max(first - FLANK, 0) : last + FLANK].all():
+        if removed[max(first - chain["margin"], 0) : last + chain["margin"]].all():
             continue
         source = split(chain["excerpt"])
         runs = chaining.align(matches, words, source, FLANK)

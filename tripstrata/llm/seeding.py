@@ -19,20 +19,17 @@ SEED = (
 # An alignment looks so many words ahead, enough to see past the widest gap that a passage may have.
 FLANK = 64
 
-# One seed is chosen from every so many consecutive short and long k-mers.
-_SHORT_SPACING, _LONG_SPACING = 12, 20
+# One seed is chosen from every so many consecutive long k-mers.
+_LONG_SPACING = 20
 
 
 def sampled_seeds(
     batches: Iterable[pa.RecordBatch], seed_words: int, min_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """The short and long seeds of each `text`. Every `min_words` words contain one of each."""
+    """The long seeds of each `text`. Every `min_words` words contain one."""
     long_words = max(min_words - _LONG_SPACING + 1, seed_words)
     for batch in batches:
-        texts = _Texts(batch)
-        yield texts.minimizers(long_words, min_words - long_words + 1, with_context=True)
-        if seed_words < long_words:
-            yield texts.minimizers(seed_words, _SHORT_SPACING)
+        yield _Texts(batch).minimizers(long_words, min_words - long_words + 1)
 
 
 def window_seeds(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -59,7 +56,7 @@ class _Texts:
         text_ends = np.repeat(self.first_words[1:], np.diff(self.first_words))
         self.room = text_ends - np.arange(len(self.hashes))
 
-    def minimizers(self, words: int, spacing: int, with_context: bool = False) -> pa.RecordBatch:
+    def minimizers(self, words: int, spacing: int) -> pa.RecordBatch:
         """The k-mers that are least among some `spacing` consecutive ones of a single text."""
         kmers, span = arrays.window_hashes(self.hashes, words), words + spacing - 1
 
@@ -71,11 +68,8 @@ class _Texts:
 
         least = padded(arrays.window_minima(kmers, spacing))
         at = np.flatnonzero(kmers == ~arrays.window_minima(~least, spacing))
-        contexts = None
-        if with_context:
-            windows = padded(arrays.window_hashes(kmers, span, covered=words))
-            contexts = arrays.window_hashes(windows, spacing)
-        return self.seeds(kmers, at, words, spacing, contexts)
+        windows = padded(arrays.window_hashes(kmers, span, covered=words))
+        return self.seeds(kmers, at, words, spacing, arrays.window_hashes(windows, spacing))
 
     def seeds(
         self,
