@@ -21,7 +21,9 @@ from tests.llm.corpus import (
 )
 from tests.support import rows_of
 from tripstrata.llm import arrays, chaining, partners, queries
+from tripstrata.llm.contexts import FIRST_MARK, Limits
 from tripstrata.llm.passage_dedup import remove_repeated_passages
+from tripstrata.llm.shortlist import Shortlist
 
 MATCHES = st.lists(
     st.tuples(st.integers(0, 150), st.integers(0, 150), st.integers(1, 30)), max_size=20
@@ -149,6 +151,50 @@ def test_a_family_of_edited_copies_loses_what_brute_force_finds(spark, monkeypat
         assert places <= {at - 40 for p in row["passages"] for at in range(p["start"], p["end"])}
 
 
+def test_a_phrase_in_every_text_is_dealt_into_blocks_of_bounded_size():
+    count, side, limits = 20_000, 5000, Limits(50, 0.8, 5)
+    ids, spans = np.arange(count), pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    texts = pa.record_batch({"id": ids, "variant": 7 * ids, "text": ["a b c d e"] * count})
+    marked = next(partners._marks([texts])).append_column("passages", pa.nulls(count, spans))
+    bucket = pa.Table.from_batches(partners._routed([marked], limits, 1, 0, 1))
+    places = partners._forks(bucket, side).sort_by("id").to_pylist()
+    forked = marked.append_column("places", pa.array([[place] for place in places]))
+    rows = pa.Table.from_batches(partners._contexts([forked], limits, 0, 1))
+    block, seeks = rows["block"].to_numpy(), rows["before"].is_valid()
+    assert np.bincount(block).max() <= 2 * side and len(rows) == 7 * count
+    assert np.bincount(block, seeks) @ np.bincount(block, rows["offered"]) == count**2
+
+
+def test_the_size_of_blocks_and_batches_changes_no_result(spark, monkeypatch):
+    passage, pick = [f"template{at}" for at in range(60)], random.Random(2)
+    texts = [framed(n, changed(passage, pick.sample(range(60), 7), n)) for n in range(100)]
+    whole, session = cleaned(spark, texts), spark.newSession()
+    monkeypatch.setattr(partners, "_BLOCK_SIDE", 16)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8000")
+    assert cleaned(session, texts) == whole and sum(row["removed_words"] for row in whole) > 4000
+
+
+@pytest.mark.parametrize("stock_words", [5, 20, 40])
+def test_the_shortlist_holds_every_context_that_aligns(stock_words):
+    limits, pick, count = Limits(50, 0.8, 5), np.random.default_rng(stock_words), 80
+    reach, everyone = limits.reach, np.ones(count, bool)
+    contexts = (pick.zipf(1.15, (count, limits.width)) % 60_000 + FIRST_MARK).astype(np.uint16)
+    for row in range(count // 2, count):
+        start, source = pick.integers(reach - 50, reach), contexts[pick.integers(row)]
+        copied = start + pick.permutation(55)[: pick.integers(42, 50)]
+        contexts[row, copied] = source[copied + (copied > reach + 30)]
+    contexts[:, reach : reach + stock_words] = 60_100 + np.arange(stock_words)
+    aligned = set()
+    for (source, those), (target, these) in combinations(enumerate(contexts.tolist()), 2):
+        runs = chaining.align([(reach, reach, stock_words)], these, those, 64)
+        if any(start <= reach < end for start, end, _ in chaining.passages(runs, 50, 0.8)):
+            aligned.add((target, source))
+    shortlist = Shortlist(contexts, np.zeros(count, int), everyone, everyone, limits)
+    listed = {pair for pairs in shortlist.candidates() for pair in zip(*pairs)}
+    assert len(aligned) > 15 and len(listed) < 4 * count
+    assert {target for target, _ in aligned - listed} <= set(shortlist.unlisted)
+
+
 def test_a_partner_that_only_seems_to_fit_gives_way_to_the_next(spark):
     names = [f"name{n}" for n in range(2000)]
     data, offsets = arrays.flat_bytes(pa.array(names))

@@ -82,15 +82,27 @@ class Search:
                     if start < end:
                         self._compare_block(some, earlier[start:end])
 
+    def compare_pairs(self, targets: np.ndarray, sources: np.ndarray) -> None:
+        """Like `compare`, but try each target only with the source beside it."""
+        viable = np.flatnonzero(self._viable(targets, sources))
+        viable = viable[np.argsort(sources[viable])]
+        self._try(targets[viable], sources[viable])
+
+    def _viable(self, targets: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        earlier = self._doc[sources] < self._doc[targets]
+        return earlier & (self._source_before[sources] != self._before[targets])
+
     def _compare_block(self, targets: np.ndarray, sources: np.ndarray) -> None:
-        viable = self._doc[sources] < self._doc[targets, None]
-        viable &= self._source_before[sources] != self._before[targets, None]
+        viable = self._viable(targets[:, None], sources)
         viable = self._share_enough(self._targets[targets], self._sources[sources], viable)
-        if not viable.any():
-            return
-        (columns, rows), reach = np.nonzero(viable.T), self._limits.reach
-        for at in range(0, len(rows), _PAIRS):
-            target, source = targets[rows[at : at + _PAIRS]], sources[columns[at : at + _PAIRS]]
+        if viable.any():
+            columns, rows = np.nonzero(viable.T)
+            self._try(targets[rows], sources[columns])
+
+    def _try(self, targets: np.ndarray, sources: np.ndarray) -> None:
+        reach = self._limits.reach
+        for at in range(0, len(targets), _PAIRS):
+            target, source = targets[at : at + _PAIRS], sources[at : at + _PAIRS]
             equal = self._targets[target, reach:] == self._sources[source, reach:]
             run = np.where(equal.all(1), equal.shape[1], equal.argmin(1))
             pairs = np.column_stack([target, source, run])[run > self._longest[target]]

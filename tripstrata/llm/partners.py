@@ -6,6 +6,9 @@ Every k-mer is a seed here, and every earlier occurrence is a candidate. Words t
 Two texts that share a run of words need comparing only once, where the run starts. So contexts are
 fetched only for *forks*: seeds whose occurrences follow different words. A seed that begins a text,
 or is the first to reach out of a cut passage, counts as following a word of its own.
+
+The occurrences of a frequent seed are dealt into *rows* as targets and into *columns* as sources.
+Each row meets each column in one *block*, whose size does not depend on that of the corpus.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -23,15 +26,22 @@ from pyspark.sql import functions as F
 from tripstrata.llm import arrays
 from tripstrata.llm.contexts import FIRST_MARK, NO_WORD, UNMATCHED, Limits, Search
 from tripstrata.llm.frames import KEY, shuffle_tasks, staged
+from tripstrata.llm.shortlist import Shortlist
 
 _ENTRY = np.dtype([("seed", "u4"), ("before", "u2"), ("uncut", "?"), ("id", "i8"), ("word", "i4")])
-_CONTEXT = "seed long, block int, id long, variant long, word int, before int, context binary"
+_PLACE = "id long, word int, rows int, columns int, uncut boolean"
+_CONTEXT = (
+    "seed long, block int, id long, variant long, word int, before int, offered boolean,"
+    " context binary"
+)
 _PARTNER = (
     "seed long, id long, variant long, source_id long, source_variant long, matches array<int>"
 )
 
-# What one call in a task takes on: bytes of rows, and pairs of occurrences of a single seed.
-_BUCKET_BYTES, _BLOCK_PAIRS = 16 << 20, 1 << 26
+# What a task takes on at once: bytes of entries, and the occurrences in one row or column.
+_BUCKET_BYTES, _BLOCK_SIDE = 16 << 20, 1 << 14
+# Copies of contexts that a task makes at once.
+_COPIES = 1 << 15
 # Seeds are shuffled in turns, each of so many bytes for every word of the corpus, or the minimum.
 _TURN_BYTES_PER_WORD, _MIN_TURN_BYTES = 5, 128 << 20
 
@@ -47,21 +57,31 @@ class PartnerSearch:
         self._turn_bytes = max(words * _TURN_BYTES_PER_WORD, _MIN_TURN_BYTES)
 
         def forks(turn: int, turns: int) -> DataFrame:
-            buckets = self._buckets(words * _ENTRY.itemsize / turns)
+            buckets, side = self._buckets(words * _ENTRY.itemsize / turns), _BLOCK_SIDE
             route = partial(_routed, limits=limits, buckets=buckets, turn=turn, turns=turns)
             routed = marked.mapInArrow(route, "bucket long, entries binary")
-            return routed.groupBy("bucket").applyInArrow(_forks, "id long, word int, blocks int")
+            return routed.groupBy("bucket").applyInArrow(lambda rows: _forks(rows, side), _PLACE)
 
         # Compression leaves less than half of an entry.
         places = self._in_turns(forks, words * _ENTRY.itemsize // 2)
-        rows = places.agg(F.sum("blocks")).first()[0] or 0
+        copies = F.col("rows") + F.when(F.col("uncut"), F.col("columns") - 1).otherwise(0)
+        rows = places.agg(F.sum(copies)).first()[0] or 0
         self._context_bytes = rows * (2 * limits.width + _ENTRY.itemsize)
-        lists = places.groupBy("id").agg(F.collect_set(F.struct("word", "blocks")).alias("places"))
+        place = F.struct("word", "rows", "columns")
+        lists = places.groupBy("id").agg(F.collect_set(place).alias("places"))
         self._forked = marked.join(staged(lists), "id")
 
     def best(self) -> DataFrame:
-        """For each uncut fork, of the partners that align the one that shares the longest run."""
-        return self._partners(lambda contexts: contexts, every=False)
+        """For each uncut fork, of the partners that align the first that shares the longest run."""
+        word, source_word, run = (F.col("matches")[field] for field in range(3))
+        partner = F.struct("source_id", "source_variant", "matches")
+        rank = F.struct(-run, "source_id", "source_variant", source_word)
+        return staged(
+            self._partners(lambda contexts: contexts, every=False)
+            .groupBy("seed", *KEY, word)
+            .agg(F.min_by(partner, rank).alias("partner"))
+            .select("seed", *KEY, "partner.*")
+        )
 
     def every(self, forks: DataFrame) -> DataFrame:
         """All partners that align, for forks given by their `seed`, document and `word`."""
@@ -75,19 +95,15 @@ class PartnerSearch:
         return self._partners(narrow, every=True)
 
     def _partners(self, narrow: Callable[[DataFrame], DataFrame], every: bool) -> DataFrame:
-        limits = self._limits
-
-        def compare(contexts: pa.Table) -> pa.Table:
-            return _compared(contexts, limits, every)
+        compare = partial(_compare_blocks, limits=self._limits, every=every)
 
         def partners(turn: int, turns: int) -> DataFrame:
-            fetch = partial(_contexts, limits=limits, turn=turn, turns=turns)
-            buckets = self._buckets(self._context_bytes / turns)
+            fetch = partial(_contexts, limits=self._limits, turn=turn, turns=turns)
             return (
                 narrow(self._forked.mapInArrow(fetch, _CONTEXT))
-                .withColumn("bucket", F.pmod(F.xxhash64("seed", "block"), F.lit(buckets)))
-                .groupBy("bucket")
-                .applyInArrow(compare, _PARTNER)
+                .repartition("seed", "block")
+                .sortWithinPartitions("seed", "block")
+                .mapInArrow(compare, _PARTNER)
             )
 
         return self._in_turns(partners, self._context_bytes)
@@ -109,7 +125,6 @@ class _Seeds:
         data, offsets = arrays.flat_bytes(batch["marks"])
         self.marks, self.firsts = data.view(np.uint16), offsets // 2
         self.doc = np.repeat(np.arange(len(batch)), np.diff(self.firsts))
-        self.hashes = arrays.window_hashes(self.marks.astype(np.uint64), seed_words)
         self._words = seed_words
         cut, passages = np.zeros(len(self.marks), bool), batch["passages"].flatten()
         origins = self.firsts[pc.list_parent_indices(batch["passages"]).to_numpy()]
@@ -117,10 +132,14 @@ class _Seeds:
         cut[arrays.ranges(starts, ends - starts)] = True
         self.uncut = ~arrays.window_minima(cut, seed_words)
 
-    def in_turn(self, at: np.ndarray, doc: np.ndarray, turn: int, turns: int) -> np.ndarray:
-        """The indices of those places that hold a whole seed of their document and of this turn."""
-        whole = np.flatnonzero(at + self._words <= self.firsts[doc + 1])
-        return whole[(self.hashes[at[whole]] >> 32) % turns == turn]
+    def whole(self, at: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Whether each place holds a whole seed of its document."""
+        return at + self._words <= self.firsts[doc + 1]
+
+    def hashes(self, at: np.ndarray | None = None) -> np.ndarray:
+        """The hash of the seed at each of these places, or at every place."""
+        marks = self.marks if at is None else self.marks[at + np.arange(self._words)[:, None]]
+        return arrays.window_hashes(marks.astype(np.uint64), self._words).ravel()
 
     def before(self, at: np.ndarray) -> np.ndarray:
         """The mark before each seed, unless a run has to be compared from that seed on anyway."""
@@ -145,11 +164,14 @@ def _routed(
     """A batch's seeds in one row for each bucket, byte plane by byte plane to compress well."""
     for batch in batches:
         seeds = _Seeds(batch, limits.seed_words)
-        at = seeds.in_turn(np.arange(len(seeds.marks)), seeds.doc, turn, turns)
-        bucket = ((seeds.hashes[at] >> 32) // turns % buckets).astype(np.min_scalar_type(buckets))
+        hashes = seeds.hashes()
+        route = (hashes >> 32).astype(np.uint32)
+        at = np.flatnonzero(route % turns == turn)
+        at = at[seeds.whole(at, seeds.doc[at])]
+        bucket = (route[at] // turns % buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         at, bucket, entries = at[order], bucket[order], np.empty(len(at), _ENTRY)
-        entries["seed"], entries["before"] = seeds.hashes[at], seeds.before(at)
+        entries["seed"], entries["before"] = hashes[at], seeds.before(at)
         entries["uncut"], doc = seeds.uncut[at], seeds.doc[at]
         entries["id"], entries["word"] = batch["id"].to_numpy()[doc], at - seeds.firsts[doc]
         planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
@@ -160,8 +182,8 @@ def _routed(
         )
 
 
-def _forks(bucket: pa.Table) -> pa.Table:
-    """The places of a bucket's forks, and over how many `blocks` each fork's pairs are spread.
+def _forks(bucket: pa.Table, side: int) -> pa.Table:
+    """The places of a bucket's forks, and into how many `rows` and `columns` each is dealt.
 
     Seeds are known by a short hash and documents by id alone, which can only add places.
     """
@@ -179,51 +201,111 @@ def _forks(bucket: pa.Table) -> pa.Table:
     has_earlier = ~first | (np.bincount(seed[first])[seed] > 1)
     rivals = (np.bincount(seed)[seed] - alike) * (entries["uncut"] & has_earlier)
     last = np.maximum.reduceat(np.where(rivals > 0, ids, ids.min(initial=0)), starts)[seed]
-    blocks = np.ceil(np.add.reduceat(rivals, starts) / _BLOCK_PAIRS).astype(np.int32)[seed]
-    kept = (blocks > 0) & (ids <= last)
-    return pa.table({"id": ids[kept], "word": entries["word"][kept], "blocks": blocks[kept]})
+    kept = (np.add.reduceat(rivals, starts) > 0)[seed] & (ids <= last)
+    entries, seed = entries[kept], seed[kept]
+
+    def shares(members: np.ndarray) -> np.ndarray:
+        counts = np.bincount(members, minlength=len(starts))[seed]
+        return np.maximum(np.ceil(counts / side), 1).astype(np.int32)
+
+    sides = {"rows": shares(seed[entries["uncut"]]), "columns": shares(seed)}
+    return pa.table({name: entries[name].copy() for name in ("id", "word", "uncut")} | sides)
+
+
+def _places(batch: pa.RecordBatch, seeds: _Seeds) -> list[np.ndarray]:
+    """The document, word, rows and columns of each of a batch's `places` that holds a seed."""
+    places, doc = batch["places"].flatten(), pc.list_parent_indices(batch["places"]).to_numpy()
+    word, rows, columns = (places.field(name).to_numpy() for name in ("word", "rows", "columns"))
+    whole = seeds.whole(seeds.firsts[doc] + word, doc)
+    return [values[whole] for values in (doc, word, rows, columns)]
+
+
+def _dealt(
+    lot: np.ndarray, rows: np.ndarray, columns: np.ndarray, uncut: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Places with each block that they go to, and whether they are a target and a source there.
+
+    A place is a source in all blocks of its column, and if uncut a target in all of its row.
+    """
+    own_row, own_column = lot % rows, lot // rows % columns
+    copies = rows + uncut * (columns - 1)
+    for part in arrays.slices_by_size(copies, _COPIES):
+        place = np.repeat(np.arange(part.start, part.stop), copies[part])
+        copy = arrays.ranges(np.zeros_like(copies[part]), copies[part])
+        offered = copy < rows[place]
+        row = np.where(offered, copy, own_row[place])
+        column = (own_column[place] + np.maximum(copy - rows[place] + 1, 0)) % columns[place]
+        yield place, row * columns[place] + column, uncut[place] & (row == own_row[place]), offered
 
 
 def _contexts(
     batches: Iterable[pa.RecordBatch], limits: Limits, turn: int, turns: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each fork's context in every block of its seed. If uncut, it has `before` in one of them."""
+    """Each fork's context in its blocks of this turn. Where it is a target, it has `before`."""
     for batch in batches:
-        seeds, places = _Seeds(batch, limits.seed_words), batch["places"].flatten()
-        doc = pc.list_parent_indices(batch["places"]).to_numpy()
-        word, blocks = (places.field(name).to_numpy() for name in ("word", "blocks"))
-        mine = seeds.in_turn(seeds.firsts[doc] + word, doc, turn, turns)
-        if not len(mine):
-            continue
-        block = arrays.ranges(np.zeros_like(mine), blocks[mine])
-        doc, word, blocks = (np.repeat(of[mine], blocks[mine]) for of in (doc, word, blocks))
+        seeds = _Seeds(batch, limits.seed_words)
+        doc, word, rows, columns = _places(batch, seeds)
         at = seeds.firsts[doc] + word
+        hashes, before = seeds.hashes(at), seeds.before(at).astype(np.int32)
+        ids, variants = (batch[name].to_numpy()[doc] for name in KEY)
+        lot = arrays.scramble((ids ^ variants).view(np.uint64) * arrays.GOLDEN + word.astype("u8"))
         spaced = np.insert(seeds.marks, np.repeat(seeds.firsts, limits.reach), NO_WORD)
-        contexts = sliding_window_view(spaced, limits.width)[at + doc * limits.reach]
-        seeks = seeds.uncut[at] & ((batch["variant"].to_numpy()[doc] ^ word) % blocks == block)
-        offsets = np.arange(len(at) + 1) * 2 * limits.width
-        yield pa.record_batch(
-            {"seed": seeds.hashes[at].view(np.int64), "block": block.astype(np.int32)}
-            | {name: batch[name].take(doc) for name in KEY}
-            | {"word": word, "before": pa.array(seeds.before(at).astype(np.int32), mask=~seeks)}
-            | {"context": arrays.binary_array(contexts.ravel().view(np.uint8), offsets)}
-        )
+        for dealt in _dealt((lot >> 1).view(np.int64), rows, columns, seeds.uncut[at]):
+            place, block, *_ = dealt
+            mine = np.flatnonzero(((hashes[place] >> 32).view(np.int64) + block) % turns == turn)
+            if not len(mine):
+                continue
+            place, block, seeks, offered = (values[mine] for values in dealt)
+            starts = at[place] + doc[place] * limits.reach
+            contexts = sliding_window_view(spaced, limits.width)[starts]
+            offsets = np.arange(len(place) + 1) * 2 * limits.width
+            yield pa.record_batch(
+                {"seed": hashes[place].view(np.int64), "block": block.astype(np.int32)}
+                | {"id": ids[place], "variant": variants[place], "word": word[place]}
+                | {"before": pa.array(before[place], mask=~seeks), "offered": offered}
+                | {"context": arrays.binary_array(contexts.ravel().view(np.uint8), offsets)}
+            )
+
+
+def _compare_blocks(
+    batches: Iterable[pa.RecordBatch], limits: Limits, every: bool
+) -> Iterator[pa.RecordBatch]:
+    """Compare contexts that arrive block by block, holding only a batch and a block at a time."""
+    held, latest = [], None
+    for batch in batches:
+        seed, block = batch["seed"].to_numpy(), batch["block"].to_numpy()
+        last_start = np.flatnonzero(arrays.run_heads(seed, block))[-1]
+        if last_start or (held and (seed[0], block[0]) != latest):
+            complete = pa.Table.from_batches([*held, batch[:last_start]])
+            yield from _compared(complete, limits, every).to_batches()
+            held = []
+        held.append(batch[last_start:])
+        latest = seed[-1], block[-1]
+    if held:
+        yield from _compared(pa.Table.from_batches(held), limits, every).to_batches()
 
 
 def _compared(rows: pa.Table, limits: Limits, every: bool) -> pa.Table:
-    """Compare the forks that have `before` with each distinct earlier context of their seed."""
+    """Compare the forks that have `before` with each distinct earlier source in their block."""
     names = ["seed", "block", *KEY, "word"]
     rows = rows.sort_by([(name, "ascending") for name in names])
     seed, block, ids, variants, word = (rows[name].to_numpy() for name in names)
-    data, _ = arrays.flat_bytes(rows["context"].combine_chunks())
-    contexts = data.view(np.uint16).reshape(-1, limits.width)
-    before, heads = rows["before"].fill_null(-1).to_numpy(), arrays.run_heads(seed, block)
-    kinds = rows["context"].combine_chunks().dictionary_encode().indices.to_numpy()
+    packed = rows["context"].combine_chunks()
+    contexts = arrays.flat_bytes(packed)[0].view(np.uint16).reshape(-1, limits.width)
+    before, offered = rows["before"].fill_null(-1).to_numpy(), np.flatnonzero(rows["offered"])
+    group = np.cumsum(arrays.run_heads(seed, block))
+    kinds = group << 32 | packed.dictionary_encode().indices.to_numpy()
     distinct = np.zeros(len(rows), bool)
-    distinct[np.unique(np.cumsum(heads) << 32 | kinds, return_index=True)[1]] = True
+    distinct[offered[np.unique(kinds[offered], return_index=True)[1]]] = True
     search = Search(contexts, before, np.cumsum(arrays.run_heads(ids, variants)), limits, every)
-    for group in np.split(np.arange(len(rows)), np.flatnonzero(heads)[1:]):
-        search.compare(group[before[group] >= 0], group[distinct[group]])
+    shortlist = Shortlist(contexts, group, before >= 0, distinct, limits)
+    for targets, sources in shortlist.candidates():
+        search.compare_pairs(targets, sources)
+    unlisted = shortlist.unlisted
+    for start, end in pairwise([*np.flatnonzero(arrays.run_heads(group[unlisted])), len(unlisted)]):
+        first, last = np.searchsorted(group, group[unlisted[start]]), unlisted[end - 1]
+        if distinct[first:last].any():
+            search.compare(unlisted[start:end], first + np.flatnonzero(distinct[first:last]))
     target, source, run = np.array(search.found(), np.int32).reshape(-1, 3).T
     matches = np.column_stack([word[target], word[source], run]).tolist()
     return pa.table(

@@ -16,6 +16,7 @@ the first, the whole windows around it become seeds too, and no unedited passage
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -80,7 +81,8 @@ def remove_repeated_passages(
     # Different words may share a mark, so a partner can fail. Its seed then tries all the others.
     failed = staged(_still_uncut(partners, _passages(found)))
     if not failed.isEmpty():
-        found = found.union(align(_whole_sources(texts, _as_chains(search.every(failed)))))
+        others = _as_chains(search.every(failed))
+        found = found.union(_aligned_one_by_one(texts, others, min_words, min_identity))
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
@@ -194,7 +196,7 @@ def _aligned(
 
     @F.arrow_udf(from_arrow_type(_ALIGNED))
     def align(texts: pa.Array, sources: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), sources.to_pylist())
+        pairs = zip(texts.to_pylist(), map(_longest_first, sources.to_pylist()))
         return pa.array([_align(*pair, min_words, min_identity) for pair in pairs], _ALIGNED)
 
     source = F.struct(*excerpts.drop(*KEY).columns)
@@ -203,22 +205,51 @@ def _aligned(
     return staged(found.select(*KEY, "found.*"))
 
 
+def _aligned_one_by_one(
+    texts: DataFrame, chains: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
+    """Like `_aligned`, for chains of one match whose whole sources may be too many for one row."""
+    result = pa.struct([*((name, pa.int64()) for name in KEY), *_ALIGNED])
+
+    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, group in groupby(rows, itemgetter(*KEY)):
+            own, others = next(group), (row for row in group if row["text"] is None)
+            found = _align(own["text"], others, min_words, min_identity)
+            yield pa.RecordBatch.from_struct_array(pa.array([own | found], result))
+
+    whole = chains.withColumns({"skipped": F.lit(0), "goes_on": F.lit(False)})
+    sources = whole.join(texts.toDF(*_SOURCE, "excerpt"), _SOURCE)
+    return staged(
+        staged(texts.join(chains.select(*KEY).distinct(), KEY))
+        .unionByName(sources, allowMissingColumns=True)
+        .repartition(*KEY)
+        .sortWithinPartitions(*KEY, F.col("matches")[2].desc_nulls_first(), *_SOURCE, "matches")
+        .mapInArrow(align, from_arrow_type(result))
+    )
+
+
 def _passages(found: DataFrame) -> DataFrame:
     """One row for each document that has any `passages`."""
     each = found.select(*KEY, F.explode("passages").alias("passage"))
     return each.groupBy(*KEY).agg(F.collect_set("passage").alias("passages"))
 
 
-def _align(text: bytes, sources: list[dict], min_words: int, min_identity: float) -> dict:
-    """Align a document's chains, longest first, and note those that outgrow their excerpt.
+def _longest_first(sources: list[dict]) -> list[dict]:
+    """The chains of a document's sources, each with the fields of its source."""
+    chains = [source | chain for source in sources for chain in source["chains"]]
+    named = itemgetter(*_SOURCE, "matches", "margin")
+    return sorted(chains, key=lambda chain: (-sum(chain["matches"][2::3]), named(chain)))
+
+
+def _align(text: bytes, chains: Iterable[dict], min_words: int, min_identity: float) -> dict:
+    """Align a document's chains in their order, and note those that outgrow their excerpt.
 
     A chain is skipped once it is cut together with `margin` words on either side.
     """
     words, found, unfinished = text.split(), [], []
     removed = np.zeros(len(words), bool)
-    chains = [source | chain for source in sources for chain in source["chains"]]
     named, split = itemgetter(*_SOURCE, "matches"), lru_cache(8)(bytes.split)
-    chains.sort(key=lambda chain: (-sum(chain["matches"][2::3]), named(chain), chain["margin"]))
     for chain in chains:
         triples = zip(*(chain["matches"][field::3] for field in range(3)))
         matches = [(x, y - chain["skipped"], length) for x, y, length in triples]
