@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -208,6 +209,17 @@ def test_a_partner_that_only_seems_to_fit_gives_way_to_the_next(spark):
     assert rows[2]["passages"] == [{"start": 0, "end": 50, "source_id": 1, "identity": 0.8}]
 
 
+def test_only_the_passages_found_stay_in_the_scratch_folder(spark, scratch_root):
+    others = set(scratch_root.iterdir())
+    rows = cleaned(spark, [framed(n, words("passage", 60)) for n in range(3)])
+    folders = set(scratch_root.iterdir())
+    files = [file for folder in folders - others for file in folder.rglob("*.parquet")]
+    assert [row["removed_words"] for row in rows] == [0, 60, 60] and others <= folders
+    assert {tuple(pq.read_schema(file).names) for file in files} == {
+        ("id", "variant", "passages", "unfinished")
+    }
+
+
 def test_odd_rows_and_empty_tables(spark):
     stutter = "again " * 3000
     copies = [(None, prose("repeated row")), (998, prose("very long", 60_000)), (999, stutter)]

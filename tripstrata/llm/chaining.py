@@ -2,7 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, compress, count, pairwise
+from operator import gt, ne
 
 import numpy as np
 
@@ -129,18 +130,34 @@ def _extension(target: list, source: list, x: int, y: int, step: int) -> list[Ma
 
     runs, i, j = [], 0, 0
     while True:
-        found = _common_words(ahead(target, x, i), ahead(source, y, j))
+        these, those = ahead(target, x, i), ahead(source, y, j)
+        equal = next(compress(count(), map(ne, these, those)), min(len(these), len(those)))
+        these, those = these[equal:], those[equal:]
+        found = [(0, 0, equal)] if equal else []
+        if _may_gain(these, those):
+            _extend(found, equal, equal, _common_words(these, those))
         best = lead = kept = 0
-        for count, (before, after) in enumerate(pairwise([(0, 0, 0), *found]), 1):
-            lead += 1 - _edits_between(before, after)
+        for taken, (before, after) in enumerate(pairwise([(0, 0, 0), *found]), 1):
+            lead += after[2] - _edits_between(before, after)
             if lead > best:
-                best, kept = lead, count
+                best, kept = lead, taken
         if not kept:
             return runs
         _extend(runs, i, j, found[:kept])
         i, j = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
 
 
+def _may_gain(these: list, those: list) -> bool:
+    """Whether equal words could come to lead edits, in lists whose first words differ.
+
+    They can take the lead only at two equal words in a row, and if most words so far are shared.
+    """
+    shared = accumulate(map(set(those).__contains__, these))
+    leads = compress(count(), map(gt, shared, count(0.5, 0.5)))
+    pairs = {(these[at - 1], these[at]) for at in leads if at}
+    return bool(pairs) and not pairs.isdisjoint(pairwise(those))
+
+
 def _alike_parts(
     runs: list[Match], edits: list[int], min_words: int, min_identity: float
 ) -> Iterator[tuple[int, int, float]]:

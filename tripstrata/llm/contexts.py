@@ -93,7 +93,16 @@ class Search:
         return earlier & (self._source_before[sources] != self._before[targets])
 
     def _compare_block(self, targets: np.ndarray, sources: np.ndarray) -> None:
-        viable = self._viable(targets[:, None], sources)
+        # To beat a target's partner, a source has to match the word at which their run ends.
+        beyond = np.minimum(self._limits.reach + self._longest[targets], self._limits.width - 1)
+        places, which = np.unique(beyond, return_inverse=True)
+        theirs = self._sources[sources, places[:, None]][which]
+        viable = theirs == self._targets[targets, beyond][:, None]
+        viable &= self._viable(targets[:, None], sources)
+        rows, columns = viable.any(1), viable.any(0)
+        if not rows.any():
+            return
+        targets, sources, viable = targets[rows], sources[columns], viable[rows][:, columns]
         viable = self._share_enough(self._targets[targets], self._sources[sources], viable)
         if viable.any():
             columns, rows = np.nonzero(viable.T)

@@ -27,6 +27,7 @@ from tripstrata.llm import arrays
 from tripstrata.llm.contexts import FIRST_MARK, NO_WORD, UNMATCHED, Limits, Search
 from tripstrata.llm.frames import KEY, shuffle_tasks, staged
 from tripstrata.llm.shortlist import Shortlist
+from tripstrata.scratch import short_lived_folder
 
 _ENTRY = np.dtype([("seed", "u4"), ("before", "u2"), ("uncut", "?"), ("id", "i8"), ("word", "i4")])
 _PLACE = "id long, word int, rows int, columns int, uncut boolean"
@@ -47,76 +48,76 @@ _TURN_BYTES_PER_WORD, _MIN_TURN_BYTES = 5, 128 << 20
 
 
 class PartnerSearch:
-    """The forks of a corpus from which `passages`, all its unedited ones among them, are cut."""
+    """The forks of a corpus from which `passages`, all its unedited ones among them, are cut.
 
-    def __init__(self, texts: DataFrame, passages: DataFrame, limits: Limits):
-        self._limits, self._tasks = limits, shuffle_tasks(texts.sparkSession)
+    The search and its results are stored `within` a scratch folder, and last as long as that.
+    """
+
+    def __init__(self, texts: DataFrame, passages: DataFrame, limits: Limits, within: str):
+        self._limits, self._within, spark = limits, within, texts.sparkSession
         marks = texts.mapInArrow(_marks, "id long, variant long, words long, marks binary")
-        marked = staged(marks.join(passages, KEY, "left"))
-        words = marked.agg(F.sum("words")).first()[0] or 0
-        self._turn_bytes = max(words * _TURN_BYTES_PER_WORD, _MIN_TURN_BYTES)
-
-        def forks(turn: int, turns: int) -> DataFrame:
-            buckets, side = self._buckets(words * _ENTRY.itemsize / turns), _BLOCK_SIDE
-            route = partial(_routed, limits=limits, buckets=buckets, turn=turn, turns=turns)
-            routed = marked.mapInArrow(route, "bucket long, entries binary")
-            return routed.groupBy("bucket").applyInArrow(lambda rows: _forks(rows, side), _PLACE)
-
-        # Compression leaves less than half of an entry.
-        places = self._in_turns(forks, words * _ENTRY.itemsize // 2)
-        copies = F.col("rows") + F.when(F.col("uncut"), F.col("columns") - 1).otherwise(0)
-        rows = places.agg(F.sum(copies)).first()[0] or 0
-        self._context_bytes = rows * (2 * limits.width + _ENTRY.itemsize)
-        place = F.struct("word", "rows", "columns")
-        lists = places.groupBy("id").agg(F.collect_set(place).alias("places"))
-        self._forked = marked.join(staged(lists), "id")
+        with short_lived_folder(spark) as folder:
+            marked = staged(marks.join(passages, KEY, "left"), folder)
+            words = marked.agg(F.sum("words")).first()[0] or 0
+            self._turn_bytes = max(words * _TURN_BYTES_PER_WORD, _MIN_TURN_BYTES)
+            size, side = words * _ENTRY.itemsize, _BLOCK_SIDE
+
+            def forks(turn: int, turns: int) -> DataFrame:
+                buckets = max(ceil(size / turns / _BUCKET_BYTES), shuffle_tasks(spark))
+                route = partial(_routed, limits=limits, buckets=buckets, turn=turn, turns=turns)
+                routed = marked.mapInArrow(route, "bucket long, entries binary").groupBy("bucket")
+                return routed.applyInArrow(lambda bucket: _forks(bucket, side), _PLACE)
+
+            # Compression leaves less than half of an entry.
+            places = self._in_turns(forks, size // 2, folder)
+            self._forked, self._context_bytes = self._with_places(marked, places)
 
     def best(self) -> DataFrame:
         """For each uncut fork, of the partners that align the first that shares the longest run."""
         word, source_word, run = (F.col("matches")[field] for field in range(3))
         partner = F.struct("source_id", "source_variant", "matches")
         rank = F.struct(-run, "source_id", "source_variant", source_word)
-        return staged(
-            self._partners(lambda contexts: contexts, every=False)
-            .groupBy("seed", *KEY, word)
-            .agg(F.min_by(partner, rank).alias("partner"))
-            .select("seed", *KEY, "partner.*")
-        )
+        by_block = self._partners(self._forked, self._context_bytes)
+        best = by_block.groupBy("seed", *KEY, word).agg(F.min_by(partner, rank).alias("partner"))
+        return staged(best.select("seed", *KEY, "partner.*"), self._within)
 
     def every(self, forks: DataFrame) -> DataFrame:
         """All partners that align, for forks given by their `seed`, document and `word`."""
-        place = ["seed", *KEY, "word"]
-        wanted = forks.select(*place, F.lit(True).alias("wanted"))
-
-        def narrow(contexts: DataFrame) -> DataFrame:
-            rows = contexts.join(forks.select("seed"), "seed", "semi").join(wanted, place, "left")
-            return rows.withColumn("before", F.when(F.col("wanted"), F.col("before")))
+        listed = partial(_seeded_places, seed_words=self._limits.seed_words)
+        places = self._forked.mapInArrow(listed, f"seed long, {_PLACE}")
+        places = staged(places.join(forks.select("seed"), "seed", "semi"), self._within)
+        return self._partners(*self._with_places(self._forked.drop("places"), places), forks)
 
-        return self._partners(narrow, every=True)
+    def _with_places(self, marked: DataFrame, places: DataFrame) -> tuple[DataFrame, int]:
+        """The marked texts that have `places`, and the bytes of all copies of their contexts."""
+        copies = F.col("rows") + F.when(F.col("uncut"), F.col("columns") - 1).otherwise(0)
+        rows = places.agg(F.sum(copies)).first()[0] or 0
+        place = F.struct("word", "rows", "columns")
+        lists = places.repartition("id").groupBy("id").agg(F.collect_set(place).alias("places"))
+        forked = staged(marked.join(lists, "id"), self._within)
+        return forked, rows * (2 * self._limits.width + _ENTRY.itemsize)
 
-    def _partners(self, narrow: Callable[[DataFrame], DataFrame], every: bool) -> DataFrame:
-        compare = partial(_compare_blocks, limits=self._limits, every=every)
+    def _partners(self, forked: DataFrame, size: int, only: DataFrame | None = None) -> DataFrame:
+        """The best partner of each fork in each of its blocks, or all those of `only` some."""
+        compare = partial(_compare_blocks, limits=self._limits, every=only is not None)
 
         def partners(turn: int, turns: int) -> DataFrame:
             fetch = partial(_contexts, limits=self._limits, turn=turn, turns=turns)
-            return (
-                narrow(self._forked.mapInArrow(fetch, _CONTEXT))
-                .repartition("seed", "block")
-                .sortWithinPartitions("seed", "block")
-                .mapInArrow(compare, _PARTNER)
-            )
+            rows, place = forked.mapInArrow(fetch, _CONTEXT), ["seed", *KEY, "word"]
+            if only is not None:
+                rows = rows.join(only.select(*place, F.lit(True).alias("wanted")), place, "left")
+                rows = rows.withColumn("before", F.when(F.col("wanted"), F.col("before")))
+            blocks = rows.repartition("seed", "block").sortWithinPartitions("seed", "block")
+            return blocks.mapInArrow(compare, _PARTNER)
 
-        return self._in_turns(partners, self._context_bytes)
+        return self._in_turns(partners, size, self._within)
 
-    def _in_turns(self, step: Callable[[int, int], DataFrame], size: int) -> DataFrame:
+    def _in_turns(self, step: Callable[[int, int], DataFrame], size: int, within: str) -> DataFrame:
         """Run a step on one share of the seeds after the other, so the disks hold only one."""
         turns = max(ceil(size / self._turn_bytes), 1)
-        shares = [staged(step(turn, turns)) for turn in range(turns)]
+        shares = [staged(step(turn, turns), within) for turn in range(turns)]
         return reduce(lambda rows, more: rows.union(more), shares)
 
-    def _buckets(self, size: float) -> int:
-        return max(ceil(size / _BUCKET_BYTES), self._tasks)
-
 
 class _Seeds:
     """The seeds of a batch of marked texts, by the place of their first word in the batch."""
@@ -220,6 +221,18 @@ def _places(batch: pa.RecordBatch, seeds: _Seeds) -> list[np.ndarray]:
     return [values[whole] for values in (doc, word, rows, columns)]
 
 
+def _seeded_places(batches: Iterable[pa.RecordBatch], seed_words: int) -> Iterator[pa.RecordBatch]:
+    """One row for each of the `places` of marked texts, with its `seed`."""
+    for batch in batches:
+        seeds = _Seeds(batch, seed_words)
+        doc, word, rows, columns = _places(batch, seeds)
+        at = seeds.firsts[doc] + word
+        yield pa.record_batch(
+            {"seed": seeds.hashes(at).view(np.int64), "id": batch["id"].take(doc), "word": word}
+            | {"rows": rows, "columns": columns, "uncut": seeds.uncut[at]}
+        )
+
+
 def _dealt(
     lot: np.ndarray, rows: np.ndarray, columns: np.ndarray, uncut: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:

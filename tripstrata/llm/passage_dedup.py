@@ -39,6 +39,7 @@ from tripstrata.llm.frames import (
 )
 from tripstrata.llm.partners import PartnerSearch
 from tripstrata.llm.seeding import FLANK, SEED, sampled_seeds, window_seeds
+from tripstrata.scratch import short_lived_folder
 
 _SOURCE = ["source_id", "source_variant"]
 # A chain's `matches` are flat triples. Its excerpt of the source lacks the first `skipped` words.
@@ -70,19 +71,23 @@ def remove_repeated_passages(
     """
     if not 0 < seed_words <= min_words:
         raise ValueError("seed_words must lie between 1 and min_words.")
-    use_small_batches(docs.sparkSession)
+    spark, limits = docs.sparkSession, Limits(min_words, min_identity, seed_words)
+    use_small_batches(spark)
     texts = keyed_texts(docs)
     align = partial(_aligned, texts, min_words=min_words, min_identity=min_identity)
-    found = align(_excerpts(texts, _chains(texts, seed_words, min_words)))
+    with short_lived_folder(spark) as folder:
+        found = align(_excerpts(texts, _chains(texts, seed_words, min_words, folder)))
     unfinished = found.select(*KEY, F.inline("unfinished"), F.lit(FLANK).alias("margin"))
-    search = PartnerSearch(texts, _passages(found), Limits(min_words, min_identity, seed_words))
-    partners = search.best()
-    found = found.union(align(_whole_sources(texts, unfinished.unionByName(_as_chains(partners)))))
-    # Different words may share a mark, so a partner can fail. Its seed then tries all the others.
-    failed = staged(_still_uncut(partners, _passages(found)))
-    if not failed.isEmpty():
-        others = _as_chains(search.every(failed))
-        found = found.union(_aligned_one_by_one(texts, others, min_words, min_identity))
+    with short_lived_folder(spark) as folder:
+        search = PartnerSearch(texts, _passages(found), limits, folder)
+        partners = search.best()
+        chains = unfinished.unionByName(_as_chains(partners))
+        found = found.union(align(_whole_sources(texts, chains)))
+        # Different words may share a mark, so a partner can fail. Its seed then tries all others.
+        failed = staged(_still_uncut(partners, _passages(found)), folder)
+        if not failed.isEmpty():
+            others = _as_chains(search.every(failed))
+            found = found.union(_aligned_one_by_one(texts, others, min_words, min_identity))
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
@@ -99,24 +104,28 @@ def remove_repeated_passages(
     )
 
 
-def _chains(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+def _chains(texts: DataFrame, seed_words: int, min_words: int, within: str) -> DataFrame:
     """Match all kinds of seed, and chain the matches of each pair of documents."""
     sample = partial(sampled_seeds, seed_words=seed_words, min_words=min_words)
-    sampled = staged(_matches(texts.mapInArrow(sample, SEED)))
-    unsure = sampled.where("differs").groupBy(*KEY).agg(F.collect_set("word").alias("places"))
-    windows = texts.join(unsure, KEY).mapInArrow(partial(window_seeds, min_words=min_words), SEED)
+    widen = partial(window_seeds, min_words=min_words)
     match = F.array("word", "source_word", "words", "byte_start", "byte_end")
-    return staged(
-        sampled.unionByName(_matches(staged(windows)))
-        .where("id != source_id OR variant != source_variant")
-        .groupBy(*KEY, *_SOURCE)
-        .agg(F.flatten(F.collect_set(match)).alias("matches"))
-        .mapInArrow(_chain_pairs, from_arrow_type(_CHAIN))
-    )
-
-
-def _matches(seeds: DataFrame) -> DataFrame:
+    with short_lived_folder(texts.sparkSession) as folder:
+        sampled = staged(_matches(texts.mapInArrow(sample, SEED), folder), folder)
+        unsure = sampled.where("differs").groupBy(*KEY).agg(F.collect_set("word").alias("places"))
+        windows = texts.join(unsure, KEY).mapInArrow(widen, SEED)
+        chains = (
+            sampled.unionByName(_matches(windows, folder))
+            .where("id != source_id OR variant != source_variant")
+            .groupBy(*KEY, *_SOURCE)
+            .agg(F.flatten(F.collect_set(match)).alias("matches"))
+            .mapInArrow(_chain_pairs, from_arrow_type(_CHAIN))
+        )
+        return staged(chains, within)
+
+
+def _matches(seeds: DataFrame, folder: str) -> DataFrame:
     """Join the later occurrences of each seed to its first, and tell if their context `differs`."""
+    seeds = staged(seeds, folder)
     place = F.struct(*KEY, "word", "byte_start", "byte_end", "context")
     # Stored, these join the seeds as a plain table, and Spark can split a hot seed's partition.
     firsts = staged(
@@ -124,7 +133,8 @@ def _matches(seeds: DataFrame) -> DataFrame:
         .agg(F.min(place).alias("first"), F.count("*").alias("uses"))
         .where("uses > 1")
         .select("seed", "first.*")
-        .toDF("seed", *_SOURCE, "source_word", "byte_start", "byte_end", "source_context")
+        .toDF("seed", *_SOURCE, "source_word", "byte_start", "byte_end", "source_context"),
+        folder,
     )
     return (
         seeds.drop("byte_start", "byte_end")
@@ -200,9 +210,10 @@ def _aligned(
         return pa.array([_align(*pair, min_words, min_identity) for pair in pairs], _ALIGNED)
 
     source = F.struct(*excerpts.drop(*KEY).columns)
-    sources = staged(excerpts.groupBy(*KEY).agg(F.collect_set(source).alias("sources")))
-    found = texts.join(sources, KEY).select(*KEY, align("text", "sources").alias("found"))
-    return staged(found.select(*KEY, "found.*"))
+    sources = excerpts.groupBy(*KEY).agg(F.collect_set(source).alias("sources"))
+    with short_lived_folder(texts.sparkSession) as folder:
+        found = texts.join(staged(sources, folder), KEY)
+        return staged(found.withColumn("found", align("text", "sources")).select(*KEY, "found.*"))
 
 
 def _aligned_one_by_one(
@@ -220,13 +231,14 @@ def _aligned_one_by_one(
 
     whole = chains.withColumns({"skipped": F.lit(0), "goes_on": F.lit(False)})
     sources = whole.join(texts.toDF(*_SOURCE, "excerpt"), _SOURCE)
-    return staged(
-        staged(texts.join(chains.select(*KEY).distinct(), KEY))
-        .unionByName(sources, allowMissingColumns=True)
-        .repartition(*KEY)
-        .sortWithinPartitions(*KEY, F.col("matches")[2].desc_nulls_first(), *_SOURCE, "matches")
-        .mapInArrow(align, from_arrow_type(result))
-    )
+    with short_lived_folder(texts.sparkSession) as folder:
+        return staged(
+            staged(texts.join(chains.select(*KEY).distinct(), KEY), folder)
+            .unionByName(sources, allowMissingColumns=True)
+            .repartition(*KEY)
+            .sortWithinPartitions(*KEY, F.col("matches")[2].desc_nulls_first(), *_SOURCE, "matches")
+            .mapInArrow(align, from_arrow_type(result))
+        )
 
 
 def _passages(found: DataFrame) -> DataFrame:
