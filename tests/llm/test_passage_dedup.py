@@ -21,10 +21,11 @@ from tests.llm.corpus import (
     words,
 )
 from tests.support import rows_of
-from tripstrata.llm import arrays, chaining, partners, queries
+from tripstrata.llm import arrays, chaining, frames, partners, passage_dedup, queries
 from tripstrata.llm.contexts import FIRST_MARK, Limits
 from tripstrata.llm.passage_dedup import remove_repeated_passages
-from tripstrata.llm.shortlist import Shortlist
+from tripstrata.llm.shortlist import Shortlist, sieve
+from tripstrata.scratch import short_lived_folder
 
 MATCHES = st.lists(
     st.tuples(st.integers(0, 150), st.integers(0, 150), st.integers(1, 30)), max_size=20
@@ -196,6 +197,67 @@ def test_the_shortlist_holds_every_context_that_aligns(stock_words):
     assert {target for target, _ in aligned - listed} <= set(shortlist.unlisted)
 
 
+def test_the_sieve_drops_contexts_that_share_only_their_seed_or_repeat_in_one_document():
+    limits, everyone = Limits(50, 0.8, 5), np.ones(100, bool)
+    contexts = np.random.default_rng(4).integers(FIRST_MARK, 60_000, (50, limits.width), np.uint16)
+    contexts[:, limits.reach : limits.reach + 5] = 60_100 + np.arange(5)
+    doc = np.arange(100) // 2
+    assert not np.any(sieve(contexts[doc], np.zeros(100, int), doc, everyone, everyone, limits))
+
+
+@pytest.mark.parametrize("limits", [Limits(50, 0.8, 5), Limits(20, 0.6, 3), Limits(5, 1.0, 5)])
+def test_the_sieve_keeps_every_context_that_aligns(limits):
+    pick, count, reach = np.random.default_rng(3), 80, limits.reach
+    contexts = pick.integers(FIRST_MARK, 60_000, (count, limits.width)).astype(np.uint16)
+    for row in range(50, count):
+        start, source = pick.integers(reach - 50, reach), contexts[pick.integers(row)]
+        copied = start + pick.permutation(55)[: pick.integers(42, 50)]
+        contexts[row, copied] = source[copied + (copied > reach + 30)]
+    contexts[:, reach : reach + limits.seed_words] = 60_100 + np.arange(limits.seed_words)
+    aligned, everyone = [], np.ones(count, bool)
+    for (source, those), (target, these) in combinations(enumerate(contexts.tolist()), 2):
+        runs = chaining.align([(reach, reach, limits.seed_words)], these, those, 64)
+        if any(start <= reach < end for start, end, _ in chaining.passages(runs, *limits[:2])):
+            aligned.append((target, source))
+    group, doc = np.zeros(count, int), np.arange(count)
+    seek, offer = sieve(contexts, group, doc, everyone, everyone, limits)
+    assert len(aligned) > 10 and all(seek[target] and offer[source] for target, source in aligned)
+
+
+def test_a_phrase_said_over_and_over_fetches_its_source_once(without_broadcasts):
+    spark = without_broadcasts
+    texts = [framed(n, ["over", "and"] * (300 - n)) for n in range(20)]
+    keyed = frames.keyed_texts(documents(spark, texts))
+    with short_lived_folder(spark) as folder:
+        joined = passage_dedup._chains(keyed, 5, 50, folder)
+        assert joined.count() == 19 and passage_dedup._excerpts(keyed, joined).count() <= 5 * 19
+    removed = [row["removed_words"] for row in cleaned(spark, texts)]
+    assert removed == [0, *(2 * (300 - n) for n in range(1, 20))]
+
+
+def test_a_seed_that_forks_within_one_document_fetches_no_context(spark):
+    texts = frames.keyed_texts(documents(spark, [f"start{n} " + f"echo{n} " * 99 for n in (0, 1)]))
+    uncut = spark.createDataFrame(
+        [], "id long, variant long, passages array<struct<start: long, end: long>>"
+    )
+    with short_lived_folder(spark) as folder:
+        assert partners.PartnerSearch(texts, uncut, Limits(50, 0.8, 5), folder)._forked.isEmpty()
+
+
+def test_different_texts_under_one_id_still_find_their_edited_passage(spark):
+    passage = [f"word{at}" for at in range(60)]
+    texts = [(7, framed(0, passage)), (7, framed(1, changed(passage, range(9, 55, 10), "edit")))]
+    assert sorted(row["removed_words"] for row in cleaned(spark, texts)) == [0, 60]
+
+
+@pytest.mark.parametrize(("slots", "most"), [(1 << 17, 210), (2, 20_000)])
+def test_narrowing_keeps_every_row_with_a_listed_id(spark, monkeypatch, slots, most):
+    monkeypatch.setattr(frames, "_FILTER_SLOTS", slots)
+    rows, ids = spark.range(-5000, 5000), spark.range(-5000, 5000, 100).toDF("other")
+    kept = [row["id"] for row in rows_of(frames.narrowed(rows.union(rows), ids.union(ids)))]
+    assert sum(number % 100 == 0 for number in kept) == 200 and len(kept) <= most
+
+
 def test_a_partner_that_only_seems_to_fit_gives_way_to_the_next(spark):
     names = [f"name{n}" for n in range(2000)]
     data, offsets = arrays.flat_bytes(pa.array(names))

@@ -133,17 +133,18 @@ def _extension(target: list, source: list, x: int, y: int, step: int) -> list[Ma
         these, those = ahead(target, x, i), ahead(source, y, j)
         equal = next(compress(count(), map(ne, these, those)), min(len(these), len(those)))
         these, those = these[equal:], those[equal:]
-        found = [(0, 0, equal)] if equal else []
-        if _may_gain(these, those):
-            _extend(found, equal, equal, _common_words(these, those))
-        best = lead = kept = 0
-        for taken, (before, after) in enumerate(pairwise([(0, 0, 0), *found]), 1):
-            lead += after[2] - _edits_between(before, after)
+        found = _common_words(these, those) if _may_gain(these, those) else []
+        best = lead = kept = end = source_end = 0
+        for taken, (start, origin, length) in enumerate(found, 1):
+            lead += length - max(start - end, origin - source_end)
+            end, source_end = start + length, origin + length
             if lead > best:
                 best, kept = lead, taken
-        if not kept:
+        if not equal and not kept:
             return runs
-        _extend(runs, i, j, found[:kept])
+        if equal:
+            _extend(runs, i, j, [(0, 0, equal)])
+        _extend(runs, i + equal, j + equal, found[:kept])
         i, j = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
 
 
@@ -207,11 +208,12 @@ def _merge_diagonals(seeds: list[Match]) -> list[Match]:
 
 
 def _extend(runs: list[Match], x: int, y: int, found: Iterable[Match]) -> None:
-    for i, j, length in found:
-        if runs and _edits_between(runs[-1], (x + i, y + j, length)) == 0:
-            runs[-1] = (runs[-1][0], runs[-1][1], runs[-1][2] + length)
-        else:
-            runs.append((x + i, y + j, length))
+    """Append runs that count from (x, y). They do not touch each other, but one may touch ours."""
+    moved = [(x + i, y + j, length) for i, j, length in found]
+    if runs and moved and _edits_between(runs[-1], moved[0]) == 0:
+        start, origin, length = runs.pop()
+        moved[0] = (start, origin, length + moved[0][2])
+    runs += moved
 
 
 def _equal_stretches(these: list, those: list) -> list[Match]:
@@ -234,7 +236,7 @@ def _equal_stretches(these: list, those: list) -> list[Match]:
 
 
 def _common_words(these: list, those: list) -> list[Match]:
-    """A longest common subsequence, by bit-parallel dynamic programming from the lists' ends."""
+    """The runs of a longest common subsequence, by bit-parallel dynamic programming."""
     places: dict = {}
     for bit, word in enumerate(reversed(those)):
         places[word] = places.get(word, 0) | 1 << bit
@@ -244,21 +246,22 @@ def _common_words(these: list, those: list) -> list[Match]:
         hits = row & places.get(word, 0)
         rows.append(row := (row + hits) | (row - hits))
     rows.reverse()
-
-    def common(i: int, j: int) -> int:
-        return (~rows[i] & (1 << len(those) - j) - 1).bit_count()
-
     # Skipping a word of both lists is a single edit, so it comes before skipping one of either.
-    found, i, j, left = [], 0, 0, common(0, 0)
+    found, i, j, size = [], 0, 0, len(those)
+    left = (~row & (1 << size) - 1).bit_count()
     while left:
         if these[i] == those[j]:
-            found.append((i, j, 1))
-            i, j = i + 1, j + 1
-            left -= 1
-        elif common(i + 1, j + 1) == left:
-            i, j = i + 1, j + 1
-        elif common(i + 1, j) == left:
+            run = 1
+            while run < left and these[i + run] == those[j + run]:
+                run += 1
+            found.append((i, j, run))
+            i, j, left = i + run, j + run, left - run
+            continue
+        needed = ~rows[i + 1] & (1 << size - j) - 1
+        if needed.bit_count() < left:
+            j += 1
+        elif needed >> size - j - 1:
             i += 1
         else:
-            j += 1
+            i, j = i + 1, j + 1
     return found

@@ -45,6 +45,16 @@ class Limits(NamedTuple):
         """The words of a context."""
         return 2 * self.reach + self.seed_words
 
+    @property
+    def broken_per_word(self) -> float:
+        """The most pairs of neighbouring words that edits break, for each word of a passage."""
+        return 2 * (1 - self.min_identity)
+
+    @property
+    def of_source(self) -> "Limits":
+        """The limits for a passage as its source has it, which needs only the equal words."""
+        return self._replace(min_words=int(self.min_words * self.min_identity))
+
 
 class Search:
     """Partners among contexts, which are known by their row and ordered by their `doc`."""
@@ -115,14 +125,17 @@ class Search:
             equal = self._targets[target, reach:] == self._sources[source, reach:]
             run = np.where(equal.all(1), equal.shape[1], equal.argmin(1))
             pairs = np.column_stack([target, source, run])[run > self._longest[target]]
-            for pair in sorted(self._likely(pairs).tolist(), key=lambda pair: -pair[2]):
-                self._align(*pair)
+            pairs = pairs[np.argsort(-pairs[:, 2], kind="stable")]
+            # If a target's longest run aligns, as it mostly does, its others need no bound.
+            leading = np.zeros(len(pairs), bool)
+            leading[np.unique(pairs[:, 0], return_index=True)[1]] = True
+            for some in pairs[leading], pairs[~leading]:
+                for pair in self._likely(some[some[:, 2] > self._longest[some[:, 0]]]).tolist():
+                    self._align(*pair)
 
     def _likely(self, pairs: np.ndarray) -> np.ndarray:
-        """The pairs that pass the second bound both ways. A source needs only the equal words."""
-        limits = self._limits
-        shorter = limits._replace(min_words=int(limits.min_words * limits.min_identity))
-        for this, that, needed in (0, 1, limits), (1, 0, shorter):
+        """The pairs that pass the second bound both ways."""
+        for this, that, needed in (0, 1, self._limits), (1, 0, self._limits.of_source):
             if len(pairs):
                 these, those = self._targets[pairs[:, this]], self._sources[pairs[:, that]]
                 pairs = pairs[_may_align(these, those, needed)]

@@ -5,7 +5,8 @@ Every k-mer is a seed here, and every earlier occurrence is a candidate. Words t
 
 Two texts that share a run of words need comparing only once, where the run starts. So contexts are
 fetched only for *forks*: seeds whose occurrences follow different words. A seed that begins a text,
-or is the first to reach out of a cut passage, counts as following a word of its own.
+or is the first to reach out of a cut passage, counts as following a word of its own. A seed that
+forks only within one document needs no comparing.
 
 The occurrences of a frequent seed are dealt into *rows* as targets and into *columns* as sources.
 Each row meets each column in one *block*, whose size does not depend on that of the corpus.
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 from tripstrata.llm import arrays
 from tripstrata.llm.contexts import FIRST_MARK, NO_WORD, UNMATCHED, Limits, Search
 from tripstrata.llm.frames import KEY, shuffle_tasks, staged
-from tripstrata.llm.shortlist import Shortlist
+from tripstrata.llm.shortlist import Shortlist, sieve
 from tripstrata.scratch import short_lived_folder
 
 _ENTRY = np.dtype([("seed", "u4"), ("before", "u2"), ("uncut", "?"), ("id", "i8"), ("word", "i4")])
 _PLACE = "id long, word int, rows int, columns int, uncut boolean"
+_FORK = f"{_PLACE}, lone boolean"
 _CONTEXT = (
     "seed long, block int, id long, variant long, word int, before int, offered boolean,"
     " context binary"
@@ -66,10 +68,13 @@ class PartnerSearch:
                 buckets = max(ceil(size / turns / _BUCKET_BYTES), shuffle_tasks(spark))
                 route = partial(_routed, limits=limits, buckets=buckets, turn=turn, turns=turns)
                 routed = marked.mapInArrow(route, "bucket long, entries binary").groupBy("bucket")
-                return routed.applyInArrow(lambda bucket: _forks(bucket, side), _PLACE)
+                return routed.applyInArrow(lambda bucket: _forks(bucket, side), _FORK)
 
             # Compression leaves less than half of an entry.
-            places = self._in_turns(forks, size // 2, folder)
+            found = self._in_turns(forks, size // 2, folder)
+            variants = marked.groupBy("id").agg(F.min("variant") != F.max("variant"))
+            reused = staged(variants.toDF("id", "differ").where("differ"), folder)
+            places = found.where("NOT lone").union(found.where("lone").join(reused, "id", "semi"))
             self._forked, self._context_bytes = self._with_places(marked, places)
 
     def best(self) -> DataFrame:
@@ -186,7 +191,8 @@ def _routed(
 def _forks(bucket: pa.Table, side: int) -> pa.Table:
     """The places of a bucket's forks, and into how many `rows` and `columns` each is dealt.
 
-    Seeds are known by a short hash and documents by id alone, which can only add places.
+    Seeds are known by a short hash and documents by id alone, which can only add places. A fork is
+    `lone` if all its places have one id. It matters only if different texts have that id.
     """
     rows = (np.frombuffer(row, np.uint8) for row in bucket["entries"].to_pylist())
     planes = np.hstack([row.reshape(_ENTRY.itemsize, -1) for row in rows])
@@ -203,13 +209,13 @@ def _forks(bucket: pa.Table, side: int) -> pa.Table:
     rivals = (np.bincount(seed)[seed] - alike) * (entries["uncut"] & has_earlier)
     last = np.maximum.reduceat(np.where(rivals > 0, ids, ids.min(initial=0)), starts)[seed]
     kept = (np.add.reduceat(rivals, starts) > 0)[seed] & (ids <= last)
-    entries, seed = entries[kept], seed[kept]
+    entries, seed, lone = entries[kept], seed[kept], (first & (ids == last))[kept]
 
     def shares(members: np.ndarray) -> np.ndarray:
         counts = np.bincount(members, minlength=len(starts))[seed]
         return np.maximum(np.ceil(counts / side), 1).astype(np.int32)
 
-    sides = {"rows": shares(seed[entries["uncut"]]), "columns": shares(seed)}
+    sides = {"rows": shares(seed[entries["uncut"]]), "columns": shares(seed), "lone": lone}
     return pa.table({name: entries[name].copy() for name in ("id", "word", "uncut")} | sides)
 
 
@@ -299,30 +305,61 @@ def _compare_blocks(
 
 
 def _compared(rows: pa.Table, limits: Limits, every: bool) -> pa.Table:
-    """Compare the forks that have `before` with each distinct earlier source in their block."""
-    names = ["seed", "block", *KEY, "word"]
-    rows = rows.sort_by([(name, "ascending") for name in names])
-    seed, block, ids, variants, word = (rows[name].to_numpy() for name in names)
+    """Compare the forks that have `before` with each distinct earlier source in their block.
+
+    Of a document's forks with one context and one `before`, the first searches for all.
+    """
+    rows = rows.sort_by([(name, "ascending") for name in ("seed", "block", *KEY, "word")])
+    seed, ids, variants, word = (rows[name].to_numpy() for name in ("seed", *KEY, "word"))
     packed = rows["context"].combine_chunks()
     contexts = arrays.flat_bytes(packed)[0].view(np.uint16).reshape(-1, limits.width)
     before, offered = rows["before"].fill_null(-1).to_numpy(), np.flatnonzero(rows["offered"])
-    group = np.cumsum(arrays.run_heads(seed, block))
+    group = np.cumsum(arrays.run_heads(seed, rows["block"].to_numpy()))
+    doc = np.cumsum(arrays.run_heads(ids, variants))
     kinds = group << 32 | packed.dictionary_encode().indices.to_numpy()
-    distinct = np.zeros(len(rows), bool)
-    distinct[offered[np.unique(kinds[offered], return_index=True)[1]]] = True
-    search = Search(contexts, before, np.cumsum(arrays.run_heads(ids, variants)), limits, every)
-    shortlist = Shortlist(contexts, group, before >= 0, distinct, limits)
-    for targets, sources in shortlist.candidates():
-        search.compare_pairs(targets, sources)
-    unlisted = shortlist.unlisted
-    for start, end in pairwise([*np.flatnonzero(arrays.run_heads(group[unlisted])), len(unlisted)]):
-        first, last = np.searchsorted(group, group[unlisted[start]]), unlisted[end - 1]
-        if distinct[first:last].any():
-            search.compare(unlisted[start:end], first + np.flatnonzero(distinct[first:last]))
-    target, source, run = np.array(search.found(), np.int32).reshape(-1, 3).T
+    seek, offer = np.zeros((2, len(rows)), bool)
+    offer[offered[np.unique(kinds[offered], return_index=True)[1]]] = True
+    targets = np.lexsort((before, doc, kinds))
+    targets = targets[before[targets] >= 0]
+    heads = arrays.run_heads(kinds[targets], doc[targets], before[targets])
+    seek[targets[heads]] = True
+    found = _searched(contexts, group, doc, np.where(seek, before, -1), offer, limits, every)
+    starts, counts = np.zeros((2, len(rows)), np.intp)
+    starts[targets[heads]] = np.flatnonzero(heads)
+    counts[targets[heads]] = np.diff(np.flatnonzero(heads), append=len(targets))
+    target = targets[arrays.ranges(starts[found[0]], counts[found[0]])]
+    _, source, run = np.repeat(found, counts[found[0]], axis=1)
     matches = np.column_stack([word[target], word[source], run]).tolist()
     return pa.table(
         {"seed": seed[target], "id": ids[target], "variant": variants[target]}
         | {"source_id": ids[source], "source_variant": variants[source]}
         | {"matches": pa.array(matches, pa.list_(pa.int32()))}
     )
+
+
+def _searched(
+    contexts: np.ndarray,
+    group: np.ndarray,
+    doc: np.ndarray,
+    before: np.ndarray,
+    offer: np.ndarray,
+    limits: Limits,
+    every: bool,
+) -> np.ndarray:
+    """The rows of the targets that align, those of their sources, and the lengths of their runs."""
+    seek = before >= 0
+    kept = np.flatnonzero(seek | offer)
+    seek, offer = sieve(*(part[kept] for part in (contexts, group, doc, seek, offer)), limits)
+    kept, seek, offer = (part[seek | offer] for part in (kept, seek, offer))
+    contexts, group = contexts[kept], group[kept]
+    search = Search(contexts, np.where(seek, before[kept], -1), doc[kept], limits, every)
+    shortlist = Shortlist(contexts, group, seek, offer, limits)
+    for targets, sources in shortlist.candidates():
+        search.compare_pairs(targets, sources)
+    unlisted = shortlist.unlisted
+    for start, end in pairwise([*np.flatnonzero(arrays.run_heads(group[unlisted])), len(unlisted)]):
+        first, last = np.searchsorted(group, group[unlisted[start]]), unlisted[end - 1]
+        if offer[first:last].any():
+            search.compare(unlisted[start:end], first + np.flatnonzero(offer[first:last]))
+    target, source, run = np.array(search.found(), np.intp).reshape(-1, 3).T
+    return np.stack([kept[target], kept[source], run])

@@ -4,8 +4,9 @@
 2. *Join.* Each seed is matched with its first occurrence in the corpus only, so a passage in a
    million documents makes a million matches and not their square.
 3. *Chain.* The matches between two documents are chained in order, with a cost for gaps.
-4. *Align.* Each chain fetches its excerpt of the earlier document and is aligned word by word,
-   outwards until its score drops. If it nears the excerpt's edge, it fetches the whole document.
+4. *Align.* Each pair of documents fetches the distinct excerpts of the earlier one that its chains
+   need. A chain is aligned word by word, outwards until its score drops. If it nears the edge of
+   its excerpt, it fetches the whole document.
 5. *Search the rest.* Every short k-mer that is still uncut is compared with each distinct earlier
    context that it has (`partners`), and aligned with a document that fits.
 
@@ -14,6 +15,7 @@ seed may still be a mere fragment of a passage. So wherever its surroundings dif
 the first, the whole windows around it become seeds too, and no unedited passage is left for step 5.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import groupby
@@ -32,6 +34,7 @@ from tripstrata.llm.frames import (
     NULL_ID,
     keyed,
     keyed_texts,
+    narrowed,
     staged,
     unpacked,
     use_small_batches,
@@ -44,11 +47,11 @@ from tripstrata.scratch import short_lived_folder
 _SOURCE = ["source_id", "source_variant"]
 # A chain's `matches` are flat triples. Its excerpt of the source lacks the first `skipped` words.
 _MATCHES = {"matches": pa.list_(pa.int32())}
-_CHAIN = pa.struct(
-    dict.fromkeys([*KEY, *_SOURCE], pa.int64())
-    | dict.fromkeys(["byte_start", "byte_end", "skipped"], pa.int32())
-    | _MATCHES
+_EXCERPT = pa.struct(
+    dict.fromkeys(["byte_start", "byte_end", "skipped"], pa.int32())
+    | {"chains": pa.list_(pa.struct(_MATCHES | {"margin": pa.int32()}))}
 )
+_PAIR = pa.struct(dict.fromkeys([*KEY, *_SOURCE], pa.int64()) | {"excerpts": pa.list_(_EXCERPT)})
 _PASSAGES = pa.list_(
     pa.struct(dict.fromkeys(["start", "end", "source_id"], pa.int64()) | {"identity": pa.float64()})
 )
@@ -111,14 +114,15 @@ def _chains(texts: DataFrame, seed_words: int, min_words: int, within: str) -> D
     match = F.array("word", "source_word", "words", "byte_start", "byte_end")
     with short_lived_folder(texts.sparkSession) as folder:
         sampled = staged(_matches(texts.mapInArrow(sample, SEED), folder), folder)
-        unsure = sampled.where("differs").groupBy(*KEY).agg(F.collect_set("word").alias("places"))
-        windows = texts.join(unsure, KEY).mapInArrow(widen, SEED)
+        unsure = sampled.where("differs")
+        places = unsure.groupBy(*KEY).agg(F.collect_set("word").alias("places"))
+        windows = narrowed(texts, unsure.select("id")).join(places, KEY).mapInArrow(widen, SEED)
         chains = (
             sampled.unionByName(_matches(windows, folder))
             .where("id != source_id OR variant != source_variant")
             .groupBy(*KEY, *_SOURCE)
             .agg(F.flatten(F.collect_set(match)).alias("matches"))
-            .mapInArrow(_chain_pairs, from_arrow_type(_CHAIN))
+            .mapInArrow(_chain_pairs, from_arrow_type(_PAIR))
         )
         return staged(chains, within)
 
@@ -146,19 +150,24 @@ def _matches(seeds: DataFrame, folder: str) -> DataFrame:
 
 
 def _chain_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chain, with the bounds of its excerpt."""
+    """One row per pair of documents, with the bounds and the chains of each distinct excerpt.
+
+    A phrase that is said over and over has a chain for every repeat, and they share an excerpt.
+    """
     for batch in batches:
         rows = []
         for pair, matches in zip(batch.drop_columns("matches").to_pylist(), batch["matches"]):
             seeds = matches.values.to_numpy().reshape(-1, 5).tolist()
             byte_starts = {source: start for _, source, _, start, _ in seeds}
             byte_ends = {source + length: end for _, source, length, _, end in seeds}
+            excerpts = defaultdict(list)
             for chain in chaining.chains(seed[:3] for seed in seeds):
                 first, end = chain[0][1], chain[-1][1] + chain[-1][2]
                 skipped = max(first - FLANK, 0)
                 flat = [value for match in chain for value in match]
-                rows.append((*pair.values(), byte_starts[first], byte_ends[end], skipped, flat))
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _CHAIN))
+                excerpts[byte_starts[first], byte_ends[end], skipped].append((flat, FLANK))
+            rows.append((*pair.values(), [(*span, chains) for span, chains in excerpts.items()]))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _PAIR))
 
 
 def _as_chains(partners: DataFrame) -> DataFrame:
@@ -176,12 +185,18 @@ def _still_uncut(partners: DataFrame, passages: DataFrame) -> DataFrame:
     return uncut.select("seed", *KEY, F.col("matches")[0].alias("word")).distinct()
 
 
-def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """Each chain with the part of its source around it, and whether the source `goes_on`."""
-    return chains.join(texts.toDF(*_SOURCE, "text"), _SOURCE).select(
+def _sources_of(texts: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The texts, under this name, that are worth joining to rows by their source."""
+    return narrowed(texts, rows.select("source_id")).toDF(*_SOURCE, name)
+
+
+def _excerpts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each part of a source with the chains that it surrounds, and whether the source `goes_on`."""
+    joined = pairs.join(_sources_of(texts, pairs, "text"), _SOURCE)
+    return joined.select(*KEY, *_SOURCE, "text", F.inline("excerpts")).select(
         *KEY,
         *_SOURCE,
-        F.array(F.struct("matches", F.lit(FLANK).alias("margin"))).alias("chains"),
+        "chains",
         "skipped",
         F.expr("byte_end < length(text) AS goes_on"),
         F.expr("substring(text, byte_start + 1, byte_end - byte_start) AS excerpt"),
@@ -195,7 +210,7 @@ def _whole_sources(texts: DataFrame, chains: DataFrame) -> DataFrame:
         chains.groupBy(*KEY, *_SOURCE)
         .agg(F.collect_set(chain).alias("chains"))
         .withColumns({"skipped": F.lit(0), "goes_on": F.lit(False)})
-        .join(texts.toDF(*_SOURCE, "excerpt"), _SOURCE)
+        .join(_sources_of(texts, chains, "excerpt"), _SOURCE)
     )
 
 
@@ -212,7 +227,8 @@ def _aligned(
     source = F.struct(*excerpts.drop(*KEY).columns)
     sources = excerpts.groupBy(*KEY).agg(F.collect_set(source).alias("sources"))
     with short_lived_folder(texts.sparkSession) as folder:
-        found = texts.join(staged(sources, folder), KEY)
+        sources = staged(sources, folder)
+        found = narrowed(texts, sources.select("id")).join(sources, KEY)
         return staged(found.withColumn("found", align("text", "sources")).select(*KEY, "found.*"))
 
 
@@ -230,10 +246,11 @@ def _aligned_one_by_one(
             yield pa.RecordBatch.from_struct_array(pa.array([own | found], result))
 
     whole = chains.withColumns({"skipped": F.lit(0), "goes_on": F.lit(False)})
-    sources = whole.join(texts.toDF(*_SOURCE, "excerpt"), _SOURCE)
+    sources = whole.join(_sources_of(texts, chains, "excerpt"), _SOURCE)
+    targets = narrowed(texts, chains.select("id")).join(chains.select(*KEY).distinct(), KEY)
     with short_lived_folder(texts.sparkSession) as folder:
         return staged(
-            staged(texts.join(chains.select(*KEY).distinct(), KEY), folder)
+            staged(targets, folder)
             .unionByName(sources, allowMissingColumns=True)
             .repartition(*KEY)
             .sortWithinPartitions(*KEY, F.col("matches")[2].desc_nulls_first(), *_SOURCE, "matches")

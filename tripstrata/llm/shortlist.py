@@ -3,6 +3,9 @@
 An edit breaks at most two *pairs* of neighbouring words, so a passage shares most of its pairs with
 its source. Even if all its common pairs are taken as shared, some of the rare ones have to be too,
 and those lead to few contexts.
+
+Most contexts share too few pairs even with all others together. `sieve` drops them before any index
+is built.
 """
 
 from collections.abc import Iterator
@@ -18,6 +21,40 @@ _RARE_COUNT, _RARE_SHARES = 4, (1 / 1024, 1 / 256, 1 / 64, 1 / 16, 1 / 4)
 _TELLING_HITS = 3
 # Targets that are weighed at once, and hits that are counted at once.
 _TARGETS, _HITS = 2048, 1 << 19
+# Contexts that are sieved at once, so that their hash table stays in the processor's cache.
+_SIEVED = 512
+# That table has at least so many slots for each pair, up to so many bits of address.
+_SLOTS_PER_PAIR, _MAX_SLOT_BITS = 4, 23
+
+
+def sieve(
+    contexts: np.ndarray,
+    group: np.ndarray,
+    doc: np.ndarray,
+    seek: np.ndarray,
+    offer: np.ndarray,
+    limits: Limits,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the rows that `seek` and `offer`, as in a `Shortlist`, those that may have a passage.
+
+    A target needs most pairs of a passage in the rows before its `doc`, and a source needs them in
+    the targets that remain. Pairs that share a slot count as equal, which can only keep more rows.
+    """
+    seek, offer = seek.copy(), offer.copy()
+    bounds = np.append(np.flatnonzero(arrays.run_heads(group)), len(group))
+    for part in arrays.slices_by_size(np.diff(bounds), _SIEVED):
+        rows = slice(bounds[part.start], bounds[part.stop])
+        slots, size = _pair_slots(contexts[rows], group[rows], limits)
+        is_word = contexts[rows] != NO_WORD
+        real = is_word[:, 1:] & is_word[:, :-1]
+        age = np.cumsum(arrays.run_heads(doc[rows]), dtype=np.min_scalar_type(len(slots)))
+        first = np.full(size, len(slots), age.dtype)
+        np.minimum.at(first, slots.ravel(), np.repeat(age, slots.shape[1]))
+        seek[rows] = _holds_passage((first.take(slots) < age[:, None]) & real, seek[rows], limits)
+        sought = np.zeros(size, bool)
+        sought[slots[seek[rows]]] = True
+        offer[rows] = _holds_passage(sought.take(slots) & real, offer[rows], limits.of_source)
+    return seek, offer
 
 
 class Shortlist:
@@ -37,9 +74,8 @@ class Shortlist:
     ):
         self._group, self._limits = group, limits
         self._in_seed = slice(limits.reach, limits.reach + limits.seed_words - 1)
-        self._broken_per_word = 2 * (1 - limits.min_identity)
         self._index(contexts, offer)
-        least = int(limits.min_words * (1 - self._broken_per_word)) - limits.seed_words
+        least = _least_shared(limits)
         targets = np.flatnonzero(seek & (np.count_nonzero(self._counts, axis=1) >= least))
         earlier = np.cumsum(offer) - offer
         earlier -= np.maximum.accumulate(earlier * arrays.run_heads(group))
@@ -94,17 +130,9 @@ class Shortlist:
 
     def _hits_needed(self, targets: np.ndarray) -> np.ndarray:
         """The fewest rare pairs that any passage around each target's seed leaves unbroken."""
-        (min_words, _, seed_words), reach = self._limits, self._limits.reach
         rare = self._counts[targets] <= self._rare[targets, None]
         rare[:, self._in_seed] = False
-        score = np.zeros((len(targets), self._limits.width), np.float32)
-        np.cumsum(rare, axis=1, dtype=np.float32, out=score[:, 1:])
-        words = np.arange(self._limits.width)
-        score -= (words * self._broken_per_word).astype(np.float32)
-        last = words[max(reach + seed_words, min_words) - 1 :]
-        first = np.maximum.accumulate(score[:, : reach + 1], axis=1)
-        unbroken = score[:, last] - first[:, np.minimum(last - min_words + 1, reach)]
-        return np.ceil(unbroken.min(1) - self._broken_per_word - 0.01)
+        return _fewest_unbroken(rare, self._limits)
 
     def _with_enough_hits(
         self, targets: np.ndarray, counts: np.ndarray
@@ -119,3 +147,43 @@ class Shortlist:
         target, source = np.divmod(hits, 1 << 32)
         kept = (more + spare >= self._needed[target]) & (self._group[target] == self._group[source])
         return target[kept], source[kept]
+
+
+def _pair_slots(contexts: np.ndarray, group: np.ndarray, limits: Limits) -> tuple[np.ndarray, int]:
+    """The slot of each pair, by its words, group and side of the seed, and the number of slots."""
+    bits = min((contexts.size * _SLOTS_PER_PAIR).bit_length(), _MAX_SLOT_BITS)
+    keys = contexts[:, 1:].astype(np.uint32)
+    keys <<= 16
+    keys |= contexts[:, :-1]
+    keys ^= arrays.scramble(group.astype(np.uint64)).astype(np.uint32)[:, None]
+    keys[:, limits.reach :] += 1
+    keys *= np.uint32(arrays.GOLDEN >> 32)
+    keys >>= 32 - bits
+    return keys.astype(np.intp), 1 << bits
+
+
+def _holds_passage(shared: np.ndarray, among: np.ndarray, limits: Limits) -> np.ndarray:
+    """Which rows `among` some have enough `shared` pairs for a passage around their seed."""
+    counts = shared.sum(1, dtype=np.min_scalar_type(limits.width))
+    holds = among & (counts >= _least_shared(limits) + limits.seed_words - 1)
+    rows = np.flatnonzero(holds)
+    holds[rows] = _fewest_unbroken(~shared[rows], limits) <= 0
+    return holds
+
+
+def _least_shared(limits: Limits) -> int:
+    """The fewest pairs outside its seed that a passage shares with its source."""
+    return int(limits.min_words * (1 - limits.broken_per_word)) - limits.seed_words
+
+
+def _fewest_unbroken(chosen: np.ndarray, limits: Limits) -> np.ndarray:
+    """Row by row, the fewest `chosen` pairs that any passage around the seed leaves unbroken."""
+    (min_words, _, seed_words), reach = limits, limits.reach
+    score = np.zeros((len(chosen), limits.width), np.float32)
+    np.cumsum(chosen, axis=1, dtype=np.float32, out=score[:, 1:])
+    words = np.arange(limits.width)
+    score -= (words * limits.broken_per_word).astype(np.float32)
+    last = words[max(reach + seed_words, min_words) - 1 :]
+    first = np.maximum.accumulate(score[:, : reach + 1], axis=1)
+    unbroken = score[:, last] - first[:, np.minimum(last - min_words + 1, reach)]
+    return np.ceil(unbroken.min(1) - limits.broken_per_word - 0.01)
