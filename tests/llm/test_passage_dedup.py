@@ -1,7 +1,9 @@
 """Chains are optimal, alignments are real, and planted passages go while all else stays."""
 
 import random
+from functools import partial
 from itertools import combinations, pairwise
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,11 @@ from tests.llm.corpus import (
     words,
 )
 from tests.support import rows_of
-from tripstrata.llm import arrays, chaining, frames, partners, passage_dedup, queries
-from tripstrata.llm.contexts import FIRST_MARK, Limits
+from tripstrata.llm import arrays, chaining, frames, matching, partners, passage_dedup, queries
+from tripstrata.llm.contexts import FIRST_MARK, Limits, Search
+from tripstrata.llm.extension import runs_around
 from tripstrata.llm.passage_dedup import remove_repeated_passages
+from tripstrata.llm.seeding import sampled_seeds
 from tripstrata.llm.shortlist import Shortlist, sieve
 from tripstrata.scratch import short_lived_folder
 
@@ -235,6 +239,89 @@ def test_a_phrase_said_over_and_over_fetches_its_source_once(without_broadcasts)
     assert removed == [0, *(2 * (300 - n) for n in range(1, 20))]
 
 
+@given(MATCHES.filter(bool))
+def test_joining_overlapping_matches_changes_no_chain(matches):
+    matches = [*matches, *((x + 3, y + 3, 7) for x, y, _ in matches)]
+    seeds = np.array(matches * 2)
+    heads, tails = chaining.stretches(np.arange(2).repeat(len(matches)), seeds)
+    lengths = seeds[tails, 0] + seeds[tails, 2] - seeds[heads, 0]
+    for joined in np.split(np.column_stack([seeds[heads, :2], lengths]), 2):
+        assert list(chaining.chains(joined.tolist())) == list(chaining.chains(matches))
+
+
+@pytest.mark.parametrize("reach", [64, 200])
+@pytest.mark.parametrize("vocabulary", [2, 6, 1000])
+def test_contexts_aligned_together_get_the_runs_of_each_pair_alone(reach, vocabulary):
+    pick, count, width = np.random.default_rng(vocabulary), 100, 2 * reach + 5
+    these, other = pick.integers(vocabulary, size=(2, count, width), dtype=np.uint16)
+    drift = np.cumsum(pick.choice([-1, 0, 1], (count, width), p=[0.02, 0.96, 0.02]), axis=1)
+    places = np.clip(np.arange(width) + drift - drift[:, [reach]], 0, width - 1)
+    edited = pick.random((count, width)) < pick.random((count, 1)) / 2
+    those = np.where(edited, other, np.take_along_axis(these, places, 1))
+    lengths, expected = pick.integers(1, reach + 6, count), []
+    for row, length in enumerate(lengths.tolist()):
+        those[row, reach : reach + length] = these[row, reach : reach + length]
+        texts = these[row].tolist(), those[row].tolist()
+        expected += [[row, *run] for run in chaining.align([(reach, reach, length)], *texts, 64)]
+    assert np.column_stack(runs_around(these, those, reach, lengths)).tolist() == expected
+
+
+def test_the_partners_of_many_seeds_are_aligned_in_one_go():
+    limits, rows = Limits(50, 0.8, 5), np.arange(600)
+    originals = np.random.default_rng(5).integers(10, 60_000, (300, limits.width), np.uint16)
+    contexts = originals[rows // 2]
+    contexts[1::2, limits.reach - 1] = FIRST_MARK
+    forks = pa.table(
+        {"seed": rows // 2, "block": 0 * rows, "id": rows, "variant": rows, "word": 0 * rows}
+        | {"before": contexts[:, limits.reach - 1].astype(np.int32), "offered": rows >= 0}
+        | {"context": [context.tobytes() for context in contexts]}
+    )
+    with mock.patch.object(Search, "_aligned", autospec=True, side_effect=Search._aligned) as step:
+        found = list(partners._compare_blocks(forks.to_batches(7), limits, every=False))
+    assert sorted(pa.Table.from_batches(found)["id"].to_pylist()) == list(rows[1::2])
+    assert step.call_count == 1
+
+
+def test_a_seed_in_every_text_is_spread_over_buckets_and_still_meets_its_first(without_broadcasts):
+    texts = [framed(n, words("everywhere", 60)) for n in range(400)]
+    keyed = frames.keyed_texts(documents(without_broadcasts, texts).repartition(3))
+    sample = partial(sampled_seeds, seed_words=5, min_words=50)
+    seeds = next(sample(keyed.toArrow().combine_chunks().to_batches()))
+    sizes = [len(row) for row in next(matching._routed([seeds], 50))["entries"].to_pylist()]
+    assert max(sizes) < 2 * np.mean(sizes)
+    firsts, expected = {}, []
+    for row in seeds.sort_by([("id", "ascending"), ("word", "ascending")]).to_pylist():
+        place = row["id"], row["word"]
+        if firsts.setdefault(row["seed"], place) != place:
+            expected.append((*place, *firsts[row["seed"]]))
+    with short_lived_folder(without_broadcasts) as folder:
+        found = matching.first_matches(keyed, sample, len(seeds), folder)
+        places = found.select("id", "word", "source_id", "source_word").collect()
+    assert sorted(map(tuple, places)) == expected and len(expected) >= 399
+
+
+def test_further_copies_of_a_text_fetch_no_contexts_and_its_edit_is_still_cut(spark):
+    passage = [f"word{at}" for at in range(60)]
+    texts = [*[" ".join(passage)] * 30, " ".join(changed(passage, range(9, 55, 10), "edit"))]
+    keyed = frames.keyed_texts(documents(spark, texts))
+    cut = keyed.where("id BETWEEN 1 AND 29").selectExpr(
+        *frames.KEY, "array(named_struct('start', 0L, 'end', 60L)) AS passages"
+    )
+    with short_lived_folder(spark) as folder:
+        forked = partners.PartnerSearch(keyed, cut, Limits(50, 0.8, 5), folder)._forked
+        assert sorted(row["id"] for row in rows_of(forked.select("id"))) == [0, 1, 30]
+    assert [row["removed_words"] for row in cleaned(spark, texts)] == [0, *[60] * 30]
+
+
+def test_the_passages_of_a_document_are_gathered_without_a_row_for_each(spark, capsys):
+    rows = [(1, 0, [1, 2]), (1, 0, [1, 2]), (1, 0, [3]), (2, 0, [])]
+    found = spark.createDataFrame(rows, "id long, variant long, passages array<int>")
+    gathered = passage_dedup._passages(found)
+    gathered.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert [(row["id"], sorted(row["passages"])) for row in rows_of(gathered)] == [(1, [1, 2, 3])]
+
+
 def test_a_seed_that_forks_within_one_document_fetches_no_context(spark):
     texts = frames.keyed_texts(documents(spark, [f"start{n} " + f"echo{n} " * 99 for n in (0, 1)]))
     uncut = spark.createDataFrame(

@@ -2,11 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate, compress, count, pairwise
 from operator import gt, ne
 
 import numpy as np
 
+from tripstrata.llm import arrays
+
 # So many words, from a word of the target on, correspond to those from a word of the source on.
 Match = tuple[int, int, int]
 
@@ -55,6 +58,17 @@ def chains(seeds: Iterable[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def stretches(pair: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the furthest of each series of overlapping matches, for many pairs of texts."""
+    target, source, length = seeds.T.astype(np.int64)
+    order = np.lexsort((target, (pair.astype(np.int64) << 32) + source - target))
+    diagonal = np.cumsum(arrays.run_heads(pair[order], (source - target)[order]))
+    starts = (diagonal << 32) + target[order]
+    ends = np.maximum.accumulate(starts + length[order])
+    heads = starts > np.append(0, ends[:-1])
+    return order[heads], order[np.searchsorted(ends, ends[np.roll(heads, -1)])]
+
+
 def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     """For sorted matches, the score of the best chain that ends in each, and the match before it.
 
@@ -131,24 +145,32 @@ def _extension(target: list, source: list, x: int, y: int, step: int) -> list[Ma
     runs, i, j = [], 0, 0
     while True:
         these, those = ahead(target, x, i), ahead(source, y, j)
-        equal = next(compress(count(), map(ne, these, those)), min(len(these), len(those)))
-        these, those = these[equal:], those[equal:]
-        found = _common_words(these, those) if _may_gain(these, those) else []
-        best = lead = kept = end = source_end = 0
-        for taken, (start, origin, length) in enumerate(found, 1):
-            lead += length - max(start - end, origin - source_end)
-            end, source_end = start + length, origin + length
-            if lead > best:
-                best, kept = lead, taken
-        if not equal and not kept:
+        found = _gaining_runs(tuple(these), tuple(those))
+        _extend(runs, i, j, found)
+        # Once both texts were seen to their ends, a second look would find nothing new.
+        if not found or max(len(these), len(those)) < abs(step):
             return runs
-        if equal:
-            _extend(runs, i, j, [(0, 0, equal)])
-        _extend(runs, i + equal, j + equal, found[:kept])
         i, j = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
 
 
-def _may_gain(these: list, those: list) -> bool:
+@lru_cache(1024)
+def _gaining_runs(these: tuple, those: tuple) -> tuple[Match, ...]:
+    """The runs up to where equal words lead edits by most. Repetitive texts ask this repeatedly."""
+    equal = next(compress(count(), map(ne, these, those)), min(len(these), len(those)))
+    these, those = these[equal:], those[equal:]
+    found = _common_words(these, those) if _may_gain(these, those) else []
+    best = lead = kept = end = source_end = 0
+    for taken, (start, origin, length) in enumerate(found, 1):
+        lead += length - max(start - end, origin - source_end)
+        end, source_end = start + length, origin + length
+        if lead > best:
+            best, kept = lead, taken
+    runs = [(0, 0, equal)] if equal else []
+    _extend(runs, equal, equal, found[:kept])
+    return tuple(runs)
+
+
+def _may_gain(these: Sequence, those: Sequence) -> bool:
     """Whether equal words could come to lead edits, in lists whose first words differ.
 
     They can take the lead only at two equal words in a row, and if most words so far are shared.
@@ -166,6 +188,8 @@ def _alike_parts(
     starts, _, lengths = np.array(runs).T
     ends, equals, gaps, covered = starts + lengths, np.cumsum(lengths), np.cumsum([0, *edits]), 0
     for first, (start, _, length) in enumerate(runs):
+        if max(start + min_words, covered + 1) > ends[-1]:
+            return
         equal, edited = equals[first:] - equals[first] + length, gaps[first:] - gaps[first]
         lead, identity = equal - edited, equal / (equal + edited)
         fits = (identity >= min_identity) & (ends[first:] >= max(start + min_words, covered + 1))
@@ -221,7 +245,7 @@ def _equal_stretches(these: list, those: list) -> list[Match]:
     if these == those:
         return [(0, 0, len(these))]
     clusters = []
-    for at in (at for at, (this, that) in enumerate(zip(these, those)) if this != that):
+    for at in compress(count(), map(ne, these, those)):
         if clusters and at - clusters[-1][0] <= _MAX_NEW_WORDS:
             clusters[-1][1] = at + 1
         else:
@@ -235,8 +259,10 @@ def _equal_stretches(these: list, those: list) -> list[Match]:
     return found
 
 
-def _common_words(these: list, those: list) -> list[Match]:
+def _common_words(these: Sequence, those: Sequence) -> list[Match]:
     """The runs of a longest common subsequence, by bit-parallel dynamic programming."""
+    if set(these).isdisjoint(those):
+        return []
     places: dict = {}
     for bit, word in enumerate(reversed(those)):
         places[word] = places.get(word, 0) | 1 << bit

@@ -4,14 +4,15 @@ Most pairs share a stock phrase and nothing else. Two bounds, which no passage w
 can fail, rule them out in bulk, and only the rest is aligned.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tripstrata.llm import arrays, chaining
+from tripstrata.llm.extension import runs_around
 from tripstrata.llm.seeding import FLANK
 
 # Beyond its text, a source has the first of these marks and a target the second.
@@ -23,8 +24,8 @@ _STEP = 4
 _PAIR_BITS = 18
 # Targets and sources compared at once. A few sources go first, as they often settle a whole family.
 _TARGETS, _FIRST_SOURCES, _SOURCES = 256, 32, 1024
-# Pairs of contexts that the second bound takes at once.
-_PAIRS = 512
+# Pairs of contexts that are bounded or aligned at once, and that may wait for it.
+_PAIRS, _WAITING = 1024, 1 << 15
 
 
 class Limits(NamedTuple):
@@ -71,9 +72,12 @@ class Search:
         self._allowed = np.ceil(edits).astype(counts)[:, None, None]
         self._longest = np.zeros(len(contexts), np.intp)
         self._found: dict[int, list[tuple[int, int, int]]] = {}
+        self._waiting: list[np.ndarray] = []
+        self._waiting_pairs = 0
 
     def found(self) -> list[tuple[int, int, int]]:
         """Each (target, source, equal words from the seed on). One a target, unless `every`."""
+        self._settle()
         return [match for matches in self._found.values() for match in matches]
 
     def compare(self, targets: np.ndarray, sources: np.ndarray) -> None:
@@ -89,6 +93,8 @@ class Search:
                 first = _FIRST_SOURCES * _TARGETS // len(some)
                 bounds = [0, *range(first, len(earlier), _SOURCES), len(earlier)]
                 for start, end in pairwise(bounds):
+                    if start and self._waiting_pairs >= _TARGETS:
+                        self._settle()
                     if start < end:
                         self._compare_block(some, earlier[start:end])
 
@@ -119,19 +125,33 @@ class Search:
             self._try(targets[rows], sources[columns])
 
     def _try(self, targets: np.ndarray, sources: np.ndarray) -> None:
+        """Let pairs wait with the length of their run, so that many are aligned together."""
         reach = self._limits.reach
         for at in range(0, len(targets), _PAIRS):
             target, source = targets[at : at + _PAIRS], sources[at : at + _PAIRS]
             equal = self._targets[target, reach:] == self._sources[source, reach:]
             run = np.where(equal.all(1), equal.shape[1], equal.argmin(1))
             pairs = np.column_stack([target, source, run])[run > self._longest[target]]
-            pairs = pairs[np.argsort(-pairs[:, 2], kind="stable")]
-            # If a target's longest run aligns, as it mostly does, its others need no bound.
-            leading = np.zeros(len(pairs), bool)
-            leading[np.unique(pairs[:, 0], return_index=True)[1]] = True
-            for some in pairs[leading], pairs[~leading]:
-                for pair in self._likely(some[some[:, 2] > self._longest[some[:, 0]]]).tolist():
-                    self._align(*pair)
+            self._waiting.append(pairs)
+            self._waiting_pairs += len(pairs)
+            if self._waiting_pairs >= _WAITING:
+                self._settle()
+
+    def _settle(self) -> None:
+        """Align the waiting pairs in ever larger rounds, each target's longest runs first."""
+        pairs = np.concatenate([np.empty((0, 3), np.intp), *self._waiting])
+        self._waiting, self._waiting_pairs, tries = [], 0, 1
+        pairs = pairs[np.lexsort((pairs[:, 1], -pairs[:, 2], pairs[:, 0]))]
+        while len(pairs):
+            rank = np.arange(len(pairs))
+            now = rank - np.maximum.accumulate(rank * arrays.run_heads(pairs[:, 0])) < tries
+            aligned = _in_parts(self._aligned, _in_parts(self._likely, pairs[now]))
+            for target, source, run in aligned.tolist():
+                if self._every:
+                    self._found.setdefault(target, []).append((target, source, run))
+                elif run > self._longest[target]:
+                    self._found[target], self._longest[target] = [(target, source, run)], run
+            pairs, tries = pairs[~now & (pairs[:, 2] > self._longest[pairs[:, 0]])], 4 * tries
 
     def _likely(self, pairs: np.ndarray) -> np.ndarray:
         """The pairs that pass the second bound both ways."""
@@ -141,19 +161,18 @@ class Search:
                 pairs = pairs[_may_align(these, those, needed)]
         return pairs
 
-    def _align(self, target: int, source: int, run: int) -> None:
-        if run <= self._longest[target]:
-            return
+    def _aligned(self, pairs: np.ndarray) -> np.ndarray:
+        """The pairs whose alignment has a passage around the seed."""
         (min_words, min_identity, _), reach = self._limits, self._limits.reach
-        these, those = self._targets[target].tolist(), self._sources[source].tolist()
-        runs = chaining.align([(reach, reach, run)], these, those, FLANK)
-        passages = chaining.passages(runs, min_words, min_identity)
-        if not any(start <= reach < end for start, end, _ in passages):
-            return
-        if self._every:
-            self._found.setdefault(target, []).append((target, source, run))
-        else:
-            self._found[target], self._longest[target] = [(target, source, run)], run
+        target, source, run = pairs.T
+        rows, runs = runs_around(self._targets[target], self._sources[source], reach, run)
+        bounds = np.searchsorted(rows, np.arange(len(pairs) + 1)).tolist()
+        holds = np.bincount(rows, runs[:, 2]) >= self._limits.of_source.min_words
+        for row in np.flatnonzero(holds).tolist():
+            own = runs[bounds[row] : bounds[row + 1]].tolist()
+            passages = chaining.passages(own, min_words, min_identity)
+            holds[row] = any(start <= reach < end for start, end, _ in passages)
+        return pairs[holds]
 
     def _share_enough(self, these: np.ndarray, those: np.ndarray, viable: np.ndarray) -> np.ndarray:
         """The viable pairs whose source has most words of a long stretch, in any order."""
@@ -207,6 +226,12 @@ class Search:
         return missing.reshape(-1, _STEP, *missing.shape[1:])
 
 
+def _in_parts(keep: Callable[[np.ndarray], np.ndarray], pairs: np.ndarray) -> np.ndarray:
+    """The pairs that a test keeps, which gets a bounded number of them at a time."""
+    parts = (keep(pairs[at : at + _PAIRS]) for at in range(0, len(pairs), _PAIRS))
+    return np.concatenate([pairs[:0], *parts])
+
+
 def _neighbours(marks: np.ndarray) -> np.ndarray:
     """A hash of each two neighbouring marks."""
     both = marks[:, 1:].astype(np.uint64) << 16 | marks[:, :-1]
@@ -222,14 +247,26 @@ def _may_align(these: np.ndarray, those: np.ndarray, limits: Limits) -> np.ndarr
     if min_words <= seed_words:
         return np.ones(len(these), bool)
     drift = max(int(limits.width * (1 - min_identity)), 0) + 1
-    padded = np.full((len(those), limits.width + 2 * drift), NO_WORD, those.dtype)
-    padded[:, drift:-drift] = those
-    equal = sliding_window_view(padded, limits.width, axis=1) == these[:, None]
-    pairs = (equal[:, :, 1:] & equal[:, :, :-1]).any(1)
-    score = np.zeros((len(these), limits.width + 1))
-    np.cumsum(equal.any(1) - min_identity + 1e-9, axis=1, out=score[:, 1:])
+    # With one pair in each column, every step below runs over one unbroken stretch of memory.
+    these = np.ascontiguousarray(these.T)
+    padded = np.full((limits.width + 2 * drift, len(those)), NO_WORD, those.dtype)
+    padded[drift:-drift] = those.T
+    shared, pairs = np.zeros((2, *these.shape), bool)
+    for shift in range(2 * drift + 1):
+        equal = padded[shift : shift + limits.width] == these
+        shared |= equal
+        pairs[:-1] |= equal[1:] & equal[:-1]
+    counts = np.arange(1, limits.width + 1, dtype=np.min_scalar_type(limits.width))[:, None]
+    to_last, from_first = ((side * counts).max(0).astype(int) for side in (pairs, pairs[::-1]))
+    holds = to_last + from_first + 1 - limits.width >= min_words
+    holds &= shared.sum(0, dtype=counts.dtype) >= limits.of_source.min_words
+    shared, pairs = shared.T[holds], pairs.T[holds]
+    score = np.zeros((len(shared), limits.width + 1))
+    np.cumsum(shared - min_identity + 1e-9, axis=1, out=score[:, 1:])
     starts, ends = np.full_like(score, np.inf), np.full_like(score, -np.inf)
     np.copyto(starts[:, : reach + 1], score[:, : reach + 1], where=pairs[:, : reach + 1])
     end = reach + seed_words
-    np.copyto(ends[:, end:], score[:, end:], where=pairs[:, end - 2 :])
-    return (ends[:, min_words:] >= np.minimum.accumulate(starts[:, :-min_words], axis=1)).any(1)
+    np.copyto(ends[:, end:], score[:, end:], where=pairs[:, end - 2 : -1])
+    lowest = np.minimum.accumulate(starts[:, :-min_words], axis=1)
+    holds[holds] = (ends[:, min_words:] >= lowest).any(1)
+    return holds

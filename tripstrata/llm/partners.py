@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm import arrays
 from tripstrata.llm.contexts import FIRST_MARK, NO_WORD, UNMATCHED, Limits, Search
-from tripstrata.llm.frames import KEY, shuffle_tasks, staged
+from tripstrata.llm.frames import KEY, narrowed, shuffle_tasks, staged
 from tripstrata.llm.shortlist import Shortlist, sieve
 from tripstrata.scratch import short_lived_folder
 
@@ -42,9 +42,13 @@ _PARTNER = (
 )
 
 # What a task takes on at once: bytes of entries, and the occurrences in one row or column.
-_BUCKET_BYTES, _BLOCK_SIDE = 16 << 20, 1 << 14
-# Copies of contexts that a task makes at once.
-_COPIES = 1 << 15
+_BUCKET_BYTES, _BLOCK_SIDE = 8 << 20, 1 << 14
+# Words whose seeds are made or handed over at once.
+_WORDS = 1 << 16
+# Copies of contexts that a task makes at once, and the fewest that it compares at once.
+_COPIES, _COMPARED = 1 << 15, 1 << 14
+# A target tries so many sources one by one. An index pays from so many pairs for each context on.
+_FEW_SOURCES, _INDEXED_PAIRS = 64, 512
 # Seeds are shuffled in turns, each of so many bytes for every word of the corpus, or the minimum.
 _TURN_BYTES_PER_WORD, _MIN_TURN_BYTES = 5, 128 << 20
 
@@ -59,7 +63,7 @@ class PartnerSearch:
         self._limits, self._within, spark = limits, within, texts.sparkSession
         marks = texts.mapInArrow(_marks, "id long, variant long, words long, marks binary")
         with short_lived_folder(spark) as folder:
-            marked = staged(marks.join(passages, KEY, "left"), folder)
+            marked = staged(_without_spare_copies(marks, passages, folder), folder)
             words = marked.agg(F.sum("words")).first()[0] or 0
             self._turn_bytes = max(words * _TURN_BYTES_PER_WORD, _MIN_TURN_BYTES)
             size, side = words * _ENTRY.itemsize, _BLOCK_SIDE
@@ -90,8 +94,10 @@ class PartnerSearch:
         """All partners that align, for forks given by their `seed`, document and `word`."""
         listed = partial(_seeded_places, seed_words=self._limits.seed_words)
         places = self._forked.mapInArrow(listed, f"seed long, {_PLACE}")
-        places = staged(places.join(forks.select("seed"), "seed", "semi"), self._within)
-        return self._partners(*self._with_places(self._forked.drop("places"), places), forks)
+        seeds = staged(forks.select("seed").distinct(), self._within)
+        places = staged(places.join(seeds, "seed", "semi"), self._within)
+        marked = narrowed(self._forked.drop("places"), places.select("id"))
+        return self._partners(*self._with_places(marked, places), forks)
 
     def _with_places(self, marked: DataFrame, places: DataFrame) -> tuple[DataFrame, int]:
         """The marked texts that have `places`, and the bytes of all copies of their contexts."""
@@ -149,8 +155,22 @@ class _Seeds:
 
     def before(self, at: np.ndarray) -> np.ndarray:
         """The mark before each seed, unless a run has to be compared from that seed on anyway."""
-        follows = (at > self.firsts[self.doc[at]]) & (self.uncut[at - 1] | ~self.uncut[at])
-        return np.where(follows, self.marks[at - 1], UNMATCHED)
+        follows = np.append(np.roll(self.uncut, 1) | ~self.uncut, False)
+        follows[np.minimum(self.firsts, len(self.uncut))] = False
+        return np.where(follows[at], self.marks[at - 1], UNMATCHED)
+
+
+def _without_spare_copies(marks: DataFrame, passages: DataFrame, within: str) -> DataFrame:
+    """Marked texts with their `passages`, but no copy that is cut whole and follows another one.
+
+    Such a copy has nothing left to cut, and the earlier one offers all of its contexts.
+    """
+    copies = passages.groupBy("variant").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    firsts = staged(copies.where("first < last").drop("last"), within)
+    marked = marks.join(passages.join(firsts, "variant", "left"), KEY, "left")
+    whole = F.exists("passages", lambda found: found["end"] - found["start"] == F.col("words"))
+    spare = (F.col("id") > F.col("first")) & whole
+    return marked.where(~F.coalesce(spare, F.lit(False))).drop("first")
 
 
 def _marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,24 +188,36 @@ def _routed(
     batches: Iterable[pa.RecordBatch], limits: Limits, buckets: int, turn: int, turns: int
 ) -> Iterator[pa.RecordBatch]:
     """A batch's seeds in one row for each bucket, byte plane by byte plane to compress well."""
-    for batch in batches:
-        seeds = _Seeds(batch, limits.seed_words)
-        hashes = seeds.hashes()
-        route = (hashes >> 32).astype(np.uint32)
-        at = np.flatnonzero(route % turns == turn)
-        at = at[seeds.whole(at, seeds.doc[at])]
-        bucket = (route[at] // turns % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        at, bucket, entries = at[order], bucket[order], np.empty(len(at), _ENTRY)
-        entries["seed"], entries["before"] = hashes[at], seeds.before(at)
-        entries["uncut"], doc = seeds.uncut[at], seeds.doc[at]
-        entries["id"], entries["word"] = batch["id"].to_numpy()[doc], at - seeds.firsts[doc]
-        planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
-        starts = np.flatnonzero(arrays.run_heads(bucket))
-        rows = [planes[:, start:end].tobytes() for start, end in pairwise([*starts, len(at)])]
-        yield pa.record_batch(
-            {"bucket": bucket[starts].astype(np.int64), "entries": pa.array(rows, pa.binary())}
-        )
+    listed = partial(_entries, limits=limits, buckets=buckets, turn=turn, turns=turns)
+    for batch in filter(len, batches):
+        parts = arrays.slices_by_size(batch["words"].to_numpy(), _WORDS)
+        bucket, entries = map(np.concatenate, zip(*(listed(batch[part]) for part in parts)))
+        order, counts = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+        used = np.flatnonzero(counts)
+        bounds = arrays.offsets_of(counts[used])
+        for part in arrays.slices_by_size(counts[used], _WORDS):
+            edges = bounds[part.start : part.stop + 1]
+            rows = [entries.take(order[slice(*span)], axis=0).T.ravel() for span in pairwise(edges)]
+            packed = arrays.binary_array(np.concatenate(rows), (edges - edges[0]) * _ENTRY.itemsize)
+            yield pa.record_batch({"bucket": used[part], "entries": packed})
+
+
+def _entries(
+    batch: pa.RecordBatch, limits: Limits, buckets: int, turn: int, turns: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each seed of this turn, and its entry as a row of bytes."""
+    seeds = _Seeds(batch, limits.seed_words)
+    hashes = seeds.hashes()
+    route = (hashes >> 32).astype(np.uint32)
+    share = route // turns
+    at = np.flatnonzero(route - share * turns == turn)
+    at = at[seeds.whole(at, seeds.doc[at])]
+    entries, doc = np.empty(len(at), _ENTRY), seeds.doc[at]
+    entries["seed"], entries["before"] = hashes[at], seeds.before(at)
+    entries["uncut"], entries["id"] = seeds.uncut[at], batch["id"].to_numpy()[doc]
+    entries["word"] = at - seeds.firsts[doc]
+    bucket = (share[at] % buckets).astype(np.min_scalar_type(buckets))
+    return bucket, entries.view(np.uint8).reshape(-1, _ENTRY.itemsize)
 
 
 def _forks(bucket: pa.Table, side: int) -> pa.Table:
@@ -194,12 +226,10 @@ def _forks(bucket: pa.Table, side: int) -> pa.Table:
     Seeds are known by a short hash and documents by id alone, which can only add places. A fork is
     `lone` if all its places have one id. It matters only if different texts have that id.
     """
-    rows = (np.frombuffer(row, np.uint8) for row in bucket["entries"].to_pylist())
+    rows = (np.frombuffer(row.as_buffer(), np.uint8) for row in bucket["entries"])
     planes = np.hstack([row.reshape(_ENTRY.itemsize, -1) for row in rows])
-    entries = planes.T.ravel().view(_ENTRY)
-    order = np.argsort(entries["seed"].astype(np.int64) << 16 | entries["before"])
-    heads = arrays.run_heads(entries["seed"][order])
-    entries = entries.take(order[~(heads & np.roll(heads, -1))])
+    entries = planes.take(_forking(planes), axis=1).T.ravel().view(_ENTRY)
+    entries = entries.take(np.argsort(entries["seed"].astype(np.int64) << 16 | entries["before"]))
     heads, ids = arrays.run_heads(entries["seed"]), entries["id"]
     starts, seed = np.flatnonzero(heads), np.cumsum(heads) - 1
     kind = np.cumsum(heads | arrays.run_heads(entries["before"]))
@@ -219,6 +249,23 @@ def _forks(bucket: pa.Table, side: int) -> pa.Table:
     return pa.table({name: entries[name].copy() for name in ("id", "word", "uncut")} | sides)
 
 
+def _forking(planes: np.ndarray) -> np.ndarray:
+    """The entries whose seed follows different words. Most seeds occur once, or only in copies."""
+
+    def field(name: str) -> np.ndarray:
+        kind, offset = _ENTRY.fields[name]
+        return np.stack(planes[offset : offset + kind.itemsize], axis=1).view(kind).ravel()
+
+    keys = field("seed").astype(np.int64) << 32
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    order, heads = keys.astype(np.uint32), arrays.run_heads(keys >> 32)
+    before, seed = field("before").take(order), np.cumsum(heads, out=keys)
+    forks = np.zeros(len(keys) + 1, bool)
+    forks[seed[~heads & (arrays.run_heads(before) | (before == UNMATCHED))]] = True
+    return order[forks.take(seed)]
+
+
 def _places(batch: pa.RecordBatch, seeds: _Seeds) -> list[np.ndarray]:
     """The document, word, rows and columns of each of a batch's `places` that holds a seed."""
     places, doc = batch["places"].flatten(), pc.list_parent_indices(batch["places"]).to_numpy()
@@ -289,19 +336,22 @@ def _contexts(
 def _compare_blocks(
     batches: Iterable[pa.RecordBatch], limits: Limits, every: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Compare contexts that arrive block by block, holding only a batch and a block at a time."""
+    """Compare contexts that arrive block by block, holding a few batches and a block at most."""
     held, latest = [], None
     for batch in batches:
         seed, block = batch["seed"].to_numpy(), batch["block"].to_numpy()
         last_start = np.flatnonzero(arrays.run_heads(seed, block))[-1]
-        if last_start or (held and (seed[0], block[0]) != latest):
+        ends_block = last_start or (held and (seed[0], block[0]) != latest)
+        if ends_block and sum(map(len, held)) + last_start >= _COMPARED:
             complete = pa.Table.from_batches([*held, batch[:last_start]])
             yield from _compared(complete, limits, every).to_batches()
-            held = []
-        held.append(batch[last_start:])
+            held, batch = [], batch[last_start:]
+        held.append(batch)
         latest = seed[-1], block[-1]
     if held:
         yield from _compared(pa.Table.from_batches(held), limits, every).to_batches()
+    # The worker outlives the task, and would keep the memory of its largest block.
+    pa.default_memory_pool().release_unused()
 
 
 def _compared(rows: pa.Table, limits: Limits, every: bool) -> pa.Table:
@@ -351,15 +401,36 @@ def _searched(
     kept = np.flatnonzero(seek | offer)
     seek, offer = sieve(*(part[kept] for part in (contexts, group, doc, seek, offer)), limits)
     kept, seek, offer = (part[seek | offer] for part in (kept, seek, offer))
-    contexts, group = contexts[kept], group[kept]
-    search = Search(contexts, np.where(seek, before[kept], -1), doc[kept], limits, every)
-    shortlist = Shortlist(contexts, group, seek, offer, limits)
-    for targets, sources in shortlist.candidates():
-        search.compare_pairs(targets, sources)
-    unlisted = shortlist.unlisted
+    contexts, group, before = contexts[kept], group[kept], np.where(seek, before[kept], -1)
+    search, sources = Search(contexts, before, doc[kept], limits, every), np.flatnonzero(offer)
+    ends = np.cumsum(offer) - offer
+    starts = np.maximum.accumulate(ends * arrays.run_heads(group))
+    earlier = (ends - starts) * seek
+    few = np.flatnonzero(seek & (earlier <= _FEW_SOURCES))
+    for part in arrays.slices_by_size(earlier[few], _COPIES):
+        some, counts = few[part], earlier[few[part]]
+        search.compare_pairs(np.repeat(some, counts), sources[arrays.ranges(starts[some], counts)])
+    seek[few] = False
+    rivals = (earlier - _earlier_alike(contexts[:, limits.reach - 1], group, before, offer)) * seek
+    crowded = np.flatnonzero(np.bincount(group, rivals - _INDEXED_PAIRS)[group] > 0)
+    shortlist = Shortlist(*(part[crowded] for part in (contexts, group, seek, offer)), limits)
+    for these, those in shortlist.candidates():
+        search.compare_pairs(crowded[these], crowded[those])
+    seek[crowded], seek[crowded[shortlist.unlisted]] = False, True
+    unlisted = np.flatnonzero(seek)
     for start, end in pairwise([*np.flatnonzero(arrays.run_heads(group[unlisted])), len(unlisted)]):
         first, last = np.searchsorted(group, group[unlisted[start]]), unlisted[end - 1]
         if offer[first:last].any():
             search.compare(unlisted[start:end], first + np.flatnonzero(offer[first:last]))
     target, source, run = np.array(search.found(), np.intp).reshape(-1, 3).T
     return np.stack([kept[target], kept[source], run])
+
+
+def _earlier_alike(
+    follows: np.ndarray, group: np.ndarray, before: np.ndarray, offer: np.ndarray
+) -> np.ndarray:
+    """For each target, how many earlier sources of its group follow the word `before` it."""
+    rows, count = np.arange(len(group)), len(group)
+    sources = np.sort((((group << 16) + follows) * count + rows)[offer])
+    kinds = ((group << 16) + before) * count
+    return np.searchsorted(sources, kinds + rows) - np.searchsorted(sources, kinds)

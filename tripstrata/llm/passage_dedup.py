@@ -18,12 +18,12 @@ the first, the whole windows around it become seeds too, and no unedited passage
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -40,8 +40,9 @@ from tripstrata.llm.frames import (
     use_small_batches,
     utf8,
 )
+from tripstrata.llm.matching import first_matches
 from tripstrata.llm.partners import PartnerSearch
-from tripstrata.llm.seeding import FLANK, SEED, sampled_seeds, window_seeds
+from tripstrata.llm.seeding import FLANK, LONG_SPACING, sampled_seeds, window_seeds
 from tripstrata.scratch import short_lived_folder
 
 _SOURCE = ["source_id", "source_variant"]
@@ -59,6 +60,9 @@ _UNFINISHED = pa.list_(pa.struct(dict.fromkeys(_SOURCE, pa.int64()) | _MATCHES))
 _ALIGNED = pa.struct({"passages": _PASSAGES, "unfinished": _UNFINISHED})
 _CUT = pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "passages": _PASSAGES})
 
+# A text of short words has a long seed in about so many bytes.
+_BYTES_PER_SEED = 48
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 50, min_identity: float = 0.8, seed_words: int = 5
@@ -97,10 +101,11 @@ def remove_repeated_passages(
         pairs = zip(texts.to_pylist(), passages.to_pylist())
         return pa.array([text and _cut(text, found) for text, found in pairs], _CUT)
 
-    matched = keyed(docs).join(_passages(found), KEY, "left")
+    likely, clean = (narrowed(keyed(docs), found.select("id"), how) for how in ("semi", "anti"))
     text = F.when(F.isnotnull("passages"), utf8(F.col("row.text")))
+    matched = likely.join(_passages(found), KEY, "left").withColumn("cut", cut(text, "passages"))
     return unpacked(
-        matched.withColumn("cut", cut(text, "passages")),
+        matched.unionByName(clean, allowMissingColumns=True),
         text=F.coalesce(F.col("cut.text").cast("string"), "row.text"),
         removed_words=F.coalesce("cut.removed_words", F.lit(0)),
         passages=F.coalesce("cut.passages", F.array().cast(from_arrow_type(_PASSAGES))),
@@ -112,13 +117,14 @@ def _chains(texts: DataFrame, seed_words: int, min_words: int, within: str) -> D
     sample = partial(sampled_seeds, seed_words=seed_words, min_words=min_words)
     widen = partial(window_seeds, min_words=min_words)
     match = F.array("word", "source_word", "words", "byte_start", "byte_end")
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     with short_lived_folder(texts.sparkSession) as folder:
-        sampled = staged(_matches(texts.mapInArrow(sample, SEED), folder), folder)
+        sampled = first_matches(texts, sample, size // _BYTES_PER_SEED, folder)
         unsure = sampled.where("differs")
         places = unsure.groupBy(*KEY).agg(F.collect_set("word").alias("places"))
-        windows = narrowed(texts, unsure.select("id")).join(places, KEY).mapInArrow(widen, SEED)
+        placed = narrowed(texts, unsure.select("id")).join(places, KEY)
         chains = (
-            sampled.unionByName(_matches(windows, folder))
+            sampled.unionByName(first_matches(placed, widen, unsure.count() * LONG_SPACING, folder))
             .where("id != source_id OR variant != source_variant")
             .groupBy(*KEY, *_SOURCE)
             .agg(F.flatten(F.collect_set(match)).alias("matches"))
@@ -127,37 +133,21 @@ def _chains(texts: DataFrame, seed_words: int, min_words: int, within: str) -> D
         return staged(chains, within)
 
 
-def _matches(seeds: DataFrame, folder: str) -> DataFrame:
-    """Join the later occurrences of each seed to its first, and tell if their context `differs`."""
-    seeds = staged(seeds, folder)
-    place = F.struct(*KEY, "word", "byte_start", "byte_end", "context")
-    # Stored, these join the seeds as a plain table, and Spark can split a hot seed's partition.
-    firsts = staged(
-        seeds.groupBy("seed")
-        .agg(F.min(place).alias("first"), F.count("*").alias("uses"))
-        .where("uses > 1")
-        .select("seed", "first.*")
-        .toDF("seed", *_SOURCE, "source_word", "byte_start", "byte_end", "source_context"),
-        folder,
-    )
-    return (
-        seeds.drop("byte_start", "byte_end")
-        .join(firsts, "seed")
-        .where("id != source_id OR variant != source_variant OR word != source_word")
-        .withColumn("differs", F.col("context") != F.col("source_context"))
-        .drop("seed", "context", "source_context")
-    )
-
-
 def _chain_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per pair of documents, with the bounds and the chains of each distinct excerpt.
 
     A phrase that is said over and over has a chain for every repeat, and they share an excerpt.
     """
     for batch in batches:
-        rows = []
-        for pair, matches in zip(batch.drop_columns("matches").to_pylist(), batch["matches"]):
-            seeds = matches.values.to_numpy().reshape(-1, 5).tolist()
+        matches = batch["matches"].flatten().to_numpy().reshape(-1, 5)
+        owner = np.arange(len(batch)).repeat(batch["matches"].value_lengths().to_numpy() // 5)
+        heads, tails = chaining.stretches(owner, matches[:, :3])
+        joined, rows = matches[heads], []
+        joined[:, 2] = matches[tails, 0] + matches[tails, 2] - joined[:, 0]
+        joined[:, 4] = matches[tails, 4]
+        bounds = pairwise(np.searchsorted(owner[heads], np.arange(len(batch) + 1)))
+        for pair, own in zip(batch.drop_columns("matches").to_pylist(), bounds):
+            seeds = joined[slice(*own)].tolist()
             byte_starts = {source: start for _, source, _, start, _ in seeds}
             byte_ends = {source + length: end for _, source, length, _, end in seeds}
             excerpts = defaultdict(list)
@@ -203,12 +193,12 @@ def _excerpts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _whole_sources(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """The chains of each pair of documents, with all of the source as their excerpt."""
+def _whole_sources(texts: DataFrame, chains: DataFrame, *kind: Column) -> DataFrame:
+    """The sorted chains of each pair of documents and `kind`, with all of the source as excerpt."""
     chain = F.struct(*chains.drop(*KEY, *_SOURCE).columns)
     return (
-        chains.groupBy(*KEY, *_SOURCE)
-        .agg(F.collect_set(chain).alias("chains"))
+        chains.groupBy(*KEY, *_SOURCE, *kind)
+        .agg(F.sort_array(F.collect_set(chain)).alias("chains"))
         .withColumns({"skipped": F.lit(0), "goes_on": F.lit(False)})
         .join(_sources_of(texts, chains, "excerpt"), _SOURCE)
     )
@@ -242,26 +232,26 @@ def _aligned_one_by_one(
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, group in groupby(rows, itemgetter(*KEY)):
             own, others = next(group), (row for row in group if row["text"] is None)
-            found = _align(own["text"], others, min_words, min_identity)
+            each = (source | chain for source in others for chain in source["chains"])
+            found = _align(own["text"], each, min_words, min_identity)
             yield pa.RecordBatch.from_struct_array(pa.array([own | found], result))
 
-    whole = chains.withColumns({"skipped": F.lit(0), "goes_on": F.lit(False)})
-    sources = whole.join(_sources_of(texts, chains, "excerpt"), _SOURCE)
+    sources = _whole_sources(texts, chains, F.col("matches")[2].alias("run"))
     targets = narrowed(texts, chains.select("id")).join(chains.select(*KEY).distinct(), KEY)
     with short_lived_folder(texts.sparkSession) as folder:
         return staged(
             staged(targets, folder)
             .unionByName(sources, allowMissingColumns=True)
             .repartition(*KEY)
-            .sortWithinPartitions(*KEY, F.col("matches")[2].desc_nulls_first(), *_SOURCE, "matches")
+            .sortWithinPartitions(*KEY, F.desc_nulls_first("run"), *_SOURCE)
             .mapInArrow(align, from_arrow_type(result))
         )
 
 
 def _passages(found: DataFrame) -> DataFrame:
-    """One row for each document that has any `passages`."""
-    each = found.select(*KEY, F.explode("passages").alias("passage"))
-    return each.groupBy(*KEY).agg(F.collect_set("passage").alias("passages"))
+    """One row for each document that has any `passages`. Two searches may list the same one."""
+    lists = found.where(F.size("passages") > 0).groupBy(*KEY)
+    return lists.agg(F.flatten(F.collect_set("passages")).alias("passages"))
 
 
 def _longest_first(sources: list[dict]) -> list[dict]:
@@ -307,18 +297,14 @@ def _cut(text: bytes, passages: list[dict]) -> dict:
         start, end, source_id, identity = passage.values()
         return start - end, start, -identity, NULL_ID if source_id is None else source_id
 
-    removed, found = np.zeros(len(text.split()), bool), []
+    data = np.frombuffer(text, np.uint8)
+    starts, _ = arrays.word_bounds(data, np.array([0, len(data)]))
+    removed, found = np.zeros(len(starts), bool), []
     for passage in sorted(passages, key=rank):
         if not removed[passage["start"] : passage["end"]].all():
             removed[passage["start"] : passage["end"]] = True
             found.append(passage)
     found.sort(key=itemgetter("start", "end"))
-    return {"text": _without(text, removed), "removed_words": removed.sum(), "passages": found}
-
-
-def _without(text: bytes, removed: np.ndarray) -> bytes:
-    """The text without the marked words and the white space that follows each of them."""
-    data = np.frombuffer(text, np.uint8)
-    starts, _ = arrays.word_bounds(data, np.array([0, len(data)]))
+    # A word goes together with the white space that follows it.
     kept = np.repeat(np.append(True, ~removed), np.diff(starts, prepend=0, append=len(data)))
-    return data[kept].tobytes()
+    return {"text": data[kept].tobytes(), "removed_words": removed.sum(), "passages": found}

@@ -1,4 +1,9 @@
-"""Choosing the word k-mers by which passages find each other."""
+"""Choosing the word k-mers by which passages find each other.
+
+A seed's row has its hash, its document, its first `word` and its length in `words`, the bytes that
+it spans with its flanks, and for a long seed a `context`: a hash of all the words of the
+passage-long windows that contain it.
+"""
 
 from collections.abc import Iterable, Iterator
 
@@ -9,25 +14,18 @@ import pyarrow.compute as pc
 from tripstrata.llm import arrays
 from tripstrata.llm.frames import KEY
 
-# A seed's hash, its document, its first `word` and its length in `words`, the bytes that it spans
-# with its flanks, and for a long seed a hash of all the passage-long windows that contain it.
-SEED = (
-    "seed long, id long, variant long, word int, words int, byte_start int, byte_end int,"
-    " context long"
-)
-
 # An alignment looks so many words ahead, enough to see past the widest gap that a passage may have.
 FLANK = 64
 
 # One seed is chosen from every so many consecutive long k-mers.
-_LONG_SPACING = 20
+LONG_SPACING = 20
 
 
 def sampled_seeds(
     batches: Iterable[pa.RecordBatch], seed_words: int, min_words: int
 ) -> Iterator[pa.RecordBatch]:
     """The long seeds of each `text`. Every `min_words` words contain one."""
-    long_words = max(min_words - _LONG_SPACING + 1, seed_words)
+    long_words = max(min_words - LONG_SPACING + 1, seed_words)
     for batch in batches:
         yield _Texts(batch).minimizers(long_words, min_words - long_words + 1)
 
@@ -38,10 +36,10 @@ def window_seeds(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[
         texts = _Texts(batch)
         firsts = texts.first_words[pc.list_parent_indices(batch["places"]).to_numpy()]
         places = batch["places"].flatten().to_numpy()
-        counts = np.minimum(places + 1, _LONG_SPACING)
+        counts = np.minimum(places + 1, LONG_SPACING)
         at = np.unique(arrays.ranges(firsts + places + 1 - counts, counts))
         windows = arrays.window_hashes(texts.hashes, min_words)
-        yield texts.seeds(windows, at[texts.room[at] >= min_words], min_words, _LONG_SPACING)
+        yield texts.seeds(windows, at[texts.room[at] >= min_words], min_words, LONG_SPACING)
 
 
 class _Texts:
@@ -68,18 +66,12 @@ class _Texts:
 
         least = padded(arrays.window_minima(kmers, spacing))
         at = np.flatnonzero(kmers == ~arrays.window_minima(~least, spacing))
-        windows = padded(arrays.window_hashes(kmers, span, covered=words))
-        return self.seeds(kmers, at, words, spacing, arrays.window_hashes(windows, spacing))
+        return self.seeds(kmers, at, words, spacing, around=spacing - 1)
 
     def seeds(
-        self,
-        kmers: np.ndarray,
-        at: np.ndarray,
-        words: int,
-        spacing: int,
-        contexts: np.ndarray | None = None,
+        self, kmers: np.ndarray, at: np.ndarray, words: int, spacing: int, around: int = 0
     ) -> pa.RecordBatch:
-        """The rows for the k-mers at the given places."""
+        """The rows for the k-mers at the given places, with so many words `around` as context."""
         doc = np.searchsorted(self.first_words, at, "right") - 1
         # Where a text stutters, its k-mers are equal. One in every stretch and the last will do.
         fresh = arrays.run_heads(kmers[at], doc, (at - self.first_words[doc]) // spacing)
@@ -92,10 +84,13 @@ class _Texts:
             "byte_start": self._starts[np.maximum(at - FLANK, first)] - origin,
             "byte_end": self._ends[np.minimum(at + words + FLANK, last) - 1] - origin,
         }
-        context = np.zeros(len(at), np.int64) if contexts is None else contexts[at].view(np.int64)
+        context = np.zeros(len(at), np.uint64)
+        for shift in (*range(-around, 0, words), *range(around, 0, -words)):
+            near = np.clip(at + shift, first, last - words)
+            context = arrays.scramble(context + kmers[near] + (near - at).astype(np.uint64))
         return pa.record_batch(
             {"seed": kmers[at].view(np.int64)}
             | {name: self._batch[name].take(doc) for name in KEY}
             | {name: values.astype(np.int32) for name, values in places.items()}
-            | {"context": context}
+            | {"context": context.view(np.int64)}
         )
